@@ -7,8 +7,10 @@ so vectors stay where they are and a crowded cluster costs no more than an empty
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
@@ -21,6 +23,8 @@ from tidemill.functions.vectors import nearest
 from tidemill.operators.centers import Clusters, OnlineRule, Tally, unpack
 from tidemill.operators.frames import cached
 
+log = logging.getLogger(__name__)
+
 #: Models travel to every task, so their size is checked.
 MAX_MODEL_COORDINATES = 1 << 20
 #: A batch of at most this many vectors is not worth a pass of the whole cluster.
@@ -118,6 +122,8 @@ def train_online(
         for first, last in _stretches(sizes, small_batch):
             for batch, tallies in passes.tally_stretch(first, last, models, rule):
                 models = list(map(rule.update, models, tallies))
+                start = datetime.fromtimestamp(batch, UTC)
+                log.info("trained on %d vectors of the batch of %s", tallies[0].counts.sum(), start)
                 yield batch, models, tallies
 
 

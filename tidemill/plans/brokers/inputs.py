@@ -74,6 +74,7 @@ def envelope_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 class ThroughputMonitor(UpsertJob):
     """Measures the rows and bytes of each stream per second, and reports them per minute."""
 
+    any_batch_length = False
     schema = "origin string, batch_start timestamp, n bigint, n_bytes bigint"
     keys = ("origin", "batch_start")
 

@@ -14,8 +14,8 @@ from tidemill.operators.messages import fetched_once
 from tidemill.operators.points import parse_points, vectors
 from tidemill.operators.sensors import LOAD, readings
 from tidemill.plans.clustering.online import DIMENSIONS, MAIN, by_coordinate, stored_start
-from tidemill.sinks.tables import SnapshotTable
-from tidemill.sources.layouts import CENTERS, EMBEDDINGS, MESSAGE_KEY
+from tidemill.sinks.tables import store
+from tidemill.sources.layouts import CENTERS, MESSAGE_KEY
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 
@@ -23,25 +23,23 @@ from tidemill.storage import Location, scratch_folder
 LOAD_PROFILES = ((10, 20, 20), (40, 60, 40), (80, 80, 60), (20, 40, 80))
 
 _FITTED_CENTERS = f"{CENTERS}, n bigint, cost double"
+_MEMBERS = "vec_id bigint, cluster int, cost double"
 
 
 def store_centers(model: Clusters, tally: Tally, folder: Location) -> DataFrame:
     """Store centres, with their sizes and costs, as a set that online jobs can start from."""
     columns = model.ids, model.centers.tolist(), tally.counts.tolist(), tally.costs.tolist()
     rows = ((center_id, MAIN, *fitted) for center_id, *fitted in zip(*columns))
-    table = SnapshotTable(folder / "centers", _FITTED_CENTERS)
-    return table.replace(small_frame(folder.spark, rows, _FITTED_CENTERS))
+    return store(small_frame(folder.spark, rows, _FITTED_CENTERS), folder / "centers")
 
 
 def store_parsed_points(
     lines: DataFrame, folder: Location, dimensions: int = DIMENSIONS, legacy_last_zero: bool = False
 ) -> DataFrame:
     """Parse the lines of vector files once, into a typed table that keeps a row for each."""
-    table = SnapshotTable(
-        folder / "points",
-        "file_id bigint, line_no bigint, status string, label double, features array<double>",
-    )
-    return table.replace(parse_points(lines, dimensions, legacy_last_zero))
+    parsed = parse_points(lines, dimensions, legacy_last_zero)
+    typed = parsed.select("file_id", "line_no", "status", "label", "features")
+    return store(typed, folder / "points")
 
 
 def point_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,22 +115,20 @@ def cluster_embeddings(
     elements are quarantined.
     """
     usable = kmeans.is_vector(F.col("embedding"), dimensions)
-    SnapshotTable(folder / "quarantine", EMBEDDINGS).replace(embeddings.where(~usable))
-    members = SnapshotTable(folder / "members", "vec_id bigint, cluster int, cost double")
+    store(embeddings.where(~usable), folder / "quarantine")
     good = embeddings.where(usable).select("vec_id", F.col("embedding").alias("features"))
     with cached(good):
         first = kmeans.first_distinct_vectors(good, "vec_id", clusters)
         if not first:
-            return members.replace(members.at(None))
+            return store(small_frame(folder.spark, [], _MEMBERS), folder / "members")
         model, tally = kmeans.refit(good, Clusters.at(first), iterations)
         means = store_centers(*model.settle(tally), folder).select("center_id", "center")
         assigned = look_up(
             kmeans.assign(good, model), means, "center_id", at_most=clusters, values=dimensions
         )
         cost = squared_distance(F.col("features"), F.col("center"))
-        return members.replace(
-            assigned.withColumns({"cluster": F.col("center_id").cast("int"), "cost": cost})
-        )
+        members = assigned.withColumns({"cluster": F.col("center_id").cast("int"), "cost": cost})
+        return store(members, folder / "members", _MEMBERS)
 
 
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidemill.operators.joins import look_up
 from tidemill.operators.points import OK, parse_points, points, vectors
 from tidemill.operators.ranking import top_rows
 from tidemill.sinks.display import Display, Transcript, as_line
-from tidemill.sinks.tables import EpochTable, SnapshotTable
+from tidemill.sinks.tables import EpochTable, SnapshotTable, store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
@@ -64,6 +64,11 @@ class ClusterTrainer(BatchedJob):
         self.quarantine.write(batches.rows.where("NOT usable"), batches.epoch)
         self.model.learn(batches.rows.where("usable AND trains"), batches.epoch)
 
+    def training_counts(self) -> DataFrame:
+        """Report how many vectors each batch was trained on."""
+        per_batch = self.history().groupBy("model", "batch_start")
+        return per_batch.agg(F.sum("gained").alias("vectors"))
+
     def history(self) -> DataFrame:
         """Return the centres after every training batch, with the vectors that each gained."""
         return self.model.versions.read().where(F.col("batch_start").isNotNull())
@@ -200,7 +205,7 @@ def label_agreement(test_points: DataFrame, model: Clusters, folder: Location) -
         .groupBy("center_id", "label")
         .agg(F.count("*").alias("n"), F.avg("cost").alias("mean_cost"))
     )
-    cells = SnapshotTable(folder / "agreement", counted.schema).replace(counted)
+    cells = store(counted, folder / "agreement")
     sizes = cells.groupBy("center_id").agg(F.sum("n").alias("size"))
     return look_up(cells, sizes, "center_id", at_most=len(model.ids)).select(
         "center_id", "label", "n", (F.col("n") / F.col("size")).alias("share"), "mean_cost"

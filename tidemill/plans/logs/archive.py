@@ -7,22 +7,16 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.evaluation import once
 from tidemill.operators.logs import DOCUMENT, log_entries, multiline_blocks
-from tidemill.sinks.tables import SnapshotTable
+from tidemill.sinks.tables import store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 
 
 def rebuild_documents(lines: DataFrame, folder: Location) -> DataFrame:
     """Replace the stored JSON documents by those of ``lines``, and report on what was stored."""
-    documents = SnapshotTable(folder / "documents", DOCUMENT, format="json")
-    return (
-        documents.replace(log_entries(lines))
-        .groupBy("date", "source", "logtype")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-        )
+    documents = store(log_entries(lines), folder / "documents", DOCUMENT, format="json")
+    return documents.groupBy("date", "source", "logtype").agg(
+        F.count("*").alias("n"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
 
 

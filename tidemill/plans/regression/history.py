@@ -18,7 +18,7 @@ from tidemill.operators.messages import fetched_once
 from tidemill.operators.scaling import SCALING, Scaling
 from tidemill.operators.sensors import LOAD, MEASURES, readings
 from tidemill.plans.regression.temperature import LOAD_FEATURES, training_report
-from tidemill.sinks.tables import SnapshotTable
+from tidemill.sinks.tables import SnapshotTable, store
 from tidemill.sources.layouts import MESSAGE_KEY, MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
@@ -29,6 +29,8 @@ from tidemill.streaming.replay import replay
 log = logging.getLogger(__name__)
 
 ALL_FEATURES = ("humidity", *LOAD)
+_MODEL = "weights array<double>, intercept double"
+_PREDICTIONS = f"{MESSAGE_KEY_COLUMNS}, label double, prediction double"
 
 
 def standardise_points(messages: DataFrame, folder: Location) -> DataFrame:
@@ -36,10 +38,9 @@ def standardise_points(messages: DataFrame, folder: Location) -> DataFrame:
     loads = readings(messages).select(*MESSAGE_KEY, F.col("temp").alias("label"), *LOAD_FEATURES)
     with cached(fetched_once(loads)) as rows:
         scaling = Scaling.fit(rows, LOAD_FEATURES)
-        SnapshotTable(folder / "scaling", SCALING).replace(scaling.to_frame(folder.spark))
+        store(scaling.to_frame(folder.spark), folder / "scaling")
         features = (scaling.standardised(name).alias(f"z_{name}") for name in LOAD_FEATURES)
-        scaled = rows.select(*MESSAGE_KEY, "label", *features)
-        return SnapshotTable(folder / "points", scaled.schema).replace(scaled)
+        return store(rows.select(*MESSAGE_KEY, "label", *features), folder / "points")
 
 
 def sensor_scaled_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,60 +85,48 @@ def sensor_regression_all_features(spark: SparkSession, data_dir: str) -> DataFr
     return replay(StandardisedRegression(folder, messages.table()), messages)
 
 
-class TemperatureBacktest:
-    """Fits temperature on the earlier minutes of a history, and predicts the later ones.
+def backtest_temperature(
+    messages: DataFrame, folder: Location, training_share: Fraction = Fraction(4, 5)
+) -> DataFrame:
+    """Fit temperature on the earlier minutes of a history, and predict the later ones.
 
-    The model is the least-squares fit with intercept. It is stored, loaded back for scoring, and
-    its error on the held-out minutes is stored and logged.
+    The model is the least-squares fit with intercept. It is stored and loaded back for scoring,
+    and its error on the held-out minutes is stored and logged.
     """
+    minute = F.unix_seconds(floor_time("received_at", MINUTE)).alias("minute")
+    with cached(fetched_once(readings(messages).select(*MESSAGE_KEY, minute, *MEASURES))) as rows:
+        trains = F.col("minute") <= _last_training_minute(rows, training_share)
+        points = rows.withColumns({"label": F.col("temp"), "features": F.array(*ALL_FEATURES)})
+        model = store(_fit(points.where(trains)), folder / "model")
+        scored = _score(points.where(~trains), model)
+        predictions = store(scored, folder / "predictions", _PREDICTIONS)
 
-    _MODEL = "intercept double, weights array<double>"
-
-    def __init__(self, folder: Location, training_share: Fraction = Fraction(4, 5)) -> None:
-        self.spark = folder.spark
-        self.training_share = training_share
-        self.model = SnapshotTable(folder / "model", self._MODEL)
-        self.predictions = SnapshotTable(
-            folder / "predictions", f"{MESSAGE_KEY_COLUMNS}, label double, prediction double"
-        )
-        self.error = SnapshotTable(folder / "error", "n bigint, rmse double")
-
-    def run(self, messages: DataFrame) -> DataFrame:
-        """Return the held-out readings with their predictions."""
-        minute = F.unix_seconds(floor_time("received_at", MINUTE)).alias("minute")
-        distinct = fetched_once(readings(messages).select(*MESSAGE_KEY, minute, *MEASURES))
-        with cached(distinct):
-            trains = F.col("minute") <= self._last_training_minute(distinct)
-            rows = distinct.withColumns(
-                {"label": F.col("temp"), "features": F.array(*ALL_FEATURES)}
-            )
-            self._train(rows.where(trains))
-            predictions = self.predictions.replace(self.score(rows.where(~trains)))
-        rmse = F.sqrt(F.avg(regression.squared_error())).alias("rmse")
-        error = self.error.replace(predictions.agg(F.count("*").alias("n"), rmse)).first()
-        log.info("backtest on %d readings: root mean squared error %s", error.n, error.rmse)
-        return predictions.withColumnRenamed("label", "temp")
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the stored model's ``prediction``; the intercept where absurd features overflow."""
-        intercept, weights = self.model.read().first()
-        linear = intercept + dot(F.col("features"), F.lit(weights), len(weights))
-        return rows.withColumn("prediction", F.when(is_finite(linear), linear).otherwise(intercept))
-
-    def _last_training_minute(self, rows: DataFrame) -> int | None:
-        minutes = rows.select("minute").distinct()
-        count = math.ceil(minutes.count() * self.training_share)
-        return minutes.orderBy("minute").limit(count).agg(F.max("minute")).first()[0]
-
-    def _train(self, rows: DataFrame) -> None:
-        summary = regression.overall_moments(rows, len(ALL_FEATURES))
-        weights, intercept = [0.0] * len(ALL_FEATURES), 0.0
-        if summary is not None:
-            weights, intercept = regression.fit_with_intercept(summary)
-        self.model.replace(small_frame(self.spark, [(intercept, weights)], self._MODEL))
+    rmse = F.sqrt(F.avg(regression.squared_error())).alias("rmse")
+    report = store(predictions.agg(F.count("*").alias("n"), rmse), folder / "error").first()
+    log.info("backtest on %d readings: root mean squared error %s", report.n, report.rmse)
+    return predictions.withColumnRenamed("label", "temp")
+
+
+def _last_training_minute(rows: DataFrame, training_share: Fraction) -> int | None:
+    minutes = rows.select("minute").distinct()
+    count = math.ceil(minutes.count() * training_share)
+    return minutes.orderBy("minute").limit(count).agg(F.max("minute")).first()[0]
+
+
+def _fit(points: DataFrame) -> DataFrame:
+    summary = regression.overall_moments(points, len(ALL_FEATURES))
+    fit = regression.fit_with_intercept(summary) if summary else ([0.0] * len(ALL_FEATURES), 0.0)
+    return small_frame(points.sparkSession, [fit], _MODEL)
+
+
+def _score(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the model's ``prediction``, or just its intercept where absurd features overflow."""
+    weights, intercept = model.first()
+    linear = intercept + dot(F.col("features"), F.lit(weights), len(weights))
+    return points.withColumn("prediction", F.when(is_finite(linear), linear).otherwise(intercept))
 
 
 def sensor_temperature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the last fifth of the sensor history from the four fifths before it."""
-    backtest = TemperatureBacktest(scratch_folder(spark, "sensor_temperature_backtest"))
-    return backtest.run(recording(spark, data_dir, "sensor_messages").table())
+    messages = recording(spark, data_dir, "sensor_messages").table()
+    return backtest_temperature(messages, scratch_folder(spark, "sensor_temperature_backtest"))

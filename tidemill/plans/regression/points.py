@@ -15,7 +15,7 @@ from tidemill.operators.frames import small_frame, sums
 from tidemill.operators.points import OK, parse_points, points
 from tidemill.operators.windows import SlidingWindows
 from tidemill.sinks.display import Display, Transcript, as_line
-from tidemill.sinks.tables import EpochTable, SnapshotTable
+from tidemill.sinks.tables import EpochTable, store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
@@ -185,7 +185,7 @@ def refit_linear_model(
             (sse,) = summary.squared_error(weights[np.newaxis])
             rows.append((method, n, weights.tolist(), sse / n))
     schema = "method string, n bigint, weights array<double>, mse double"
-    return SnapshotTable(folder / "fits", schema).replace(small_frame(folder.spark, rows, schema))
+    return store(small_frame(folder.spark, rows, schema), folder / "fits")
 
 
 def regression_full_refit(spark: SparkSession, data_dir: str) -> DataFrame:

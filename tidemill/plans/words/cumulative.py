@@ -12,7 +12,7 @@ from tidemill.operators.running import count_up
 from tidemill.operators.spells import is_longer_gap, merge_spells, sightings
 from tidemill.operators.words import count_words, explode_words
 from tidemill.sinks.display import Display, Transcript, as_line
-from tidemill.sinks.tables import EpochTable, MergeTable, SnapshotTable
+from tidemill.sinks.tables import EpochTable, MergeTable, SnapshotTable, store
 from tidemill.sources.layouts import WORD_TOTALS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
@@ -226,7 +226,7 @@ def multi_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_word_totals(documents: DataFrame, folder: Location) -> DataFrame:
     """Count the words of stored texts, and store them as initial counts for the jobs above."""
     lines = documents.select(F.explode(text_lines(F.col("text"))).alias("line"))
-    return SnapshotTable(folder / "totals", WORD_TOTALS).replace(count_words(lines))
+    return store(count_words(lines), folder / "totals")
 
 
 def document_word_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

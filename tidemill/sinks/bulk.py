@@ -1,0 +1,89 @@
+"""Sends documents over the ``_bulk`` protocol of Elasticsearch and OpenSearch, inside tasks."""
+
+from __future__ import annotations
+
+import json
+import sys
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RECEIPTS = "doc_id string, status int, error string"
+_RECEIPT = pa.schema({"doc_id": pa.string(), "status": pa.int32(), "error": pa.string()})
+
+
+def _is_temporary(status: int) -> bool:
+    return status == 429 or status >= 500
+
+
+def _over_http(request: Request) -> bytes:
+    with urlopen(request, timeout=120) as response:
+        return response.read()
+
+
+@dataclass(frozen=True)
+class BulkEndpoint:
+    """The address of one index, such as ``https://search.example:9200/logs``."""
+
+    url: str
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    request_bytes: int = 5 << 20
+    attempts: int = 6
+    first_pause_seconds: float = 0.5
+    send: Callable[[Request], bytes] = _over_http
+
+    def deliver(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send the ``action`` lines of a partition, and return a receipt for each document.
+
+        What the service is too busy for is sent again after a growing pause. A document that it
+        refuses for good, say over a type conflict, gets a receipt with the error.
+        """
+        actions = (action for chunk in chunks for action in chunk["action"].to_pylist())
+        for request in self._requests(actions):
+            yield pa.RecordBatch.from_pylist(self._send_until_answered(request), _RECEIPT)
+
+    def _requests(self, actions: Iterable[bytes]) -> Iterator[list[bytes]]:
+        request, size = [], 0
+        for action in actions:
+            if request and size + len(action) > self.request_bytes:
+                yield request
+                request, size = [], 0
+            request.append(action)
+            size += len(action)
+        if request:
+            yield request
+
+    def _send_until_answered(self, actions: list[bytes]) -> list[dict]:
+        receipts, trouble = [], None
+        for attempt in range(self.attempts):
+            time.sleep(self.first_pause_seconds * (2**attempt - 1))
+            try:
+                answers = self._post(actions)
+            except OSError as error:
+                if isinstance(error, HTTPError) and not _is_temporary(error.code):
+                    raise
+                trouble = error
+                continue
+            answered, actions = zip(actions, answers, strict=True), []
+            for action, answer in answered:
+                if _is_temporary(answer["status"]):
+                    actions.append(action)
+                else:
+                    refusal = json.dumps(answer["error"]) if "error" in answer else None
+                    receipts.append({**answer, "doc_id": answer["_id"], "error": refusal})
+            if not actions:
+                return receipts
+        raise ConnectionError(f"{self.url} did not take {len(actions)} documents") from trouble
+
+    def _post(self, actions: list[bytes]) -> list[dict]:
+        headers = {"Content-Type": "application/x-ndjson", **self.headers}
+        request = Request(f"{self.url.rstrip('/')}/_bulk", b"".join(actions), headers)
+        return [item["index"] for item in json.loads(self.send(request))["items"]]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tidemill.sinks.bulk import RECEIPTS, BulkEndpoint
 from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
 
@@ -36,6 +37,30 @@ class FolderIndex(EpochTable):
             super().write(rows, epoch)
 
 
+class SearchIndex:
+    """An index of a remote search service, which creates it at the first document.
+
+    The executors send their documents themselves. What the service answered for each is kept in
+    a table of receipts, where refused documents can be looked up; that is what `read` returns.
+    """
+
+    def __init__(self, endpoint: BulkEndpoint, receipts: Location, connections: int = 32) -> None:
+        self.endpoint = endpoint
+        self.connections = connections
+        self.receipts = EpochTable(receipts, RECEIPTS)
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        header = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
+        # The protocol ends a document at a line end, which in valid JSON is mere white space.
+        source = F.translate(document_text(rows), "\r\n", "  ")
+        action = F.concat(header, F.lit("\n"), source, F.lit("\n")).cast("binary").alias("action")
+        actions = rows.select(action).coalesce(self.connections)
+        self.receipts.write(actions.mapInArrow(self.endpoint.deliver, RECEIPTS), epoch)
+
+    def read(self) -> DataFrame:
+        return self.receipts.read()
+
+
 class ConnectorIndex:
     """An index behind an installed Spark connector, which must be set to upsert by ``doc_id``."""
 

@@ -45,15 +45,15 @@ class _EpochFolder:
     @cached_property
     def _epochs(self) -> list[int]:
         """The writer's own record, which spares it a listing in every trigger."""
-        return self._list()
+        return self.list_epochs()
 
-    def _list(self) -> list[int]:
+    def list_epochs(self) -> list[int]:
         entries = (name.partition("=") for name in self.folder.names())
         return sorted(int(number) for prefix, _, number in entries if prefix == "epoch")
 
     def _newest(self, before: int | None) -> int | None:
         if before is None:
-            return max(self._list(), default=None)
+            return max(self.list_epochs(), default=None)
         return next((epoch for epoch in reversed(self._epochs) if epoch < before), None)
 
     def _keep_newest(self, count: int) -> None:
@@ -113,7 +113,7 @@ class EpochTable(_EpochFolder):
 
 
 class SnapshotTable(EpochTable):
-    """A table that every write replaces as a whole, for bounded state and for batch results."""
+    """A table that every write replaces as a whole, for state of a bounded size."""
 
     # One snapshot for a repeated trigger to start from, and some grace for running readers.
     _KEPT = 8
@@ -122,19 +122,27 @@ class SnapshotTable(EpochTable):
         super().write_parts(parts, epoch)
         self._keep_newest(self._KEPT)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the result of a batch run and return it as read back.
-
-        The earlier content stays in force until the new one is complete.
-        """
-        epoch = self._epochs[-1] + 1 if self._epochs else 0
-        self.write(rows, epoch)
-        return self.at(epoch)
-
     def read(self, before: int | None = None) -> DataFrame:
         return self.latest(before)
 
 
+def store(
+    rows: DataFrame, folder: Location, schema: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Make the result of a batch run the content of a folder, and return it as read back.
+
+    An earlier result stays in force until the new one is complete. It is then kept under a name
+    that Spark's readers skip, for its owner to go back to or to clear away.
+    """
+    table = EpochTable(folder, schema or rows.schema, format)
+    earlier = table.list_epochs()
+    epoch = max(earlier, default=INITIAL) + 1
+    table.write(rows, epoch)
+    for number in earlier:
+        (folder / f"epoch={number}").move_to(folder / f"_replaced-{number}")
+    return table.at(epoch)
+
+
 class Bookmark(_EpochFolder):
     """A few JSON values that each trigger hands to the next."""
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.session import cores, settings
+from tidemill.functions.text import text_lines
+from tidemill.functions.times import utc_text
+from tidemill.session import cores, settings, shuffle_partitions
 from tidemill.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LINES_PER_FILE = 100_000
 
 
 class BatchTextFiles:
-    """Writes ``(batch_start, line)`` to folders named ``batch=<start in epoch seconds>``.
+    """Writes ``(batch_start, line)`` to folders named like ``batch=20240229T153000Z``.
 
     Lines are written as they are, so they must not hold line ends. A batch that is written again
     replaces its own folder and leaves all others alone.
@@ -22,12 +25,13 @@ class BatchTextFiles:
         self.folder = folder
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        lines = rows.select(F.unix_seconds("batch_start").alias("batch"), "line")
-        # Rebalancing gives a small batch one file and splits a large one over several tasks.
+        name = F.translate(utc_text("batch_start"), "-:", "").alias("batch")
+        # Ranges keep a small batch in one file, and split a large one over several tasks.
         (
-            lines.hint("rebalance", "batch")
+            rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "batch_start", "line")
+            .select(name, "line")
             .write.partitionBy("batch")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE)
             .mode("overwrite")
             .text(self.folder.path)
         )
@@ -37,6 +41,9 @@ class BatchTextFiles:
         paths = [self.folder.path] if self.folder.exists() else []
         # By default Spark would list each of the many small folders in a task of its own.
         with settings(spark, {_LISTING_TASKS: str(cores(spark))}):
-            files = spark.read.load(paths, "text", "line string")
-        folder = F.regexp_extract("_metadata.file_path", r"/batch=(-?\d+)/[^/]*\z", 1)
-        return files.select(F.timestamp_seconds(folder.cast("bigint")).alias("batch_start"), "line")
+            # Read by line, a file would lose a byte order mark that belongs to its first word.
+            files = spark.read.load(paths, "text", "content string", wholetext=True)
+        name = F.regexp_extract("_metadata.file_path", r"/batch=(\w+)/[^/]*\z", 1)
+        return files.select(
+            F.to_timestamp(name, "yyyyMMdd'T'HHmmssX").alias("batch_start"), "content"
+        ).select("batch_start", F.explode(text_lines(F.col("content"))).alias("line"))

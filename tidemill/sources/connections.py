@@ -1,0 +1,172 @@
+"""Connections for a `Receiver` to spool. The broker clients are optional dependencies."""
+
+from __future__ import annotations
+
+import socket
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+
+_ARRIVAL = pa.timestamp("us", "UTC")
+_DELIVERIES = pa.schema(
+    {
+        "delivery_id": pa.int64(),
+        "received_at": _ARRIVAL,
+        "transport": pa.string(),
+        "route": pa.string(),
+        "message_id": pa.int64(),
+        "redelivered": pa.bool_(),
+        "payload": pa.binary(),
+    }
+)
+# The most messages that either protocol lets a client hold without acknowledging them.
+_MAX_UNACKNOWLEDGED = 65_535
+_SESSION_SECONDS = 86_400
+
+
+class SocketConnection:
+    """UTF-8 lines from a stream socket, in the `LINES` layout."""
+
+    schema = pa.schema(
+        {"line_id": pa.int64(), "received_at": _ARRIVAL, "sender": pa.string(), "line": pa.string()}
+    )
+
+    def __init__(self, connected: socket.socket, sender: str) -> None:
+        self._socket = connected
+        self._sender = sender
+        self._unfinished = b""
+
+    @classmethod
+    def open(cls, host: str, port: int) -> SocketConnection:
+        return cls(socket.create_connection((host, port), timeout=10), f"{host}:{port}")
+
+    def poll(self, seconds: float) -> list[tuple]:
+        self._socket.settimeout(seconds)
+        try:
+            data = self._socket.recv(1 << 20)
+        except TimeoutError:
+            return []
+        if not data and not self._unfinished:
+            raise ConnectionError("closed by the sender")
+        *lines, self._unfinished = (self._unfinished + (data or b"\n")).split(b"\n")
+        return [(self._sender, line.removesuffix(b"\r").decode(errors="replace")) for line in lines]
+
+    def acknowledge(self) -> None:
+        """A socket has no acknowledgements."""
+
+    def close(self) -> None:
+        self._socket.close()
+
+
+class MqttConnection:
+    """A subscription at an MQTT 5 broker such as ``tcp://host:1883``, in the `DELIVERIES` layout.
+
+    The broker keeps the session of ``client_id`` while the client is away, and delivers again
+    what was not acknowledged. Needs ``paho-mqtt``.
+    """
+
+    schema = _DELIVERIES
+
+    def __init__(
+        self,
+        broker: str,
+        topic_filter: str,
+        client_id: str,
+        username: str | None = None,
+        password: str | None = None,
+    ) -> None:
+        from paho.mqtt import client as mqtt
+
+        address = urlsplit(broker)
+        secure = address.scheme in ("ssl", "mqtts")
+        self._arrived, self._polled = [], []
+        self._client = mqtt.Client(
+            mqtt.CallbackAPIVersion.VERSION2, client_id, protocol=mqtt.MQTTv5, manual_ack=True
+        )
+        self._client.on_connect = lambda client, *_: client.subscribe(topic_filter, qos=1)
+        self._client.on_message = lambda _client, _data, message: self._arrived.append(message)
+        if username:
+            self._client.username_pw_set(username, password)
+        if secure:
+            self._client.tls_set()
+        session = mqtt.Properties(mqtt.PacketTypes.CONNECT)
+        session.SessionExpiryInterval, session.ReceiveMaximum = _SESSION_SECONDS, _MAX_UNACKNOWLEDGED
+        port = address.port or (8883 if secure else 1883)
+        self._client.connect(address.hostname, port, clean_start=False, properties=session)
+
+    def poll(self, seconds: float) -> list[tuple]:
+        if status := self._client.loop(seconds):
+            raise ConnectionError(f"MQTT client status {status}")
+        arrived, self._arrived = self._arrived, []
+        self._polled += arrived
+        return [("mqtt", m.topic, self._message_id(m), bool(m.dup), m.payload) for m in arrived]
+
+    def acknowledge(self) -> None:
+        for message in self._polled:
+            self._client.ack(message.mid, message.qos)
+        self._polled = []
+
+    def close(self) -> None:
+        self._client.disconnect()
+
+    @staticmethod
+    def _message_id(message) -> int | None:
+        """Packet ids are reused, so only a ``message_id`` user property identifies a message."""
+        return _as_id(dict(getattr(message.properties, "UserProperty", ())).get("message_id"))
+
+
+class AmqpConnection:
+    """A consumer of an AMQP 0-9-1 queue, in the `DELIVERIES` layout. Needs ``pika``."""
+
+    schema = _DELIVERIES
+
+    def __init__(self, host: str, queue: str, username: str, password: str) -> None:
+        import pika
+
+        self._client_error = pika.exceptions.AMQPError
+        self._queue = queue
+        self._arrived, self._last_tag = [], None
+        address = urlsplit(f"//{host}")
+        login = pika.PlainCredentials(username, password)
+        with self._as_connection_error():
+            self._connection = pika.BlockingConnection(
+                pika.ConnectionParameters(address.hostname, address.port or 5672, credentials=login)
+            )
+            self._channel = self._connection.channel()
+            self._channel.basic_qos(prefetch_count=_MAX_UNACKNOWLEDGED)
+            self._channel.basic_consume(queue, lambda _, *message: self._arrived.append(message))
+
+    def poll(self, seconds: float) -> list[tuple]:
+        with self._as_connection_error():
+            self._connection.process_data_events(seconds)
+        arrived, self._arrived = self._arrived, []
+        if arrived:
+            self._last_tag = arrived[-1][0].delivery_tag
+        return [
+            ("amqp", self._queue, _as_id(properties.message_id), delivery.redelivered, body)
+            for delivery, properties, body in arrived
+        ]
+
+    def acknowledge(self) -> None:
+        if self._last_tag is not None:
+            with self._as_connection_error():
+                self._channel.basic_ack(self._last_tag, multiple=True)
+            self._last_tag = None
+
+    def close(self) -> None:
+        with suppress(self._client_error):
+            self._connection.close()
+
+    @contextmanager
+    def _as_connection_error(self) -> Iterator[None]:
+        try:
+            yield
+        except self._client_error as error:
+            raise ConnectionError(repr(error)) from error
+
+
+def _as_id(text: str | None) -> int | None:
+    """Keep a sender's message id if it is a whole number that fits the column."""
+    return int(text) if text and text.isdecimal() and len(text) <= 18 else None

@@ -1,0 +1,121 @@
+"""Makes connections that cannot be replayed into streams that can.
+
+Sockets, MQTT topics and AMQP queues hand over each message once. A `Receiver` writes what arrives
+to Parquet files in a shared folder and acknowledges it only then; jobs read that folder like any
+recording, in parallel and exactly once. Several receivers, each with a number of its own, can
+share a queue and a folder.
+"""
+
+from __future__ import annotations
+
+import logging
+import threading
+import time
+from collections.abc import Callable
+from contextlib import closing
+from typing import Protocol
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+
+log = logging.getLogger(__name__)
+
+MAX_RECEIVERS = 1024
+_POLL_SECONDS = 0.2
+_MAX_PAUSE_SECONDS = 30
+
+
+class Connection(Protocol):
+    """An open connection. Its methods raise `OSError` when it is lost."""
+
+    #: The layout of the stream: an id and ``received_at``, then the fields that `poll` returns.
+    schema: pa.Schema
+
+    def poll(self, seconds: float) -> list[tuple]:
+        """Wait at most this long for messages."""
+
+    def acknowledge(self) -> None:
+        """Confirm all messages polled so far."""
+
+    def close(self) -> None: ...
+
+
+class Receiver:
+    """Spools a connection, one file per batch of the wall clock, and reconnects when it is lost."""
+
+    def __init__(
+        self,
+        connect: Callable[[], Connection],
+        folder_uri: str,
+        batch_seconds: int = 1,
+        number: int = 0,
+        rows_per_file: int = 50_000,
+    ) -> None:
+        if not 0 <= number < MAX_RECEIVERS:
+            raise ValueError(f"receivers are numbered from 0 to {MAX_RECEIVERS - 1}")
+        self._connect = connect
+        self._batch_seconds = batch_seconds
+        self._number = number
+        self._rows_per_file = rows_per_file
+        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        self._files.create_dir(self._folder)
+        self._serial = 0
+        self._stopping = threading.Event()
+
+    def run(self) -> None:
+        """Receive until `stop` is called. A folder that cannot be written ends the run."""
+        pause = _POLL_SECONDS
+        while not self._stopping.is_set():
+            before = self._serial
+            error = self._receive_until_lost()
+            if error is not None:
+                pause = _POLL_SECONDS if self._serial > before else min(2 * pause, _MAX_PAUSE_SECONDS)
+                log.warning("no connection (%s); trying again in %.1f s", error, pause)
+                self._stopping.wait(pause)
+
+    def stop(self) -> None:
+        self._stopping.set()
+
+    def _receive_until_lost(self) -> OSError | None:
+        try:
+            connection = self._connect()
+        except OSError as error:
+            return error
+        with closing(connection):
+            while not self._stopping.is_set():
+                rows, lost = self._gather(connection)
+                if rows:
+                    self._write(rows, connection.schema)
+                if lost is not None:
+                    return lost
+                try:
+                    connection.acknowledge()
+                except OSError as error:
+                    return error
+        return None
+
+    def _gather(self, connection: Connection) -> tuple[list[tuple], OSError | None]:
+        """Poll until the current batch ends, giving each message an id and its arrival time."""
+        end = (time.time() // self._batch_seconds + 1) * self._batch_seconds
+        rows = []
+        while (left := end - time.time()) > 0 and len(rows) < self._rows_per_file:
+            try:
+                messages = connection.poll(min(left, _POLL_SECONDS))
+            except OSError as error:
+                return rows, error
+            arrival = min(time.time_ns() // 1000, int(end) * 1_000_000 - 1)
+            for fields in messages:
+                # Ids follow the clock, which keeps them unique across restarts.
+                self._serial = max(self._serial + 1, arrival)
+                rows.append((self._serial * MAX_RECEIVERS + self._number, arrival, *fields))
+            if self._stopping.is_set():
+                break
+        return rows, None
+
+    def _write(self, rows: list[tuple], schema: pa.Schema) -> None:
+        name = f"{rows[0][0]}.parquet"
+        table = pa.table(list(map(list, zip(*rows))), schema=schema)
+        # Spark skips names that start with a dot.
+        pq.write_table(table, f"{self._folder}/.{name}", filesystem=self._files)
+        self._files.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")

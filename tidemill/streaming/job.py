@@ -23,6 +23,8 @@ class StreamJob(ABC):
 
     #: Seconds between the triggers of a live run.
     batch_seconds = 1
+    #: Whether `batch_seconds` may be set freely before the first start.
+    any_batch_length = True
     #: Whether a recording must be fed in time order, with no batch split over two triggers.
     needs_time_order = False
     output_mode = "append"

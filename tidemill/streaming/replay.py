@@ -20,10 +20,15 @@ BYTES_PER_TRIGGER = "spark.tidemill.bytesPerTrigger"
 _DEFAULT_BYTES_PER_CORE = 256 << 20
 
 
-def bytes_per_trigger(spark: SparkSession) -> int:
+def trigger_limit(spark: SparkSession) -> int:
+    """Return the most bytes of files that one trigger should take."""
     return int(spark.conf.get(BYTES_PER_TRIGGER, None) or cores(spark) * _DEFAULT_BYTES_PER_CORE)
 
 
+def triggers_needed(spark: SparkSession, size: int) -> int:
+    return max(1, math.ceil(size / trigger_limit(spark)))
+
+
 def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFrame:
     """Stream recordings through a job to their end, and return its result.
 
@@ -33,14 +38,13 @@ def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFra
     ``restarts`` asks for at least that many such stops. An interrupted replay resumes when it is
     called again on the same job folder.
     """
-    budget = bytes_per_trigger(job.spark)
-    slices = restarts + 1
-    if job.needs_time_order:
-        size = sum(source.location.usage()[1] for source in recordings)
-        slices = max(slices, math.ceil(size / budget))
+    size = sum(source.location.usage()[1] for source in recordings)
+    triggers = triggers_needed(job.spark, size)
+    slices = max(restarts + 1, triggers if job.needs_time_order else 1)
+    limit = math.ceil(size / triggers) if triggers > slices else None
 
     def drain(sources: Sequence[Recording]) -> None:
-        job.drain(*(source.stream(None if job.needs_time_order else budget) for source in sources))
+        job.drain(*(source.stream(limit) for source in sources))
 
     waiting = job.folder / "waiting"
     if slices > 1 and not waiting.exists():

@@ -22,6 +22,7 @@ class SlidingJob(BatchedJob):
     when its last pane has passed. The only state is the panes of the windows still open.
     """
 
+    any_batch_length = False
     #: What a window is grouped by, besides its start.
     keys: Sequence[str] = ()
     #: The keys and the summary of one pane.
