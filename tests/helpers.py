@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,9 +13,12 @@ from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tests.odd_rows import at, write_table
 from tidemill import Location
+from tidemill.plans.catalog import Query
+from tidemill.session import cores
 from tidemill.sources.recordings import recording
 from tidemill.streaming import replay
 from tidemill.streaming.job import StreamJob
@@ -24,6 +28,28 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+class Outcomes:
+    """Runs queries side by side, each in a session of its own.
+
+    On small input a query mostly waits for its own planning, which leaves the cores idle.
+    """
+
+    def __init__(self, spark: SparkSession, queries: Sequence[Query], data_dir: str) -> None:
+        def run(query: Query) -> tuple[StructType, list[tuple]]:
+            result = query(spark.newSession(), data_dir)
+            return result.schema, rows_of(result)
+
+        self.data_dir = data_dir
+        # PySpark sets up its callbacks with the first sink that needs them, which must not race.
+        spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+        with ThreadPoolExecutor(max(1, cores(spark) * 3 // 4)) as threads:
+            self._runs = {query: threads.submit(run, query) for query in queries}
+
+    def of(self, query: Query) -> tuple[StructType, list[tuple]]:
+        """Return the schema and rows of a query, or raise its error."""
+        return self._runs[query].result()
+
+
 def sql_rows(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL on a data folder; return the column names and the rows."""
     with duckdb.connect() as connection:

@@ -127,15 +127,15 @@ def test_held_out_temperatures_never_reach_the_model(spark, folder):
     assert_same_rows(spark.read.parquet((folder / "error").path).drop("epoch"), [(1, 9981.0)])
 
 
-@pytest.mark.parametrize("small_batch", [0, 1000])
+@pytest.mark.parametrize("stretch", [0, 120, 1000])
 @pytest.mark.parametrize("far", [False, True], ids=["settling", "dying"])
-def test_online_clusters_equal_mllib(spark, small_batch, far):
+def test_online_clusters_equal_mllib(spark, stretch, far):
     rng = np.random.default_rng(5)
     batches = [rng.normal(3, 2, size=(60, 2)) for _ in range(1 if far else 3)]
     start = [[0.0, 0.0], [100.0, 100.0] if far else [4.0, 4.0]]
     rows = [("", at(n), None, x) for n, batch in enumerate(batches) for x in batch]
     vectors = small_frame(spark, rows, POINTS).repartition(3)
-    trained = kmeans.train_online(vectors, [Clusters.at(start)], OnlineRule(0.5), small_batch)
+    trained = kmeans.train_online(vectors, [Clusters.at(start)], OnlineRule(0.5), stretch)
 
     expected = StreamingKMeansModel(start, [0.0, 0.0])
     for batch, (_, (model,), _) in zip(batches, trained, strict=True):

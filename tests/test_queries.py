@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.checked_results import CHECKED_RESULTS
-from tests.helpers import assert_same_rows, rough_conditions, rows_of, sql_rows
+from tests.helpers import Outcomes, assert_same_rows, rough_conditions, sql_rows
 from tests.stated_results import STATED_RESULTS
 from tidemill.plans.catalog import all_queries
 
@@ -14,32 +14,52 @@ every_query = pytest.mark.parametrize(
 )
 
 
-def verify(spark, query, data_dir: str) -> list[tuple]:
-    result = query(spark, data_dir)
-    rows = rows_of(result)
+def run_selected(request, spark, data_dir: str) -> Outcomes:
+    """Run the queries of all selected tests that use the requesting fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    return Outcomes(spark, [test.callspec.params["query"] for test in tests], data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir) -> Outcomes:
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir) -> Outcomes:
+    with rough_conditions():
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty_dir) -> Outcomes:
+    return run_selected(request, spark, empty_dir)
+
+
+def verify(outcomes: Outcomes, query) -> list[tuple]:
+    schema, rows = outcomes.of(query)
     if query in STATED_RESULTS:
-        columns, expected = sql_rows(STATED_RESULTS[query], data_dir)
-        assert result.columns == columns
+        columns, expected = sql_rows(STATED_RESULTS[query], outcomes.data_dir)
+        assert schema.names == columns
         assert_same_rows(rows, expected)
     else:
-        CHECKED_RESULTS[query](rows, data_dir)
+        CHECKED_RESULTS[query](rows, outcomes.data_dir)
     return rows
 
 
 @every_query
-def test_sample_streams(spark, query, sample_dir):
-    assert verify(spark, query, sample_dir)
+def test_sample_streams(on_sample, query):
+    assert verify(on_sample, query)
 
 
 @every_query
-def test_odd_rows_with_restarts_and_repeated_triggers(spark, query, odd_dir):
-    with rough_conditions():
-        assert verify(spark, query, odd_dir)
+def test_odd_rows_with_restarts_and_repeated_triggers(on_odd_rows, query):
+    assert verify(on_odd_rows, query)
 
 
 @every_query
-def test_empty_streams(spark, query, empty_dir):
-    verify(spark, query, empty_dir)
+def test_empty_streams(on_no_rows, query):
+    verify(on_no_rows, query)
 
 
 def test_no_query_goes_unchecked():

@@ -40,7 +40,7 @@ def test_filters_reach_the_scan_without_repeating_the_parse(spark, odd_dir):
     plan = plan_of(device_readings(messages).where("topic = 'status-east'").select("temp"))
     assert "EqualTo(topic,status-east)" in plan and "IsNotNull(msg_key)" in plan
     assert "ReadSchema: struct<topic:string,msg_key:string,payload:binary>" in plan
-    assert len(re.findall("(?i)try_?validate_?utf8", plan)) == 1
+    assert len(re.findall(r"(?i)is_?valid", plan)) == 1
 
 
 def test_log_lines_are_searched_once(spark, odd_dir):
@@ -84,10 +84,16 @@ def test_blocks_do_not_depend_on_where_files_are_cut(spark, odd_dir, chunk_lines
     assert_same_rows(blocks, sql_rows(MULTILINE_BLOCKS, odd_dir)[1])
 
 
-def test_versions_carry_over_empty_hours(spark):
+@pytest.mark.parametrize("last", [60_000, 900_000], ids=["one stretch", "many stretches"])
+def test_versions_carry_over_empty_hours(spark, last):
     def batches(*seconds):
         return small_frame(spark, zip(map(at, seconds)), "batch_start timestamp")
 
-    in_force = versions_in_force(batches(0, 5, 5, 6, 50000, 90001), batches(5, 90000))
-    expected = {0: None, 5: at(5), 6: at(5), 50000: at(5), 90000: at(90000), 90001: at(90000)}
-    assert_same_rows(in_force, [(at(second), version) for second, version in expected.items()])
+    starts = range(int(at(0).timestamp()), int(at(last + 2).timestamp()))
+    asked = batches(0, 5, 5, 6, last // 2, last, last + 1)
+    in_force = versions_in_force(asked, batches(5, last), starts)
+    expected = {0: None, 5: at(5), 6: at(5), last // 2: at(5), last: at(last), last + 1: at(last)}
+    assert_same_rows(
+        in_force.withColumn("version", F.col("version.batch_start")),
+        [(at(second), version) for second, version in expected.items()],
+    )

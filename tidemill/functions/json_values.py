@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BETWEEN_COMMAS = rf'(?:{_STRING}|[^",]++)++'
 _ALL_BUT_BRACKETS = rf'{_STRING}|[^"\[\]{{}}]++'
+_CLOSING_STRING = rf"\A\s*+:\s*+{_STRING}\s*+}}\s*+\z"
 _BLANKS = " \t\r\n"
 
 
@@ -65,6 +66,16 @@ def set_field(text: Column, name: str, value: Column) -> Column:
     The other fields are copied as written, which keeps numbers that no SQL type could hold.
     ``value`` must need no escaping.
     """
+    # Usually nothing is escaped, and the name is first mentioned where it closes the object.
+    quoted = json.dumps(name)
+    ahead = F.substring_index(text, quoted, 1)
+    closes = F.substr(text, F.length(ahead) + len(quoted) + 1).rlike(_CLOSING_STRING)
+    others = F.when(closes & ~ahead.contains("\\"), ahead).otherwise(_other_fields(text, name))
+    return F.concat(others, _closing_field(name, value))
+
+
+def _other_fields(text: Column, name: str) -> Column:
+    """Return an opening brace and all top-level fields of other names, each with a comma."""
     braced = F.btrim(text, F.lit(_BLANKS))
     inside = F.btrim(F.substring(braced, 2, F.length(braced) - 2), F.lit(_BLANKS))
     spellings = "".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in name)
@@ -81,8 +92,7 @@ def set_field(text: Column, name: str, value: Column) -> Column:
         return progress(depth, dropping, F.concat(so_far["kept"], addition))
 
     pieces = F.regexp_extract_all(inside, F.lit(_BETWEEN_COMMAS), 0)
-    others = F.aggregate(pieces, progress(F.lit(0), F.lit(False), F.lit("{")), take)["kept"]
-    return F.concat(others, _closing_field(name, value))
+    return F.aggregate(pieces, progress(F.lit(0), F.lit(False), F.lit("{")), take)["kept"]
 
 
 def _brackets_opened(piece: Column) -> Column:

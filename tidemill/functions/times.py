@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
 MINUTE = 60
-HOUR = 3600
 
 # Sensor boards and elevators write their local time, which is UTC+8.
-DEVICE_ZONE = "+08:00"
+DEVICE_ZONE = timezone(timedelta(hours=8))
 
 # Exactly yyyy-MM-dd HH:mm:ss. Whether the day exists is left to the calendar.
-_CLOCK_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+CLOCK_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def floor_time(time: Column | str, seconds: int) -> Column:
@@ -26,12 +29,18 @@ def add_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * MICROS)
 
 
-def parse_time(text: Column, zone: str = "Z") -> Column:
+def parse_time(text: Column, zone: timezone = UTC) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as a time in ``zone``; null unless it is a real one."""
-    return F.when(text.rlike(_CLOCK_TEXT), F.concat(text, F.lit(zone)).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{CLOCK_PATTERN}\z"), clock_time(text, zone))
+
+
+def clock_time(text: Column, zone: timezone) -> Column:
+    """Like `parse_time`, for a text that is known to match `CLOCK_PATTERN`."""
+    seconds = (text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
+    return F.timestamp_seconds(seconds - int(zone.utcoffset(None).total_seconds()))
 
 
 def utc_text(time: Column | str) -> Column:
     """Write a time in UTC to the second, like ``2024-02-29T15:30:10Z``."""
-    clock = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=F.unix_seconds(time))
+    clock = F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(time)
     return F.concat(F.replace(clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))

@@ -50,29 +50,6 @@ class Descent:
     max_steps: int = 50
     tolerance: float = 0.001
 
-    def run(
-        self, weights: np.ndarray, gram: np.ndarray, cross: np.ndarray, step_sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Train several models on one batch each; return their weights and the steps taken.
-
-        Along the eigenvectors of the Gram matrix a step only rescales the gradient, so all steps
-        follow from one cumulative product and need no loop.
-        """
-        curvature, axes = np.linalg.eigh(np.where(np.isfinite(gram), gram, 0.0))
-        gradient = np.einsum("mij,mj->mi", gram, weights) - cross
-        rates = (step_sizes[:, None] / np.sqrt(np.arange(1, self.max_steps + 1)))[:, :, None]
-        moves = -rates * np.einsum("mij,mi->mj", axes, gradient)[:, None, :]
-        moves[:, 1:] *= np.cumprod(1.0 - rates[:, :-1] * curvature[:, None, :], axis=1)
-        travelled = np.cumsum(moves, axis=1)
-        path = travelled + np.einsum("mij,mi->mj", axes, weights)[:, None, :]
-
-        reach = self.tolerance**2 * np.maximum(1.0, np.einsum("mki,mki->mk", path, path))
-        settled = np.einsum("mki,mki->mk", moves, moves) < reach
-        settled[:, 0], settled[:, -1] = False, True
-        last = settled.argmax(axis=1)
-        change = np.einsum("mij,mj->mi", axes, travelled[np.arange(len(last)), last])
-        return weights + change, last + 1
-
     def fold(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Carry each model through its batches, given moments sorted by model and time.
 
@@ -88,7 +65,8 @@ class Descent:
     def _fold_chunk(
         self, chunk: pa.RecordBatch, unfinished: dict[str, np.ndarray]
     ) -> tuple[pa.RecordBatch, dict[str, np.ndarray]]:
-        moments, step_sizes = Moments(chunk), chunk["step_size"].to_numpy()
+        moments = Moments(chunk)
+        courses = Courses(self, moments, chunk["step_size"].to_numpy())
         models = chunk["model"].to_numpy(zero_copy_only=False)
         continues = np.append(models[1:] == models[:-1], False)
         before = _matrix(chunk["weights"]).copy()
@@ -98,9 +76,7 @@ class Descent:
         # All models of the chunk take their first batch together, then their second, and so on.
         rows = np.flatnonzero(np.append(True, ~continues[:-1]))
         while len(rows):
-            after[rows], steps[rows] = self.run(
-                before[rows], moments.gram[rows], moments.cross[rows], step_sizes[rows]
-            )
+            after[rows], steps[rows] = courses.follow(rows, before[rows])
             rows = rows[continues[rows]] + 1
             before[rows] = after[rows - 1]
 
@@ -115,6 +91,39 @@ class Descent:
         return pa.record_batch(versions), {models[-1]: after[-1]}
 
 
+class Courses:
+    """The course that descent takes on each of several batches, from whatever weights it starts.
+
+    Along the eigenvectors of a batch's Gram matrix a step only rescales the gradient. All steps
+    therefore follow from one cumulative product, which is worked out here for a gradient of 1.
+    """
+
+    def __init__(self, descent: Descent, moments: Moments, step_sizes: np.ndarray) -> None:
+        self._tolerance = descent.tolerance
+        self._gram, self._cross = moments.gram, moments.cross[:, :, None]
+        curvature, self._axes = np.linalg.eigh(np.where(np.isfinite(self._gram), self._gram, 0.0))
+        rates = step_sizes[:, None, None] / np.sqrt(np.arange(1, descent.max_steps + 1))
+        left = np.cumprod(1.0 - rates[:, :, :-1] * curvature[:, :, None], axis=2)
+        # Both are indexed by batch, axis and step.
+        self._moves = -rates * np.insert(left, 0, 1.0, axis=2)
+        self._travelled = np.cumsum(self._moves, axis=2)
+
+    def follow(self, batches: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Train one model on each of these batches; return the new weights and the steps taken."""
+        axes, start = self._axes[batches], weights[:, :, None]
+        onto_axes = axes.transpose(0, 2, 1)
+        gradient = onto_axes @ (self._gram[batches] @ start - self._cross[batches])
+        moves, travelled = gradient * self._moves[batches], gradient * self._travelled[batches]
+        path = onto_axes @ start + travelled
+
+        reach = self._tolerance**2 * np.maximum(1.0, (path * path).sum(axis=1))
+        settled = (moves * moves).sum(axis=1) < reach
+        settled[:, 0], settled[:, -1] = False, True
+        last = settled.argmax(axis=1)
+        change = axes @ travelled[np.arange(len(last)), :, last, None]
+        return weights + change[:, :, 0], last + 1
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 

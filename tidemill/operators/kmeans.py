@@ -27,9 +27,8 @@ log = logging.getLogger(__name__)
 
 #: Models travel to every task, so their size is checked.
 MAX_MODEL_COORDINATES = 1 << 20
-#: A batch of at most this many vectors is not worth a pass of the whole cluster.
-SMALL_BATCH = 256
-_SMALL_BATCHES_PER_TASK = 256
+#: Up to this many vectors are not worth a pass of the whole cluster for each of their batches.
+VECTORS_PER_STRETCH = 1 << 15
 _MAX_FETCHED_VALUES = 1 << 20
 
 
@@ -106,7 +105,10 @@ def refit(vectors: DataFrame, start: Clusters, iterations: int) -> tuple[Cluster
 
 
 def train_online(
-    vectors: DataFrame, models: Sequence[Clusters], rule: OnlineRule, small_batch: int = SMALL_BATCH
+    vectors: DataFrame,
+    models: Sequence[Clusters],
+    rule: OnlineRule,
+    vectors_per_stretch: int = VECTORS_PER_STRETCH,
 ) -> Iterator[tuple[int, list[Clusters], list[Tally]]]:
     """Train models side by side on each ``batch_start`` in time order.
 
@@ -115,11 +117,12 @@ def train_online(
     stretch of small batches is worked through by a single task.
     """
     numbered = vectors.select(F.unix_seconds("batch_start").alias("batch"), "features")
+    batches_per_stretch = _MAX_FETCHED_VALUES // _tally_size(models)
     # Sorting lets a pass skip the cached blocks that belong to other batches.
     with cached(numbered.sortWithinPartitions("batch")) as rows:
         passes = _Passes(rows)
         sizes = rows.groupBy("batch").count().orderBy("batch").toLocalIterator()
-        for first, last in _stretches(sizes, small_batch):
+        for first, last in _stretches(sizes, vectors_per_stretch, batches_per_stretch):
             for batch, tallies in passes.tally_stretch(first, last, models, rule):
                 models = list(map(rule.update, models, tallies))
                 start = datetime.fromtimestamp(batch, UTC)
@@ -127,19 +130,23 @@ def train_online(
                 yield batch, models, tallies
 
 
-def _stretches(sizes: Iterable[tuple[int, int]], small_batch: int) -> Iterator[tuple[int, int]]:
-    """Group batches in order: a large one stands alone, and small neighbours go together."""
-    small: list[int] = []
+def _stretches(
+    sizes: Iterable[tuple[int, int]], most_vectors: int, most_batches: int
+) -> Iterator[tuple[int, int]]:
+    """Group neighbouring batches within both limits. A batch beyond them stands alone."""
+    stretch, vectors = [], 0
     for batch, size in sizes:
-        if small and (size > small_batch or len(small) == _SMALL_BATCHES_PER_TASK):
-            yield small[0], small[-1]
-            small = []
-        if size > small_batch:
-            yield batch, batch
-        else:
-            small.append(batch)
-    if small:
-        yield small[0], small[-1]
+        if stretch and (vectors + size > most_vectors or len(stretch) >= most_batches):
+            yield stretch[0], stretch[-1]
+            stretch, vectors = [], 0
+        stretch.append(batch)
+        vectors += size
+    if stretch:
+        yield stretch[0], stretch[-1]
+
+
+def _tally_size(models: Sequence[Clusters]) -> int:
+    return sum(len(model.ids) * (model.dimensions + 2) for model in models)
 
 
 class _Passes:
@@ -171,7 +178,7 @@ class _Passes:
     ) -> dict[int, np.ndarray]:
         if sum(model.centers.size for model in models) > MAX_MODEL_COORDINATES:
             raise ValueError(f"the models have more than {MAX_MODEL_COORDINATES} coordinates")
-        width = sum(len(model.ids) * (model.dimensions + 2) for model in models)
+        width = _tally_size(models)
         parts = rows.mapInArrow(
             partial(rule.tally_partition, models), "batch bigint, packed array<double>"
         )

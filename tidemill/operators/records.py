@@ -11,6 +11,7 @@ from tidemill.operators.messages import decode
 # JSON allows a name to repeat, and its last value counts. Spark rejects that unless told so.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
 
 
@@ -26,12 +27,10 @@ def parse_records(rows: DataFrame, text: str) -> DataFrame:
             raise ValueError(f"parsing JSON records needs {key}={value}")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    record = F.when(
-        intact & F.col(text).rlike(_OPENS_OBJECT), F.variant_get("sealed", "$[0]", "variant")
-    )
+    intact = F.get("sealed", 1).try_cast("bigint") == seal
+    record = F.when(intact & F.col(text).rlike(_OPENS_OBJECT), F.get("sealed", 0))
     return (
-        rows.withColumn("sealed", F.try_parse_json(sealed))
+        rows.withColumn("sealed", F.from_json(sealed, "array<variant>", _STRICT))
         .withColumn("record", once(record))
         .drop("sealed")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.text import is_finite
 from tidemill.functions.times import utc_text
-from tidemill.operators.descent import Descent, Moments
+from tidemill.operators.descent import Courses, Descent, Moments
 
 # One row per model and batch. The prior values are those before the model learned from the batch.
 VERSIONS = (
@@ -83,8 +83,8 @@ def overall_moments(points: DataFrame, dimensions: int) -> Moments | None:
 
 def fit_by_descent(summary: Moments, descent: Descent) -> np.ndarray:
     """Descend from zero weights with all points as one batch."""
-    start, step_sizes = np.zeros_like(summary.cross), np.array([descent.step_size])
-    weights, _ = descent.run(start, summary.gram, summary.cross, step_sizes)
+    courses = Courses(descent, summary, np.array([descent.step_size]))
+    weights, _ = courses.follow(np.array([0]), np.zeros_like(summary.cross))
     return weights[0]
 
 

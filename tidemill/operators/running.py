@@ -9,27 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import HOUR, floor_time
+from tidemill.functions.times import floor_time
 from tidemill.session import shuffle_partitions
 
 _STEPS_PER_CHUNK = 8192
+_BATCHES_PER_STRETCH = 1 << 16
 
 
-def running_totals(counts: DataFrame, key: str, earlier: DataFrame) -> DataFrame:
-    """Add to ``(batch_start, key, n)`` the ``total`` after each batch.
+def totals_after_each_batch(counts: DataFrame, key: str) -> DataFrame:
+    """Give ``(batch_start, key, n)`` rows their ``total`` by counting back from the final one.
 
-    ``earlier`` holds the ``(key, total)`` to continue from; other keys start at zero.
+    Each key brings its final ``total`` in one more row, which has no ``batch_start``.
     """
-    so_far = Window.partitionBy(key).orderBy("batch_start")
-    total = F.coalesce("total", F.lit(0)) + F.sum("n").over(so_far)
-    return counts.join(earlier, key, "left").withColumn("total", total)
+    backwards = Window.partitionBy(key).orderBy(F.desc_nulls_first("batch_start"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum(F.coalesce("total", -F.col("n"))).over(later)
+    return counts.withColumn("total", total).where(F.col("batch_start").isNotNull())
 
 
 def count_up(totals: DataFrame, key: str) -> DataFrame:
-    """Expand each row of `running_totals` to ``n`` rows, one for every total passed on the way.
+    """Expand each row to ``n`` rows, one for every count passed on the way to its ``total``.
 
-    The range is cut into chunks that are dealt over the cluster first, so no task has to produce
-    all rows of a hot key.
+    A long range is cut into chunks that are dealt over the cluster first, so no task has to
+    produce all rows of a hot key.
     """
     total, first = F.col("total"), F.col("first")
     chunk_starts = F.sequence(total - F.col("n") + 1, total, F.lit(_STEPS_PER_CHUNK).cast("bigint"))
@@ -41,31 +43,35 @@ def count_up(totals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_earlier_max(per_batch: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` of all earlier batches to a frame with one row per batch.
+def greatest_so_far(rows: DataFrame, offers: DataFrame, starts: range) -> DataFrame:
+    """For each batch of ``rows``, find the greatest ``value`` offered up to and including it.
 
-    The hours are scanned side by side; only one row per hour is put in a single order.
+    ``offers`` holds ``(batch_start, value)``, and ``starts`` the epoch seconds that the batches lie
+    in. One task orders a bounded stretch of batches. Where there are several stretches, they are
+    scanned side by side and each is told the greatest value of those before it.
     """
-
-    def before(window):
-        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    rows = per_batch.withColumn("hour", floor_time("batch_start", HOUR))
-    hours = rows.groupBy("hour").agg(F.max(value).alias(value))
-    carried = hours.select("hour", before(Window.orderBy("hour")).alias(name))
-    within_hour = before(Window.partitionBy("hour").orderBy("batch_start"))
-    return rows.join(carried, "hour").withColumn(name, F.greatest(name, within_hour)).drop("hour")
-
-
-def versions_in_force(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Match batches to model versions: an as-of join on ``batch_start``.
-
-    Returns one row per batch of either side, whose ``version`` is the ``batch_start`` of the
-    newest version up to and including that batch, or null before the first.
+    asked = rows.select("batch_start").distinct().withColumn("asked", F.lit(True))
+    timeline = asked.unionByName(offers.select("batch_start", "value"), allowMissingColumns=True)
+    so_far = F.max("value").over(Window.partitionBy("stretch").orderBy("batch_start"))
+    if len(starts) <= _BATCHES_PER_STRETCH:
+        # Offers that come after the last batch make a stretch of their own, which nobody asks for.
+        timeline = timeline.withColumn("stretch", F.unix_seconds("batch_start") >= starts.stop)
+    else:
+        stretch = floor_time("batch_start", _BATCHES_PER_STRETCH * starts.step)
+        timeline = timeline.withColumn("stretch", stretch)
+        before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+        stretches = timeline.groupBy("stretch").agg(F.max("value").alias("value"))
+        carried = stretches.select("stretch", F.max("value").over(before).alias("carried"))
+        timeline, so_far = timeline.join(carried, "stretch"), F.greatest("carried", so_far)
+    return timeline.withColumn("value", so_far).where("asked").select("batch_start", "value")
+
+
+def versions_in_force(rows: DataFrame, versions: DataFrame, starts: range) -> DataFrame:
+    """Match the batches of ``rows`` to model versions: an as-of join on ``batch_start``.
+
+    Returns one row per batch. Its ``version`` is the newest row of ``versions`` up to and including
+    that batch, as a struct, or null before the first.
     """
-    asked = rows.select("batch_start", F.lit(None).cast("timestamp").alias("version"))
-    made = versions.select("batch_start", F.col("batch_start").alias("version"))
-    timeline = asked.unionByName(made).groupBy("batch_start").agg(F.max("version").alias("version"))
-    return with_earlier_max(timeline, "version", "earlier").select(
-        "batch_start", F.coalesce("version", "earlier").alias("version")
-    )
+    newest_wins = F.struct("batch_start", *versions.drop("batch_start").columns)
+    in_force = greatest_so_far(rows, versions.withColumn("value", newest_wins), starts)
+    return in_force.withColumnRenamed("value", "version")

@@ -2,63 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timezone
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.evaluation import once
-from tidemill.functions.text import number, payload_text
-from tidemill.functions.times import DEVICE_ZONE, parse_time
+from tidemill.functions.text import number
+from tidemill.functions.times import CLOCK_PATTERN, DEVICE_ZONE, clock_time
 
-# The measures in the order in which they follow the tag of their section.
-CLIMATE = ("temp", "humidity")
 LOAD = ("cpu", "memory", "disk")
-MEASURES = CLIMATE + LOAD
+MEASURES = ("temp", "humidity", *LOAD)
 MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
 
+# Where each measure stands: at what to cut the line and which piece to take, in turn.
+_POSITIONS = {
+    "temp": [(",", 2), (" ", 2)],
+    "humidity": [(",", 2), (" ", 3)],
+    "cpu": [(",", 3), (" ", 2), (":", 2)],
+    "memory": [(",", 3), (" ", 3), (":", 2)],
+    "disk": [(",", 3), (" ", 4), (":", 2)],
+}
+# Two ways to take a piece. The quick one is right whenever the piece exists, as in any reading.
+_EXACT_CUT = "split_part({text}, '{at}', {piece})"
+_QUICK_CUT = "substring_index(substring_index({text}, '{at}', {piece}), '{at}', -1)"
+
+# The form that nearly all lines have. One match spares them the check of each single field.
+_PLAIN_NUMBER = r"-?+\d{1,9}+\.?+\d*+"
+_PLAIN_LINE = (
+    rf"\A{CLOCK_PATTERN},\w*+(?: {_PLAIN_NUMBER}){{2}}+,\w*+(?: \w*+:{_PLAIN_NUMBER}){{3}}+\s*+\z"
+)
+
 
 def parse_sensor_messages(
-    messages: DataFrame, strict: bool = False, zone: str = DEVICE_ZONE
+    messages: DataFrame, strict: bool = False, zone: timezone = DEVICE_ZONE
 ) -> DataFrame:
-    """Add ``reading_time``, the `MEASURES`, and the first ``reason`` to reject the payload.
+    """Add the first ``reason`` to reject the payload, ``reading_time`` and the `MEASURES`.
 
-    The reason is null for a *reading*. Otherwise it is ``missing``, ``encoding``, ``sections``,
-    ``time`` or the name of the first bad measure; in strict mode it fails the query instead.
+    The reason is null for a *reading*, and only then do the other columns mean anything.
+    Otherwise it is ``missing``, ``encoding``, ``sections``, ``time`` or the name of the first bad
+    measure; in strict mode it fails the query instead.
     """
-    payload, sections = F.col("payload"), F.col("sections")
-    values = {"reading_time": parse_time(F.get(sections, 0), zone)}
-    for position, name in enumerate(CLIMATE, 1):
-        values[name] = number(F.get("climate", position))
-    for position, name in enumerate(LOAD, 1):
-        values[name] = number(F.get(F.split(F.get("load", position), ":", 3), 1))
-
-    reason = (
-        F.when(payload.isNull(), "missing")
-        .when(sections.isNull(), "encoding")
-        .when(F.size(sections) < 3, "sections")
-        .when(F.isnull("reading_time"), "time")
-    )
-    for name in MEASURES:
-        reason = reason.when(F.isnull(name), name)
+    text = F.col("text")
+    unusual = text.isNull() | F.isnull("reading_time") | ~text.rlike(_PLAIN_LINE)
+    reason = F.when(unusual, _first_fault(text))
     if strict:
         complaint = F.format_string(
             "bad sensor message (%s) at %s/%d/%d", reason, "topic", "shard_no", "msg_offset"
         )
-        reason = F.when(reason.isNotNull(), F.raise_error(complaint)).otherwise(reason)
+        reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
 
     return (
-        messages.withColumn("sections", F.split(payload_text(payload), ",", 4))
-        .withColumns(
-            {
-                "climate": F.split(F.get(sections, 1), " ", len(CLIMATE) + 2),
-                "load": F.split(F.get(sections, 2), " ", len(LOAD) + 2),
-            }
-        )
-        .withColumns(values)
+        messages.withColumn("text", F.col("payload").cast("string"))
+        .withColumn("reading_time", clock_time(F.substring_index(text, ",", 1), zone))
         .withColumn("reason", once(reason))
-        .drop("sections", "climate", "load")
+        .withColumns({name: _field(name, _QUICK_CUT).try_cast("double") for name in MEASURES})
+        .drop("text")
     )
 
 
+def _first_fault(text: Column) -> Column:
+    fault = (
+        F.when(text.isNull(), "missing")
+        .when(~F.is_valid_utf8(text), "encoding")
+        .when(F.size(F.split(text, ",", 3)) < 3, "sections")
+        .when(F.isnull("reading_time") | ~text.rlike(rf"\A{CLOCK_PATTERN},"), "time")
+    )
+    for name in MEASURES:
+        fault = fault.when(number(_field(name, _EXACT_CUT)).isNull(), name)
+    return fault
+
+
+def _field(name: str, cut: str) -> Column:
+    """Cut a measure out of the ``text`` column, with a SQL template for taking one piece."""
+    text = "text"
+    for at, piece in _POSITIONS[name]:
+        text = cut.format(text=text, at=at, piece=piece)
+    return F.expr(text)
+
+
 def readings(messages: DataFrame) -> DataFrame:
     """Parse messages and keep the readings."""
     return parse_sensor_messages(messages).where(F.isnull("reason")).drop("payload", "reason")

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import add_seconds, floor_time
+from tidemill.session import shuffle_partitions
+
+_WINDOW_LENGTHS_PER_BLOCK = 4
 
 
 def watermarked(stream: DataFrame) -> DataFrame:
@@ -31,19 +34,41 @@ class SlidingWindows:
         if not 0 < self.slide <= self.length or self.length % self.slide:
             raise ValueError("the window length must be a positive multiple of the slide")
 
-    def spread(self, panes: DataFrame, time: str) -> DataFrame:
-        """Repeat each row for every window that holds its time, adding ``window_start``."""
-        pane = floor_time(time, self.slide)
-        step = F.make_dt_interval(secs=F.lit(self.slide))
-        starts = F.sequence(add_seconds(pane, self.slide - self.length), pane, step)
-        return panes.withColumn("window_start", F.explode(starts))
+    def combine(
+        self,
+        panes: DataFrame,
+        time: str,
+        keys: Sequence[str],
+        reducers: Sequence[Column],
+        wanted: Column | None = None,
+    ) -> DataFrame:
+        """Combine rows that each summarise one slide into the ``wanted`` windows of each key.
+
+        Panes are shuffled by key and block of time, and copied into their windows only on arrival.
+        Most thus cross the network once rather than once per window, and a hot key is still split.
+        """
+        last, start = floor_time(time, self.slide), F.col("window_start")
+        first = add_seconds(last, self.slide - self.length)
+        block_seconds = _WINDOW_LENGTHS_PER_BLOCK * self.length
+        blocks = F.array_distinct(F.array(*(floor_time(t, block_seconds) for t in (first, last))))
+        slides_back = F.explode(F.lit(list(range(0, -self.length, -self.slide))))
+        members = (
+            panes.withColumn(time, last)
+            .withColumn("block", F.explode(blocks))
+            .repartition(shuffle_partitions(panes.sparkSession), "block", *keys)
+            .withColumn("back", slides_back)
+            .withColumn("window_start", add_seconds(time, F.col("back")))
+            .where(floor_time(start, block_seconds) == F.col("block"))
+        )
+        members = members if wanted is None else members.where(wanted)
+        return members.groupBy("window_start", *keys, "block").agg(*reducers).drop("block")
 
     def reduce(
         self, rows: DataFrame, time: str, keys: Sequence[str], reducers: Sequence[Column]
     ) -> DataFrame:
         """Apply associative aggregates per window and key, first per slide and then across."""
         panes = rows.groupBy(floor_time(time, self.slide).alias(time), *keys).agg(*reducers)
-        return self.spread(panes, time).groupBy("window_start", *keys).agg(*reducers)
+        return self.combine(panes, time, keys, reducers)
 
     def aggregate(
         self, rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]

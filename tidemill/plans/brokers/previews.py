@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.routes import matches_filter
 from tidemill.operators.messages import decode, fetched_once, subscribe
-from tidemill.operators.ranking import batch_heads
+from tidemill.operators.ranking import batch_heads, top_rows
 from tidemill.sinks.display import HEAD_ROWS, Display, Transcript, as_line
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.layouts import MESSAGE_KEY
@@ -36,11 +36,16 @@ class _Preview(BatchedJob):
         )
         self.display = display or Transcript(folder / "shown")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        # One message beyond the head is enough to tell that there are more.
+        return decode(top_rows(rows, ["batch_start"], self.order, HEAD_ROWS + 1), "value")
+
     def handle(self, batches: Batches) -> None:
-        heads = batch_heads(batches.rows, self.order, HEAD_ROWS)
-        self.heads.write(decode(heads, "value"), batches.epoch)
-        stored = self.heads.at(batches.epoch)
-        self.display.show_heads(stored, batches.epoch, as_line(*self.labels, "value"))
+        rows, epoch = batches.rows, batches.epoch
+        self.together(
+            lambda: self.heads.write(batch_heads(rows, ["place"], HEAD_ROWS), epoch),
+            lambda: self.display.show(rows, epoch, as_line(*self.labels, "value"), ["place"]),
+        )
 
     def result(self) -> DataFrame:
         return self.heads.read()
@@ -63,7 +68,7 @@ class TopicPreview(_Preview):
         return subscribe(messages, self.topics)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return fetched_once(rows)
+        return super().prepare(fetched_once(rows))
 
 
 def topic_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,10 @@ class ClusterTrainer(BatchedJob):
         return self._parse(training.withColumnRenamed("line_no", "line_id"), trains=True)
 
     def handle(self, batches: Batches) -> None:
-        self.quarantine.write(batches.rows.where("NOT usable"), batches.epoch)
-        self.model.learn(batches.rows.where("usable AND trains"), batches.epoch)
+        self.together(
+            lambda: self.model.learn(batches.rows.where("usable AND trains"), batches.epoch),
+            lambda: self.quarantine.write(batches.rows.where("NOT usable"), batches.epoch),
+        )
 
     def training_counts(self) -> DataFrame:
         """Report how many vectors each batch was trained on."""

@@ -49,10 +49,12 @@ class _StampingIndexer(IndexJob):
         rejected_bytes = F.when(reason.isNotNull(), F.col("payload"))
         return checked.withColumns({"reason": reason, "payload": rejected_bytes})
 
-    def documents(self, accepted: DataFrame) -> DataFrame:
-        batch_end = utc_text(add_seconds("batch_start", self.batch_seconds))
-        timed = accepted.withColumn("create_time", batch_end)
-        return timed.withColumn("doc", self.stamp(F.col("text"), F.col("create_time")))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        batch_end = add_seconds("batch_start", self.batch_seconds)
+        return rows.withColumn("create_time", utc_text(batch_end))
+
+    def document(self) -> Column:
+        return self.stamp(F.col("text"), F.col("create_time"))
 
 
 class OverwritingIndexer(_StampingIndexer):

@@ -10,14 +10,14 @@ from tidemill.functions.json_values import integer_field, number_field, string_f
 from tidemill.functions.times import DEVICE_ZONE, MINUTE, floor_time, parse_time
 from tidemill.operators.frames import sums
 from tidemill.operators.records import JSON_SETTINGS, event_records
-from tidemill.operators.windows import SlidingWindows, watermarked
 from tidemill.plans.elevators.indexing import BATCH_SECONDS, TIME_FIELD
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.job import AggregateJob, UpsertJob
+from tidemill.streaming.job import UpsertJob
 from tidemill.streaming.replay import replay
+from tidemill.streaming.sliding import SlidingJob
 
 
 def lift_records(events: DataFrame) -> DataFrame:
@@ -43,14 +43,13 @@ class EventCounts(BatchedJob):
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select("received_at")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_start").agg(F.count("*").alias("n"))
+
     def handle(self, batches: Batches) -> None:
         seconds = self.spark.range(batches.starts.start, batches.starts.stop, batches.starts.step)
-        every_batch = seconds.select(F.timestamp_seconds("id").alias("batch_start"))
-        counts = (
-            batches.rows.unionByName(every_batch, allowMissingColumns=True)
-            .groupBy("batch_start")
-            .agg(F.count("received_at").alias("n"))
-        )
+        zeros = seconds.select(F.timestamp_seconds("id").alias("batch_start"), F.lit(0).alias("n"))
+        counts = batches.rows.unionByName(zeros).groupBy("batch_start").agg(*sums("n"))
         report = F.format_string("Received %d events.", "n")
         self.reports.write(counts.withColumn("report", report), batches.epoch)
 
@@ -110,26 +109,32 @@ def elevator_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "elevator_events"))
 
 
-class FaultWindows(AggregateJob):
+class FaultWindows(SlidingJob):
     """Reports the elevators that had a fault in a sliding window, with the distinct fault codes."""
 
-    windows = SlidingWindows()
-    batch_seconds = windows.slide
-    needs_time_order = True
     required_settings = JSON_SETTINGS
+    keys = ("lift_id",)
+    pane_schema = "lift_id string, n bigint, faults bigint, codes array<string>"
     schema = "window_start timestamp, lift_id string, n bigint, faults bigint, codes string"
-    keys = ("window_start", "lift_id")
 
     def transform(self, events: DataFrame) -> DataFrame:
         fault = string_field(F.col("record"), "fault").alias("fault")
-        records = watermarked(lift_records(events).select("received_at", "lift_id", fault))
-        aggregates = [
+        return lift_records(events).select("received_at", "lift_id", fault)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_start", "lift_id").agg(
             F.count("*").alias("n"),
             F.count("fault").alias("faults"),
-            F.array_join(F.sort_array(F.collect_set("fault")), ",").alias("codes"),
-        ]
-        windows = self.windows.aggregate(records, ["lift_id"], aggregates)
-        return windows.where(F.col("faults") > 0)
+            F.collect_set("fault").alias("codes"),
+        )
+
+    def reducers(self) -> list[Column]:
+        codes = F.flatten(F.collect_list(F.when(F.col("faults") > 0, F.col("codes"))))
+        return [*sums("n", "faults"), codes.alias("codes")]
+
+    def finish(self, windows: DataFrame) -> DataFrame:
+        codes = F.array_join(F.sort_array(F.array_distinct("codes")), ",")
+        return windows.where(F.col("faults") > 0).withColumn("codes", codes)
 
 
 def elevator_fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:

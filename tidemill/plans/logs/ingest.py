@@ -29,8 +29,8 @@ class LogIndexer(IndexJob):
         rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
         return parse_log_lines(lines).withColumn("line", rejected_line).drop("body")
 
-    def documents(self, accepted: DataFrame) -> DataFrame:
-        return accepted.withColumn("doc", F.struct(*DOCUMENT_FIELDS))
+    def document(self) -> Column:
+        return F.struct(*DOCUMENT_FIELDS)
 
 
 def log_directory_index(spark: SparkSession, data_dir: str) -> DataFrame:

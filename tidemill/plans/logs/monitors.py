@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.evaluation import once
-from tidemill.operators.frames import cached, sums
+from tidemill.operators.frames import sums
 from tidemill.operators.logs import entry_time, log_entries
 from tidemill.operators.windows import SlidingWindows
 from tidemill.plans.logs.ingest import BATCH_SECONDS
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches
+from tidemill.streaming.batched import Batches
 from tidemill.streaming.job import UpsertJob
 from tidemill.streaming.replay import replay
-from tidemill.streaming.totals import RunningTotals
+from tidemill.streaming.totals import RunningCountJob
 
 ERROR_LEVELS = ("ERROR", "FATAL")
 
@@ -53,29 +56,28 @@ def log_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "app_log_lines"))
 
 
-class RunningErrors(BatchedJob):
+class RunningErrors(RunningCountJob):
     """Reports the errors of each logging source in every batch, and its errors so far."""
 
     batch_seconds = BATCH_SECONDS
+    key = "source"
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.totals = RunningTotals(folder / "totals", "source")
         self.report = EpochTable(
             folder / "report",
             "batch_start timestamp, source string, errors bigint, running_errors bigint",
         )
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        errors = log_entries(lines).where(F.col("logtype").isin(*ERROR_LEVELS))
-        return errors.select("received_at", "source")
+    def occurrences(self, lines: DataFrame) -> DataFrame:
+        # Looking for the level first spares all other lines their parse.
+        mentions = (F.col("line").contains(f" {level} ") for level in ERROR_LEVELS)
+        entries = log_entries(lines.where(reduce(or_, mentions)))
+        return entries.where(F.col("logtype").isin(*ERROR_LEVELS)).select("received_at", "source")
 
     def handle(self, batches: Batches) -> None:
-        counts = batches.rows.groupBy("batch_start", "source").agg(F.count("*").alias("n"))
-        with cached(counts):
-            running = self.totals.add(counts, batches.epoch)
-            report = running.withColumnsRenamed({"n": "errors", "total": "running_errors"})
-            self.report.write(report, batches.epoch)
+        report = batches.rows.withColumnsRenamed({"n": "errors", "total": "running_errors"})
+        self.report.write(report, batches.epoch)
 
     def result(self) -> DataFrame:
         return self.report.read()

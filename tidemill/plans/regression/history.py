@@ -71,8 +71,11 @@ class StandardisedRegression(BatchedJob):
         label = self.scaling.centered("temp").alias("label")
         return readings(messages).select("received_at", label, features)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return self.model.summarise(rows)
+
     def handle(self, batches: Batches) -> None:
-        self.model.learn(batches.rows, batches.epoch)
+        self.model.learn_summaries(batches.rows, batches.epoch)
 
     def result(self) -> DataFrame:
         return training_report(self.model.versions.read(), [f"w_{name}" for name in ALL_FEATURES])

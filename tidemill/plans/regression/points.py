@@ -47,9 +47,12 @@ class PointTrainer(BatchedJob):
         return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
 
     def handle(self, batches: Batches) -> None:
-        accepted = batches.rows.where(F.col("status") == OK)
-        self.quarantine.write(batches.rows.where(F.col("status") != OK), batches.epoch)
-        self.after_training(accepted, self.model.learn(accepted, batches.epoch), batches)
+        is_point, epoch = F.col("status") == OK, batches.epoch
+        accepted = batches.rows.where(is_point)
+        self.together(
+            lambda: self.after_training(accepted, self.model.learn(accepted, epoch), batches),
+            lambda: self.quarantine.write(batches.rows.where(~is_point), epoch),
+        )
 
     def after_training(self, accepted: DataFrame, versions: DataFrame, batches: Batches) -> None:
         """Use the points of a trigger and the versions that they led to."""
@@ -86,8 +89,10 @@ class PointPredictor(PointTrainer):
     def after_training(self, accepted: DataFrame, versions: DataFrame, batches: Batches) -> None:
         errors = versions.select("batch_start", (F.col(self.sse) / F.col("n")).alias("batch_mse"))
         predicted = self.model.predict(accepted, versions, batches, self.weights)
-        self.predictions.write(batches.attach(predicted, errors), batches.epoch)
-        self.display.show(errors, batches.epoch, as_line("batch_mse"), ["batch_start"])
+        self.together(
+            lambda: self.predictions.write(batches.attach(predicted, errors), batches.epoch),
+            lambda: self.display.report(errors, batches.epoch, as_line("batch_mse")),
+        )
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -139,9 +144,11 @@ class StepSizeSweep(BatchedJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return points(lines, self.models.dimensions).select("received_at", "label", "features")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return regression.moments(rows, ["batch_start"], self.models.dimensions)
+
     def handle(self, batches: Batches) -> None:
-        summaries = regression.moments(batches.rows, ["batch_start"], self.models.dimensions)
-        per_size = summaries.withColumn("step_size", F.explode(F.lit(self.step_sizes)))
+        per_size = batches.rows.withColumn("step_size", F.explode(F.lit(self.step_sizes)))
         self.models.learn(self._named(per_size), batches.epoch)
 
     def result(self) -> DataFrame:

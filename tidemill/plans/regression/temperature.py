@@ -28,10 +28,14 @@ WEIGHT_NAMES = tuple(f"w_{name}" for name in LOAD_FEATURES)
 PREDICTIONS = f"{MESSAGE_KEY_COLUMNS}, batch_start timestamp, label double, prediction double"
 
 
-def load_points(rows: DataFrame, *keep: str) -> DataFrame:
-    """Make points of readings. Loads become fractions, as raw percentages make descent diverge."""
-    features = F.array(*(F.col(name) / 100 for name in LOAD_FEATURES)).alias("features")
-    return rows.select(*keep, "received_at", F.col("temp").alias("label"), features)
+def loads(rows: DataFrame, *keep: str) -> DataFrame:
+    """Narrow readings down to their load, and their temperature as ``label``."""
+    return rows.select(*keep, "received_at", F.col("temp").alias("label"), *LOAD_FEATURES)
+
+
+def as_points(rows: DataFrame) -> DataFrame:
+    """Make points of `loads`. These become fractions, as raw percentages make descent diverge."""
+    return rows.withColumn("features", F.array(*(F.col(name) / 100 for name in LOAD_FEATURES)))
 
 
 def training_report(versions: DataFrame, weight_names: Sequence[str]) -> DataFrame:
@@ -53,19 +57,27 @@ class TemperatureRegression(BatchedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
         parsed = parse_sensor_messages(messages).withColumn("payload", rejected_bytes)
-        return load_points(parsed, *MESSAGE_KEY, "reason", "payload")
+        return loads(parsed, *MESSAGE_KEY, "reason", "payload")
 
     def handle(self, batches: Batches) -> None:
-        accepted = batches.rows.where(F.isnull("reason"))
-        self.quarantine.write(batches.rows.where(F.col("reason").isNotNull()), batches.epoch)
-        versions = self.model.learn(accepted, batches.epoch)
-        self.predictions.write(self.model.predict(accepted, versions, batches), batches.epoch)
-        report = training_report(versions, WEIGHT_NAMES)
-        self.display.show(report, batches.epoch, as_line(*report.columns[1:]), ["batch_start"])
+        is_reading = F.isnull("reason")
+        self.together(
+            lambda: self._learn_and_predict(as_points(batches.rows.where(is_reading)), batches),
+            lambda: self.quarantine.write(batches.rows.where(~is_reading), batches.epoch),
+        )
 
     def result(self) -> DataFrame:
         return training_report(self.model.versions.read(), WEIGHT_NAMES)
 
+    def _learn_and_predict(self, points: DataFrame, batches: Batches) -> None:
+        epoch = batches.epoch
+        versions = self.model.learn(points, epoch)
+        report = training_report(versions, WEIGHT_NAMES)
+        self.together(
+            lambda: self.predictions.write(self.model.predict(points, versions, batches), epoch),
+            lambda: self.display.report(report, epoch, as_line(*report.columns[1:])),
+        )
+
 
 def sensor_temperature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the fleet's temperature model and its training error second by second."""
@@ -81,11 +93,13 @@ class DeviceModels(BatchedJob):
         self.models = LinearModelSet(folder / "models", len(LOAD_FEATURES))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return load_points(device_readings(messages).withColumnRenamed("device", "model"), "model")
+        return loads(device_readings(messages).withColumnRenamed("device", "model"), "model")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return regression.moments(as_points(rows), ["model", "batch_start"], len(LOAD_FEATURES))
 
     def handle(self, batches: Batches) -> None:
-        summaries = regression.moments(batches.rows, ["model", "batch_start"], len(LOAD_FEATURES))
-        self.models.learn(summaries, batches.epoch)
+        self.models.learn(batches.rows, batches.epoch)
 
     def result(self) -> DataFrame:
         weights = components("weights", *WEIGHT_NAMES)
@@ -109,13 +123,12 @@ class CrossTopicScoring(BatchedJob):
         self.predictions = EpochTable(folder / "predictions", PREDICTIONS)
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return load_points(readings(messages), *MESSAGE_KEY)
+        return loads(readings(messages), *MESSAGE_KEY)
 
     def handle(self, batches: Batches) -> None:
-        trains = F.col("topic") == self.training_topic
-        self.model.learn(batches.rows.where(trains), batches.epoch)
-        scored = self.model.score(batches.rows.where(~trains), batches)
-        self.predictions.write(scored, batches.epoch)
+        points, trains = as_points(batches.rows), F.col("topic") == self.training_topic
+        self.model.learn(points.where(trains), batches.epoch)
+        self.predictions.write(self.model.score(points.where(~trains), batches), batches.epoch)
 
     def result(self) -> DataFrame:
         return (
@@ -151,15 +164,16 @@ class ResidualOutliers(BatchedJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return load_points(readings(messages), *MESSAGE_KEY, "msg_key")
+        return loads(readings(messages), *MESSAGE_KEY, "msg_key")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return fetched_once(rows)
 
     def handle(self, batches: Batches) -> None:
-        versions = self.model.learn(batches.rows, batches.epoch)
+        points = as_points(batches.rows)
+        versions = self.model.learn(points, batches.epoch)
         predicted = (
-            self.model.predict(batches.rows, versions, batches, "prior_weights")
+            self.model.predict(points, versions, batches, "prior_weights")
             .withColumnsRenamed({"msg_key": "device", "label": "temp"})
             .withColumn("minute_start", floor_time("received_at", MINUTE))
         )

@@ -14,8 +14,7 @@ from tidemill.sinks.tables import EpochTable, MergeTable
 from tidemill.sources.layouts import MESSAGE_KEY, MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.job import UpsertJob
+from tidemill.streaming.job import StreamJob, UpsertJob
 from tidemill.streaming.replay import replay
 
 
@@ -46,9 +45,11 @@ def sensor_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "sensor_messages"))
 
 
-class SilenceDetector(BatchedJob):
+class SilenceDetector(StreamJob):
     """Finds the stretches in which a device sent nothing at all, readable or not."""
 
+    needs_time_order = True
+
     def __init__(self, folder: Location, silent_seconds: int = 120) -> None:
         super().__init__(folder)
         self.silent_seconds = silent_seconds
@@ -64,34 +65,33 @@ class SilenceDetector(BatchedJob):
         )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        # Rows without a key stay for now, since they too show that the stream's time moves on.
+        # Rows without a key stay as a null device, since they too show that time moves on.
         return messages.select(F.col("msg_key").alias("device"), "received_at")
 
-    def handle(self, batches: Batches) -> None:
-        keyed = batches.rows.where(F.col("device").isNotNull())
-        with cached(sightings(keyed, "device", self.silent_seconds).drop("total")) as seen:
-            known = self.last_seen.read(before=batches.epoch, matching=seen)
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        with cached(sightings(rows, "device", self.silent_seconds).drop("total")) as seen:
+            self.last_seen.write(self.last_seen.reduce(seen), epoch)
+            known = self.last_seen.read(before=epoch, matching=seen)
             pieces = seen.unionByName(known.withColumn("first_seen", F.col("last_seen")))
             returns = with_seen_before(pieces, "device").withColumnsRenamed(
                 {"seen_before": "silent_from", "first_seen": "back_at"}
             )
-            self.ended.write(self._silences(returns, until=F.col("back_at")), batches.epoch)
-            self.last_seen.write(self.last_seen.reduce(seen), batches.epoch)
+            self.ended.write(self._silences(returns, until=F.col("back_at")), epoch)
 
     def still_silent(self) -> DataFrame:
         """Return the devices that have not come back, as of the stream's latest arrival."""
         devices = self.last_seen.read().withColumns(
             {"silent_from": F.col("last_seen"), "back_at": F.lit(None).cast("timestamp")}
         )
-        now = F.timestamp_micros(F.lit(self.latest_arrival()).cast("bigint"))
-        return self._silences(devices, until=now)
+        return self._silences(devices, until=devices.agg(F.max("last_seen")).scalar())
 
     def result(self) -> DataFrame:
         return self.ended.read().unionByName(self.still_silent())
 
     def _silences(self, rows: DataFrame, until: Column) -> DataFrame:
         length = (F.unix_micros(until) - F.unix_micros("silent_from")) / MICROS
-        return rows.where(is_longer_gap("silent_from", until, self.silent_seconds)).select(
+        too_long = is_longer_gap("silent_from", until, self.silent_seconds)
+        return rows.where(F.col("device").isNotNull() & too_long).select(
             "device", "silent_from", "back_at", length.alias("silent_seconds")
         )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import utc_text
@@ -34,9 +34,8 @@ class SensorIndexer(IndexJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return fetched_once(rows)
 
-    def documents(self, accepted: DataFrame) -> DataFrame:
-        time = utc_text("reading_time").alias("time")
-        return accepted.withColumn("doc", F.struct(*MEASURES, time))
+    def document(self) -> Column:
+        return F.struct(*MEASURES, utc_text("reading_time").alias("time"))
 
 
 def sensor_status_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +95,22 @@ class OffsetLedger(BatchedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.select(*MESSAGE_KEY, "received_at")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        # Offsets are dense, so they are told apart as bits, 64 to a row of the shuffle.
+        offset = F.col("msg_offset")
+        runs = rows.groupBy(*self._SHARD, "batch_start", F.shiftright(offset, 6)).agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.bit_count(F.bit_or(F.expr("1L << int(msg_offset & 63)"))).alias("messages"),
+            F.count("*").alias("fetched"),
+        )
+        return runs.groupBy(*self._SHARD, "batch_start").agg(
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.sum("messages").alias("messages"),
+            F.sum(F.col("fetched") - F.col("messages")).alias("repeats"),
+        )
+
     def handle(self, batches: Batches) -> None:
         positions = self.positions.read(before=batches.epoch)
         self.ledger.write(self._entries(batches.rows, positions), batches.epoch)
@@ -109,13 +124,7 @@ class OffsetLedger(BatchedJob):
     def result(self) -> DataFrame:
         return self.ledger.read()
 
-    def _entries(self, rows: DataFrame, positions: DataFrame) -> DataFrame:
-        ranges = rows.groupBy(*self._SHARD, "batch_start").agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count_distinct("msg_offset").alias("messages"),
-            (F.count("*") - F.count_distinct("msg_offset")).alias("repeats"),
-        )
+    def _entries(self, ranges: DataFrame, positions: DataFrame) -> DataFrame:
         first, last = F.col("first_offset"), F.col("last_offset")
         previous = F.lag(last).over(Window.partitionBy(*self._SHARD).orderBy("batch_start"))
         follows_on = F.isnull("previous_offset") | (first - 1 == F.col("previous_offset"))

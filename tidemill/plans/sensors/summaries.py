@@ -5,41 +5,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import MINUTE, floor_time
+from tidemill.functions.times import MINUTE, add_seconds, floor_time
 from tidemill.operators.frames import cached, sums
 from tidemill.operators.messages import fetched_once
-from tidemill.operators.running import with_earlier_max
+from tidemill.operators.running import greatest_so_far
 from tidemill.operators.sensors import MEASURE_COLUMNS, MEASURES, device_readings, readings
-from tidemill.operators.windows import SlidingWindows, watermarked
 from tidemill.sinks.tables import Bookmark, EpochTable, MergeTable
-from tidemill.sources.layouts import MESSAGE_KEY, MESSAGE_KEY_COLUMNS
+from tidemill.sources.layouts import MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.job import AggregateJob, UpsertJob
+from tidemill.streaming.job import UpsertJob
 from tidemill.streaming.replay import replay
+from tidemill.streaming.sliding import SlidingJob
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-class SlidingAverages(AggregateJob):
+class SlidingAverages(SlidingJob):
     """Smooths each device's climate and load over sliding windows of arrival time."""
 
-    windows = SlidingWindows()
-    batch_seconds = windows.slide
-    needs_time_order = True
+    _AVERAGED = ("temp", "humidity", "cpu", "memory")
+
+    keys = ("device",)
+    # A pane holds the sum of each averaged measure and the greatest disk load.
+    pane_schema = f"device string, n bigint, {MEASURE_COLUMNS}"
     schema = (
         "window_start timestamp, device string, n bigint, mean_temp double, mean_humidity double, "
         "mean_cpu double, mean_memory double, max_disk double"
     )
-    keys = ("window_start", "device")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        stream = watermarked(device_readings(messages))
-        distinct = stream.dropDuplicates([*MESSAGE_KEY, "received_at"])
-        means = (F.avg(m).alias(f"mean_{m}") for m in ("temp", "humidity", "cpu", "memory"))
-        aggregates = [F.count("*").alias("n"), *means, F.max("disk").alias("max_disk")]
-        return self.windows.aggregate(distinct, ["device"], aggregates)
+        return device_readings(messages).drop("reading_time")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        counted = fetched_once(rows).withColumn("n", F.lit(1))
+        return counted.groupBy("batch_start", "device").agg(*self.reducers())
+
+    def reducers(self) -> list[Column]:
+        return [*sums("n", *self._AVERAGED), F.max("disk").alias("disk")]
+
+    def finish(self, windows: DataFrame) -> DataFrame:
+        means = {f"mean_{name}": F.col(name) / F.col("n") for name in self._AVERAGED}
+        return windows.withColumns(means).withColumnRenamed("disk", "max_disk")
 
 
 def sensor_sliding_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +142,16 @@ class LateReadings(BatchedJob):
 
     def handle(self, batches: Batches) -> None:
         carried = F.lit(self.newest.load(before=batches.epoch).get("second")).cast("bigint")
-        newest = F.unix_seconds(F.max("reading_time")).alias("newest")
-        per_batch = batches.rows.groupBy("batch_start").agg(newest)
-        watermark = F.timestamp_seconds(F.greatest("earlier", carried) - self.limit_seconds)
-        marks = with_earlier_max(per_batch, "newest", "earlier").withColumn("watermark", watermark)
-        with cached(marks):
-            (second,) = marks.agg(F.greatest(F.max("newest"), carried)).first()
-            self._divide(batches.attach(batches.rows, marks, values=3), batches.epoch)
+        # A batch's newest reading counts from the next batch on.
+        next_batch = add_seconds("batch_start", self.batch_seconds).alias("batch_start")
+        newest = F.unix_seconds(F.max("reading_time")).alias("value")
+        with cached(batches.rows.groupBy(next_batch).agg(newest)) as offers:
+            (second,) = offers.agg(F.greatest(F.max("value"), carried)).first()
+            watermark = F.timestamp_seconds(F.greatest("value", carried) - self.limit_seconds)
+            marks = greatest_so_far(batches.rows, offers, batches.starts).select(
+                "batch_start", watermark.alias("watermark")
+            )
+            self._divide(batches.attach(batches.rows, marks), batches.epoch)
         self.newest.save({"second": second}, batches.epoch)
 
     def result(self) -> DataFrame:
@@ -149,14 +160,16 @@ class LateReadings(BatchedJob):
 
     def _divide(self, rows: DataFrame, epoch: int) -> None:
         is_late = (F.col("reading_time") < F.col("watermark")).eqNullSafe(True)
-        self.late.write(rows.where(is_late), epoch)
         minute_start = floor_time("reading_time", MINUTE).alias("minute_start")
         minutes = rows.groupBy("topic", minute_start).agg(
             F.count_if(~is_late).alias("on_time"),
             F.count_if(is_late).alias("late"),
             F.sum(F.when(~is_late, F.col("temp"))).alias("sum_temp"),
         )
-        self.minutes.write(minutes, epoch)
+        self.together(
+            lambda: self.minutes.write(minutes, epoch),
+            lambda: self.late.write(rows.where(is_late), epoch),
+        )
 
 
 def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import text_lines
+from tidemill.functions.text import text_lines, words
 from tidemill.operators.frames import cached, small_frame, sums, union_all
 from tidemill.operators.messages import decode, fetched_once
 from tidemill.operators.running import count_up
@@ -19,13 +19,13 @@ from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
 from tidemill.streaming.job import AggregateJob, StreamJob
 from tidemill.streaming.replay import replay
-from tidemill.streaming.totals import RunningTotals
+from tidemill.streaming.totals import RunningCountJob
 
 # The counts that a running word count starts with unless it is given others.
 DEFAULT_INITIAL_COUNTS = (("hello", 1), ("world", 1))
 
 
-class RunningWordCount(BatchedJob):
+class RunningWordCount(RunningCountJob):
     """Emits a word's new count at every one of its occurrences.
 
     Occurrences are counted per batch first and only then expanded into consecutive totals, so the
@@ -33,26 +33,26 @@ class RunningWordCount(BatchedJob):
     rows are loaded on the first start only, and emit nothing themselves.
     """
 
+    key = "word"
+
     def __init__(
         self, folder: Location, initial: DataFrame | None = None, display: Display | None = None
     ) -> None:
-        super().__init__(folder)
         if initial is None:
-            initial = small_frame(self.spark, DEFAULT_INITIAL_COUNTS, WORD_TOTALS)
-        self.totals = RunningTotals(folder / "totals", "word", initial)
+            initial = small_frame(folder.spark, DEFAULT_INITIAL_COUNTS, WORD_TOTALS)
+        super().__init__(folder, initial)
         self.updates = EpochTable(folder / "updates", f"batch_start timestamp, {WORD_TOTALS}")
         self.display = display or Transcript(folder / "shown")
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.select("received_at", "line")
+    def occurrences(self, lines: DataFrame) -> DataFrame:
+        return explode_words(lines, "received_at")
 
     def handle(self, batches: Batches) -> None:
-        counts = count_words(batches.rows, "batch_start").withColumnRenamed("total", "n")
-        with cached(counts):
-            updates = count_up(self.totals.add(counts, batches.epoch), "word")
-            self.updates.write(updates, batches.epoch)
-        stored = self.updates.at(batches.epoch)
-        self.display.show(stored, batches.epoch, as_line("word", "total"), ["word", "total"])
+        totals, epoch = batches.rows, batches.epoch
+        self.together(
+            lambda: self.updates.write(count_up(totals, "word"), epoch),
+            lambda: self.display.show(totals, epoch, as_line("word", "total"), ["word"]),
+        )
 
     def result(self) -> DataFrame:
         return self.updates.read()
@@ -79,8 +79,8 @@ class CheckpointedWordTotals(StreamJob):
         self.initial.create(self.initial.read() if initial is None else initial)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        words = explode_words(lines).withColumn("occurs", F.lit(True))
-        both = words.unionByName(self.initial.stream(), allowMissingColumns=True)
+        occurrences = explode_words(lines).withColumn("occurs", F.lit(True))
+        both = occurrences.unionByName(self.initial.stream(), allowMissingColumns=True)
         return both.groupBy("word").agg(F.count("occurs"), F.sum("total"))
 
     def result(self) -> DataFrame:
@@ -120,10 +120,10 @@ class WordTotalsTable(BatchedJob):
             self.table.create(self._entries(initial, batch_start=F.lit(None).cast("timestamp")))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return decode(fetched_once(rows)).select("received_at", "line")
+        return count_words(decode(fetched_once(rows)), "batch_start")
 
     def handle(self, batches: Batches) -> None:
-        entries = self._entries(count_words(batches.rows, "batch_start"), F.col("batch_start"))
+        entries = self._entries(batches.rows, F.col("batch_start"))
         self.table.write(self.table.reduce(entries), batches.epoch)
 
     def result(self) -> DataFrame:
@@ -153,13 +153,14 @@ def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "topic_messages"))
 
 
-class ExpiringWordCounts(BatchedJob):
+class ExpiringWordCounts(StreamJob):
     """Counts words in bounded state, forgetting a word once it has been away for too long.
 
     When a word expires, its last count is appended to ``expired`` and it leaves ``live``, which
     thus holds only recent words. Time is that of the stream, not of the machine.
     """
 
+    needs_time_order = True
     _SPELL = "word string, first_seen timestamp, last_seen timestamp, total bigint, expired boolean"
 
     def __init__(self, folder: Location, idle_seconds: int = 60) -> None:
@@ -169,17 +170,21 @@ class ExpiringWordCounts(BatchedJob):
         self.expired = EpochTable(folder / "expired", self._SPELL)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.select("received_at", "line")
-
-    def handle(self, batches: Batches) -> None:
-        seen = sightings(explode_words(batches.rows, "received_at"), "word", self.idle_seconds)
-        carried = self.live.read(before=batches.epoch).drop("expired")
-        spells = merge_spells(seen.unionByName(carried), "word", self.idle_seconds)
-        now = F.timestamp_micros(F.lit(batches.latest_arrival))
-        expired = is_longer_gap("last_seen", now, self.idle_seconds)
-        with cached(spells.withColumn("expired", expired)) as marked:
-            self.expired.write(marked.where("expired"), batches.epoch)
-            self.live.write(marked.where("NOT expired"), batches.epoch)
+        # A line without words stays as a null word, since it too shows that time moves on.
+        return lines.select("received_at", F.explode_outer(words(F.col("line"))).alias("word"))
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        carried = self.live.read(before=epoch).drop("expired")
+        pieces = sightings(rows, "word", self.idle_seconds).unionByName(carried)
+        with cached(merge_spells(pieces, "word", self.idle_seconds)) as spells:
+            (micros,) = spells.agg(F.unix_micros(F.max("last_seen"))).first()
+            now = F.timestamp_micros(F.lit(micros).cast("bigint"))
+            expired = is_longer_gap("last_seen", now, self.idle_seconds)
+            marked = spells.where(F.col("word").isNotNull()).withColumn("expired", expired)
+            self.together(
+                lambda: self.expired.write(marked.where("expired"), epoch),
+                lambda: self.live.write(marked.where("NOT expired"), epoch),
+            )
 
     def result(self) -> DataFrame:
         return self.expired.read().unionByName(self.live.read())
@@ -209,8 +214,8 @@ class WordTotalsBySource(AggregateJob):
             stream.select("line", F.lit(name).alias("source")) for name, stream in sources.items()
         )
         by_source = (F.count_if(F.col("source") == name).alias(name) for name in sources)
-        words = explode_words(united, "source")
-        return words.groupBy("word").agg(*by_source, F.count("*").alias("total"))
+        occurrences = explode_words(united, "source")
+        return occurrences.groupBy("word").agg(*by_source, F.count("*").alias("total"))
 
 
 def multi_source_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tidemill.sinks.text_files import BatchTextFiles
 from tidemill.sources.layouts import LINES
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches
+from tidemill.streaming.batched import BatchedJob, Batches, PerBatchJob
 from tidemill.streaming.job import AppendJob, StreamJob
 from tidemill.streaming.replay import replay
 
@@ -63,24 +63,16 @@ def sql_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "socket_lines"))
 
 
-class LineCounts(BatchedJob):
+class LineCounts(PerBatchJob):
     """Counts how often each distinct line arrives in a batch, which exposes resent lines."""
 
-    def __init__(self, folder: Location) -> None:
-        super().__init__(folder)
-        self.counts = EpochTable(
-            folder / "counts", "batch_start timestamp, line string, total bigint"
-        )
+    schema = "batch_start timestamp, line string, total bigint"
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.where(F.col("line").isNotNull()).select("received_at", "line")
 
-    def handle(self, batches: Batches) -> None:
-        counts = batches.rows.groupBy("batch_start", "line").agg(F.count("*").alias("total"))
-        self.counts.write(counts, batches.epoch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("batch_start", "line").agg(F.count("*").alias("total"))
 
 
 def line_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,26 +81,21 @@ def line_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "socket_lines"))
 
 
-class TopicWordCounts(BatchedJob):
+class TopicWordCounts(PerBatchJob):
     """Counts the words in the messages of the subscribed topics together, batch by batch."""
 
     batch_seconds = 2
+    schema = "batch_start timestamp, word string, total bigint"
 
     def __init__(self, folder: Location, topics: Sequence[str] | None = None) -> None:
         super().__init__(folder)
         self.topics = topics
-        self.counts = EpochTable(
-            folder / "counts", "batch_start timestamp, word string, total bigint"
-        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode(subscribe(messages, self.topics)).select("received_at", "line")
 
-    def handle(self, batches: Batches) -> None:
-        self.counts.write(count_words(batches.rows, "batch_start"), batches.epoch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return count_words(rows, "batch_start")
 
 
 def topic_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +117,13 @@ class WordCountFiles(BatchedJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "line")
 
-    def handle(self, batches: Batches) -> None:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         word = F.col("word")
-        counts = count_words(batches.rows, "batch_start")
-        writable = counts.where(~word.contains("\r") & ~word.contains("\n"))
-        line = F.concat_ws("\t", word, "total")
-        self.files.write(writable.withColumn("line", line), batches.epoch)
+        counts = count_words(rows, "batch_start").where(~word.contains("\r") & ~word.contains("\n"))
+        return counts.select("batch_start", F.concat_ws("\t", word, "total").alias("line"))
+
+    def handle(self, batches: Batches) -> None:
+        self.files.write(batches.rows, batches.epoch)
 
     def result(self) -> DataFrame:
         return self.files.read()

@@ -26,7 +26,7 @@ class SlidingWordCounts(SlidingJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "line")
 
-    def panes(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         return count_words(rows, "batch_start")
 
     def reducers(self) -> list[Column]:
@@ -48,10 +48,8 @@ class TrendingWords(SlidingJob):
     schema = "window_start timestamp, topic string, place int, word string, total bigint"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return decode(fetched_once(rows)).select("received_at", "topic", "line")
-
-    def panes(self, rows: DataFrame) -> DataFrame:
-        return count_words(rows, "batch_start", "topic").where(F.col("word") != "")
+        counts = count_words(decode(fetched_once(rows)), "batch_start", "topic")
+        return counts.where(F.col("word") != "")
 
     def reducers(self) -> list[Column]:
         return sums("total")
@@ -80,7 +78,7 @@ class SenderTranscripts(SlidingJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.where(F.col("line").isNotNull()).fillna({"sender": ""})
 
-    def panes(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         joined = joined_in_order(F.col("line"), F.struct("received_at", "line_id"), ",")
         per_sender = rows.groupBy("batch_start", "sender")
         return per_sender.agg(F.count("*").alias("n"), joined.alias("joined"))

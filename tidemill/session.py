@@ -18,6 +18,19 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # What a trigger caches lives too briefly to repay compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A small trigger is cached in few partitions, and so writes few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Hadoop keeps its own checksums of local files, and its newer API starts a process to rename one.
+_LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -47,12 +60,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def stream_defaults(spark: SparkSession) -> dict[str, str]:
+def stream_defaults(spark: SparkSession, checkpoint_uri: str) -> dict[str, str]:
     """Return the streaming settings to use where the session has made no choice of its own."""
     defaults = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(cores(spark))}
     if not is_local(spark):
         # Executors may still be registering, and a checkpoint fixes its partition count for good.
         defaults[SHUFFLE_PARTITIONS] = str(max(200, 2 * cores(spark)))
+    if checkpoint_uri.startswith("file:"):
+        defaults |= _LOCAL_CHECKPOINT_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

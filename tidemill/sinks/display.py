@@ -9,9 +9,8 @@ from typing import TextIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import joined_in_order
 from tidemill.functions.times import utc_text
-from tidemill.operators.ranking import batch_heads
+from tidemill.operators.ranking import top_rows
 from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
 
@@ -34,19 +33,24 @@ class Display(ABC):
         order: Sequence[Column | str],
         limit: int = HEAD_ROWS,
     ) -> None:
-        """Show the first rows of each batch by ``order``, each written as ``line``."""
-        self.show_heads(batch_heads(rows, order, limit), epoch, line)
+        """Show the first rows of each batch by ``order``. Only those are written as ``line``."""
+        heads, place = top_rows(rows, ["batch_start"], order, limit + 1), F.col("place")
+        heading = F.when(place == 1, _heading())
+        text = F.concat_ws("\n", heading, F.when(place <= limit, line).otherwise("..."))
+        self.emit(heads.select("batch_start", place, text.alias("text")), epoch)
 
-    def show_heads(self, heads: DataFrame, epoch: int, line: Column) -> None:
-        """Show rows that `batch_heads` has picked."""
-        lines = joined_in_order(line, F.col("place"), "\n")
-        ending = F.when(F.bool_or("more"), "\n...").otherwise("")
-        text = F.format_string("--- %s ---\n%s%s", utc_text("batch_start"), lines, ending)
-        self.emit(heads.groupBy("batch_start").agg(text.alias("text")), epoch)
+    def report(self, per_batch: DataFrame, epoch: int, line: Column) -> None:
+        """Show a frame that has one row per batch."""
+        text = F.concat_ws("\n", _heading(), line).alias("text")
+        self.emit(per_batch.select("batch_start", F.lit(1).alias("place"), text), epoch)
 
     @abstractmethod
-    def emit(self, blocks: DataFrame, epoch: int) -> None:
-        """Deliver one rendered ``text`` per ``batch_start``."""
+    def emit(self, texts: DataFrame, epoch: int) -> None:
+        """Deliver each rendered ``text``, in the order of ``batch_start`` and ``place``."""
+
+
+def _heading() -> Column:
+    return F.concat(F.lit("--- "), utc_text("batch_start"), F.lit(" ---"))
 
 
 class Console(Display):
@@ -55,9 +59,9 @@ class Console(Display):
     def __init__(self, out: TextIO | None = None) -> None:
         self._out = out
 
-    def emit(self, blocks: DataFrame, epoch: int) -> None:
-        for block in blocks.orderBy("batch_start").select("text").toLocalIterator():
-            print(block.text, file=self._out, flush=True)
+    def emit(self, texts: DataFrame, epoch: int) -> None:
+        for row in texts.orderBy("batch_start", "place").select("text").toLocalIterator():
+            print(row.text, file=self._out, flush=True)
 
 
 class Transcript(Display):
@@ -69,8 +73,8 @@ class Transcript(Display):
     def __init__(self, folder: Location) -> None:
         self.files = EpochTable(folder, "text string", format="text")
 
-    def emit(self, blocks: DataFrame, epoch: int) -> None:
-        self.files.write(blocks.sortWithinPartitions("batch_start"), epoch)
+    def emit(self, texts: DataFrame, epoch: int) -> None:
+        self.files.write(texts.sortWithinPartitions("batch_start", "place"), epoch)
 
 
 class ExecutorLog(Display):
@@ -86,5 +90,5 @@ class ExecutorLog(Display):
     ) -> None:
         self.emit(rows.select(F.concat_ws(" ", utc_text("batch_start"), line).alias("text")), epoch)
 
-    def emit(self, blocks: DataFrame, epoch: int) -> None:
-        blocks.foreach(lambda block: print(block.text, flush=True))
+    def emit(self, texts: DataFrame, epoch: int) -> None:
+        texts.select("text").foreach(lambda row: print(row.text, flush=True))

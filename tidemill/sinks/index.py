@@ -17,13 +17,13 @@ from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
 
 
-def document_text(rows: DataFrame) -> Column:
-    """Return the ``doc`` column as JSON text."""
-    return F.col("doc") if _holds_text(rows) else F.to_json("doc")
+def json_text(rows: DataFrame, document: Column) -> Column:
+    """Return the document of each row as JSON text."""
+    return document if _is_text(rows, document) else F.to_json(document)
 
 
-def _holds_text(rows: DataFrame) -> bool:
-    return isinstance(rows.schema["doc"].dataType, StringType)
+def _is_text(rows: DataFrame, document: Column) -> bool:
+    return isinstance(rows.select(document).schema[0].dataType, StringType)
 
 
 class FolderIndex(EpochTable):
@@ -52,7 +52,7 @@ class SearchIndex:
     def write(self, rows: DataFrame, epoch: int) -> None:
         header = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
         # The protocol ends a document at a line end, which in valid JSON is mere white space.
-        source = F.translate(document_text(rows), "\r\n", "  ")
+        source = F.translate(json_text(rows, F.col("doc")), "\r\n", "  ")
         action = F.concat(header, F.lit("\n"), source, F.lit("\n")).cast("binary").alias("action")
         actions = rows.select(action).coalesce(self.connections)
         self.receipts.write(actions.mapInArrow(self.endpoint.deliver, RECEIPTS), epoch)
@@ -71,7 +71,7 @@ class ConnectorIndex:
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         if not rows.isEmpty():
-            fields = rows.select("doc_id", "doc" if _holds_text(rows) else "doc.*")
+            fields = rows.select("doc_id", "doc" if _is_text(rows, F.col("doc")) else "doc.*")
             fields.write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:

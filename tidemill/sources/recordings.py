@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ LAYOUTS = {
     "embeddings": layouts.EMBEDDINGS,
 }
 
+# The usual size of a Parquet row group, and the least share of a file that Spark gives to a task.
 _ROW_GROUP_BYTES = 128 << 20
+_LEAST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
 
 
@@ -56,12 +59,16 @@ class Recording:
         return self._spread(reader.parquet(path))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows out when the files are too few to give every core some parsing to do."""
+        """Deal the rows out when their scan would leave most cores with no parsing to do."""
         tasks = cores(self.location.spark)
         files, size = self.location.usage()
-        if files < tasks and _WORTH_SPREADING_BYTES < size < tasks * _ROW_GROUP_BYTES:
-            return rows.repartition(tasks)
-        return rows
+        if size < _WORTH_SPREADING_BYTES:
+            return rows
+        if self.location.is_file():
+            splits = min(self.location.row_groups(), math.ceil(size / _LEAST_SPLIT_BYTES))
+        else:
+            splits = max(files, size // _ROW_GROUP_BYTES)
+        return rows if 2 * splits > tasks else rows.repartition(tasks)
 
 
 def recording(spark: SparkSession, data_dir: str, name: str) -> Recording:

@@ -58,6 +58,15 @@ class Location:
         summary = self._file_system.getContentSummary(self._handle)
         return summary.getFileCount(), summary.getLength()
 
+    def row_groups(self) -> int:
+        """Count the row groups of this Parquet file: the most tasks that can share its scan."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._file_system.getConf(), self._handle)
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 

@@ -8,6 +8,8 @@ Jobs therefore treat ``batch_start`` as a column and handle all batches of a tri
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import floor_time
 from tidemill.operators.frames import cached
 from tidemill.operators.joins import look_up
-from tidemill.sinks.tables import Bookmark
+from tidemill.sinks.tables import Bookmark, EpochTable
 from tidemill.storage import Location
 from tidemill.streaming.job import StreamJob
 
@@ -25,13 +27,11 @@ from tidemill.streaming.job import StreamJob
 class Batches:
     """The batches of one trigger, all later than those of the triggers before."""
 
-    #: The cached rows, at least one, each with its ``batch_start``.
+    #: The prepared rows, at least one, each with its ``batch_start``. They are cheap to read again.
     rows: DataFrame
     epoch: int
     #: Epoch seconds of every batch since the previous trigger, empty ones included.
     starts: range
-    #: The greatest ``received_at`` of the stream so far, in epoch microseconds.
-    latest_arrival: int
 
     def attach(self, rows: DataFrame, per_batch: DataFrame, values: int = 1) -> DataFrame:
         """Join rows to a frame with one row of ``values`` numbers for each of these batches."""
@@ -52,30 +52,51 @@ class BatchedJob(StreamJob):
         self._clock = Bookmark(folder / "clock")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Apply steps that a streaming plan would need state for, before the rows are cached."""
+        """Reduce the rows of a trigger to what its outputs share, keeping ``batch_start``.
+
+        This is the place to aggregate or drop repeats, so that less has to be cached.
+        """
         return rows
 
     @abstractmethod
     def handle(self, batches: Batches) -> None:
         """Write the outputs of one trigger; may be repeated with the same epoch."""
 
-    def latest_arrival(self) -> int | None:
-        """Return the greatest ``received_at`` handled so far, in epoch microseconds."""
-        return self._clock.load().get("latest_arrival")
-
     def process(self, rows: DataFrame, epoch: int) -> None:
-        clock = self._clock.load(before=epoch)
-        open_from = F.timestamp_seconds(F.lit(clock.get("open_from")).cast("bigint"))
-        batch_start = F.greatest(floor_time("received_at", self.batch_seconds), open_from)
-        with cached(self.prepare(rows).withColumn("batch_start", batch_start)) as batched:
-            first, last, latest_arrival = batched.agg(
-                F.unix_seconds(F.min("batch_start")),
-                F.unix_seconds(F.max("batch_start")),
-                F.greatest(F.unix_micros(F.max("received_at")), F.lit(clock.get("latest_arrival"))),
-            ).first()
+        open_from = self._clock.load(before=epoch).get("open_from")
+        batch_start = floor_time("received_at", self.batch_seconds)
+        if open_from is not None:
+            batch_start = F.greatest(batch_start, F.timestamp_seconds(F.lit(open_from)))
+        with self._keep(self.prepare(rows.withColumn("batch_start", batch_start)), epoch) as kept:
+            second = F.unix_seconds("batch_start")
+            first, last = kept.agg(F.min(second), F.max(second)).first()
             if first is None:
                 return
             end = last + self.batch_seconds
-            starts = range(clock.get("open_from", first), end, self.batch_seconds)
-            self.handle(Batches(batched, epoch, starts, latest_arrival))
-        self._clock.save({"open_from": end, "latest_arrival": latest_arrival}, epoch)
+            starts = range(first if open_from is None else open_from, end, self.batch_seconds)
+            self.handle(Batches(kept, epoch, starts))
+        self._clock.save({"open_from": end}, epoch)
+
+    def _keep(self, prepared: DataFrame, epoch: int) -> AbstractContextManager[DataFrame]:
+        return cached(prepared)
+
+
+class PerBatchJob(BatchedJob):
+    """Appends what `prepare` makes of each batch to a table, in one pass and without a cache."""
+
+    schema: str
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder)
+        self.output = EpochTable(folder / "output", self.schema)
+
+    def handle(self, batches: Batches) -> None:
+        """Make further use of the rows just stored; by default there is none."""
+
+    def result(self) -> DataFrame:
+        return self.output.read()
+
+    @contextmanager
+    def _keep(self, prepared: DataFrame, epoch: int) -> Iterator[DataFrame]:
+        self.output.write(prepared, epoch)
+        yield self.output.at(epoch)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.sinks.display import Display, Transcript
-from tidemill.sinks.index import FolderIndex, document_text
+from tidemill.sinks.index import FolderIndex, json_text
 from tidemill.sinks.tables import EpochTable, RowSink
 from tidemill.storage import Location
 from tidemill.streaming.batched import BatchedJob, Batches
@@ -33,18 +33,20 @@ class IndexJob(BatchedJob):
         self.display = display or Transcript(folder / "shown")
 
     @abstractmethod
-    def documents(self, accepted: DataFrame) -> DataFrame:
-        """Add ``doc`` to the accepted rows."""
+    def document(self) -> Column:
+        """Return the document of an accepted row, as a struct or as JSON text."""
 
     def handle(self, batches: Batches) -> None:
-        accepted = F.isnull("reason")
-        documents = self.documents(batches.rows.where(accepted)).withColumn(
-            "doc_id", F.concat_ws(":", *self.identity)
+        is_accepted, epoch = F.isnull("reason"), batches.epoch
+        accepted, document = batches.rows.where(is_accepted), self.document()
+        doc_id = F.concat_ws(":", *self.identity)
+        indexed = accepted.withColumns({"doc_id": doc_id, "doc": document})
+        shown, order = json_text(accepted, document), ["received_at", *self.identity]
+        self.together(
+            lambda: self.index.write(indexed, epoch),
+            lambda: self.quarantine.write(batches.rows.where(~is_accepted), epoch),
+            lambda: self.display.show(accepted, epoch, shown, order),
         )
-        self.quarantine.write(batches.rows.where(~accepted), batches.epoch)
-        self.index.write(documents, batches.epoch)
-        order = ["received_at", *self.identity]
-        self.display.show(documents, batches.epoch, document_text(documents), order)
 
     def result(self) -> DataFrame:
         return self.index.read()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,13 +53,21 @@ class StreamJob(ABC):
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.process)
 
+    def together(self, *outputs: Callable[[], object]) -> None:
+        """Write independent outputs side by side, so a trigger waits only for the slowest."""
+        in_this_query = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor(len(outputs)) as threads:
+            for output in [threads.submit(in_this_query(output)) for output in outputs]:
+                output.result()
+
     @abstractmethod
     def result(self) -> DataFrame:
         """Read back what the job has produced so far."""
 
     def start(self, *streams: DataFrame, until_drained: bool = False) -> StreamingQuery:
         """Start the query, to run until it is stopped or has handled the input present now."""
-        with settings(self.spark, {**stream_defaults(self.spark), **self.required_settings}):
+        defaults = stream_defaults(self.spark, self.checkpoint.uri)
+        with settings(self.spark, {**defaults, **self.required_settings}):
             writer = (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)

@@ -19,7 +19,6 @@ from tidemill.operators import kmeans, regression
 from tidemill.operators.centers import Clusters, OnlineRule, Tally
 from tidemill.operators.descent import Descent
 from tidemill.operators.frames import small_frame, sums
-from tidemill.operators.joins import look_up
 from tidemill.operators.running import versions_in_force
 from tidemill.session import shuffle_partitions
 from tidemill.sinks.tables import EpochTable, MergeTable
@@ -38,14 +37,21 @@ class OnlineLinearModel:
         self.descent = descent or Descent()
         self.versions = EpochTable(folder, f"{regression.VERSIONS}, total_n long, total_sse double")
 
+    def summarise(self, points: DataFrame) -> DataFrame:
+        """Reduce points to all that the model needs of them: the moments of each batch."""
+        return regression.moments(points, ["batch_start"], self.dimensions)
+
     def learn(self, points: DataFrame, epoch: int) -> DataFrame:
-        """Train on each batch of points in turn, and return the versions that this added.
+        """Train on each batch of points in turn, and return the versions that this added."""
+        if points.isEmpty():
+            return self.versions.at(None)
+        return self.learn_summaries(self.summarise(points), epoch)
+
+    def learn_summaries(self, summaries: DataFrame, epoch: int) -> DataFrame:
+        """Like `learn`, for what `summarise` made of at least one point.
 
         If the weights become non-finite, the trigger fails and stores none of its versions.
         """
-        if points.isEmpty():
-            return self.versions.at(None)
-        summaries = regression.moments(points, ["batch_start"], self.dimensions)
         current = self.current(before=epoch)
         versions = regression.train_online(
             summaries.withColumn("model", F.lit("linear")),
@@ -84,10 +90,8 @@ class OnlineLinearModel:
         known = self.current(before=batches.epoch)
         if self.versions.has(batches.epoch):
             known = known.unionByName(self.versions.at(batches.epoch))
-        in_force = versions_in_force(points, known).join(
-            known.withColumnRenamed("batch_start", "version"), "version", "left"
-        )
-        weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), self.dimensions))
+        in_force = versions_in_force(points, known.select("batch_start", "weights"), batches.starts)
+        weights = F.coalesce("version.weights", F.array_repeat(F.lit(0.0), self.dimensions))
         return self.predict(points, in_force.withColumn("weights", weights), batches)
 
 
@@ -192,21 +196,14 @@ class OnlineClusters:
             known = known.unionByName(self.versions.at(batches.epoch))
         versions = (
             known.where(F.col("model") == name)
-            .groupBy(F.coalesce("batch_start", before_all).alias("version"))
-            .agg(
-                F.collect_list(F.struct("center_id", "center")).alias("centers"),
-                (F.count("batch_start") > 0).alias("trained"),
-            )
-        )
-        in_force = versions_in_force(vectors, versions.withColumnRenamed("version", "batch_start"))
-        with_centers = look_up(
-            batches.attach(vectors, in_force),
-            versions,
-            "version",
-            at_most=len(batches.starts) + 1,
-            values=self._center_count * (self.dimensions + 4),
+            .withColumn("trained", F.col("batch_start").isNotNull())
+            .groupBy(F.coalesce("batch_start", before_all).alias("batch_start"), "trained")
+            .agg(F.collect_list(F.struct("center_id", "center")).alias("centers"))
         )
-        return kmeans.assign(with_centers, F.col("centers")).drop("version", "centers")
+        in_force = versions_in_force(vectors, versions, batches.starts)
+        size = self._center_count * (self.dimensions + 6)
+        assigned = kmeans.assign(batches.attach(vectors, in_force, size), F.col("version.centers"))
+        return assigned.withColumn("trained", F.col("version.trained")).drop("version")
 
     def _frame(
         self, versions: Iterable[tuple[int | None, list[Clusters], list[Tally] | None]]

@@ -40,8 +40,8 @@ class SlidingJob(BatchedJob):
         )
 
     @abstractmethod
-    def panes(self, rows: DataFrame) -> DataFrame:
-        """Summarise rows to one per ``batch_start`` and key."""
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Summarise rows to panes: one per ``batch_start`` and key."""
 
     @abstractmethod
     def reducers(self) -> list[Column]:
@@ -59,13 +59,15 @@ class SlidingJob(BatchedJob):
             F.lit(batches.starts.start + self.windows.slide - self.windows.length)
         )
         carried = self.open_panes.read(before=batches.epoch).drop("open_from")
-        panes = self.panes(batches.rows).unionByName(carried)
+        panes = batches.rows.unionByName(carried)
 
         start = F.col("window_start")
         closing = self._combine(panes, (start >= was_open_from) & (start < open_from))
-        self.closed.write(closing, batches.epoch)
-        still_needed = panes.where(F.col("batch_start") >= open_from)
-        self.open_panes.write(still_needed.withColumn("open_from", open_from), batches.epoch)
+        needed = panes.where(F.col("batch_start") >= open_from).withColumn("open_from", open_from)
+        self.together(
+            lambda: self.closed.write(closing, batches.epoch),
+            lambda: self.open_panes.write(needed, batches.epoch),
+        )
 
     def result(self) -> DataFrame:
         """Return the closed windows, and the open ones as they stand."""
@@ -73,6 +75,5 @@ class SlidingJob(BatchedJob):
         return self.closed.read().unionByName(self._combine(self.open_panes.read(), is_open))
 
     def _combine(self, panes: DataFrame, wanted: Column) -> DataFrame:
-        members = self.windows.spread(panes, "batch_start").where(wanted)
-        combined = members.groupBy("window_start", *self.keys).agg(*self.reducers())
+        combined = self.windows.combine(panes, "batch_start", self.keys, self.reducers(), wanted)
         return self.finish(combined).to(self.closed.schema)

@@ -1,29 +1,52 @@
-"""Counts that carry over from batch to batch."""
+"""Counts that carry over from batch to batch, in Spark's state store."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import sums
-from tidemill.operators.running import running_totals
-from tidemill.sinks.tables import MergeTable
+from tidemill.operators.running import totals_after_each_batch
+from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
+from tidemill.streaming.batched import BatchedJob
 
 
-class RunningTotals:
-    """A durable total per key that can be reported after every batch of a trigger.
+class RunningCountJob(BatchedJob):
+    """Hands `handle` each key's occurrences ``n`` in a batch and its ``total`` after that batch.
 
-    Spark's streaming aggregation reports a key once per trigger, however many batches that holds.
-    """
+    The totals live in a streaming aggregation, so a trigger touches only the keys that it holds,
+    however many there have been. That aggregation reports a key once per trigger; the occurrences
+    travel beside it, to work out the totals of the batches in between.
 
-    def __init__(self, folder: Location, key: str, initial: DataFrame | None = None) -> None:
-        self.key = key
-        self.table = MergeTable(folder, f"{key} string, total bigint", [key], sums("total"))
-        if initial is not None:
-            self.table.create(initial)
+    ``initial`` rows of key and ``total`` are stored on the first start and enter as a second
+    stream. The checkpoint remembers having read them, so a restart does not load them again.
+    """
 
-    def add(self, counts: DataFrame, epoch: int) -> DataFrame:
-        """Add ``(batch_start, key, n)`` rows and return them with the ``total`` after each."""
-        self.table.write(counts.groupBy(self.key).agg(F.sum("n").alias("total")), epoch)
-        return running_totals(counts, self.key, self.table.read(before=epoch, matching=counts))
+    output_mode = "update"
+    key: str
+
+    def __init__(self, folder: Location, initial: DataFrame | None = None) -> None:
+        super().__init__(folder)
+        self._initial = EpochTable(folder / "initial", f"{self.key} string, total bigint")
+        if initial is not None and not self.checkpoint.exists():
+            self._initial.create(initial)
+
+    @abstractmethod
+    def occurrences(self, stream: DataFrame) -> DataFrame:
+        """Return the key and ``received_at`` of everything that counts."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        occurrences = self.occurrences(stream)
+        increments = occurrences.select(self.key, F.lit(1).alias("total"))
+        if self._initial.exists():
+            increments = increments.unionByName(self._initial.stream())
+        totals = increments.groupBy(self.key).agg(*sums("total"))
+        return occurrences.unionByName(totals, allowMissingColumns=True)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        batch_start = F.when(F.isnull("total"), F.col("batch_start")).alias("batch_start")
+        counts = rows.groupBy(self.key, batch_start).agg(F.count("*").alias("n"), *sums("total"))
+        return totals_after_each_batch(counts, self.key)
