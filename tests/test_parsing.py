@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
-from tests.helpers import rows_of
-from tests.odd_rows import INVALID_BYTES, ODD_EVENTS, ODD_NUMBERS, at, sensor_line
+from tests.helpers import assert_same_rows, rows_of, sql_rows
+from tests.odd_rows import INVALID_BYTES, ODD_EVENTS, ODD_NUMBERS, at, sensor_line, write_data
 from tidemill.functions import json_values, text, times
 from tidemill.functions.routes import matches_filter
 from tidemill.operators.frames import small_frame
@@ -23,8 +23,9 @@ from tidemill.operators.logs import DOCUMENT_FIELDS, parse_log_lines
 from tidemill.operators.points import parse_points
 from tidemill.operators.records import JSON_SETTINGS, parse_records
 from tidemill.operators.sensors import MEASURES, parse_sensor_messages
+from tidemill.plans.sensors.sql import READING_DOCUMENTS, REJECTED_SENSOR_MESSAGES
 from tidemill.session import settings
-from tidemill.sources.layouts import MESSAGES
+from tidemill.sources.layouts import MESSAGE_KEY, MESSAGES
 
 
 def lines(spark, values, data_type="string"):
@@ -130,6 +131,26 @@ def test_sensor_measures_are_read_by_position(spark):
     ]
 
 
+def test_mangled_sensor_lines_get_the_values_and_faults_that_sql_finds(spark, tmp_path):
+    rng, good = random.Random(3), sensor_line("2024-02-29 23:58:00", 20.5, 50, 1.5, 30, 4)
+    inserts = [b"", *(c.encode() for c in " ,:.-+e9x\t\n"), b"\xff", b"e999", b"9" * 400]
+
+    def mangle(payload: bytes) -> bytes:
+        cut = rng.randrange(len(payload) + 1)
+        return payload[:cut] + rng.choice(inserts) + payload[cut + rng.randrange(3) :]
+
+    payloads = [mangle(good if n % 2 else mangle(good)) for n in range(6000)]
+    rows = [(n, "t", 0, at(0), None, payload) for n, payload in enumerate(payloads)]
+    data_dir = write_data(tmp_path, sensor_messages=rows)
+    parsed = parse_sensor_messages(small_frame(spark, rows, MESSAGES))
+
+    rejected = parsed.where("reason IS NOT NULL").select(*MESSAGE_KEY, "reason", "payload")
+    assert_same_rows(rejected, sql_rows(REJECTED_SENSOR_MESSAGES, data_dir)[1])
+    fields = [*MESSAGE_KEY, *MEASURES, times.utc_text("reading_time")]
+    accepted = parsed.where("reason IS NULL").select(*fields)
+    assert_same_rows(accepted, sql_rows(READING_DOCUMENTS, data_dir)[1])
+
+
 @pytest.mark.parametrize("legacy, features", [(False, [2.0, 3.0]), (True, [2.0, 0.0])])
 def test_legacy_points_leave_the_last_feature_zero(spark, legacy, features):
     parsed = parse_points(lines(spark, ["1.0,2.0 3.0"]), 2, legacy_last_zero=legacy)

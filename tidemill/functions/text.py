@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # A decimal number. Spark's cast alone would also accept NaN, Infinity, 0x1p3 and 1f.
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _NUMBER = rf"\A[\x00-\x20]*+{_DECIMAL}[\x00-\x20]*+\z"
-_NUMBER_WORD = rf"[\x00-\x1f]*+{_DECIMAL}[\x00-\x1f]*+"
-_NUMBER_WORDS = rf"\A{_NUMBER_WORD}(?: {_NUMBER_WORD})*+ *+\z"
+NUMBER_WORD = rf"[\x00-\x1f]*+{_DECIMAL}[\x00-\x1f]*+"
+_NUMBER_WORDS = rf"\A{NUMBER_WORD}(?: {NUMBER_WORD})*+ *+\z"
 
 
 def payload_text(payload: Column) -> Column:
@@ -20,13 +20,22 @@ def payload_text(payload: Column) -> Column:
 
 
 def text_lines(text: Column) -> Column:
-    """Cut a text into lines as a text file is read; null when there are none.
+    """Cut a text into lines as a text file is read.
 
     Lines end at CRLF, LF or CR, and a final line end starts no further line.
     """
-    pieces = F.split(F.translate(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\r", "\n"), "\n")
-    ends_open = F.element_at(pieces, -1) != ""
-    return F.slice(pieces, 1, F.size(pieces) - 1 + ends_open.cast("int"))
+    uniform = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    pieces = F.split(uniform, "\n")
+    is_closed = (text == "") | text.endswith("\n") | text.endswith("\r")
+    return F.when(is_closed, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+
+def piece(text: Column, separator: str, position: int) -> Column:
+    """Take one piece of a text, counted from 1, without cutting up the rest.
+
+    Where the text has fewer pieces, this gives the last one.
+    """
+    return F.substring_index(F.substring_index(text, separator, position), separator, -1)
 
 
 def words(line: Column) -> Column:
@@ -41,7 +50,7 @@ def words(line: Column) -> Column:
 
 def is_finite(value: Column) -> Column:
     """Tell finite doubles from infinities and NaN, which Spark sorts above everything."""
-    return value.between(-sys.float_info.max, sys.float_info.max)
+    return F.abs(value) <= sys.float_info.max
 
 
 def number(text: Column) -> Column:

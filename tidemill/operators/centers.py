@@ -70,15 +70,26 @@ class Clusters:
     def dimensions(self) -> int:
         return self.centers.shape[1]
 
-    def tally(self, coordinates: np.ndarray) -> Tally:
-        """Assign vectors, given with one row per dimension, to their nearest centres."""
+    def nearest(self, coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the position and cost of each vector's nearest centre. Rows are dimensions."""
         best = np.full(coordinates.shape[1], np.inf)
         nearest = np.zeros(coordinates.shape[1], dtype=np.intp)
         for position, center in enumerate(self.centers):
             cost = sum(np.square(coordinates - center[:, None]))
             nearest[cost < best] = position
             np.minimum(best, cost, out=best)
-        columns = (None, best, *coordinates)
+        return nearest, best
+
+    def assign(self, features: pa.Array) -> pa.Array:
+        """Return the ``cost`` and ``center_id`` of each vector's nearest centre."""
+        positions, costs = self.nearest(_coordinates(features))
+        ids = np.take(self.ids, positions)
+        return pa.StructArray.from_arrays([costs, ids], ["cost", "center_id"])
+
+    def tally(self, coordinates: np.ndarray) -> Tally:
+        """Add up the vectors that are nearest to each centre."""
+        nearest, costs = self.nearest(coordinates)
+        columns = (None, costs, *coordinates)
         return Tally(np.column_stack([np.bincount(nearest, c, len(self.ids)) for c in columns]))
 
     def absorb(self, tally: Tally, decay: float) -> Clusters:
@@ -153,9 +164,11 @@ def unpack(packed: np.ndarray, models: Sequence[Clusters]) -> list[Tally]:
     return [Tally(cells) for cells in np.split(packed.reshape(ends[-1], -1), ends[:-1])]
 
 
+def _coordinates(features: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
+
+
 def _pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for chunk in chunks:
-        vectors = chunk["features"].flatten().to_numpy().reshape(len(chunk), -1)
         batches, starts = np.unique(chunk["batch"].to_numpy(), return_index=True)
-        for batch, piece in zip(batches.tolist(), np.split(vectors, starts[1:])):
-            yield batch, np.ascontiguousarray(piece.T)
+        yield from zip(batches.tolist(), np.hsplit(_coordinates(chunk["features"]), starts[1:]))

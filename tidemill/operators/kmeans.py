@@ -75,12 +75,9 @@ def assign(vectors: DataFrame, centers: Clusters | Column) -> DataFrame:
     The centres are one model, or a column that gives each row its own.
     """
     if isinstance(centers, Clusters):
-        entries = [
-            {"center_id": center_id, "center": center}
-            for center_id, center in zip(centers.ids, centers.centers.tolist())
-        ]
-        centers = _literal(entries, "array<struct<center_id: bigint, center: array<double>>>")
-    best = once(nearest(F.col("features"), centers))
+        best = F.arrow_udf(centers.assign, "cost double, center_id bigint")("features")
+    else:
+        best = once(nearest(F.col("features"), centers))
     return vectors.withColumn("best", best).select(*vectors.columns, "best.center_id", "best.cost")
 
 

@@ -60,9 +60,8 @@ def entry_time() -> Column:
 def multiline_blocks(lines: DataFrame, chunk_lines: int = 8192) -> DataFrame:
     """Attach unmatched lines, such as stack traces, to the log line before them in their file.
 
-    One file may be a large part of the archive, so files are cut into chunks that are assembled
-    side by side. Only the blocks at the edges of a chunk go through a second shuffle, to be
-    stitched to their neighbours.
+    One file may be a large part of the archive, so files are cut into chunks that are sorted side
+    by side. A line that is a block by itself is then done; only the others are shuffled again.
     """
     marked = parse_log_lines(lines).select(
         "file_id",
@@ -73,32 +72,22 @@ def multiline_blocks(lines: DataFrame, chunk_lines: int = 8192) -> DataFrame:
         F.when(F.col("logtype").isNotNull(), F.col("line_no")).alias("head"),
     )
     chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    pieces = (
-        marked.withColumns(
-            {"head": F.max("head").over(chunk), "is_last": F.lead("line_no").over(chunk).isNull()}
-        )
-        .groupBy("file_id", "chunk", "head")
-        .agg(
-            F.max("logtype").alias("logtype"),
-            F.count("*").alias("n_lines"),
-            joined_in_order(F.col("line"), F.col("line_no"), "\n").alias("block"),
-            (F.bool_or("is_last") | F.col("head").isNull()).alias("at_edge"),
-        )
-    )
-    inner = pieces.where(~F.col("at_edge")).select(
-        "file_id", F.col("head").alias("line_no"), "logtype", "n_lines", "block"
+    alone = F.isnotnull("head") & F.lead("head").over(chunk).isNotNull()
+    placed = marked.withColumns({"head": F.max("head").over(chunk), "alone": alone})
+    single = placed.where("alone").selectExpr(
+        "file_id", "line_no", "logtype", "1L AS n_lines", "line AS block"
     )
-    stitched = (
-        pieces.where("at_edge")
+    joined = (
+        placed.where("NOT alone")
         .join(_inherited_heads(marked), ["file_id", "chunk"], "left")
-        .groupBy("file_id", F.coalesce("head", "inherited").alias("line_no"))
+        .groupBy("file_id", F.coalesce("head", "inherited").alias("first_line"))
         .agg(
             F.max("logtype").alias("logtype"),
-            F.sum("n_lines").alias("n_lines"),
-            joined_in_order(F.col("block"), F.col("chunk"), "\n").alias("block"),
+            F.count("*").alias("n_lines"),
+            joined_in_order(F.col("line"), F.col("line_no"), "\n").alias("block"),
         )
     )
-    return inner.unionByName(stitched)
+    return single.unionByName(joined.withColumnRenamed("first_line", "line_no"))
 
 
 def _inherited_heads(marked: DataFrame) -> DataFrame:

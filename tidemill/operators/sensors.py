@@ -2,33 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timezone
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.evaluation import once
-from tidemill.functions.text import number
+from tidemill.functions.text import NUMBER_WORD, is_finite, piece
 from tidemill.functions.times import CLOCK_PATTERN, DEVICE_ZONE, clock_time
+from tidemill.sources.layouts import MESSAGE_KEY
 
 LOAD = ("cpu", "memory", "disk")
 MEASURES = ("temp", "humidity", *LOAD)
 MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
 
-# Where each measure stands: at what to cut the line and which piece to take, in turn.
-_POSITIONS = {
-    "temp": [(",", 2), (" ", 2)],
-    "humidity": [(",", 2), (" ", 3)],
-    "cpu": [(",", 3), (" ", 2), (":", 2)],
-    "memory": [(",", 3), (" ", 3), (":", 2)],
-    "disk": [(",", 3), (" ", 4), (":", 2)],
+# What a line must go on with, field by field. Tags and surplus pieces may be anything.
+_FIELD_END = r"(?![^ ,])"
+_LOAD_FIELD = rf" [^ ,:]*+:{NUMBER_WORD}(?::[^ ,]*+)?+{_FIELD_END}"
+_FIELD_PATTERNS = {
+    "time": rf"\A{CLOCK_PATTERN},",
+    "temp": rf"[^ ,]*+ {NUMBER_WORD}{_FIELD_END}",
+    "humidity": rf" {NUMBER_WORD}{_FIELD_END}",
+    "cpu": rf"[^,]*+,[^ ,]*+{_LOAD_FIELD}",
+    "memory": _LOAD_FIELD,
+    "disk": _LOAD_FIELD,
 }
-# Two ways to take a piece. The quick one is right whenever the piece exists, as in any reading.
-_EXACT_CUT = "split_part({text}, '{at}', {piece})"
-_QUICK_CUT = "substring_index(substring_index({text}, '{at}', {piece}), '{at}', -1)"
 
 # The form that nearly all lines have. One match spares them the check of each single field.
-_PLAIN_NUMBER = r"-?+\d{1,9}+\.?+\d*+"
+_PLAIN_NUMBER = r"-?+\d{1,9}+(?:\.\d++)?+"
 _PLAIN_LINE = (
     rf"\A{CLOCK_PATTERN},\w*+(?: {_PLAIN_NUMBER}){{2}}+,\w*+(?: \w*+:{_PLAIN_NUMBER}){{3}}+\s*+\z"
 )
@@ -44,43 +47,41 @@ def parse_sensor_messages(
     measure; in strict mode it fails the query instead.
     """
     text = F.col("text")
-    unusual = text.isNull() | F.isnull("reading_time") | ~text.rlike(_PLAIN_LINE)
-    reason = F.when(unusual, _first_fault(text))
-    if strict:
-        complaint = F.format_string(
-            "bad sensor message (%s) at %s/%d/%d", reason, "topic", "shard_no", "msg_offset"
-        )
-        reason = F.when(reason.isNotNull(), F.raise_error(complaint).cast("string"))
-
-    return (
+    climate, load = piece(text, ",", 2), piece(text, ",", 3)
+    fields = [piece(climate, " ", position) for position in (2, 3)]
+    fields += [piece(piece(load, " ", position), ":", 2) for position in (2, 3, 4)]
+    values = {name: field.try_cast("double") for name, field in zip(MEASURES, fields, strict=True)}
+
+    unusual = F.isnull("reading_time") | ~text.rlike(_PLAIN_LINE)
+    parsed = (
         messages.withColumn("text", F.col("payload").cast("string"))
         .withColumn("reading_time", clock_time(F.substring_index(text, ",", 1), zone))
-        .withColumn("reason", once(reason))
-        .withColumns({name: _field(name, _QUICK_CUT).try_cast("double") for name in MEASURES})
+        .withColumn("reason", once(F.when(unusual, _first_fault(text, values))))
+        .withColumns(values)
         .drop("text")
     )
+    if not strict:
+        return parsed
+    complaint = F.format_string("bad sensor message (%s) at %s/%d/%d", "reason", *MESSAGE_KEY)
+    reason = F.col("reason")
+    return parsed.withColumn(
+        "reason", F.when(reason.isNotNull(), F.raise_error(complaint)).otherwise(reason)
+    )
 
 
-def _first_fault(text: Column) -> Column:
+def _first_fault(text: Column, values: Mapping[str, Column]) -> Column:
+    in_range = {"time": F.isnotnull("reading_time")}
+    in_range |= {name: is_finite(value) for name, value in values.items()}
     fault = (
         F.when(text.isNull(), "missing")
         .when(~F.is_valid_utf8(text), "encoding")
         .when(F.size(F.split(text, ",", 3)) < 3, "sections")
-        .when(F.isnull("reading_time") | ~text.rlike(rf"\A{CLOCK_PATTERN},"), "time")
     )
-    for name in MEASURES:
-        fault = fault.when(number(_field(name, _EXACT_CUT)).isNull(), name)
+    for name, so_far in zip(_FIELD_PATTERNS, accumulate(_FIELD_PATTERNS.values())):
+        fault = fault.when(~(text.rlike(so_far) & in_range[name]), name)
     return fault
 
 
-def _field(name: str, cut: str) -> Column:
-    """Cut a measure out of the ``text`` column, with a SQL template for taking one piece."""
-    text = "text"
-    for at, piece in _POSITIONS[name]:
-        text = cut.format(text=text, at=at, piece=piece)
-    return F.expr(text)
-
-
 def readings(messages: DataFrame) -> DataFrame:
     """Parse messages and keep the readings."""
     return parse_sensor_messages(messages).where(F.isnull("reason")).drop("payload", "reason")

@@ -22,6 +22,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A small trigger is cached in few partitions, and so writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM only interprets longer methods, so a stage that would need one is left in parts.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Hadoop keeps its own checksums of local files, and its newer API starts a process to rename one.

@@ -52,7 +52,7 @@ class SearchIndex:
     def write(self, rows: DataFrame, epoch: int) -> None:
         header = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
         # The protocol ends a document at a line end, which in valid JSON is mere white space.
-        source = F.translate(json_text(rows, F.col("doc")), "\r\n", "  ")
+        source = F.regexp_replace(json_text(rows, F.col("doc")), "[\r\n]", " ")
         action = F.concat(header, F.lit("\n"), source, F.lit("\n")).cast("binary").alias("action")
         actions = rows.select(action).coalesce(self.connections)
         self.receipts.write(actions.mapInArrow(self.endpoint.deliver, RECEIPTS), epoch)

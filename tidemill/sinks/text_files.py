@@ -11,7 +11,13 @@ from tidemill.session import cores, settings, shuffle_partitions
 from tidemill.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LINES_PER_FILE = 100_000
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "dynamic",
+    "maxRecordsPerFile": "100000",
+    # On a local disk, Hadoop would otherwise put a checksum file beside each of the many files.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class BatchTextFiles:
@@ -31,7 +37,7 @@ class BatchTextFiles:
             rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "batch_start", "line")
             .select(name, "line")
             .write.partitionBy("batch")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_LINES_PER_FILE)
+            .options(**_WRITE_OPTIONS)
             .mode("overwrite")
             .text(self.folder.path)
         )
