@@ -89,19 +89,19 @@ def readings(data_dir: str, distinct: bool = False) -> list[SimpleNamespace]:
     return found
 
 
-def vectors(data_dir: str, name: str, dimensions: int = 8) -> list[SimpleNamespace]:
+def vectors(data_dir: str, name: str, dimensions=8, last_zero=False) -> list[SimpleNamespace]:
     found = []
     for row in table(data_dir, name):
         label, section, *_ = f"{row.line or ''},".split(",")
         features = list(map(number, words(section)))
         if len(features) == dimensions and None not in features:
-            row.y, row.x = number(label), np.array(features)
+            row.y, row.x = number(label), np.array([*features[:-1], 0.0] if last_zero else features)
             found.append(row)
     return found
 
 
-def points(data_dir: str, name: str, dimensions: int = 8) -> list[SimpleNamespace]:
-    return [row for row in vectors(data_dir, name, dimensions) if row.y is not None]
+def points(data_dir: str, name: str, dimensions=8, last_zero=False) -> list[SimpleNamespace]:
+    return [row for row in vectors(data_dir, name, dimensions, last_zero) if row.y is not None]
 
 
 def descend(weights: np.ndarray, rows: list, step_size: float = 0.1) -> tuple[np.ndarray, int]:
@@ -176,10 +176,10 @@ def untrained(centers: dict[int, np.ndarray]) -> SimpleNamespace:
     return SimpleNamespace(centers=centers, weights=dict.fromkeys(centers, 0.0), start=None)
 
 
-def online_clusters(data_dir: str, centers: dict, **rule) -> list[SimpleNamespace]:
+def online_clusters(data_dir: str, centers: dict, last_zero=False, **rule) -> list[SimpleNamespace]:
     """Return the starting model and the model after each training batch."""
     versions = [untrained(centers)]
-    training = vectors(data_dir, "cluster_train_lines")
+    training = vectors(data_dir, "cluster_train_lines", last_zero=last_zero)
     for start, batch in grouped(training, lambda row: floor(row.received_at)).items():
         versions.append(cluster_step(versions[-1], [row.x for row in batch], **rule))
         versions[-1].start = start

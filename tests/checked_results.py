@@ -13,11 +13,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows
-from tidemill.plans.clustering import offline, online
+from tests.helpers import assert_same_rows, sql_rows
+from tidemill.plans.brokers import quality
+from tidemill.plans.clustering import offline, online, profiles
 from tidemill.plans.elevators import indexing
+from tidemill.plans.logs.sql import REJECTED_LOG_LINES
 from tidemill.plans.regression import history, points, temperature
 from tidemill.plans.sensors import devices, summaries
+from tidemill.plans.sensors.sql import REJECTED_SENSOR_MESSAGES
 from tidemill.plans.words import custom, estimates
 
 CHECKED_RESULTS: dict[Callable, Callable[[list[tuple], str], None]] = {}
@@ -38,8 +41,8 @@ def yields_rows_of(query: Callable):
     return register
 
 
-def _socket_points(data_dir):
-    return plain.points(data_dir, "regression_lines", 2)
+def _socket_points(data_dir, last_zero=False):
+    return plain.points(data_dir, "regression_lines", 2, last_zero)
 
 
 def _identity(reading):
@@ -51,11 +54,16 @@ def _minute(row):
 
 
 @yields_rows_of(points.socket_point_regression)
-def predictions_after_each_batch(data_dir):
-    for v in plain.online_regression(_socket_points(data_dir)):
+def predictions_after_each_batch(data_dir, last_zero=False):
+    for v in plain.online_regression(_socket_points(data_dir, last_zero)):
         yield from ((p.line_id, v.start, p.y, p.x @ v.weights, v.sse / v.n) for p in v.rows)
 
 
+@yields_rows_of(points.legacy_point_regression)
+def predictions_without_the_last_feature(data_dir):
+    return predictions_after_each_batch(data_dir, last_zero=True)
+
+
 @yields_rows_of(points.regression_model_history)
 def linear_versions(data_dir):
     n = sse = 0
@@ -169,9 +177,9 @@ def _coordinates(centers):
         yield from ((center_id, dim, value) for dim, value in enumerate(center, 1))
 
 
-def _scored_on_arrival(data_dir):
-    versions = _main_versions(data_dir)
-    for point in plain.points(data_dir, "cluster_test_lines"):
+def _scored_on_arrival(data_dir, last_zero=False):
+    versions = _main_versions(data_dir, last_zero=last_zero)
+    for point in plain.points(data_dir, "cluster_test_lines", last_zero=last_zero):
         model = [v for v in versions if v.start is None or v.start <= point.received_at][-1]
         point.cost, point.center_id = plain.nearest(model.centers, point.x)
         point.trained = model.start is not None
@@ -183,6 +191,11 @@ def clusters_on_arrival(data_dir):
     return ((p.line_id, p.y, p.center_id) for p in _scored_on_arrival(data_dir))
 
 
+@yields_rows_of(online.legacy_kmeans_scoring)
+def clusters_without_the_last_feature(data_dir):
+    return ((p.line_id, p.y, p.center_id) for p in _scored_on_arrival(data_dir, last_zero=True))
+
+
 @yields_rows_of(online.kmeans_farthest_points)
 def farthest_on_arrival(data_dir):
     scored = (point for point in _scored_on_arrival(data_dir) if point.trained)
@@ -267,15 +280,30 @@ def _cost_after_ten_iterations(start, xs):
     return sum(plain.nearest(centers, x)[0] for x in xs)
 
 
-@checks(offline.sensor_load_clusters)
+_LOAD_START = [(10, 20, 20), (40, 60, 40), (80, 80, 60), (20, 40, 80)]
+
+
+@yields_rows_of(profiles.sensor_load_profiles)
+def profiles_per_device(data_dir):
+    rows = plain.readings(data_dir, distinct=True)
+    for row in rows:
+        row.x = np.array([row.cpu, row.memory, row.disk])
+    fitted = plain.settled(dict(enumerate(np.array(_LOAD_START, float))), [r.x for r in rows], 10)
+    centers = dict(enumerate(sorted(fitted.values(), key=list)))
+    keyed = (row for row in rows if row.msg_key is not None)
+    for device, own in plain.grouped(keyed, lambda row: row.msg_key).items():
+        for cluster, cell in plain.grouped(own, lambda r: plain.nearest(centers, r.x)[1]).items():
+            yield device, cluster, len(cell), max(r.received_at for r in cell), len(cell) / len(own)
+
+
+@checks(profiles.sensor_load_clusters)
 def load_profiles_are_ordered_and_tight(rows, data_dir):
     xs = [np.array([r.cpu, r.memory, r.disk]) for r in plain.readings(data_dir, distinct=True)]
     assert len(rows) == (4 if xs else 0)
     centers = dict(enumerate(np.array(sorted(row[1:4] for row in rows))))
     fit = _sizes_and_costs(centers, xs)
     assert_same_rows(rows, ((i, *centers[i], *fit[i]) for i in centers))
-    start = [(10, 20, 20), (40, 60, 40), (80, 80, 60), (20, 40, 80)]
-    assert sum(row[5] for row in rows) <= 1.0001 * _cost_after_ten_iterations(start, xs)
+    assert sum(row[5] for row in rows) <= 1.0001 * _cost_after_ten_iterations(_LOAD_START, xs)
 
 
 @checks(offline.embedding_clusters)
@@ -311,6 +339,39 @@ def stamped_records_keep_every_other_field(rows, data_dir):
         assert names.count("createTime") == 1
 
 
+def _event_outcome(event) -> str:
+    text = plain.text(event.payload)
+    return "no_text" if text is None else "not_json" if plain.json_object(text) is None else "ok"
+
+
+def _point_outcome(row) -> str:
+    label, *sections = (row.line or "").split(",")
+    if not sections:
+        return "no_comma"
+    features = list(map(plain.number, plain.words(sections[0])))
+    if len(features) != 2:
+        return "wrong_length"
+    if None in features:
+        return "bad_feature"
+    return "unlabeled" if plain.number(label) is None else "ok"
+
+
+@yields_rows_of(quality.stream_reject_rates)
+def outcomes_per_minute(data_dir):
+    logs = {row[:2]: row[2] for row in sql_rows(REJECTED_LOG_LINES, data_dir)[1]}
+    sensors = {row[:3]: row[3] for row in sql_rows(REJECTED_SENSOR_MESSAGES, data_dir)[1]}
+    outcome_of = {
+        "app_log_lines": lambda row: logs.get((row.file_id, row.line_no), "ok"),
+        "sensor_messages": lambda row: sensors.get(_identity(row), "ok"),
+        "elevator_events": _event_outcome,
+        "regression_lines": _point_outcome,
+    }
+    for origin, judge in outcome_of.items():
+        for minute, rows in plain.grouped(plain.table(data_dir, origin), _minute).items():
+            for outcome, n in Counter(map(judge, rows)).items():
+                yield origin, minute, outcome, n, n / len(rows)
+
+
 @checks(estimates.approx_distinct_words)
 def vocabulary_is_within_five_percent(rows, data_dir):
     lines = plain.table(data_dir, "socket_lines")

@@ -287,7 +287,7 @@ def _centers(rng: random.Random) -> list[tuple]:
         return [2 * (cloud == d) + rng.gauss(0, 0.2) for d in range(8)]
 
     far = [90.0] * 8
-    invalid = [[], [1.0] * 7, [float("nan")] * 8, [None] * 8, [float("inf")] * 8]
+    invalid = [[], [1.0] * 3, [1.0] * 7, [float("nan")] * 8, [None] * 8, [float("inf")] * 8]
     sets = {
         "main": [*map(near, range(4)), *invalid],
         "stale": [near(1), far, near(0), far],

@@ -52,6 +52,7 @@ STATED_RESULTS = {
     archive.log_multiline_entries: logs_sql.MULTILINE_BLOCKS,
     indexing.elevator_record_index: elevators_sql.OVERWRITTEN_RECORDS,
     indexing.elevator_index_fields: elevators_sql.FIELD_KINDS,
+    indexing.elevator_overwrite_losses: elevators_sql.FIELDS_LOST_BY_OVERWRITING,
     lift_monitors.elevator_event_counts: elevators_sql.EVENTS_PER_BATCH,
     lift_monitors.elevator_latest_state: elevators_sql.LATEST_LIFT_STATES,
     lift_monitors.elevator_fault_windows: elevators_sql.FAULTS_PER_WINDOW,

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import inspect
 import socket
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import assert_same_rows, line, rows_of
 from tests.odd_rows import at
-from tidemill.cli import main, run
+from tidemill.cli import inputs, main, run
 from tidemill.cli.commands import COMMANDS, Streaming
 from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.cumulative import RunningWordCount
@@ -27,6 +27,7 @@ def required_flags(name: str, data_dir: str) -> list[str]:
         "regression-step-sweep": ["--step-sizes", "0.1"],
         "sensor-cross-topic-scoring": ["--training-topic", "status-east"],
         "sensor-regression-all-features": ["--history", f"{data_dir}/sensor_messages.parquet"],
+        "sensor-load-profiles": ["--centers", f"{data_dir}/initial_centers.parquet"],
     }.get(name, [])
 
 
@@ -64,6 +65,7 @@ def test_the_flags_of_a_command_fit_its_job(spark, name, folder, odd_dir, monkey
         def plan_only(job, *recordings):
             with settings(spark, job.required_settings):
                 assert job.transform(*(source.stream() for source in recordings)).isStreaming
+            return spark.range(0)
 
         monkeypatch.setattr(run, "replay", plan_only)
         main([*flags, "--replay", odd_dir])
@@ -82,24 +84,38 @@ def test_a_watched_directory_is_indexed_in_repeated_runs(spark, folder, tmp_path
     assert capsys.readouterr().out.count('"logtype":"WARN"') == 2
 
 
-def test_a_socket_is_counted_live_until_interrupted(spark, folder, monkeypatch, capsys):
-    ours, theirs = socket.socketpair()
-    with theirs:
-        theirs.sendall(b"to be or not to be\n")
-    connections = [SocketConnection(ours, "terminal")]
-
+def test_two_sockets_are_counted_live_until_a_receiver_fails(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
     def connect(host: str, port: int) -> SocketConnection:
-        if connections:
-            return connections.pop()
-        raise KeyboardInterrupt if Path(folder.path, "checkpoint/commits/0").exists() else OSError
-
-    monkeypatch.setattr(SocketConnection, "open", connect)
-    with pytest.raises(KeyboardInterrupt):
-        main(["sql-word-count", "--socket", "host.invalid:9999", "--folder", folder.path])
+        """Send one line, refuse to connect again, and break once both lines have been counted."""
+        if not (sent := tmp_path / host).exists():
+            sent.touch()
+            ours, theirs = socket.socketpair()
+            with theirs:
+                theirs.sendall(f"to be or {host}\n".encode())
+            return SocketConnection(ours, host)
+        commits = tmp_path.glob("job/checkpoint/commits/[0-9]*")
+        taken = (tmp_path / f"job/checkpoint/sources/0/{commit.name}" for commit in commits)
+        done = sum(files.read_text().count("path") for files in taken) == 2
+        raise ValueError("broken for good") if done else ConnectionRefusedError
+
+    monkeypatch.setattr(inputs, "SocketConnection", SimpleNamespace(open=connect))
+    with pytest.raises(Exception, match="broken for good"):
+        main(["sql-word-count", "--socket", "a:1", "--socket", "b:1", "--folder", folder.path])
     assert not spark.streams.active
-    counts = SqlPerBatch(folder).result().drop("batch_start")
-    assert_same_rows(counts, [("to", 2), ("be", 2), ("or", 1), ("not", 1)])
-    assert '{"word":"be","total":2}' in capsys.readouterr().out
+    counts = SqlPerBatch(folder).result().groupBy("word").sum("total")
+    assert_same_rows(counts, [("to", 2), ("be", 2), ("or", 2), ("a", 1), ("b", 1)])
+    assert '{"word":"b","total":1}' in capsys.readouterr().out
+
+
+def test_the_result_of_a_job_can_be_read_back_without_its_source(spark, folder, inbox, tmp_path):
+    inbox().land(line(0, "a a"))
+    job = ["sliding-word-counts", "--folder", folder.path, "--window-seconds", "10"]
+    main([*job, "--replay", str(tmp_path / "data")])
+    main([*job, "--result", "--output", str(tmp_path / "counts")])
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert_same_rows(counts, [(at(-5), "a", 2), (at(0), "a", 2)])
 
 
 def test_backfilled_counts_start_a_running_count(spark, folder, inbox, odd_dir, tmp_path):

@@ -89,6 +89,16 @@ def test_a_trigger_without_points_keeps_the_weights(folder, inbox):
     assert_same_rows(job.quarantine.read(), [(1, "no_comma", "no point")])
 
 
+@pytest.mark.parametrize(
+    "show_predictions, shown",
+    [(False, '{"batch_mse":9.0}'), (True, '{"label":3.0,"prediction":0.0,"batch_mse":9.0}')],
+)
+def test_the_error_is_shown_alone_or_beside_predictions(folder, inbox, show_predictions, shown):
+    job = PointPredictor(folder, predict_first=True, show_predictions=show_predictions)
+    inbox("regression_lines").feed(job, (1, at(0), "3,1 1"))
+    assert rows_of(job.display.files.read()) == [("--- 2024-02-29T15:58:00Z ---",), (shown,)]
+
+
 def test_stored_predictions_add_up_to_the_reported_error(spark, folder, odd_dir):
     report = replay(job := TemperatureRegression(folder), recording(spark, odd_dir, "sensor_messages"))
     errors = job.predictions.read().groupBy("batch_start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import socket
 import sys
 import time
@@ -22,6 +23,7 @@ from tidemill.sources import layouts
 from tidemill.sources.connections import AmqpConnection, MqttConnection, SocketConnection
 from tidemill.sources.kafka import KafkaTopics, as_events, as_messages
 from tidemill.sources.lines import directory_lines, socket_lines
+from tidemill.sources.receiving import receiving
 from tidemill.sources.recordings import recording
 from tidemill.sources.spool import Receiver
 
@@ -119,6 +121,22 @@ def test_a_spooled_socket_feeds_a_job_across_reconnects(spark, folder, tmp_path)
     assert_same_rows(job.result().select("name"), zip(["one", "two", "unfinished", "門"]))
 
 
+def test_receivers_run_on_the_executors_until_their_block_ends(spark, tmp_path):
+    def connect() -> SocketConnection:
+        ours, theirs = socket.socketpair()
+        with theirs:
+            theirs.sendall(f"{os.getpid()}\n".encode())
+        return SocketConnection(ours, "terminal")
+
+    spool = recording(spark, str(tmp_path), "socket_lines")
+    with receiving([connect], spool.location) as receivers:
+        while not list(tmp_path.glob("*/[0-9]*.parquet")):
+            assert not receivers.done()
+            time.sleep(0.1)
+    assert receivers.done()
+    assert spool.table().first().line != str(os.getpid())
+
+
 def test_a_character_split_over_two_reads_stays_whole():
     ours, theirs = socket.socketpair()
     with ours, theirs:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tidemill.cli import options as o
 from tidemill.cli.inputs import Broker, Directory, Input, Kafka, Socket
-from tidemill.plans.brokers import deliveries, inputs, previews
-from tidemill.plans.clustering import offline, online
+from tidemill.plans.brokers import deliveries, inputs, previews, quality
+from tidemill.plans.clustering import offline, online, profiles
 from tidemill.plans.elevators import indexing
 from tidemill.plans.elevators import monitors as lifts
 from tidemill.plans.logs import archive
@@ -49,12 +49,11 @@ EVENTS = Kafka("elevator_events")
 DELIVERIES = Broker("broker_deliveries")
 MQTT = Broker("broker_deliveries", ("mqtt",))
 AMQP = Broker("broker_deliveries", ("amqp",))
-ALL_BINARY = [
-    TOPICS,
-    Kafka("sensor_messages", "--sensor-topics"),
-    DELIVERIES,
-    Kafka("elevator_events", "--event-topics"),
-]
+# Jobs that read several kinds of topic name each kind with a flag of its own.
+SENSOR_TOPICS = Kafka("sensor_messages", "--sensor-topics")
+EVENT_TOPICS = Kafka("elevator_events", "--event-topics")
+ALL_BINARY = [TOPICS, SENSOR_TOPICS, DELIVERIES, EVENT_TOPICS]
+ALL_PARSED = [LOGS, SENSOR_TOPICS, EVENT_TOPICS, POINTS]
 
 RECEIVABLE = {source.recording: source for source in (LINES, POINTS, TEST_POINTS, DELIVERIES)}
 
@@ -73,16 +72,16 @@ COMMANDS: dict[str, Streaming | Batch] = {
     ),
     "word-totals": Streaming(cumulative.CheckpointedWordTotals, [LINES], [o.initial_counts]),
     "word-totals-upsert": Streaming(cumulative.WordTotalsTable, [TOPICS], [o.initial_counts]),
-    "word-state-expiry": Streaming(cumulative.ExpiringWordCounts, [LINES]),
+    "word-state-expiry": Streaming(cumulative.ExpiringWordCounts, [LINES], [o.idle]),
     "multi-source-word-count": Streaming(
         cumulative.WordTotalsBySource, [LINES, TOPICS, DELIVERIES]
     ),
     "document-word-backfill": Batch(cumulative.backfill_word_totals, layouts.DOCUMENTS),
-    "sliding-word-counts": Streaming(sliding.SlidingWordCounts, [LINES]),
-    "sliding-top-words": Streaming(sliding.TrendingWords, [TOPICS]),
-    "window-line-concat": Streaming(sliding.SenderTranscripts, [LINES]),
-    "approx-distinct-words": Streaming(estimates.VocabularySize, [LINES]),
-    "approx-frequent-words": Streaming(estimates.FrequentWords, [LINES]),
+    "sliding-word-counts": Streaming(sliding.SlidingWordCounts, [LINES], [o.windows]),
+    "sliding-top-words": Streaming(sliding.TrendingWords, [TOPICS], [o.windows]),
+    "window-line-concat": Streaming(sliding.SenderTranscripts, [LINES], [o.windows]),
+    "approx-distinct-words": Streaming(estimates.VocabularySize, [LINES], [o.windows]),
+    "approx-frequent-words": Streaming(estimates.FrequentWords, [LINES], [o.share]),
     "approx-word-lookup": Streaming(estimates.WordCountSketch, [TOPICS]),
     "topic-message-preview": Streaming(previews.TopicPreview, [TOPICS], [o.topics, o.display]),
     "mqtt-topic-preview": Streaming(previews.DeliveryPreview, [MQTT], [o.mqtt_route, o.display]),
@@ -91,6 +90,7 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "mqtt-filter-routing": Streaming(deliveries.SubscriptionRouter, [MQTT], [o.filters]),
     "envelope-archive": Streaming(inputs.EnvelopeArchive, ALL_BINARY),
     "source-throughput": Streaming(inputs.ThroughputMonitor, [LINES, LOGS, *ALL_BINARY]),
+    "stream-reject-rates": Streaming(quality.RejectRates, ALL_PARSED),
     "log-directory-index": Streaming(logs.LogIndexer, [LOGS], [o.index, o.display]),
     "log-quarantine": Streaming(logs.LogQuarantine, [LOGS], [o.strict]),
     "log-file-ledger": Streaming(logs.FileLedger, [LOGS]),
@@ -100,21 +100,22 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "elevator-record-index": Streaming(indexing.OverwritingIndexer, [EVENTS], [o.index, o.display]),
     "elevator-lossless-stamp": Streaming(indexing.LosslessIndexer, [EVENTS], [o.index, o.display]),
     "elevator-index-fields": Streaming(indexing.FieldCatalog, [EVENTS]),
+    "elevator-overwrite-losses": Streaming(indexing.OverwriteLosses, [EVENTS]),
     "elevator-event-counts": Streaming(lifts.EventCounts, [EVENTS]),
     "elevator-latest-state": Streaming(lifts.LiftStates, [EVENTS]),
-    "elevator-fault-windows": Streaming(lifts.FaultWindows, [EVENTS]),
+    "elevator-fault-windows": Streaming(lifts.FaultWindows, [EVENTS], [o.windows]),
     "elevator-ingest-delay": Streaming(lifts.IngestDelays, [EVENTS]),
     "sensor-status-index": Streaming(sensors.SensorIndexer, [SENSORS], [o.index, o.display]),
     "sensor-quarantine": Streaming(sensors.SensorQuarantine, [SENSORS], [o.strict]),
     "sensor-offset-ledger": Streaming(sensors.OffsetLedger, [SENSORS]),
-    "sensor-sliding-averages": Streaming(summaries.SlidingAverages, [SENSORS]),
+    "sensor-sliding-averages": Streaming(summaries.SlidingAverages, [SENSORS], [o.windows]),
     "sensor-minute-rollup": Streaming(summaries.MinuteRollup, [SENSORS]),
-    "sensor-late-readings": Streaming(summaries.LateReadings, [SENSORS]),
+    "sensor-late-readings": Streaming(summaries.LateReadings, [SENSORS], [o.lateness]),
     "sensor-latest-status": Streaming(devices.DeviceStatus, [SENSORS]),
-    "sensor-silence-gaps": Streaming(devices.SilenceDetector, [SENSORS]),
+    "sensor-silence-gaps": Streaming(devices.SilenceDetector, [SENSORS], [o.silence]),
     "approx-active-devices": Streaming(devices.ActiveDevices, [SENSORS]),
     "socket-point-regression": Streaming(
-        points.PointPredictor, [POINTS], [*_LINEAR, o.predict_first, o.display]
+        points.PointPredictor, [POINTS], [*_LINEAR, o.predict_first, o.show_predictions, o.display]
     ),
     "regression-train": Streaming(points.PointTrainer, [POINTS], _LINEAR),
     "regression-step-sweep": Streaming(
@@ -122,7 +123,7 @@ COMMANDS: dict[str, Streaming | Batch] = {
     ),
     "regression-full-refit": Batch(points.refit_linear_model, layouts.LINES, [o.point_size]),
     "sensor-temperature-regression": Streaming(
-        temperature.TemperatureRegression, [SENSORS], [o.display]
+        temperature.TemperatureRegression, [SENSORS], [o.show_predictions, o.display]
     ),
     "sensor-regression-per-device": Streaming(temperature.DeviceModels, [SENSORS]),
     "sensor-cross-topic-scoring": Streaming(
@@ -143,7 +144,8 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "point-line-parse": Batch(
         offline.store_parsed_points, layouts.FILE_LINES, [o.vector_size, o.legacy]
     ),
-    "sensor-load-clusters": Batch(offline.learn_load_profiles, layouts.MESSAGES),
+    "sensor-load-clusters": Batch(profiles.learn_load_profiles, layouts.MESSAGES),
+    "sensor-load-profiles": Streaming(profiles.DeviceProfiles, [SENSORS], [o.load_profiles]),
     "embedding-clusters": Batch(
         offline.cluster_embeddings, layouts.EMBEDDINGS, [o.embedding_groups]
     ),

@@ -6,6 +6,7 @@ import uuid
 from abc import ABC, abstractmethod
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from tidemill.sources.connections import AmqpConnection, MqttConnection, SocketC
 from tidemill.sources.kafka import KafkaTopics
 from tidemill.sources.layouts import EVENTS
 from tidemill.sources.lines import directory_lines
+from tidemill.sources.receiving import Connector
 from tidemill.sources.recordings import LAYOUTS
-from tidemill.sources.spool import Connection
 from tidemill.streaming.replay import trigger_limit
 
 
@@ -87,7 +88,8 @@ class SpooledInput(Input):
     """A source that has to go through a receiver."""
 
     @abstractmethod
-    def connect(self, args: Namespace) -> Connection: ...
+    def connectors(self, args: Namespace) -> list[Connector]:
+        """Return a way to open each connection that the flags ask for."""
 
 
 @dataclass(frozen=True)
@@ -129,13 +131,19 @@ class Directory(ReplayableInput):
 
 class Socket(SpooledInput):
     def add_flags(self, parser: ArgumentParser) -> None:
-        parser.add_argument("--socket", type=_host_and_port, metavar="HOST:PORT")
+        parser.add_argument(
+            "--socket",
+            type=_host_and_port,
+            action="append",
+            metavar="HOST:PORT",
+            help="a socket to read lines from; repeat the flag to unite several",
+        )
 
     def missing(self, args: Namespace) -> list[str]:
         return _absent(args, "--socket")
 
-    def connect(self, args: Namespace) -> Connection:
-        return SocketConnection.open(*args.socket)
+    def connectors(self, args: Namespace) -> list[Connector]:
+        return [partial(SocketConnection.open, *address) for address in args.socket]
 
 
 @dataclass(frozen=True)
@@ -151,6 +159,7 @@ class Broker(SpooledInput):
         if "amqp" in self.transports:
             parser.add_argument("--host", help="AMQP broker, as HOST or HOST:PORT")
             parser.add_argument("--queue", help="AMQP queue")
+            parser.add_argument("--consumers", type=positive, default=1, help="how many share it")
         parser.add_argument("--username")
         parser.add_argument("--password-file", type=secret, help="file that holds the password")
 
@@ -159,13 +168,14 @@ class Broker(SpooledInput):
             return _absent(args, "--host", "--queue", "--username", "--password-file")
         return _absent(args, "--broker", "--topic")
 
-    def connect(self, args: Namespace) -> Connection:
+    def connectors(self, args: Namespace) -> list[Connector]:
+        login = args.username, args.password_file
         if self._uses_queue(args):
-            return AmqpConnection(args.host, args.queue, args.username, args.password_file)
+            return [partial(AmqpConnection, args.host, args.queue, *login)] * args.consumers
         # The same folder resumes the same session at the broker.
         owner = f"{args.folder}#{_value(args, '--number') or 0}"
         client_id = f"tidemill{uuid.uuid5(uuid.NAMESPACE_URL, owner).hex[:15]}"
-        return MqttConnection(args.broker, args.topic, client_id, args.username, args.password_file)
+        return [partial(MqttConnection, args.broker, args.topic, client_id, *login)]
 
     def _uses_queue(self, args: Namespace) -> bool:
         return "mqtt" not in self.transports or _value(args, "--queue") is not None

@@ -11,6 +11,8 @@ from tidemill.cli.inputs import comma_list, key_value, positive, secret
 from tidemill.operators.centers import Clusters, OnlineRule
 from tidemill.operators.descent import Descent
 from tidemill.operators.kmeans import load_center_set
+from tidemill.operators.sensors import LOAD
+from tidemill.operators.windows import SlidingWindows
 from tidemill.plans.clustering import online
 from tidemill.plans.regression import points
 from tidemill.plans.words.per_batch import WORD_COUNT
@@ -64,6 +66,21 @@ legacy = passed_on(legacy_last_zero=dict(action="store_true", help="set the last
 predict_first = passed_on(
     predict_first=dict(action="store_true", help="predict each batch before learning from it")
 )
+show_predictions = passed_on(
+    show_predictions=dict(action="store_true", help="show labels and predictions beside the error")
+)
+idle = passed_on(idle_seconds=dict(type=positive, default=60, help="absence that expires a word"))
+silence = passed_on(silent_seconds=dict(type=positive, default=120, help="longest normal pause"))
+lateness = passed_on(limit_seconds=dict(type=positive, default=60, help="greatest lateness"))
+share = passed_on(share=dict(type=float, default=0.001, help="least share of a frequent word"))
+
+
+@option(
+    window_seconds=dict(type=positive, default=SlidingWindows.length),
+    slide_seconds=dict(type=positive, default=SlidingWindows.slide),
+)
+def windows(args: Namespace, folder: Location) -> dict:
+    return {"windows": SlidingWindows(args.window_seconds, args.slide_seconds)}
 
 
 @option()
@@ -155,6 +172,12 @@ def starting_centers(args: Namespace, folder: Location) -> dict:
     return {"start": load_center_set(stored, args.center_set, args.dimensions)}
 
 
+@option(centers=dict(metavar="PATH", required=True, help="what sensor-load-clusters has stored"))
+def load_profiles(args: Namespace, folder: Location) -> dict:
+    stored = _table(folder, args.centers, CENTERS)
+    return {"profiles": load_center_set(stored, online.MAIN, len(LOAD))}
+
+
 @option(decay=dict(type=float, default=1.0, help="weight that the past keeps at each batch"))
 def decay(args: Namespace, folder: Location) -> dict:
     return {"rule": OnlineRule(args.decay)}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from functools import partial
 
@@ -15,11 +14,12 @@ from tidemill.cli.commands import COMMANDS, RECEIVABLE, Batch, Streaming
 from tidemill.cli.inputs import Input, ReplayableInput, SpooledInput, positive
 from tidemill.plans.catalog import all_queries
 from tidemill.session import build_session
+from tidemill.sources.receiving import receiving
 from tidemill.sources.recordings import Recording, recording
 from tidemill.sources.spool import Receiver
 from tidemill.storage import Location
 from tidemill.streaming.job import StreamJob
-from tidemill.streaming.replay import replay
+from tidemill.streaming.replay import replay, trigger_limit
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,7 +46,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
         define = _define_streaming if isinstance(command, Streaming) else _define_batch
         define(add(name, command.job.__doc__), command)
     _define_query(add("query", "Run a query over a folder of recorded streams."))
-    _define_receive(add("receive", "Spool a socket, topic or queue for jobs to read."))
+    _define_receive(add("receive", "Spool a socket, topic or queue without Spark, for jobs to read."))
 
     args = parser.parse_args(argv)
     missing = dict.fromkeys(flag for source in args.sources(args) for flag in source.missing(args))
@@ -76,13 +76,15 @@ def _define_streaming(parser: ArgumentParser, command: Streaming) -> None:
     _add_job_flags(parser, command)
     parser.add_argument("--replay", metavar="DATA_DIR", help="read recordings, not live sources")
     parser.add_argument("--drain", action="store_true", help="stop once the present input is done")
+    parser.add_argument("--result", action="store_true", help="only read back the result so far")
+    _add_output_flag(parser)
     if any(isinstance(source, SpooledInput) for source in command.inputs):
         parser.add_argument("--spool", metavar="DATA_DIR", help="folder that 'receive' fills")
     if command.job.any_batch_length:
         parser.add_argument("--batch-seconds", type=positive, default=command.job.batch_seconds)
 
     def sources(args: Namespace) -> list[Input]:
-        live = [] if args.replay else command.inputs
+        live = [] if args.replay or args.result else command.inputs
         return [source for source in live if isinstance(source, ReplayableInput) or not args.spool]
 
     parser.set_defaults(run=partial(_run_streaming, command), sources=sources, spool=None)
@@ -93,35 +95,36 @@ def _run_streaming(command: Streaming, args: Namespace) -> None:
     job = command.job(folder, **_arguments(command, args, folder))
     if job.any_batch_length:
         job.batch_seconds = args.batch_seconds
-    if args.replay:
-        replay(job, *(recording(job.spark, args.replay, s.recording) for s in command.inputs))
+    if args.result:
+        _deliver(job.result(), args.output)
+    elif args.replay:
+        recordings = (recording(job.spark, args.replay, s.recording) for s in command.inputs)
+        _deliver(replay(job, *recordings), args.output)
     else:
         _run_live(job, command.inputs, args)
 
 
 def _run_live(job: StreamJob, inputs: Sequence[Input], args: Namespace) -> None:
     """Run a job, and any receivers that it needs, until it ends or one of them fails."""
-    with ThreadPoolExecutor(len(inputs), "receiver") as threads, ExitStack() as cleanup:
-        streams, receiving = [], []
+    with ExitStack() as cleanup:
+        streams, receivers = [], []
         for source in inputs:
             if isinstance(source, ReplayableInput):
                 streams.append(source.stream(job.spark, args))
                 continue
             spool = recording(job.spark, args.spool or f"{args.folder}/spool", source.recording)
             spool.location.make_folder()
-            streams.append(spool.stream())
+            streams.append(spool.stream(trigger_limit(job.spark)))
             if not args.spool:
-                connect = partial(source.connect, args)
-                receiver = Receiver(connect, spool.location.uri, job.batch_seconds)
-                cleanup.callback(receiver.stop)
-                receiving.append(threads.submit(receiver.run))
+                running = receiving(source.connectors(args), spool.location, job.batch_seconds)
+                receivers.append(cleanup.enter_context(running))
 
         query = job.start(*streams, until_drained=args.drain)
         cleanup.callback(query.stop)
         while not query.awaitTermination(1):
-            for task in receiving:
-                if task.done():
-                    task.result()
+            for running in receivers:
+                if running.done():
+                    running.result()
 
 
 def _define_batch(parser: ArgumentParser, command: Batch) -> None:
@@ -156,7 +159,9 @@ def _define_receive(parser: ArgumentParser) -> None:
         source.add_flags(parser)
 
     def run(args: Namespace) -> None:
-        connect = partial(RECEIVABLE[args.stream].connect, args)
+        connect, *others = RECEIVABLE[args.stream].connectors(args)
+        if others:
+            args.refuse("start one receiver per connection, each with its own --number")
         folder = f"{args.folder}/{args.stream}.parquet"
         Receiver(connect, folder, args.batch_seconds, args.number).run()
 

@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.vectors import components, squared_distance
+from tidemill.functions.vectors import squared_distance
 from tidemill.operators import kmeans
 from tidemill.operators.centers import Clusters, Tally
 from tidemill.operators.frames import cached, small_frame
 from tidemill.operators.joins import look_up
-from tidemill.operators.messages import fetched_once
 from tidemill.operators.points import parse_points, vectors
-from tidemill.operators.sensors import LOAD, readings
 from tidemill.plans.clustering.online import DIMENSIONS, MAIN, by_coordinate, stored_start
 from tidemill.sinks.tables import store
-from tidemill.sources.layouts import CENTERS, MESSAGE_KEY
+from tidemill.sources.layouts import CENTERS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 
-# Percentages of processor, memory and disk to start from: idle, steady, busy and filling up.
-LOAD_PROFILES = ((10, 20, 20), (40, 60, 40), (80, 80, 60), (20, 40, 80))
-
 _FITTED_CENTERS = f"{CENTERS}, n bigint, cost double"
 _MEMBERS = "vec_id bigint, cluster int, cost double"
 
@@ -83,25 +78,6 @@ def kmeans_full_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_coordinate(centers).select("center_id", "dim", "coordinate", "n", "cost")
 
 
-def learn_load_profiles(messages: DataFrame, folder: Location, iterations: int = 10) -> DataFrame:
-    """Cluster readings by their load, and store the centres, numbered by ascending load."""
-    loads = fetched_once(readings(messages).select(*MESSAGE_KEY, *LOAD))
-    with cached(loads.select(F.array(*LOAD).alias("features"))) as rows:
-        fitted, _ = kmeans.refit(rows, Clusters.at(LOAD_PROFILES), iterations)
-        # Ties go to the lower number, so the renumbered centres are measured afresh.
-        model = Clusters.at(sorted(fitted.centers.tolist()))
-        (tally,) = kmeans.tally(rows, [model])
-    centers = store_centers(model, tally, folder).where(F.lit(bool(tally.counts.any())))
-    cluster = F.col("center_id").cast("int").alias("cluster")
-    return centers.select(cluster, *components("center", *LOAD), "n", "cost")
-
-
-def sensor_load_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fleet's four typical load profiles."""
-    messages = recording(spark, data_dir, "sensor_messages").table()
-    return learn_load_profiles(messages, scratch_folder(spark, "sensor_load_clusters"))
-
-
 def cluster_embeddings(
     embeddings: DataFrame,
     folder: Location,

@@ -140,6 +140,16 @@ def kmeans_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("batch_start")
 
 
+def legacy_kmeans_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and score as older readers did, which left the last feature of every vector 0."""
+    folder = scratch_folder(spark, "legacy_kmeans_scoring")
+    return replay(
+        ClusterScorer(folder, stored_start(spark, data_dir), legacy_last_zero=True),
+        recording(spark, data_dir, "cluster_train_lines"),
+        recording(spark, data_dir, "cluster_test_lines"),
+    ).drop("batch_start")
+
+
 class FarthestPoints(_TrainerWithTestStream):
     """Keeps, for each cluster, the test points that lay farthest from it when they arrived."""
 

@@ -11,6 +11,7 @@ from tidemill.functions.json_values import json_fields, json_kind, overwrite_las
 from tidemill.functions.text import payload_text
 from tidemill.functions.times import add_seconds, utc_text
 from tidemill.operators.frames import sums
+from tidemill.operators.messages import decode
 from tidemill.operators.records import JSON_SETTINGS, event_records, parse_records
 from tidemill.sources.layouts import EVENTS
 from tidemill.sources.recordings import recording
@@ -102,6 +103,47 @@ def elevator_lossless_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "elevator_events")).drop("doc_id")
 
 
+class OverwriteLosses(UpsertJob):
+    """Counts, per field, the records that `OverwritingIndexer` would index without that field.
+
+    This tells whether the senders keep to the order that the overwrite relies on, or whether a
+    stream needs the `LosslessIndexer`.
+    """
+
+    batch_seconds = BATCH_SECONDS
+    required_settings = JSON_SETTINGS
+    schema = "field string, records bigint, first_record_id bigint, last_seen timestamp"
+    keys = ("field",)
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        stamped = overwrite_last_field(F.col("text"), TIME_FIELD, F.lit(""))
+        texts = decode(events, "text").withColumn("stamped", stamped)
+        lost = F.array_except(F.json_object_keys("text"), F.json_object_keys("stamped"))
+        # Listing names is lenient but cheap, so only the few suspects are parsed strictly.
+        suspects = texts.withColumn("field", F.explode(lost))
+        for text in ("text", "stamped"):
+            suspects = parse_records(suspects, text).where(F.isnotnull("record")).drop("record")
+        return suspects.select(
+            "field",
+            F.lit(1).alias("records"),
+            F.col("record_id").alias("first_record_id"),
+            F.col("received_at").alias("last_seen"),
+        )
+
+    def reducers(self) -> list[Column]:
+        return [
+            *sums("records"),
+            F.min("first_record_id").alias("first_record_id"),
+            F.max("last_seen").alias("last_seen"),
+        ]
+
+
+def elevator_overwrite_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields that overwriting destroys, with a record to look at for each."""
+    job = OverwriteLosses(scratch_folder(spark, "elevator_overwrite_losses"))
+    return replay(job, recording(spark, data_dir, "elevator_events"))
+
+
 class FieldCatalog(UpsertJob):
     """Lists the top-level fields of JSON events and the kinds of value seen in each.
 

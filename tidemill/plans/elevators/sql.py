@@ -50,6 +50,12 @@ SELECT * EXCLUDE (kept) FROM (
 ) WHERE kept <> '' AND {_is_object("doc")}
 """
 
+FIELDS_LOST_BY_OVERWRITING = f"""
+SELECT field, count(*) AS records, min(record_id) AS first_record_id, max({utc()}) AS last_seen
+FROM {_FIELDS} JOIN ({OVERWRITTEN_RECORDS}) USING (record_id)
+WHERE NOT list_contains(try(json_keys(doc)), field) GROUP BY field
+"""
+
 EVENTS_PER_BATCH = f"""
 WITH events AS (SELECT record_id, {floored(10)} AS batch_start FROM elevator_events),
 batches AS (

@@ -19,7 +19,7 @@ from tidemill.sinks.tables import EpochTable, store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.models import LinearModelSet, OnlineLinearModel
+from tidemill.streaming.models import LinearModelSet, OnlineLinearModel, show_training
 from tidemill.streaming.replay import replay
 
 DIMENSIONS = 2
@@ -73,12 +73,14 @@ class PointPredictor(PointTrainer):
         folder: Location,
         display: Display | None = None,
         predict_first: bool = False,
+        show_predictions: bool = False,
         **training,
     ) -> None:
         super().__init__(folder, **training)
         self.weights, self.sse = (
             ("prior_weights", "prior_sse") if predict_first else ("weights", "sse")
         )
+        self.show_predictions = show_predictions
         self.display = display or Transcript(folder / "shown")
         self.predictions = EpochTable(
             folder / "predictions",
@@ -89,9 +91,10 @@ class PointPredictor(PointTrainer):
     def after_training(self, accepted: DataFrame, versions: DataFrame, batches: Batches) -> None:
         errors = versions.select("batch_start", (F.col(self.sse) / F.col("n")).alias("batch_mse"))
         predicted = self.model.predict(accepted, versions, batches, self.weights)
+        shown = predicted if self.show_predictions else None
         self.together(
             lambda: self.predictions.write(batches.attach(predicted, errors), batches.epoch),
-            lambda: self.display.report(errors, batches.epoch, as_line("batch_mse")),
+            lambda: show_training(self.display, batches, errors, shown),
         )
 
     def result(self) -> DataFrame:
@@ -104,6 +107,12 @@ def socket_point_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "regression_lines"))
 
 
+def legacy_point_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and predict as older readers did, which left the last feature of every point 0."""
+    job = PointPredictor(scratch_folder(spark, "legacy_point_regression"), legacy_last_zero=True)
+    return replay(job, recording(spark, data_dir, "regression_lines"))
+
+
 def regression_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of the point model, trained with a stop and restart halfway."""
     job = PointTrainer(scratch_folder(spark, "regression_model_history"))

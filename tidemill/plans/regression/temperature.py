@@ -20,7 +20,7 @@ from tidemill.sources.layouts import MESSAGE_KEY, MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.models import LinearModelSet, OnlineLinearModel
+from tidemill.streaming.models import LinearModelSet, OnlineLinearModel, show_training
 from tidemill.streaming.replay import replay
 
 LOAD_FEATURES = ("memory", "cpu")
@@ -47,8 +47,11 @@ def training_report(versions: DataFrame, weight_names: Sequence[str]) -> DataFra
 class TemperatureRegression(BatchedJob):
     """Learns temperature from load, predicts every reading, and shows each batch's error."""
 
-    def __init__(self, folder: Location, display: Display | None = None) -> None:
+    def __init__(
+        self, folder: Location, display: Display | None = None, show_predictions: bool = False
+    ) -> None:
         super().__init__(folder)
+        self.show_predictions = show_predictions
         self.model = OnlineLinearModel(folder / "model", len(LOAD_FEATURES))
         self.predictions = EpochTable(folder / "predictions", PREDICTIONS)
         self.quarantine = EpochTable(folder / "quarantine", REJECTED_MESSAGES)
@@ -70,12 +73,13 @@ class TemperatureRegression(BatchedJob):
         return training_report(self.model.versions.read(), WEIGHT_NAMES)
 
     def _learn_and_predict(self, points: DataFrame, batches: Batches) -> None:
-        epoch = batches.epoch
-        versions = self.model.learn(points, epoch)
+        versions = self.model.learn(points, batches.epoch)
         report = training_report(versions, WEIGHT_NAMES)
+        predicted = self.model.predict(points, versions, batches)
+        shown = predicted if self.show_predictions else None
         self.together(
-            lambda: self.predictions.write(self.model.predict(points, versions, batches), epoch),
-            lambda: self.display.report(report, epoch, as_line(*report.columns[1:])),
+            lambda: self.predictions.write(predicted, batches.epoch),
+            lambda: show_training(self.display, batches, report, shown),
         )
 
 

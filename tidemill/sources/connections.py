@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import socket
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARRIVAL = pa.timestamp("us", "UTC")
 _DELIVERIES = pa.schema(
@@ -92,7 +97,8 @@ class MqttConnection:
         if secure:
             self._client.tls_set()
         session = mqtt.Properties(mqtt.PacketTypes.CONNECT)
-        session.SessionExpiryInterval, session.ReceiveMaximum = _SESSION_SECONDS, _MAX_UNACKNOWLEDGED
+        session.SessionExpiryInterval = _SESSION_SECONDS
+        session.ReceiveMaximum = _MAX_UNACKNOWLEDGED
         port = address.port or (8883 if secure else 1883)
         self._client.connect(address.hostname, port, clean_start=False, properties=session)
 

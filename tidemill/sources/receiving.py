@@ -1,0 +1,54 @@
+"""Runs receivers on the executors, as tasks that last for as long as a job does."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Row
+
+from tidemill.sources.spool import Connection, Receiver
+from tidemill.storage import Location
+
+log = logging.getLogger(__name__)
+
+Connector = Callable[[], Connection]
+
+
+@contextmanager
+def receiving(
+    connectors: Sequence[Connector], spool: Location, batch_seconds: int = 1
+) -> Iterator[Future]:
+    """Spool connections into one folder while the block runs, which unites their streams.
+
+    Each connection occupies one core. If its executor is lost, it is opened again on another. The
+    yielded future ends before the block does only if a receiver fails for good.
+    """
+    spark, uri, tag = spool.spark, spool.uri, f"receivers-{uuid.uuid4().hex}"
+
+    def receive(number: Row) -> None:
+        Receiver(connectors[number.id], uri, batch_seconds, number.id).run()
+
+    def keep_receiving() -> None:
+        spark.sparkContext.addJobTag(tag)
+        while True:
+            try:
+                spark.range(len(connectors), numPartitions=len(connectors)).foreach(receive)
+            except Py4JJavaError as error:
+                # Spark gives a task up after a few losses, which an endless one is bound to see.
+                if "ExecutorLostFailure" not in str(error):
+                    raise
+                log.warning("receivers of %s keep losing their executors; starting anew", uri)
+
+    with ThreadPoolExecutor(1) as thread:
+        receivers = thread.submit(keep_receiving)
+        try:
+            yield receivers
+        finally:
+            while not receivers.done():
+                spark.sparkContext.cancelJobsWithTag(tag)
+                wait([receivers], timeout=0.2)

@@ -9,6 +9,7 @@ share a queue and a folder.
 from __future__ import annotations
 
 import logging
+import sys
 import threading
 import time
 from collections.abc import Callable
@@ -16,8 +17,12 @@ from contextlib import closing
 from typing import Protocol
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 log = logging.getLogger(__name__)
 
@@ -58,19 +63,20 @@ class Receiver:
         self._batch_seconds = batch_seconds
         self._number = number
         self._rows_per_file = rows_per_file
-        self._files, self._folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+        self._files, self._folder = FileSystem.from_uri(folder_uri)
         self._files.create_dir(self._folder)
         self._serial = 0
         self._stopping = threading.Event()
 
     def run(self) -> None:
         """Receive until `stop` is called. A folder that cannot be written ends the run."""
-        pause = _POLL_SECONDS
+        pause = 0
         while not self._stopping.is_set():
             before = self._serial
             error = self._receive_until_lost()
             if error is not None:
-                pause = _POLL_SECONDS if self._serial > before else min(2 * pause, _MAX_PAUSE_SECONDS)
+                had_messages = self._serial > before
+                pause = 0 if had_messages else min(2 * pause + _POLL_SECONDS, _MAX_PAUSE_SECONDS)
                 log.warning("no connection (%s); trying again in %.1f s", error, pause)
                 self._stopping.wait(pause)
 

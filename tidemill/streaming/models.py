@@ -21,6 +21,7 @@ from tidemill.operators.descent import Descent
 from tidemill.operators.frames import small_frame, sums
 from tidemill.operators.running import versions_in_force
 from tidemill.session import shuffle_partitions
+from tidemill.sinks.display import Display, as_line
 from tidemill.sinks.tables import EpochTable, MergeTable
 from tidemill.storage import Location
 from tidemill.streaming.batched import Batches
@@ -95,6 +96,19 @@ class OnlineLinearModel:
         return self.predict(points, in_force.withColumn("weights", weights), batches)
 
 
+def show_training(
+    display: Display, batches: Batches, report: DataFrame, predicted: DataFrame | None = None
+) -> None:
+    """Show each batch's row of a report, by itself or beside its first ``predicted`` points."""
+    figures = report.drop("batch_start").columns
+    if predicted is None:
+        display.report(report, batches.epoch, as_line(*figures))
+    else:
+        rows = batches.attach(predicted, report, len(figures))
+        line = as_line("label", "prediction", *figures)
+        display.show(rows, batches.epoch, line, ["received_at", "label"])
+
+
 class LinearModelSet:
     """Any number of independent linear models, of which only the current state is kept.
 
