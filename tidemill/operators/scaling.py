@@ -22,10 +22,10 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaling:
-        """Measure all columns in one pass. With fewer than two rows the deviation is 0."""
-        means, deviations = rows.agg(
-            F.array(*map(F.avg, columns)), F.array(*map(F.stddev_samp, columns))
-        ).first()
+        """Measure all columns in one pass. Without two different values the deviation is 0."""
+        # Merging the sums of several tasks can leave a constant column with a tiny deviation.
+        spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in columns)
+        means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
         return cls(
             {name: mean or 0.0 for name, mean in zip(columns, means)},
             {name: deviation or 0.0 for name, deviation in zip(columns, deviations)},
