@@ -98,7 +98,8 @@ def models_per_step_size(data_dir):
 def fits_of_all_points(data_dir):
     if rows := _socket_points(data_dir):
         best = np.linalg.lstsq([row.x for row in rows], [row.y for row in rows])[0]
-        for method, w in (("descent", plain.descend(np.zeros(2), rows)[0]), ("least_squares", best)):
+        descended, _ = plain.descend(np.zeros(2), rows)
+        for method, w in (("descent", descended), ("least_squares", best)):
             yield method, len(rows), *w, plain.squared_errors(w, rows) / len(rows)
 
 
@@ -276,6 +277,8 @@ def settled_centers(data_dir):
 
 
 def _cost_after_ten_iterations(start, xs):
+    if not xs:
+        return 0.0
     centers = plain.settled(dict(enumerate(np.array(start, dtype=float))), xs, 10)
     return sum(plain.nearest(centers, x)[0] for x in xs)
 
@@ -314,7 +317,8 @@ def embeddings_are_measured_against_their_cluster_mean(rows, data_dir):
         if len(row.embedding or []) == 64 and np.isfinite(np.array(row.embedding, float)).all()
     }
     assert sorted(row[0] for row in rows) == list(usable)
-    assert len({(usable[vec_id], cluster) for vec_id, cluster, _ in rows}) == len({*usable.values()})
+    memberships = {(usable[vec_id], cluster) for vec_id, cluster, _ in rows}
+    assert len(memberships) == len({*usable.values()})
     for cluster, members in plain.grouped(rows, lambda row: row[1]).items():
         xs = np.array([usable[member[0]] for member in members])
         assert 0 <= cluster <= 9
@@ -329,7 +333,8 @@ def stamped_records_keep_every_other_field(rows, data_dir):
     for event in plain.table(data_dir, "elevator_events"):
         record = plain.json_object(plain.text(event.payload))
         if record is not None:
-            time = f"{plain.floor(event.received_at, 10) + timedelta(seconds=10):%Y-%m-%dT%H:%M:%SZ}"
+            batch_end = plain.floor(event.received_at, 10) + timedelta(seconds=10)
+            time = f"{batch_end:%Y-%m-%dT%H:%M:%SZ}"
             record["createTime"] = time
             expected[event.record_id] = time, len(record), record
     assert len(rows) == len(expected)
@@ -374,8 +379,12 @@ def outcomes_per_minute(data_dir):
 
 @checks(estimates.approx_distinct_words)
 def vocabulary_is_within_five_percent(rows, data_dir):
-    lines = plain.table(data_dir, "socket_lines")
-    members = ((s, w) for l in lines for s in plain.windows(l.received_at) for w in plain.words(l.line))
+    members = (
+        (start, word)
+        for row in plain.table(data_dir, "socket_lines")
+        for start in plain.windows(row.received_at)
+        for word in plain.words(row.line)
+    )
     windows = plain.grouped(members, lambda member: member[0])
     assert_same_rows((row[:2] for row in rows), ((s, len(group)) for s, group in windows.items()))
     for start, _, estimate in rows:
@@ -384,7 +393,8 @@ def vocabulary_is_within_five_percent(rows, data_dir):
 
 @checks(estimates.approx_frequent_words)
 def frequent_words_are_found_and_rare_ones_are_not(rows, data_dir):
-    counts = Counter(w for row in plain.table(data_dir, "socket_lines") for w in plain.words(row.line))
+    lines = plain.table(data_dir, "socket_lines")
+    counts = Counter(word for row in lines for word in plain.words(row.line))
     n = counts.total()
     assert {row[0] for row in rows} >= {word for word in counts if counts[word] >= 0.001 * n}
     for word, estimate, n_words in rows:

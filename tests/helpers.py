@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tests.odd_rows import at, write_table
 from tidemill import Location
+from tidemill.operators import frames
 from tidemill.plans.catalog import Query
 from tidemill.session import cores
 from tidemill.sources.recordings import recording
@@ -94,7 +95,8 @@ def _close(left, right) -> bool:
 def rough_conditions() -> Iterator[None]:
     """Make replays take several triggers, and lose the record of each run's last trigger.
 
-    Spark then repeats that trigger, as it does after a crash between output and commit.
+    Spark then repeats that trigger, as it does after a crash between output and commit. No input
+    counts as small enough for a shortcut.
     """
     drain = StreamJob.drain
 
@@ -106,6 +108,7 @@ def rough_conditions() -> Iterator[None]:
     with (
         patch.object(StreamJob, "drain", drain_and_forget),
         patch.object(replay, "triggers_needed", return_value=2),
+        patch.object(frames, "FEW_ROWS", 0),
     ):
         yield
 

@@ -35,7 +35,11 @@ SCHEMAS = {
     "cluster_train_lines": _FILES,
     "cluster_test_lines": _POINTS,
     "initial_counts": [("word", _TEXT), ("total", _ID)],
-    "initial_centers": [("center_id", _ID), ("center_set", _TEXT), ("center", pa.list_(pa.float64()))],
+    "initial_centers": [
+        ("center_id", _ID),
+        ("center_set", _TEXT),
+        ("center", pa.list_(pa.float64())),
+    ],
     "documents": [("doc_id", _ID), ("text", _TEXT)],
     "embeddings": [("vec_id", _ID), ("embedding", pa.list_(pa.float32()))],
 }
@@ -45,10 +49,12 @@ ODD_LINES = [
     *["tab\tword \t", "no\u00a0break \u3000", "é e\u0301 門 😀 \uffff", "\"q\" 'q' back\\slash \\"],
     *["cr\rword lf\nword end\n", "nul\x00 \u2028 \x85", "\ufeffmark", "x" * 5000, "hello " * 9000],
 ]
+ODD_TEXTS = [*ODD_LINES, "\n", "\r\n\r\n", "a\r\r\nb \n\n", "a\n\rb", "a"]
 INVALID_BYTES = [b"\xff\xfe", b"cut \xe6\xb8", b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80"]
 ODD_NUMBERS = [
     *["1.", ".5", "+2", "-0", "5e-01", "1E2", "\t7\r\n", "\x001", "1e-999"],
-    *["", ".", "NaN", "None", "inf", "-Infinity", "1e999", "1f", "2d", "0x1p3", "1_0", "1e", "\u0663"],
+    *["", ".", "NaN", "None", "inf", "-Infinity", "1e999"],
+    *["1f", "2d", "0x1p3", "1_0", "1e", "\u0663"],
 ]
 ODD_TIMES = [
     *["2024-03-01 00:04:05", "2000-01-01 00:00:00", "2024-03-10 02:30:00", "1500-03-01 12:00:00"],
@@ -59,7 +65,8 @@ ODD_TIMES = [
 ODD_EVENTS = [
     *["", "{}", " { } ", "[]", "null", "7", '"a,b"', "link lost, retrying", '{"liftId":"solo"}'],
     *['{"liftId":"a","floor":1} x', '{"liftId":"a"},{"floor":1}', '{"liftId":"a"}],[1', '{"a":1,}'],
-    *['{"a":NaN,"b":1}', "{'a':1,'b':2}", '{"a":01,"b":1}', '{"a":"x\ty","b":1}', '\ufeff{"a":1,"b":2}'],
+    *['{"a":NaN,"b":1}', "{'a':1,'b':2}", '{"a":01,"b":1}'],
+    *['{"a":"x\ty","b":1}', '\ufeff{"a":1,"b":2}'],
     '{"liftId":"a","floor":3,"createTime":"2024-02-29 2',
     '{"liftId":"twice","liftId":"last","floor":1,"floor":"B1","n":{"k":1,"k":2}}',
     '{"liftId":7,"LIFTID":"upper","":0,"fault":true}',
@@ -139,13 +146,13 @@ def tables() -> dict[str, list[tuple]]:
         "cluster_test_lines": _numbered(rng, _cloud_lines(rng, 250) + _odd_point_lines(8) + [None]),
         "initial_counts": [("", 5), ("hello", 2**32), ("never", 9), ("a", 0), ("w1", 2**31 - 1)],
         "initial_centers": _centers(rng),
-        "documents": list(enumerate([*ODD_LINES, "\n", "\r\n\r\n", "a\r\r\nb \n\n", "a\n\rb", "a"])),
+        "documents": list(enumerate(ODD_TEXTS)),
         "embeddings": _embeddings(rng),
     }
 
 
 def _arrival(rng: random.Random) -> float:
-    """A third of all rows come in one second, many of them at the same instant; 200-260 is quiet."""
+    """A third of all rows come in one second, many at the same instant; 200-260 is quiet."""
     if rng.random() < 1 / 3:
         return rng.choice([60, 60.5, 60.999999])
     seconds = rng.randrange((SPAN_SECONDS - 60) * 4) / 4
@@ -193,7 +200,8 @@ def _sensor_messages(rng: random.Random) -> list[tuple]:
         humidity, cpu, memory, disk = (rng.randrange(1000) / 10 for _ in range(4))
         temp = f"{15 + 0.2 * cpu + 0.1 * memory + rng.gauss(0, 1):.1f}"
         clock = device_time(seconds - rng.choice([0] * 6 + [59, 60, 61, 62, 90000]))
-        timed.append((seconds, rng.choice(keys), sensor_line(clock, temp, humidity, cpu, memory, disk)))
+        payload = sensor_line(clock, temp, humidity, cpu, memory, disk)
+        timed.append((seconds, rng.choice(keys), payload))
 
     now = device_time(0)
     odd = [None, b"", b"a,b", *INVALID_BYTES, *map(sensor_line, ODD_TIMES)]
@@ -231,8 +239,10 @@ def _elevator_events(rng: random.Random) -> list[tuple]:
             "direction": "up",
             "loadKg": rng.randrange(900) / 2,
             "fault": rng.choice([None] * 6 + ["E2", "E10", "e2"]),
-            "createTime": device_time(seconds - rng.randint(-20, 80)) if created is None else created,
+            "createTime": created,
         }
+        if created is None:
+            record["createTime"] = device_time(seconds - rng.randint(-20, 80))
         timed.append((seconds, json.dumps(record).encode()))
     agents = ["one", "two", "", None]
     return [(n, at(seconds), rng.choice(agents), body) for n, (seconds, body) in enumerate(timed)]
@@ -243,10 +253,12 @@ def _log_lines(rng: random.Random) -> list[tuple]:
     for _ in range(200):
         logged = at(_arrival(rng) - rng.choice([0, 0, 0, 150000]))
         level, source = rng.choice(["INFO", "WARN", "ERROR", "FATAL"]), rng.choice("aab")
-        lines.append(f"{logged:%Y-%m-%d %H:%M:%S},215 {level} app.{source}: lane {source} lane slow")
+        rest = f"app.{source}: lane {source} lane slow"
+        lines.append(f"{logged:%Y-%m-%d %H:%M:%S},215 {level} {rest}")
     rng.shuffle(lines)
     files = [rng.choice([0, 0, 0, 1, 2, 3, 4, 5]) for _ in lines]
-    return [(f, 3 * n - 20, at(70 * f + n % 5), line) for n, (f, line) in enumerate(zip(files, lines))]
+    numbered = enumerate(zip(files, lines))
+    return [(file, 3 * n - 20, at(70 * file + n % 5), line) for n, (file, line) in numbered]
 
 
 def _odd_point_lines(dimensions: int) -> list[str]:
@@ -275,10 +287,11 @@ def _cloud_lines(rng: random.Random, count: int) -> list[str]:
 
 def _training_lines(rng: random.Random) -> list[tuple]:
     drops = {30: 300, 60: 40, 61: 1, 150: 280, 300: 200, 380: 220}
+    odd = _odd_point_lines(8)
     return [
         (seconds, number, at(seconds + rng.random() * 0.9), line)
         for seconds, count in drops.items()
-        for number, line in enumerate(_cloud_lines(rng, count) + _odd_point_lines(8) * (count == 40))
+        for number, line in enumerate(_cloud_lines(rng, count) + odd * (count == 40))
     ] + [(0, 0, at(100), "a batch without a vector")]
 
 

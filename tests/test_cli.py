@@ -79,7 +79,7 @@ def test_a_watched_directory_is_indexed_in_repeated_runs(spark, folder, tmp_path
     watched.mkdir()
     for source in ("first", "second"):
         (watched / f"{source}.log").write_text(f"2024-02-29 15:58:00,215 WARN {source}: slow\n")
-        main(["log-directory-index", "--directory", str(watched), "--folder", folder.path, "--drain"])
+        main(["log-directory-index", f"--directory={watched}", "--folder", folder.path, "--drain"])
     assert_same_rows(LogIndexer(folder).result().select("doc.source"), [("first",), ("second",)])
     assert capsys.readouterr().out.count('"logtype":"WARN"') == 2
 

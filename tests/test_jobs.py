@@ -102,6 +102,13 @@ def test_a_row_for_a_closed_batch_joins_the_next(folder, inbox):
     assert_same_rows(job.result(), [(at(5), "a", 1), (at(6), "a", 3)])
 
 
+def test_a_restart_with_other_windows_is_refused(folder, inbox):
+    lines = inbox()
+    lines.feed(SlidingWordCounts(folder, SlidingWindows(4, 2)), line(0, "a"))
+    with pytest.raises(ValueError, match="was started with .*'window_seconds': 4"):
+        lines.feed(SlidingWordCounts(folder, SlidingWindows(6, 2)), line(2, "a"))
+
+
 def test_a_live_run_keeps_going_as_files_land(folder, inbox):
     lines, job = inbox(), LineCounts(folder)
     lines.land(line(0, "a"))
@@ -174,10 +181,12 @@ def test_empty_batches_between_triggers_are_reported(folder, inbox):
         ("SELECT * FROM words ORDER BY word DESC LIMIT 1 -- last", [(0, "b"), (1, "{c}")]),
         ("WITH w AS (SELECT * FROM words) SELECT * FROM w WHERE word LIKE '{%}'", [(1, "{c}")]),
         ("SELECT max(length(line)) FROM lines", [(0, 5), (1, 3), (2, 1)]),
+        ("SELECT count(*) * 0.5D FROM lines", [(0, 0.5), (1, 0.5), (2, 0.5)]),
     ],
 )
 def test_sql_sees_one_batch_at_a_time(folder, inbox, statement, expected):
-    inbox().feed(job := SqlPerBatch(folder, statement), line(0, "a b a"), line(1, "{c}"), line(2, " "))
+    job = SqlPerBatch(folder, statement)
+    inbox().feed(job, line(0, "a b a"), line(1, "{c}"), line(2, " "))
     assert_same_rows(job.result(), [(at(second), value) for second, value in expected])
 
 
@@ -193,6 +202,19 @@ def test_counts_are_shown_under_their_batch_time(folder, inbox):
     assert_same_rows(job.display.files.read(), zip(expected))
 
 
+def test_counts_windows_and_event_reports_can_be_shown(folder, inbox):
+    screen, lines = io.StringIO(), inbox()
+    console, heading = Console(screen), "--- 2024-02-29T15:58:00Z ---"
+    lines.feed(LineCounts(folder / "lines", console), line(0, "a a"))
+    lines.feed(SlidingWordCounts(folder / "windows", SlidingWindows(1, 1), console))
+    inbox("elevator_events").feed(EventCounts(folder / "events", console), (1, at(0), None, None))
+    assert screen.getvalue().splitlines() == [
+        *[heading, '{"line":"a a","total":1}'],
+        *[heading, '{"word":"a","total":2}'],
+        *[heading, "Received 1 events."],
+    ]
+
+
 def test_a_preview_marks_that_more_follow(folder, inbox):
     screen = io.StringIO()
     job = DeliveryPreview(folder, "mqtt", "plant/+", Console(screen))
@@ -232,6 +254,12 @@ def test_the_first_document_creates_the_index(folder, inbox):
     assert_same_rows(job.quarantine.read(), [(1, 1, "no_match", "\tat app.Worker.run(line 86)")])
 
 
+def test_clean_input_leaves_no_quarantine(folder, inbox):
+    inbox("app_log_lines").feed(job := LogIndexer(folder), (1, 1, at(0), ENTRY))
+    assert not job.quarantine.folder.exists()
+    assert_same_rows(job.quarantine.read(), [])
+
+
 def test_sensor_documents_hold_json_numbers_and_bad_bytes_are_kept(folder, inbox):
     # The invalid payload is made up.
     bad = (2, "status", 0, at(0), None, b"\xff")
@@ -297,7 +325,8 @@ def test_each_subscription_gets_a_folder_of_its_own(folder, inbox):
     job = SubscriptionRouter(folder, ["a/+", "#", "unused"])
     inbox("broker_deliveries").feed(job, delivery(1, 0, "a/b", transport="mqtt"))
     assert len({Path(name).parent for name in files_under(job.output)}) == 2
-    assert_same_rows(job.result().select("subscription", "payload"), [("a/+", b"ping"), ("#", b"ping")])
+    routed = job.result().select("subscription", "payload")
+    assert_same_rows(routed, [("a/+", b"ping"), ("#", b"ping")])
 
 
 def test_every_payload_can_be_restored_from_the_archive(spark, folder, odd_dir):

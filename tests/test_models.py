@@ -17,7 +17,7 @@ from tests.odd_rows import at, device_time, sensor_line
 from tidemill.operators import kmeans, regression
 from tidemill.operators.centers import Clusters, OnlineRule
 from tidemill.operators.descent import Descent
-from tidemill.operators.frames import small_frame
+from tidemill.operators.frames import small_frame, union_all
 from tidemill.operators.scaling import Scaling
 from tidemill.plans.clustering.offline import cluster_embeddings, refit_clusters
 from tidemill.plans.clustering.online import ClusterTrainer, stored_start
@@ -33,9 +33,9 @@ POINTS = "model string, batch_start timestamp, label double, features array<doub
 
 
 def train(spark, rows, dimensions, descent) -> list[tuple]:
-    summaries = regression.moments(small_frame(spark, rows, POINTS), ["model", "batch_start"], dimensions)
-    no_models = small_frame(spark, [], regression.VERSIONS)
-    versions = regression.train_online(summaries, no_models, dimensions, descent, tasks=2)
+    points = small_frame(spark, rows, POINTS)
+    summaries = regression.moments(points, ["model", "batch_start"], dimensions)
+    versions = regression.train_online(summaries, dimensions, descent, tasks=2)
     return sorted(rows_of(versions.select("model", "batch_start", "iterations", "weights", "sse")))
 
 
@@ -49,7 +49,8 @@ def test_one_pass_descent_equals_mllib(spark):
 
     expected = [0.0] * 3
     for batch, (_, _, _, weights, _) in zip(batches, versions, strict=True):
-        points = spark.sparkContext.parallelize([LabeledPoint(x @ [2, -1, 0.5], x) for x in batch], 1)
+        labelled = [LabeledPoint(x @ [2, -1, 0.5], x) for x in batch]
+        points = spark.sparkContext.parallelize(labelled, 1)
         expected = LinearRegressionWithSGD.train(
             points, iterations=50, step=0.1, initialWeights=expected, convergenceTol=0.01
         ).weights
@@ -59,7 +60,9 @@ def test_one_pass_descent_equals_mllib(spark):
 def test_many_models_carry_their_weights_across_arrow_chunks(spark):
     rng = np.random.default_rng(4)
     points = [
-        SimpleNamespace(model=f"m{rng.zipf(1.6)}", received_at=at(int(rng.integers(40))), x=x, y=sum(x))
+        SimpleNamespace(
+            model=f"m{rng.zipf(1.6)}", received_at=at(int(rng.integers(40))), x=x, y=sum(x)
+        )
         for x in rng.normal(size=(400, 5))
     ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -100,7 +103,8 @@ def test_the_error_is_shown_alone_or_beside_predictions(folder, inbox, show_pred
 
 
 def test_stored_predictions_add_up_to_the_reported_error(spark, folder, odd_dir):
-    report = replay(job := TemperatureRegression(folder), recording(spark, odd_dir, "sensor_messages"))
+    job = TemperatureRegression(folder)
+    report = replay(job, recording(spark, odd_dir, "sensor_messages"))
     errors = job.predictions.read().groupBy("batch_start")
     direct = errors.agg(F.count("*"), F.avg(regression.squared_error()))
     assert_same_rows(report.select("batch_start", "n", "mse"), rows_of(direct))
@@ -121,6 +125,23 @@ def test_a_constant_feature_scales_to_zero(spark, values):
     assert rows_of(scaled) == [(0.0,)] * len(values)
 
 
+@pytest.fixture
+def with_constants(spark):
+    """Columns that are constant, at values whose mean over a task's 49 rows is rounded off."""
+    return spark.range(148, numPartitions=3).withColumns({"cpu": F.lit(64.0), "disk": F.lit(99.1)})
+
+
+def test_rounding_does_not_give_constant_features_a_spread(with_constants):
+    assert Scaling.fit(with_constants, ["cpu", "disk"]).deviations == {"cpu": 0, "disk": 0}
+
+
+def test_constant_features_get_no_weight(with_constants):
+    points = with_constants.selectExpr("array(sin(id), cpu, disk) AS features", "id * 1D AS label")
+    weights, intercept = regression.fit_with_intercept(regression.overall_moments(points, 3))
+    slope, offset = np.polyfit(np.sin(np.arange(148)), np.arange(148), 1)
+    assert [*weights, intercept] == pytest.approx([slope, 0, 0, offset])
+
+
 def test_a_restart_keeps_the_first_scaling(spark, folder, odd_dir):
     history = recording(spark, odd_dir, "sensor_messages").table()
     first = StandardisedRegression(folder, history)
@@ -172,6 +193,25 @@ def test_ties_go_to_the_lowest_center_id(spark):
     assert dict(zip(model.ids, kmeans.tally(midway, [model])[0].counts)) == {4: 1, 9: 0}
 
 
+@pytest.mark.parametrize("most_coordinates, parts", [(1000, 1), (4, 2), (1, 4)])
+def test_vectors_meet_the_version_of_their_arrival(spark, monkeypatch, most_coordinates, parts):
+    monkeypatch.setattr(kmeans, "MAX_MODEL_COORDINATES", most_coordinates)
+    positions = {None: 1.0, at(2): 2.0, at(3): 9.0, at(7): 4.0}
+    moving = [(start, 8, [position]) for start, position in positions.items()]
+    fixed = [(start, 3, [-4.0]) for start in positions]
+    schema = "batch_start timestamp, center_id bigint, center array<double>"
+    versions = small_frame(spark, moving + fixed, schema)
+    vectors = small_frame(spark, [("", at(n), n, [0.0]) for n in (1, 2, 3, 6, 7, 8)], POINTS)
+
+    assigned = list(kmeans.assign_on_arrival(vectors, versions, clusters=2, dimensions=1))
+    assert len(assigned) == parts
+    nearest = {1: (8, 1.0), 2: (8, 4.0), **dict.fromkeys((3, 6, 7, 8), (3, 16.0))}
+    assert_same_rows(
+        union_all(assigned).select("batch_start", "center_id", "cost", "trained"),
+        [(at(second), *found, second >= 2) for second, found in nearest.items()],
+    )
+
+
 def test_oversized_models_are_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(kmeans, "MAX_MODEL_COORDINATES", 16)
     with pytest.raises(ValueError, match="more than 2 starting centres"):

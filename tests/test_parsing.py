@@ -118,14 +118,16 @@ def test_log_parser_agrees_with_the_backtracking_pattern(spark):
 
 
 def test_log_parser_takes_linear_time_on_long_lines(spark):
-    samples = ["1" * 2_000_000, "1-" * 1_000_000, " " + "1:" * 1_000_000, " ,  a:" + "b " * 1_000_000]
+    n = 1_000_000
+    samples = ["11" * n, "1-" * n, " " + "1:" * n, " ,  a:" + "b " * n]
     reasons = rows_of(parse_log_lines(lines(spark, samples)).select("reason"))
     assert reasons == [("no_match",)] * 3 + [(None,)]
 
 
 def test_sensor_measures_are_read_by_position(spark):
     payload = sensor_line("2016-05-10 14:03:22", 25.3, 61.0, 12.5, 40.1, 71.0)
-    parsed = parse_sensor_messages(small_frame(spark, [(1, "t", 0, at(0), None, payload)], MESSAGES))
+    messages = small_frame(spark, [(1, "t", 0, at(0), None, payload)], MESSAGES)
+    parsed = parse_sensor_messages(messages)
     assert rows_of(parsed.select(times.utc_text("reading_time"), *MEASURES, "reason")) == [
         ("2016-05-10T06:03:22Z", 25.3, 61.0, 12.5, 40.1, 71.0, None)
     ]
@@ -191,7 +193,11 @@ def test_setting_a_field_keeps_all_others_as_written(spark):
 
 
 def test_overwriting_loses_whatever_follows_the_last_comma(spark):
-    cases = {'{"a":1,"b":2}': '{"a":1,"at":"T"}', '{"é":"x,y"}': '{"é":"x,"at":"T"}', '{"a":1}': None}
+    cases = {
+        '{"a":1,"b":2}': '{"a":1,"at":"T"}',
+        '{"é":"x,y"}': '{"é":"x,"at":"T"}',
+        '{"a":1}': None,
+    }
     found = apply(spark, lambda t: json_values.overwrite_last_field(t, "at", F.lit("T")), cases)
     assert found == list(cases.values())
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
 from tests.odd_rows import at
 from tidemill.operators.batch_sql import sql_per_batch
-from tidemill.operators.frames import small_frame
+from tidemill.operators.frames import FEW_ROWS, gathered_if_few, in_order, small_frame
 from tidemill.operators.joins import look_up
 from tidemill.operators.logs import log_entries, multiline_blocks
-from tidemill.operators.ranking import batch_heads
+from tidemill.operators.ranking import batch_heads, top_distinct_rows
 from tidemill.operators.running import count_up, versions_in_force
 from tidemill.operators.sensors import device_readings
+from tidemill.operators.sketches import quantile_sketches
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
 from tidemill.plans.words.per_batch import WORD_COUNT
 from tidemill.session import settings
@@ -52,6 +53,29 @@ def test_heads_are_cut_before_the_shuffle(batched_lines):
     assert "row_number(), 11, Partial" in plan_of(batch_heads(batched_lines, ["line_id"], 10))
 
 
+def test_copies_are_sought_only_among_the_leaders_of_each_task(spark):
+    offset = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    rows = spark.range(30000, numPartitions=8).select((F.col("id") >= 0).alias("batch"), offset)
+    heads = top_distinct_rows(rows.toDF("batch", "offset"), ["batch"], ["offset"], 3)
+    assert re.search(r"dense_rank\(\S+\), 3, Partial", plan_of(heads))
+    assert_same_rows(heads.select("offset", "place"), [(1, 1), (2, 2), (4, 3)])
+
+
+def test_quantiles_keep_their_accuracy_through_two_merges(spark):
+    rows = spark.range(2_000_000, numPartitions=50).selectExpr("id % 2 AS topic", "id / 2e6 AS x")
+    sketches, shares = quantile_sketches(rows, "topic", ["x"]), [0.5, 0.95, 0.99]
+    assert plan_of(sketches).count("hashpartitioning") == 2
+    found = rows_of(sketches.select(F.kll_sketch_get_quantile_double("x", F.lit(shares))))
+    assert found == [(pytest.approx(shares, abs=0.002),)] * 2
+
+
+@pytest.mark.parametrize("count", [FEW_ROWS, FEW_ROWS + 2])
+def test_only_few_rows_are_gathered_and_none_is_cut_off(spark, count):
+    rows = spark.range(count, 0, -1, numPartitions=4)
+    assert (largest_share(gathered_if_few(rows, count)) == 1) == (count == FEW_ROWS)
+    assert [row.id for row in in_order(rows, "id")] == list(range(1, count + 1))
+
+
 @pytest.mark.parametrize("batch_count", [10, 10**9])
 def test_sql_per_batch_is_one_grouped_plan(batched_lines, batch_count):
     plan = plan_of(sql_per_batch(batched_lines, WORD_COUNT, batch_count))

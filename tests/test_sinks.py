@@ -49,20 +49,33 @@ def test_two_streams_can_share_an_existing_table(spark, folder, inbox, url):
     assert_same_rows(job.result(), [("1", "before"), ("1", "a"), ("1", "a")])
 
 
-def test_rows_that_a_retried_task_doubled_never_reach_the_target(spark, folder, inbox, url):
-    class WithRetriedTask(JdbcTable):
-        def _stage(self, rows):
-            staging, count = super()._stage(rows)
-            rows.write.jdbc(url, staging, "append")
-            return staging, count
+class WithRetriedTasks(JdbcTable):
+    """Inserts everything twice, the first so many times."""
+
+    def __init__(self, spark, url: str, times: int) -> None:
+        super().__init__(spark, url, "words")
+        self.times = times
+
+    def _insert(self, rows, table):
+        if self.times:
+            self.times -= 1
+            super()._insert(rows, table)
+        return super()._insert(rows, table)
+
 
+def test_rows_that_a_retried_task_doubled_never_reach_the_target(spark, folder, inbox, url):
     lines = inbox()
     with pytest.raises(StreamingQueryException, match="doubled rows"):
-        lines.feed(WordRows(folder, WithRetriedTask(spark, url, "words")), line(0, "a"))
+        lines.feed(WordRows(folder, WithRetriedTasks(spark, url, times=99)), line(0, "a"))
     lines.feed(job := WordRows(folder, JdbcTable(spark, url, "words")))
     assert_same_rows(job.result(), [("a", "1")])
 
 
+def test_a_lost_task_does_not_stop_the_database_job(spark, folder, inbox, url):
+    inbox().feed(job := WordRows(folder, WithRetriedTasks(spark, url, times=1)), line(0, "a a"))
+    assert_same_rows(job.result(), [("a", "1"), ("a", "1")])
+
+
 def test_executors_send_documents_and_keep_the_receipts(folder, inbox, tmp_path):
     def service(request) -> bytes:
         Path(tmp_path, f"{uuid.uuid4()}.request").write_bytes(request.data)
@@ -99,10 +112,12 @@ class ScriptedService:
         if isinstance(step, Exception):
             raise step
         answers = zip(request.data.decode(), step, strict=True)
-        return json.dumps({"items": [{"index": {"_id": i, "status": s}} for i, s in answers]}).encode()
+        items = [{"index": {"_id": doc_id, "status": status}} for doc_id, status in answers]
+        return json.dumps({"items": items}).encode()
 
     def deliver(self, ids: str, **options) -> list[str]:
-        endpoint = BulkEndpoint("http://search.invalid/x/", first_pause_seconds=0, send=self, **options)
+        url = "http://search.invalid/x/"
+        endpoint = BulkEndpoint(url, first_pause_seconds=0, send=self, **options)
         receipts = endpoint.deliver(iter([pa.record_batch({"action": [i.encode() for i in ids]})]))
         return [doc_id for chunk in receipts for doc_id in chunk["doc_id"].to_pylist()]
 

@@ -52,7 +52,8 @@ def test_kafka_records_take_the_declared_layouts(spark):
     messages = as_messages(records)
     assert_layout(messages.schema, layouts.MESSAGES)
     assert_layout(as_events(messages).schema, layouts.EVENTS)
-    assert rows_of(messages.drop("received_at")) == [(5, "t", 0, "k", b"\xff"), (5, "t", 1, None, None)]
+    expected = [(5, "t", 0, "k", b"\xff"), (5, "t", 1, None, None)]
+    assert rows_of(messages.drop("received_at")) == expected
     assert as_events(messages).select("record_id").distinct().count() == 2
 
 
@@ -85,6 +86,16 @@ def test_directory_lines_are_numbered_in_file_order(spark, folder, tmp_path):
     assert list(many.values()) == large
 
 
+def test_an_old_file_that_is_moved_in_later_is_read(spark, folder, tmp_path):
+    watched = tmp_path / "texts"
+    watched.mkdir()
+    for word, modified in (("new", time.time()), ("ancient", 86_400)):
+        (watched / word).write_text(word)
+        os.utime(watched / word, (modified, modified))
+        (job := WordRows(folder)).drain(directory_lines(spark, str(watched)))
+    assert_same_rows(job.result().select("name"), [("new",), ("ancient",)])
+
+
 def test_a_repeated_trigger_keeps_its_arrival_time(spark, folder, tmp_path):
     watched = tmp_path / "texts"
     watched.mkdir()
@@ -187,7 +198,8 @@ def test_amqp_deliveries_with_a_mock_client(monkeypatch):
         method = SimpleNamespace(delivery_tag=tag, redelivered=tag == 2)
         deliver(channel, method, SimpleNamespace(message_id=message_id), b"x")
 
-    assert connection.poll(0) == [("amqp", "stat", 17, False, b"x"), ("amqp", "stat", None, True, b"x")]
+    expected = [("amqp", "stat", 17, False, b"x"), ("amqp", "stat", None, True, b"x")]
+    assert connection.poll(0) == expected
     connection.acknowledge()
     connection.acknowledge()
     channel.basic_ack.assert_called_once_with(2, multiple=True)
@@ -204,7 +216,9 @@ def test_mqtt_deliveries_with_a_mock_client(monkeypatch):
     client.loop.return_value = 0
     client.on_connect(client)
     labelled = SimpleNamespace(UserProperty=[("message_id", "9")])
-    message = SimpleNamespace(topic="plant/a", payload=b"x", dup=0, mid=4, qos=1, properties=labelled)
+    message = SimpleNamespace(
+        topic="plant/a", payload=b"x", dup=0, mid=4, qos=1, properties=labelled
+    )
     client.on_message(client, None, message)
 
     assert client.connect.call_args.args == ("broker.invalid", 1883)

@@ -43,12 +43,13 @@ def test_a_repeated_epoch_changes_nothing_after_a_restart(open_table, folder, co
     assert_same_rows(open_table().read(before=0), [])
 
 
-def test_a_failed_write_leaves_no_trace_in_the_table(open_table, counts):
+def test_a_failed_write_leaves_no_trace_in_the_table(open_table, folder, counts):
     table = open_table()
     table.write(counts(a=1), 0)
     with pytest.raises(Exception, match="disk full"):
         table.write(counts(b=1).where(F.raise_error(F.lit("disk full")).isNull()), 1)
     assert_same_rows(table.read(), [("a", 1)])
+    assert len(folder.names()) == 1
     table.write(counts(b=2), 1)
     assert_same_rows(table.read().where("word = 'b'"), [("b", 2)])
 

@@ -57,13 +57,14 @@ ALL_PARSED = [LOGS, SENSOR_TOPICS, EVENT_TOPICS, POINTS]
 
 RECEIVABLE = {source.recording: source for source in (LINES, POINTS, TEST_POINTS, DELIVERIES)}
 
+_SLIDING = [o.windows, o.display]
 _LINEAR = [o.point_size, o.descent, o.legacy]
 _CLUSTERS = [o.starting_centers, o.decay, o.legacy]
 
 COMMANDS: dict[str, Streaming | Batch] = {
     "sql-word-count": Streaming(per_batch.SqlPerBatch, [LINES], [o.statement, o.display]),
-    "line-value-counts": Streaming(per_batch.LineCounts, [LINES]),
-    "topic-word-count": Streaming(per_batch.TopicWordCounts, [TOPICS], [o.topics]),
+    "line-value-counts": Streaming(per_batch.LineCounts, [LINES], [o.display]),
+    "topic-word-count": Streaming(per_batch.TopicWordCounts, [TOPICS], [o.topics, o.display]),
     "word-count-text-files": Streaming(per_batch.WordCountFiles, [LINES]),
     "word-rows-to-database": Streaming(per_batch.WordRows, [LINES], [o.database]),
     "line-stream-union": Streaming(per_batch.LineUnion, [LINES, TOPICS]),
@@ -77,10 +78,10 @@ COMMANDS: dict[str, Streaming | Batch] = {
         cumulative.WordTotalsBySource, [LINES, TOPICS, DELIVERIES]
     ),
     "document-word-backfill": Batch(cumulative.backfill_word_totals, layouts.DOCUMENTS),
-    "sliding-word-counts": Streaming(sliding.SlidingWordCounts, [LINES], [o.windows]),
-    "sliding-top-words": Streaming(sliding.TrendingWords, [TOPICS], [o.windows]),
-    "window-line-concat": Streaming(sliding.SenderTranscripts, [LINES], [o.windows]),
-    "approx-distinct-words": Streaming(estimates.VocabularySize, [LINES], [o.windows]),
+    "sliding-word-counts": Streaming(sliding.SlidingWordCounts, [LINES], _SLIDING),
+    "sliding-top-words": Streaming(sliding.TrendingWords, [TOPICS], _SLIDING),
+    "window-line-concat": Streaming(sliding.SenderTranscripts, [LINES], _SLIDING),
+    "approx-distinct-words": Streaming(estimates.VocabularySize, [LINES], _SLIDING),
     "approx-frequent-words": Streaming(estimates.FrequentWords, [LINES], [o.share]),
     "approx-word-lookup": Streaming(estimates.WordCountSketch, [TOPICS]),
     "topic-message-preview": Streaming(previews.TopicPreview, [TOPICS], [o.topics, o.display]),
@@ -101,14 +102,14 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "elevator-lossless-stamp": Streaming(indexing.LosslessIndexer, [EVENTS], [o.index, o.display]),
     "elevator-index-fields": Streaming(indexing.FieldCatalog, [EVENTS]),
     "elevator-overwrite-losses": Streaming(indexing.OverwriteLosses, [EVENTS]),
-    "elevator-event-counts": Streaming(lifts.EventCounts, [EVENTS]),
+    "elevator-event-counts": Streaming(lifts.EventCounts, [EVENTS], [o.display]),
     "elevator-latest-state": Streaming(lifts.LiftStates, [EVENTS]),
-    "elevator-fault-windows": Streaming(lifts.FaultWindows, [EVENTS], [o.windows]),
+    "elevator-fault-windows": Streaming(lifts.FaultWindows, [EVENTS], _SLIDING),
     "elevator-ingest-delay": Streaming(lifts.IngestDelays, [EVENTS]),
     "sensor-status-index": Streaming(sensors.SensorIndexer, [SENSORS], [o.index, o.display]),
     "sensor-quarantine": Streaming(sensors.SensorQuarantine, [SENSORS], [o.strict]),
     "sensor-offset-ledger": Streaming(sensors.OffsetLedger, [SENSORS]),
-    "sensor-sliding-averages": Streaming(summaries.SlidingAverages, [SENSORS], [o.windows]),
+    "sensor-sliding-averages": Streaming(summaries.SlidingAverages, [SENSORS], _SLIDING),
     "sensor-minute-rollup": Streaming(summaries.MinuteRollup, [SENSORS]),
     "sensor-late-readings": Streaming(summaries.LateReadings, [SENSORS], [o.lateness]),
     "sensor-latest-status": Streaming(devices.DeviceStatus, [SENSORS]),

@@ -17,7 +17,7 @@ from tidemill.plans.clustering import online
 from tidemill.plans.regression import points
 from tidemill.plans.words.per_batch import WORD_COUNT
 from tidemill.sinks.bulk import BulkEndpoint
-from tidemill.sinks.display import Console, ExecutorLog
+from tidemill.sinks.display import Console, ExecutorLog, Transcript
 from tidemill.sinks.index import ConnectorIndex, SearchIndex
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sources.layouts import CENTERS, MESSAGES, WORD_TOTALS
@@ -101,12 +101,15 @@ def amqp_route(args: Namespace, folder: Location) -> dict:
 @option(
     show=dict(
         choices=["console", "files", "executors"],
-        help="where to show each batch (default: console when live, files in a replay)",
+        help="where to show each batch (default: the console, unless replaying)",
     )
 )
 def display(args: Namespace, folder: Location) -> dict:
-    where = args.show or ("files" if args.replay else "console")
-    return {"display": {"console": Console(), "executors": ExecutorLog(), "files": None}[where]}
+    if args.show == "files":
+        return {"display": Transcript(folder / "shown")}
+    if args.show == "executors":
+        return {"display": ExecutorLog()}
+    return {"display": Console()} if args.show or not args.replay else {}
 
 
 @option(initial=dict(metavar="PATH", help="Parquet table of word and total to start from"))

@@ -46,7 +46,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
         define = _define_streaming if isinstance(command, Streaming) else _define_batch
         define(add(name, command.job.__doc__), command)
     _define_query(add("query", "Run a query over a folder of recorded streams."))
-    _define_receive(add("receive", "Spool a socket, topic or queue without Spark, for jobs to read."))
+    _define_receive(add("receive", "Spool a socket, topic or queue for jobs, without Spark."))
 
     args = parser.parse_args(argv)
     missing = dict.fromkeys(flag for source in args.sources(args) for flag in source.missing(args))

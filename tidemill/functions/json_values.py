@@ -14,15 +14,21 @@ _ALL_BUT_BRACKETS = rf'{_STRING}|[^"\[\]{{}}]++'
 _CLOSING_STRING = rf"\A\s*+:\s*+{_STRING}\s*+}}\s*+\z"
 _BLANKS = " \t\r\n"
 
+# The JSON form of each SQL type that is no number.
+_KINDS = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def json_kind(value: Column) -> Column:
     """Name the JSON form of a variant: string, number, boolean, null, array or object."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
-        .when(sql_type == "VOID", "null")
-        .when(sql_type.isNotNull(), "number")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, sql_type), F.lit("number")))
 
 
 def json_fields(record: Column) -> Column:

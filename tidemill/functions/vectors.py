@@ -22,16 +22,3 @@ def dot(left: Column, right: Column, dimensions: int) -> Column:
 def squared_distance(left: Column, right: Column) -> Column:
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-
-def nearest(vector: Column, centers: Column) -> Column:
-    """Return ``struct(cost, center_id)`` for the closest of ``array<struct(center_id, center)>``.
-
-    The cost is the squared distance. Ties go to the lowest id.
-    """
-
-    def candidate(entry: Column) -> Column:
-        cost = squared_distance(vector, entry["center"])
-        return F.struct(cost.alias("cost"), entry["center_id"].alias("center_id"))
-
-    return F.array_min(F.transform(centers, candidate))

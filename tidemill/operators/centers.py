@@ -7,7 +7,7 @@ This is the arithmetic that runs inside tasks and on their small summaries;
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DYING_SHARE = 1e-8
 SPLIT_OFFSET = 1e-14
 
+#: The time from which starting centres are in force.
+BEFORE_TRAINING = -(1 << 62)
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -70,27 +73,16 @@ class Clusters:
     def dimensions(self) -> int:
         return self.centers.shape[1]
 
-    def nearest(self, coordinates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the position and cost of each vector's nearest centre. Rows are dimensions."""
-        best = np.full(coordinates.shape[1], np.inf)
-        nearest = np.zeros(coordinates.shape[1], dtype=np.intp)
-        for position, center in enumerate(self.centers):
-            cost = sum(np.square(coordinates - center[:, None]))
-            nearest[cost < best] = position
-            np.minimum(best, cost, out=best)
-        return nearest, best
-
     def assign(self, features: pa.Array) -> pa.Array:
-        """Return the ``cost`` and ``center_id`` of each vector's nearest centre."""
-        positions, costs = self.nearest(_coordinates(features))
-        ids = np.take(self.ids, positions)
-        return pa.StructArray.from_arrays([costs, ids], ["cost", "center_id"])
+        """Return the ``center_id`` and ``cost`` of each vector's nearest centre."""
+        positions, costs = _nearest(_coordinates(features), self.centers[:, :, None])
+        return _struct(center_id=np.take(self.ids, positions), cost=costs)
 
     def tally(self, coordinates: np.ndarray) -> Tally:
         """Add up the vectors that are nearest to each centre."""
-        nearest, costs = self.nearest(coordinates)
+        positions, costs = _nearest(coordinates, self.centers[:, :, None])
         columns = (None, costs, *coordinates)
-        return Tally(np.column_stack([np.bincount(nearest, c, len(self.ids)) for c in columns]))
+        return Tally(np.column_stack([np.bincount(positions, c, len(self.ids)) for c in columns]))
 
     def absorb(self, tally: Tally, decay: float) -> Clusters:
         """Discount all weights, then move each centre to the running mean of what it gained."""
@@ -126,6 +118,25 @@ class Clusters:
         return replace(self, centers=centers, weights=weights)
 
 
+class Succession:
+    """Versions of one model, each in force from its start, in epoch seconds, until the next."""
+
+    def __init__(self, rows: Sequence[tuple[int, int, Sequence[float]]]) -> None:
+        """Take the ``(start, center_id, center)`` of whole versions, in ascending order."""
+        starts, ids, centers = zip(*rows)
+        self.starts, self._ids = np.unique(starts), np.unique(ids)
+        by_version = np.reshape(centers, (len(self.starts), len(self._ids), -1))
+        self._by_center = by_version.transpose(1, 2, 0)
+
+    def assign(self, seconds: pa.Array, features: pa.Array) -> pa.Array:
+        """Like `Clusters.assign` at each vector's time; also tell if the model was ``trained``."""
+        in_force = np.searchsorted(self.starts, seconds.to_numpy(), side="right") - 1
+        own_centers = (center[:, in_force] for center in self._by_center)
+        positions, costs = _nearest(_coordinates(features), own_centers)
+        trained = self.starts[in_force] > BEFORE_TRAINING
+        return _struct(center_id=self._ids[positions], cost=costs, trained=trained)
+
+
 @dataclass(frozen=True)
 class OnlineRule:
     """How clusters learn from one batch: ``decay`` 1 remembers everything and 0 nothing."""
@@ -164,7 +175,28 @@ def unpack(packed: np.ndarray, models: Sequence[Clusters]) -> list[Tally]:
     return [Tally(cells) for cells in np.split(packed.reshape(ends[-1], -1), ends[:-1])]
 
 
+def _nearest(
+    coordinates: np.ndarray, centers: Iterable[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the position and cost of each vector's nearest centre; ties go to the first.
+
+    A centre is a single column for all vectors, or one column for each.
+    """
+    best = np.full(coordinates.shape[1], np.inf)
+    positions = np.zeros(coordinates.shape[1], dtype=np.intp)
+    for position, center in enumerate(centers):
+        cost = sum(np.square(coordinates - center))
+        positions[cost < best] = position
+        np.minimum(best, cost, out=best)
+    return positions, best
+
+
+def _struct(**fields: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def _coordinates(features: pa.Array) -> np.ndarray:
+    """Lay vectors out as columns, so that each row is a dimension."""
     return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
 
 

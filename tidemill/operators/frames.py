@@ -7,11 +7,14 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Up to this many rows, starting further tasks or jobs takes longer than the work that they share.
+FEW_ROWS = 4096
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -36,6 +39,18 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def in_order(summaries: DataFrame, *columns: str) -> Iterator[Row]:
+    """Fetch a frame with a fixed number of rows per batch: few at once, more part by part."""
+    ordered = summaries.orderBy(*columns)
+    head = ordered.take(FEW_ROWS + 1)
+    return iter(head) if len(head) <= FEW_ROWS else ordered.toLocalIterator()
+
+
+def gathered_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Give few rows to a single task, where they need no shuffle and are written as one file."""
+    return rows.coalesce(1) if count <= FEW_ROWS else rows
+
+
 def sums(*names: str) -> list[Column]:
     """Return aggregates that add up columns under their own names."""
     return [F.sum(name).alias(name) for name in names]

@@ -12,16 +12,22 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched, chain, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.evaluation import once
 from tidemill.functions.text import is_finite
-from tidemill.functions.vectors import nearest
-from tidemill.operators.centers import Clusters, OnlineRule, Tally, unpack
-from tidemill.operators.frames import cached
+from tidemill.operators.centers import (
+    BEFORE_TRAINING,
+    Clusters,
+    OnlineRule,
+    Succession,
+    Tally,
+    unpack,
+)
+from tidemill.operators.frames import cached, in_order
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +36,7 @@ MAX_MODEL_COORDINATES = 1 << 20
 #: Up to this many vectors are not worth a pass of the whole cluster for each of their batches.
 VECTORS_PER_STRETCH = 1 << 15
 _MAX_FETCHED_VALUES = 1 << 20
+_ASSIGNMENT = "center_id bigint, cost double"
 
 
 def is_vector(features: Column, dimensions: int) -> Column:
@@ -58,27 +65,44 @@ def load_center_set(centers: DataFrame, name: str, dimensions: int) -> Clusters:
 
 
 def first_distinct_vectors(vectors: DataFrame, order: str, count: int) -> list[list[float]]:
-    """Find up to ``count`` different vectors, the first by ``order``, without a shuffle."""
+    """Find up to ``count`` different vectors, the first by ``order``, without sorting them all."""
     found: list[list[float]] = []
+    listed = F.sort_array(F.collect_list(F.struct(order, "features")))["features"]
     while len(found) < count:
         known = F.array_contains(_literal(found, "array<array<double>>"), F.col("features"))
-        head = vectors.where(~known).orderBy(order).select("features").take(count)
+        (head,) = vectors.where(~known).orderBy(order).limit(count).agg(listed).first()
         if not head:
             break
-        found += map(list, dict.fromkeys(tuple(row.features) for row in head))
+        found += map(list, dict.fromkeys(map(tuple, head)))
     return found[:count]
 
 
-def assign(vectors: DataFrame, centers: Clusters | Column) -> DataFrame:
-    """Add the ``center_id`` of each vector's nearest centre and the squared distance as ``cost``.
+def assign(vectors: DataFrame, model: Clusters) -> DataFrame:
+    """Add the ``center_id`` of each vector's nearest centre, and its squared distance ``cost``."""
+    best = F.arrow_udf(model.assign, _ASSIGNMENT)("features")
+    return vectors.withColumn("best", best).select(*vectors.columns, "best.*")
 
-    The centres are one model, or a column that gives each row its own.
+
+def assign_on_arrival(
+    vectors: DataFrame, versions: DataFrame, clusters: int, dimensions: int
+) -> Iterator[DataFrame]:
+    """Like `assign`, under the newest version of a model up to each vector's ``batch_start``.
+
+    ``versions`` holds ``(batch_start, center_id, center)``, where the starting centres have no
+    batch; ``trained`` tells them from later ones. Vectors are neither joined nor shuffled, as the
+    versions travel with the tasks. If they are too many for that, the vectors come in several
+    parts, each covering a stretch of time.
     """
-    if isinstance(centers, Clusters):
-        best = F.arrow_udf(centers.assign, "cost double, center_id bigint")("features")
-    else:
-        best = once(nearest(F.col("features"), centers))
-    return vectors.withColumn("best", best).select(*vectors.columns, "best.center_id", "best.cost")
+    second = F.coalesce(F.unix_seconds("batch_start"), F.lit(BEFORE_TRAINING))
+    centers = versions.select(second.alias("start"), "center_id", "center")
+    per_part = clusters * max(1, MAX_MODEL_COORDINATES // (clusters * dimensions))
+    parts = map(Succession, batched(in_order(centers, "start", "center_id"), per_part))
+    for part, following in pairwise(chain(parts, [None])):
+        covered = second >= int(part.starts[0])
+        if following:
+            covered &= second < int(following.starts[0])
+        best = F.arrow_udf(part.assign, f"{_ASSIGNMENT}, trained boolean")(second, "features")
+        yield vectors.where(covered).withColumn("best", best).select(*vectors.columns, "best.*")
 
 
 def tally(vectors: DataFrame, models: Sequence[Clusters]) -> list[Tally]:
@@ -118,7 +142,7 @@ def train_online(
     # Sorting lets a pass skip the cached blocks that belong to other batches.
     with cached(numbered.sortWithinPartitions("batch")) as rows:
         passes = _Passes(rows)
-        sizes = rows.groupBy("batch").count().orderBy("batch").toLocalIterator()
+        sizes = in_order(rows.groupBy("batch").count(), "batch")
         for first, last in _stretches(sizes, vectors_per_stretch, batches_per_stretch):
             for batch, tallies in passes.tally_stretch(first, last, models, rule):
                 models = list(map(rule.update, models, tallies))
@@ -191,8 +215,8 @@ def _added_up(parts: DataFrame) -> DataFrame:
     """Add the tallies of all tasks on the cluster, leaving one row per batch."""
     cells = parts.select("batch", F.posexplode("packed").alias("cell", "value"))
     totals = cells.groupBy("batch", "cell").agg(F.sum("value").alias("value"))
-    in_order = F.sort_array(F.collect_list(F.struct("cell", "value")))
-    return totals.groupBy("batch").agg(in_order["value"].alias("packed"))
+    by_cell = F.sort_array(F.collect_list(F.struct("cell", "value")))
+    return totals.groupBy("batch").agg(by_cell["value"].alias("packed"))
 
 
 def _literal(value: list, data_type: str) -> Column:

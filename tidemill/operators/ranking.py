@@ -20,6 +20,19 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def top_distinct_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int
+) -> DataFrame:
+    """Like `top_rows`, where rows that tie in ``order`` are copies and count once.
+
+    Each input task first keeps its own leaders, so copies are sought only among those.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*groups, "task").orderBy(*order))
+    ranked = rows.withColumn("task", F.spark_partition_id()).withColumn("place", place)
+    leaders = ranked.where(F.col("place") <= limit).drop("task", "place")
+    return top_rows(leaders.distinct(), groups, order, limit)
+
+
 def batch_heads(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """Keep the first rows of each batch, with their ``place`` and whether there are ``more``."""
     one_extra = top_rows(rows, ["batch_start"], order, limit + 1)

@@ -25,6 +25,8 @@ VERSIONS = (
 
 # Directions with less than this share of the greatest curvature are taken for numerical noise.
 _RANK_TOLERANCE = 1e-13
+# So is a feature's spread, if it is less than this share of its mean.
+_SPREAD_TOLERANCE = 1e-12
 
 
 def moments(points: DataFrame, groups: Sequence[str], dimensions: int) -> DataFrame:
@@ -40,26 +42,31 @@ def moments(points: DataFrame, groups: Sequence[str], dimensions: int) -> DataFr
     )
 
 
-def train_online(
-    batches: DataFrame, current: DataFrame, dimensions: int, descent: Descent, tasks: int
-) -> DataFrame:
+def train_online(batches: DataFrame, dimensions: int, descent: Descent, tasks: int) -> DataFrame:
     """Turn the `moments` of each ``model`` and ``batch_start`` into its `VERSIONS`.
 
-    Models continue from their ``(model, weights)`` in ``current``, or else from zero. A
+    A model starts from the ``weights`` in its rows, or from zero where they are null or absent. A
     ``step_size`` column overrides that of the descent. Models are spread over ``tasks``; the
     batches of one model must be taken in turn, but cost one small row each whatever their size.
     """
+    weights = F.array_repeat(F.lit(0.0), dimensions)
+    if "weights" in batches.columns:
+        weights = F.coalesce("weights", weights)
     if "step_size" not in batches.columns:
         batches = batches.withColumn("step_size", F.lit(float(descent.step_size)))
     return (
-        batches.join(current.select("model", "weights"), "model", "left")
-        .withColumn("weights", F.coalesce("weights", F.array_repeat(F.lit(0.0), dimensions)))
+        batches.withColumn("weights", weights)
         .repartition(tasks, "model")
         .sortWithinPartitions("model", "batch_start")
         .mapInArrow(descent.fold, VERSIONS)
     )
 
 
+def before_learning(versions: DataFrame) -> DataFrame:
+    """Give each version the ``weights`` and ``sse`` with which the model met its batch."""
+    return versions.withColumns({"weights": F.col("prior_weights"), "sse": F.col("prior_sse")})
+
+
 def squared_error() -> Column:
     """Return the squared difference between a row's ``label`` and ``prediction``."""
     return F.pow(F.col("label") - F.col("prediction"), 2)
@@ -97,9 +104,10 @@ def fit_with_intercept(summary: Moments) -> tuple[np.ndarray, float]:
     """Find the best weights and intercept. Constant features get weight 0."""
     covariance, mean = summary.covariance[0], summary.mean[0]
     spread = np.sqrt(np.diag(covariance)[:-1])
-    spread[spread == 0] = 1.0
-    correlation = covariance[:-1, :-1] / np.outer(spread, spread)
-    weights = _solve(correlation, covariance[:-1, -1] / spread) / spread
+    varies = spread > _SPREAD_TOLERANCE * np.abs(mean[:-1])
+    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=varies)
+    correlation = covariance[:-1, :-1] * np.outer(scale, scale)
+    weights = _solve(correlation, covariance[:-1, -1] * scale) * scale
     return weights, float(mean[-1] - weights @ mean[:-1])
 
 

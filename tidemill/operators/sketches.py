@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 # 2^14 registers give a relative standard error of 0.8% in at most 16 KiB.
 _DISTINCT_PRECISION = 14
+# Quantile sketches of this size are off by under 0.1% of the ranks, and take about 100 KiB.
+_QUANTILE_PRECISION = 4096
+_MERGING_TASKS = 1024
 
 COUNTERS = "hash_no int, cell int, total bigint"
 
@@ -20,6 +24,21 @@ def distinct_sketch(value: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(value), _DISTINCT_PRECISION)
 
 
+def quantile_sketches(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Replace each of some double columns by a KLL sketch of its values in each group.
+
+    The sketches of the input tasks are merged in two levels, so a handful of groups do not have
+    to take in one sketch from every task.
+    """
+
+    def each(aggregate) -> list[Column]:
+        return [aggregate(name, _QUANTILE_PRECISION).alias(name) for name in columns]
+
+    share = F.spark_partition_id() % _MERGING_TASKS
+    shares = rows.groupBy(group, share).agg(*each(F.kll_sketch_agg_double))
+    return shares.groupBy(group).agg(*each(F.kll_merge_agg_double))
+
+
 @dataclass(frozen=True)
 class CountMin:
     """A count-min sketch kept as a table of `COUNTERS`, which merge by addition.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.routes import matches_filter
-from tidemill.operators.messages import decode, fetched_once, subscribe
-from tidemill.operators.ranking import batch_heads, top_rows
+from tidemill.operators.messages import decode, subscribe
+from tidemill.operators.ranking import batch_heads, top_distinct_rows, top_rows
 from tidemill.sinks.display import HEAD_ROWS, Display, Transcript, as_line
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.layouts import MESSAGE_KEY
@@ -22,6 +22,7 @@ from tidemill.streaming.replay import replay
 class _Preview(BatchedJob):
     """Shows and stores the first messages of each batch, and whether it has more."""
 
+    condenses_input = True
     #: The names and types of the columns that stand before a message's text.
     labels: dict[str, str]
     #: The columns that order the messages of a batch.
@@ -36,9 +37,12 @@ class _Preview(BatchedJob):
         )
         self.display = display or Transcript(folder / "shown")
 
+    def first_messages(self, rows: DataFrame, limit: int) -> DataFrame:
+        return top_rows(rows, ["batch_start"], self.order, limit)
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         # One message beyond the head is enough to tell that there are more.
-        return decode(top_rows(rows, ["batch_start"], self.order, HEAD_ROWS + 1), "value")
+        return decode(self.first_messages(rows, HEAD_ROWS + 1), "value")
 
     def handle(self, batches: Batches) -> None:
         rows, epoch = batches.rows, batches.epoch
@@ -67,8 +71,8 @@ class TopicPreview(_Preview):
     def transform(self, messages: DataFrame) -> DataFrame:
         return subscribe(messages, self.topics)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        return super().prepare(fetched_once(rows))
+    def first_messages(self, rows: DataFrame, limit: int) -> DataFrame:
+        return top_distinct_rows(rows, ["batch_start"], self.order, limit)
 
 
 def topic_message_preview(spark: SparkSession, data_dir: str) -> DataFrame:

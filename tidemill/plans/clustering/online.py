@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators import kmeans
@@ -18,9 +19,10 @@ from tidemill.sinks.display import Display, Transcript, as_line
 from tidemill.sinks.tables import EpochTable, SnapshotTable, store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches
+from tidemill.streaming.batched import Batches
 from tidemill.streaming.models import OnlineClusters
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import ScreeningJob, if_rejected
 
 DIMENSIONS = 8
 MAIN = "main"
@@ -38,9 +40,11 @@ def by_coordinate(centers: DataFrame) -> DataFrame:
     return unfolded.withColumn("dim", F.col("dim") + 1)
 
 
-class ClusterTrainer(BatchedJob):
+class ClusterTrainer(ScreeningJob):
     """Trains one model, or several named ones, on vector lines; quarantines the other lines."""
 
+    quarantine_schema = "trains boolean, file_id bigint, line_id bigint, reason string, line string"
+
     def __init__(
         self,
         folder: Location,
@@ -52,19 +56,20 @@ class ClusterTrainer(BatchedJob):
         self.legacy_last_zero = legacy_last_zero
         starts = {MAIN: start} if isinstance(start, Clusters) else start
         self.model = OnlineClusters(folder / "model", starts, rule or OnlineRule())
-        self.quarantine = EpochTable(
-            folder / "quarantine",
-            "trains boolean, file_id bigint, line_id bigint, status string, line string",
-        )
+
+    def fixed_parameters(self) -> dict[str, object]:
+        shape = {"dimensions": self.model.dimensions, "clusters": self.model.sizes}
+        return {**super().fixed_parameters(), **shape}
 
     def transform(self, training: DataFrame) -> DataFrame:
         return self._parse(training.withColumnRenamed("line_no", "line_id"), trains=True)
 
-    def handle(self, batches: Batches) -> None:
-        self.together(
-            lambda: self.model.learn(batches.rows.where("usable AND trains"), batches.epoch),
-            lambda: self.quarantine.write(batches.rows.where("NOT usable"), batches.epoch),
-        )
+    def counted(self) -> dict[str, Column]:
+        return {**super().counted(), "training": F.isnull("reason") & F.col("trains")}
+
+    def use(self, accepted: Batches) -> None:
+        if accepted.counts["training"]:
+            self.model.learn(accepted.rows.where("trains"), accepted.epoch)
 
     def training_counts(self) -> DataFrame:
         """Report how many vectors each batch was trained on."""
@@ -82,8 +87,11 @@ class ClusterTrainer(BatchedJob):
     def _parse(self, lines: DataFrame, trains: bool) -> DataFrame:
         """Training needs only features, while scored lines must carry a label to report."""
         usable = F.col("features").isNotNull() if trains else F.col("status") == OK
-        return parse_points(lines, self.model.dimensions, self.legacy_last_zero).withColumns(
-            {"trains": F.lit(trains), "usable": usable, "line": F.when(~usable, F.col("line"))}
+        return (
+            parse_points(lines, self.model.dimensions, self.legacy_last_zero)
+            .withColumns({"trains": F.lit(trains), "reason": F.when(~usable, F.col("status"))})
+            .withColumn("line", if_rejected("line"))
+            .drop("status")
         )
 
 
@@ -98,14 +106,15 @@ class _TrainerWithTestStream(ClusterTrainer):
         scored = self._parse(test.drop("sender"), trains=False)
         return super().transform(training).unionByName(scored, allowMissingColumns=True)
 
-    def handle(self, batches: Batches) -> None:
-        super().handle(batches)
-        test_points = batches.rows.where("usable AND NOT trains")
-        self.report(self.model.score(test_points, batches, MAIN), batches.epoch)
+    def use(self, accepted: Batches) -> None:
+        super().use(accepted)
+        if accepted.counts["accepted"] > accepted.counts["training"]:
+            test_points = accepted.rows.where("NOT trains")
+            self.report(self.model.score(test_points, accepted.epoch, MAIN), accepted.epoch)
 
     @abstractmethod
-    def report(self, scored: DataFrame, epoch: int) -> None:
-        """Use the assigned test points of one trigger."""
+    def report(self, scored: Iterable[DataFrame], epoch: int) -> None:
+        """Use the assigned test points of one trigger, which come in one or more parts."""
 
 
 class ClusterScorer(_TrainerWithTestStream):
@@ -121,8 +130,8 @@ class ClusterScorer(_TrainerWithTestStream):
             "batch_start timestamp, line_id bigint, label double, center_id bigint",
         )
 
-    def report(self, scored: DataFrame, epoch: int) -> None:
-        self.assignments.write(scored, epoch)
+    def report(self, scored: Iterable[DataFrame], epoch: int) -> None:
+        self.assignments.write_parts(scored, epoch)
         stored = self.assignments.at(epoch)
         self.display.show(stored, epoch, as_line("label", "center_id"), ["line_id"])
 
@@ -157,20 +166,23 @@ class FarthestPoints(_TrainerWithTestStream):
 
     def __init__(self, folder: Location, start: Clusters, **training) -> None:
         super().__init__(folder, start, **training)
-        self.farthest = SnapshotTable(
-            folder / "farthest", "center_id bigint, place int, line_id bigint, distance double"
+        self.candidates = SnapshotTable(
+            folder / "candidates", "center_id bigint, place int, line_id bigint, distance double"
         )
 
-    def report(self, scored: DataFrame, epoch: int) -> None:
-        distance = F.sqrt("cost").alias("distance")
-        candidates = scored.where("trained").select("center_id", "line_id", distance)
-        so_far = self.farthest.read(before=epoch).drop("place")
-        order = [F.desc("distance"), "line_id"]
-        ranked = top_rows(candidates.unionByName(so_far), ["center_id"], order, self.places)
-        self.farthest.write(ranked, epoch)
+    def report(self, scored: Iterable[DataFrame], epoch: int) -> None:
+        # Filtering on the assignment itself would have Spark compute it twice.
+        distance = F.when(F.col("trained"), F.sqrt("cost"))
+        new = (part.withColumn("distance", distance) for part in scored)
+        so_far = [self.candidates.read(before=epoch)] if self.candidates.exists() else []
+        self.candidates.write_parts(map(self._farthest, chain(so_far, new)), epoch)
 
     def result(self) -> DataFrame:
-        return self.farthest.read()
+        return self._farthest(self.candidates.read())
+
+    def _farthest(self, rows: DataFrame) -> DataFrame:
+        ranked = top_rows(rows, ["center_id"], [F.desc("distance"), "line_id"], self.places)
+        return ranked.where(F.isnotnull("distance"))
 
 
 def kmeans_farthest_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tidemill.storage import scratch_folder
 from tidemill.streaming.indexing import IndexJob
 from tidemill.streaming.job import UpsertJob
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import if_rejected
 
 BATCH_SECONDS = 10
 TIME_FIELD = "createTime"
@@ -47,8 +48,7 @@ class _StampingIndexer(IndexJob):
     def transform(self, events: DataFrame) -> DataFrame:
         checked = self.check(events.withColumn("text", payload_text(F.col("payload"))))
         reason = F.when(F.isnull("text"), "no_text").otherwise(F.col("reason"))
-        rejected_bytes = F.when(reason.isNotNull(), F.col("payload"))
-        return checked.withColumns({"reason": reason, "payload": rejected_bytes})
+        return checked.withColumn("reason", reason).withColumn("payload", if_rejected("payload"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         batch_end = add_seconds("batch_start", self.batch_seconds)

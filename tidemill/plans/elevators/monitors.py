@@ -11,6 +11,7 @@ from tidemill.functions.times import DEVICE_ZONE, MINUTE, floor_time, parse_time
 from tidemill.operators.frames import sums
 from tidemill.operators.records import JSON_SETTINGS, event_records
 from tidemill.plans.elevators.indexing import BATCH_SECONDS, TIME_FIELD
+from tidemill.sinks.display import Display
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
@@ -33,9 +34,11 @@ class EventCounts(BatchedJob):
     """
 
     batch_seconds = BATCH_SECONDS
+    condenses_input = True
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, display: Display | None = None) -> None:
         super().__init__(folder)
+        self.display = display
         self.reports = EpochTable(
             folder / "reports", "batch_start timestamp, n bigint, report string"
         )
@@ -52,6 +55,8 @@ class EventCounts(BatchedJob):
         counts = batches.rows.unionByName(zeros).groupBy("batch_start").agg(*sums("n"))
         report = F.format_string("Received %d events.", "n")
         self.reports.write(counts.withColumn("report", report), batches.epoch)
+        if self.display:
+            self.display.report(self.reports.at(batches.epoch), batches.epoch, F.col("report"))
 
     def result(self) -> DataFrame:
         return self.reports.read()

@@ -12,6 +12,7 @@ from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.indexing import IndexJob
 from tidemill.streaming.job import AppendJob, UpsertJob
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import if_rejected
 
 BATCH_SECONDS = 3
 REJECTED_LINES = "file_id bigint, line_no bigint, reason string, line string"
@@ -26,8 +27,7 @@ class LogIndexer(IndexJob):
     quarantine_schema = REJECTED_LINES
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-        return parse_log_lines(lines).withColumn("line", rejected_line).drop("body")
+        return parse_log_lines(lines).withColumn("line", if_rejected("line")).drop("body")
 
     def document(self) -> Column:
         return F.struct(*DOCUMENT_FIELDS)

@@ -56,6 +56,8 @@ class StandardisedRegression(BatchedJob):
     weights. Later starts use the stored one, since the weights mean nothing under another.
     """
 
+    condenses_input = True
+
     def __init__(self, folder: Location, history: DataFrame) -> None:
         super().__init__(folder)
         self.model = OnlineLinearModel(folder / "model", len(ALL_FEATURES))

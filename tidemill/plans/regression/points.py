@@ -14,20 +14,23 @@ from tidemill.operators.descent import Descent
 from tidemill.operators.frames import small_frame, sums
 from tidemill.operators.points import OK, parse_points, points
 from tidemill.operators.windows import SlidingWindows
-from tidemill.sinks.display import Display, Transcript, as_line
+from tidemill.sinks.display import Display, Transcript
 from tidemill.sinks.tables import EpochTable, store
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
 from tidemill.streaming.models import LinearModelSet, OnlineLinearModel, show_training
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import ScreeningJob, if_rejected
 
 DIMENSIONS = 2
 
 
-class PointTrainer(BatchedJob):
+class PointTrainer(ScreeningJob):
     """Trains a linear model on labelled points, and quarantines the lines that are none."""
 
+    quarantine_schema = "line_id bigint, reason string, line string"
+
     def __init__(
         self,
         folder: Location,
@@ -38,24 +41,20 @@ class PointTrainer(BatchedJob):
         super().__init__(folder)
         self.legacy_last_zero = legacy_last_zero
         self.model = OnlineLinearModel(folder / "model", dimensions, descent)
-        self.quarantine = EpochTable(
-            folder / "quarantine", "line_id bigint, status string, line string"
-        )
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_points(lines.drop("sender"), self.model.dimensions, self.legacy_last_zero)
-        return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    def fixed_parameters(self) -> dict[str, object]:
+        return {**super().fixed_parameters(), "dimensions": self.model.dimensions}
 
-    def handle(self, batches: Batches) -> None:
-        is_point, epoch = F.col("status") == OK, batches.epoch
-        accepted = batches.rows.where(is_point)
-        self.together(
-            lambda: self.after_training(accepted, self.model.learn(accepted, epoch), batches),
-            lambda: self.quarantine.write(batches.rows.where(~is_point), epoch),
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return (
+            parse_points(lines.drop("sender"), self.model.dimensions, self.legacy_last_zero)
+            .withColumn("reason", F.nullif("status", F.lit(OK)))
+            .withColumn("line", if_rejected("line"))
+            .drop("status")
         )
 
-    def after_training(self, accepted: DataFrame, versions: DataFrame, batches: Batches) -> None:
-        """Use the points of a trigger and the versions that they led to."""
+    def use(self, accepted: Batches) -> None:
+        self.model.learn(accepted.rows, accepted.epoch)
 
     def result(self) -> DataFrame:
         return self.model.versions.read()
@@ -77,9 +76,7 @@ class PointPredictor(PointTrainer):
         **training,
     ) -> None:
         super().__init__(folder, **training)
-        self.weights, self.sse = (
-            ("prior_weights", "prior_sse") if predict_first else ("weights", "sse")
-        )
+        self.predict_first = predict_first
         self.show_predictions = show_predictions
         self.display = display or Transcript(folder / "shown")
         self.predictions = EpochTable(
@@ -88,13 +85,17 @@ class PointPredictor(PointTrainer):
             "batch_mse double",
         )
 
-    def after_training(self, accepted: DataFrame, versions: DataFrame, batches: Batches) -> None:
-        errors = versions.select("batch_start", (F.col(self.sse) / F.col("n")).alias("batch_mse"))
-        predicted = self.model.predict(accepted, versions, batches, self.weights)
-        shown = predicted if self.show_predictions else None
+    def use(self, accepted: Batches) -> None:
+        versions = self.model.learn(accepted.rows, accepted.epoch)
+        if self.predict_first:
+            versions = regression.before_learning(versions)
+        versions = versions.withColumn("batch_mse", F.col("sse") / F.col("n"))
+        predicted = self.model.predict(accepted.rows, versions, accepted, "batch_mse")
+        errors = versions.select("batch_start", "batch_mse")
+        shown = predicted.drop("batch_mse") if self.show_predictions else None
         self.together(
-            lambda: self.predictions.write(batches.attach(predicted, errors), batches.epoch),
-            lambda: show_training(self.display, batches, errors, shown),
+            lambda: self.predictions.write(predicted, accepted.epoch),
+            lambda: show_training(self.display, accepted, errors, shown),
         )
 
     def result(self) -> DataFrame:
@@ -143,6 +144,8 @@ def regression_drift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 class StepSizeSweep(BatchedJob):
     """Trains one model per step size on the same points, which are summarised only once."""
 
+    condenses_input = True
+
     def __init__(
         self, folder: Location, step_sizes: Sequence[float], dimensions: int = DIMENSIONS
     ) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import MINUTE, floor_time
@@ -14,7 +14,7 @@ from tidemill.operators.messages import fetched_once
 from tidemill.operators.ranking import top_rows
 from tidemill.operators.sensors import device_readings, parse_sensor_messages, readings
 from tidemill.plans.sensors.ingest import REJECTED_MESSAGES
-from tidemill.sinks.display import Display, Transcript, as_line
+from tidemill.sinks.display import Display, Transcript
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.layouts import MESSAGE_KEY, MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
@@ -22,6 +22,7 @@ from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
 from tidemill.streaming.models import LinearModelSet, OnlineLinearModel, show_training
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import ScreeningJob, if_rejected
 
 LOAD_FEATURES = ("memory", "cpu")
 WEIGHT_NAMES = tuple(f"w_{name}" for name in LOAD_FEATURES)
@@ -44,9 +45,11 @@ def training_report(versions: DataFrame, weight_names: Sequence[str]) -> DataFra
     return versions.select("batch_start", "n", *components("weights", *weight_names), mse)
 
 
-class TemperatureRegression(BatchedJob):
+class TemperatureRegression(ScreeningJob):
     """Learns temperature from load, predicts every reading, and shows each batch's error."""
 
+    quarantine_schema = REJECTED_MESSAGES
+
     def __init__(
         self, folder: Location, display: Display | None = None, show_predictions: bool = False
     ) -> None:
@@ -54,34 +57,26 @@ class TemperatureRegression(BatchedJob):
         self.show_predictions = show_predictions
         self.model = OnlineLinearModel(folder / "model", len(LOAD_FEATURES))
         self.predictions = EpochTable(folder / "predictions", PREDICTIONS)
-        self.quarantine = EpochTable(folder / "quarantine", REJECTED_MESSAGES)
         self.display = display or Transcript(folder / "shown")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        parsed = parse_sensor_messages(messages).withColumn("payload", rejected_bytes)
+        parsed = parse_sensor_messages(messages).withColumn("payload", if_rejected("payload"))
         return loads(parsed, *MESSAGE_KEY, "reason", "payload")
 
-    def handle(self, batches: Batches) -> None:
-        is_reading = F.isnull("reason")
+    def use(self, accepted: Batches) -> None:
+        points = as_points(accepted.rows)
+        versions = self.model.learn(points, accepted.epoch)
+        report = training_report(versions, WEIGHT_NAMES)
+        predicted = self.model.predict(points, versions, accepted)
+        shown = predicted if self.show_predictions else None
         self.together(
-            lambda: self._learn_and_predict(as_points(batches.rows.where(is_reading)), batches),
-            lambda: self.quarantine.write(batches.rows.where(~is_reading), batches.epoch),
+            lambda: self.predictions.write(predicted, accepted.epoch),
+            lambda: show_training(self.display, accepted, report, shown),
         )
 
     def result(self) -> DataFrame:
         return training_report(self.model.versions.read(), WEIGHT_NAMES)
 
-    def _learn_and_predict(self, points: DataFrame, batches: Batches) -> None:
-        versions = self.model.learn(points, batches.epoch)
-        report = training_report(versions, WEIGHT_NAMES)
-        predicted = self.model.predict(points, versions, batches)
-        shown = predicted if self.show_predictions else None
-        self.together(
-            lambda: self.predictions.write(predicted, batches.epoch),
-            lambda: show_training(self.display, batches, report, shown),
-        )
-
 
 def sensor_temperature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the fleet's temperature model and its training error second by second."""
@@ -129,9 +124,13 @@ class CrossTopicScoring(BatchedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return loads(readings(messages), *MESSAGE_KEY)
 
+    def counted(self) -> dict[str, Column]:
+        return {"training": F.col("topic") == self.training_topic}
+
     def handle(self, batches: Batches) -> None:
         points, trains = as_points(batches.rows), F.col("topic") == self.training_topic
-        self.model.learn(points.where(trains), batches.epoch)
+        if batches.counts["training"]:
+            self.model.learn(points.where(trains), batches.epoch)
         self.predictions.write(self.model.score(points.where(~trains), batches), batches.epoch)
 
     def result(self) -> DataFrame:
@@ -175,9 +174,9 @@ class ResidualOutliers(BatchedJob):
 
     def handle(self, batches: Batches) -> None:
         points = as_points(batches.rows)
-        versions = self.model.learn(points, batches.epoch)
+        versions = regression.before_learning(self.model.learn(points, batches.epoch))
         predicted = (
-            self.model.predict(points, versions, batches, "prior_weights")
+            self.model.predict(points, versions, batches)
             .withColumnsRenamed({"msg_key": "device", "label": "temp"})
             .withColumn("minute_start", floor_time("received_at", MINUTE))
         )

@@ -16,6 +16,7 @@ from tidemill.streaming.batched import BatchedJob, Batches
 from tidemill.streaming.indexing import IndexJob
 from tidemill.streaming.job import StreamJob
 from tidemill.streaming.replay import replay
+from tidemill.streaming.screening import if_rejected
 
 REJECTED_MESSAGES = f"{MESSAGE_KEY_COLUMNS}, reason string, payload binary"
 
@@ -28,8 +29,8 @@ class SensorIndexer(IndexJob):
     quarantine_schema = REJECTED_MESSAGES
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        rejected_bytes = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        return parse_sensor_messages(messages.drop("msg_key")).withColumn("payload", rejected_bytes)
+        parsed = parse_sensor_messages(messages.drop("msg_key"))
+        return parsed.withColumn("payload", if_rejected("payload"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return fetched_once(rows)
@@ -51,6 +52,7 @@ class SensorQuarantine(StreamJob):
     """
 
     needs_time_order = True
+    condenses_input = True
 
     def __init__(self, folder: Location, strict: bool = False) -> None:
         super().__init__(folder)
@@ -77,6 +79,7 @@ def sensor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 class OffsetLedger(BatchedJob):
     """Records the offsets that each batch took from each shard, showing holes and repeats."""
 
+    condenses_input = True
     _SHARD = ("topic", "shard_no")
 
     def __init__(self, folder: Location) -> None:

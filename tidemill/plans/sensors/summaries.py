@@ -10,6 +10,7 @@ from tidemill.operators.frames import cached, sums
 from tidemill.operators.messages import fetched_once
 from tidemill.operators.running import greatest_so_far
 from tidemill.operators.sensors import MEASURE_COLUMNS, MEASURES, device_readings, readings
+from tidemill.operators.sketches import quantile_sketches
 from tidemill.sinks.tables import Bookmark, EpochTable, MergeTable
 from tidemill.sources.layouts import MESSAGE_KEY_COLUMNS
 from tidemill.sources.recordings import recording
@@ -178,16 +179,15 @@ def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "sensor_messages"))
 
 
-def measure_percentiles(messages: DataFrame, accuracy: int = 5000) -> DataFrame:
-    """Estimate the `PERCENTILES` of each measure per topic, to 1/``accuracy`` of the ranks."""
-    shares = list(PERCENTILES.values())
-    estimates = (F.percentile_approx(name, shares, accuracy).alias(name) for name in MEASURES)
-    topics = readings(messages).groupBy("topic").agg(F.count("*").alias("n"), *estimates)
-    return topics.unpivot(["topic", "n"], list(MEASURES), "measure", "estimates").select(
-        "topic",
-        "measure",
-        "n",
-        *(F.get("estimates", position).alias(name) for position, name in enumerate(PERCENTILES)),
+def measure_percentiles(messages: DataFrame) -> DataFrame:
+    """Estimate the `PERCENTILES` of each measure per topic; each is a value that occurred."""
+    topics = quantile_sketches(readings(messages), "topic", MEASURES)
+    estimates = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in PERCENTILES.items()
+    )
+    return topics.unpivot("topic", list(MEASURES), "measure", "sketch").select(
+        "topic", "measure", F.kll_sketch_get_n_double("sketch").alias("n"), *estimates
     )
 
 

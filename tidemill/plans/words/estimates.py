@@ -74,8 +74,7 @@ class FrequentWords(StreamJob):
         merged = arrivals.unionByName(self.counters.read(before=epoch), allowMissingColumns=True)
         with cached(merged.groupBy("word").agg(*sums("total", "new"))) as totals:
             new_words = totals.agg(F.sum("new")).first()[0] or 0
-            overflow = totals.orderBy(F.desc("total")).offset(self.capacity).first()
-            cut = overflow.total if overflow else 0
+            cut = self._first_total_without_room(totals)
             kept = totals.withColumn("total", F.col("total") - cut).where(F.col("total") > 0)
             self.counters.write(kept, epoch)
         self.progress.save(
@@ -91,6 +90,15 @@ class FrequentWords(StreamJob):
         frequent = self.counters.read().where(F.try_divide(estimate, n_words) >= self.share)
         return frequent.select("word", estimate.alias("estimate"), n_words.alias("n_words"))
 
+    def _first_total_without_room(self, totals: DataFrame) -> int:
+        """Search the different totals, which are few however many words there are."""
+        histogram, room = totals.groupBy("total").count(), self.capacity
+        for total, words in histogram.orderBy(F.desc("total")).take(self.capacity + 1):
+            room -= words
+            if room < 0:
+                return total
+        return 0
+
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that make up a thousandth or more of the socket stream."""

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import floor_time
 from tidemill.operators.batch_sql import sql_per_batch
-from tidemill.operators.frames import small_frame, union_all
+from tidemill.operators.frames import gathered_if_few, small_frame, union_all
 from tidemill.operators.messages import decode, subscribe
 from tidemill.operators.words import count_words, explode_words
-from tidemill.sinks.display import Display, Transcript, as_line
+from tidemill.sinks.display import Display, Transcript
 from tidemill.sinks.tables import EpochTable, RowSink
 from tidemill.sinks.text_files import BatchTextFiles
 from tidemill.sources.layouts import LINES
@@ -47,11 +47,14 @@ class SqlPerBatch(BatchedJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "sender", "line")
 
+    def counted(self) -> dict[str, Column]:
+        return {"lines": F.lit(True)}
+
     def handle(self, batches: Batches) -> None:
-        answers = sql_per_batch(batches.rows, self.statement, len(batches.starts))
+        lines = gathered_if_few(batches.rows, batches.counts["lines"])
+        answers = sql_per_batch(lines, self.statement, len(batches.starts))
         self.answers.write(answers, batches.epoch)
-        stored, columns = self.answers.at(batches.epoch), answers.columns[1:]
-        self.display.show(stored, batches.epoch, as_line(*columns), columns[:1], self.shown_rows)
+        self.display.show_table(self.answers.at(batches.epoch), batches.epoch, self.shown_rows)
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -87,8 +90,10 @@ class TopicWordCounts(PerBatchJob):
     batch_seconds = 2
     schema = "batch_start timestamp, word string, total bigint"
 
-    def __init__(self, folder: Location, topics: Sequence[str] | None = None) -> None:
-        super().__init__(folder)
+    def __init__(
+        self, folder: Location, topics: Sequence[str] | None = None, display: Display | None = None
+    ) -> None:
+        super().__init__(folder, display)
         self.topics = topics
 
     def transform(self, messages: DataFrame) -> DataFrame:

@@ -22,6 +22,10 @@ _STREAM_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A small trigger is cached in few partitions, and so writes few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Outputs are published by renaming their folder, so they need no marker of success.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # A stream runs in a copy of the session, which would otherwise start Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM only interprets longer methods, so a stage that would need one is left in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

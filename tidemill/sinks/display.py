@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import utc_text
+from tidemill.operators.frames import in_order
 from tidemill.operators.ranking import top_rows
 from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
@@ -39,6 +40,12 @@ class Display(ABC):
         text = F.concat_ws("\n", heading, F.when(place <= limit, line).otherwise("..."))
         self.emit(heads.select("batch_start", place, text.alias("text")), epoch)
 
+    def show_table(self, rows: DataFrame, epoch: int, limit: int = HEAD_ROWS) -> None:
+        """Show whole rows, in the order of the first column besides ``batch_start``."""
+        columns = [name for name in rows.columns if name != "batch_start"]
+        quoted = ["`{}`".format(name.replace("`", "``")) for name in columns]
+        self.show(rows, epoch, as_line(*quoted), quoted[:1], limit)
+
     def report(self, per_batch: DataFrame, epoch: int, line: Column) -> None:
         """Show a frame that has one row per batch."""
         text = F.concat_ws("\n", _heading(), line).alias("text")
@@ -60,7 +67,7 @@ class Console(Display):
         self._out = out
 
     def emit(self, texts: DataFrame, epoch: int) -> None:
-        for row in texts.orderBy("batch_start", "place").select("text").toLocalIterator():
+        for row in in_order(texts, "batch_start", "place"):
             print(row.text, file=self._out, flush=True)
 
 

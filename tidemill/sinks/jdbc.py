@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tidemill.operators.frames import small_frame
 
 # Spark tags the work of a stream with an id that lasts as long as its checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
+_STAGING_ATTEMPTS = 4
 
 
 class JdbcTable:
@@ -45,22 +46,18 @@ class JdbcTable:
         if not self._target_columns:
             self._create_tables(rows)
         with _connect(self.spark, self.url, self.options) as database:
-            own_entry = f"{self._ledger} WHERE {database.quote('stream')} = '{stream}'"
-            if database.finds(f"SELECT 1 FROM {own_entry} AND {database.quote('epoch')} >= {epoch}"):
+            quote = database.quote
+            own_entry = f"{self._ledger} WHERE {quote('stream')} = '{stream}'"
+            if database.count(f"{own_entry} AND {quote('epoch')} >= {epoch}"):
                 return
-            staging, expected = self._stage(rows)
-            staged = ", ".join(map(database.quote, rows.columns))
-            target = ", ".join(database.quote(self._target_columns[c.lower()]) for c in rows.columns)
-            try:
-                with database.transaction():
-                    copy = f"INSERT INTO {self.table} ({target}) SELECT {staged} FROM {staging}"
-                    if database.execute(copy) != expected:
-                        # A task can commit its rows and be lost before it reports back.
-                        raise RuntimeError(f"a retried task doubled rows of epoch {epoch}; restart")
-                    database.execute(f"DELETE FROM {own_entry}")
-                    database.execute(f"INSERT INTO {self._ledger} VALUES ('{stream}', {epoch})")
-            finally:
-                database.execute(f"DROP TABLE {staging}")
+            staged = ", ".join(map(quote, rows.columns))
+            target = ", ".join(quote(self._target_columns[name.lower()]) for name in rows.columns)
+            with self._staged_once(rows, database) as staging, database.transaction():
+                database.execute(
+                    f"INSERT INTO {self.table} ({target}) SELECT {staged} FROM {staging}"
+                )
+                database.execute(f"DELETE FROM {own_entry}")
+                database.execute(f"INSERT INTO {self._ledger} VALUES ('{stream}', {epoch})")
 
     def read(self) -> DataFrame:
         """Read the target. Give Spark's partitioning options to read a large one in parallel."""
@@ -73,12 +70,32 @@ class JdbcTable:
         ledger.write.jdbc(self.url, self._ledger, "ignore", ledger_options)
         self._target_columns = {name.lower(): name for name in self.read().columns}
 
-    def _stage(self, rows: DataFrame) -> tuple[str, int]:
-        staging, seen = f"{self.table}_{uuid.uuid4().hex[:12]}", Observation()
-        options = {"batchsize": "10000", **self.options}
-        counted = rows.repartition(self.connections).observe(seen, F.count("*").alias("rows"))
-        counted.write.jdbc(self.url, staging, "errorifexists", options)
-        return staging, seen.get["rows"]
+    @contextmanager
+    def _staged_once(self, rows: DataFrame, database: _Database) -> Iterator[str]:
+        """Yield a new table that holds each row once, and drop it afterwards.
+
+        A task can commit its rows and be lost before it reports back, so that Spark runs it again.
+        The table then holds more rows than were sent, and is filled anew.
+        """
+        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
+        rows.limit(0).write.jdbc(self.url, staging, "errorifexists", self.options)
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                if self._insert(rows, staging) == database.count(staging):
+                    break
+                database.execute(f"DELETE FROM {staging}")
+            else:
+                raise RuntimeError(f"retried tasks doubled rows {_STAGING_ATTEMPTS} times running")
+            yield staging
+        finally:
+            database.execute(f"DROP TABLE {staging}")
+
+    def _insert(self, rows: DataFrame, table: str) -> int:
+        """Have the executors insert rows, and return how many the successful tasks sent."""
+        sent = Observation()
+        counted = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
+        counted.write.jdbc(self.url, table, "append", {"batchsize": "10000", **self.options})
+        return sent.get["rows"]
 
 
 class _Database:
@@ -92,11 +109,13 @@ class _Database:
         mark = self._connection.getMetaData().getIdentifierQuoteString()
         return mark + name.replace(mark, 2 * mark) + mark
 
-    def execute(self, sql: str) -> int:
-        return self._statement.executeLargeUpdate(sql)
+    def execute(self, sql: str) -> None:
+        self._statement.executeLargeUpdate(sql)
 
-    def finds(self, sql: str) -> bool:
-        return self._statement.executeQuery(sql).next()
+    def count(self, source: str) -> int:
+        with closing(self._statement.executeQuery(f"SELECT count(*) FROM {source}")) as answer:
+            answer.next()
+            return answer.getLong(1)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

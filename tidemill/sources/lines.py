@@ -18,7 +18,8 @@ def directory_lines(
     large enough to be read by several tasks keeps its order, but each task counts on from the
     byte at which it starts.
     """
-    reader = spark.readStream
+    # By default Spark would ignore a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")

@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemill.session import cores
 from tidemill.sources import layouts
@@ -32,6 +33,7 @@ LAYOUTS = {
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
+_ROWS_PER_RUN = 256
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,10 @@ class Recording:
         return self._spread(reader.parquet(path))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows out when their scan would leave most cores with no parsing to do."""
+        """Deal the rows out when their scan would leave most cores with no parsing to do.
+
+        They are dealt in runs, since neighbours tend to share a batch and so combine well.
+        """
         tasks = cores(self.location.spark)
         files, size = self.location.usage()
         if size < _WORTH_SPREADING_BYTES:
@@ -68,7 +73,10 @@ class Recording:
             splits = min(self.location.row_groups(), math.ceil(size / _LEAST_SPLIT_BYTES))
         else:
             splits = max(files, size // _ROW_GROUP_BYTES)
-        return rows if 2 * splits > tasks else rows.repartition(tasks)
+        if 2 * splits > tasks:
+            return rows
+        run = F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}")
+        return rows.repartitionById(tasks, (run % tasks).cast("int"))
 
 
 def recording(spark: SparkSession, data_dir: str, name: str) -> Recording:

@@ -28,9 +28,12 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -60,8 +63,8 @@ class Location:
 
     def row_groups(self) -> int:
         """Count the row groups of this Parquet file: the most tasks that can share its scan."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(self._file_system.getConf(), self._handle)
+        parquet = self._java("org.apache.parquet.hadoop.ParquetFileReader")
+        reader = parquet.open(self._file_system.getConf(), self._handle)
         try:
             return reader.getRowGroups().size()
         finally:
@@ -93,8 +96,8 @@ class Location:
 class Publisher:
     """Makes the entries of a folder appear whole or not at all.
 
-    Like Spark's own checkpoints, this relies on atomic renames. A publisher can withdraw only
-    what it has published itself, so whatever else lies in the folder is safe from it.
+    Like Spark's own checkpoints, this relies on atomic renames. A publisher can remove only what
+    it has written itself, so whatever else lies in the folder is safe from it.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -105,17 +108,24 @@ class Publisher:
     def publish(self, name: str) -> Iterator[Location]:
         """Yield a hidden path to write to, which takes on ``name`` when the block succeeds."""
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
-        yield draft
+        try:
+            yield draft
+        except Exception:
+            self._remove(draft)
+            raise
         draft.move_to(self._folder / name)
         self._published.add(name)
 
     def withdraw(self, name: str) -> None:
         """Remove an entry if this publisher made it."""
         if name in self._published:
-            entry = self._folder / name
-            entry._file_system.delete(entry._handle, True)
+            self._remove(self._folder / name)
             self._published.remove(name)
 
+    @staticmethod
+    def _remove(entry: Location) -> None:
+        entry._file_system.delete(entry._handle, True)
+
 
 def scratch_folder(spark: SparkSession, name: str) -> Location:
     """Return a new folder for one run, under the shared folder in ``spark.checkpoint.dir``."""

@@ -8,16 +8,17 @@ Jobs therefore treat ``batch_start`` as a column and handle all batches of a tri
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import floor_time
 from tidemill.operators.frames import cached
 from tidemill.operators.joins import look_up
+from tidemill.sinks.display import Display
 from tidemill.sinks.tables import Bookmark, EpochTable
 from tidemill.storage import Location
 from tidemill.streaming.job import StreamJob
@@ -32,6 +33,8 @@ class Batches:
     epoch: int
     #: Epoch seconds of every batch since the previous trigger, empty ones included.
     starts: range
+    #: How many rows of the trigger meet each of the conditions that the job has `counted`.
+    counts: Mapping[str, int]
 
     def attach(self, rows: DataFrame, per_batch: DataFrame, values: int = 1) -> DataFrame:
         """Join rows to a frame with one row of ``values`` numbers for each of these batches."""
@@ -58,6 +61,10 @@ class BatchedJob(StreamJob):
         """
         return rows
 
+    def counted(self) -> dict[str, Column]:
+        """Name conditions on the prepared rows to count, which costs no pass of its own."""
+        return {}
+
     @abstractmethod
     def handle(self, batches: Batches) -> None:
         """Write the outputs of one trigger; may be repeated with the same epoch."""
@@ -68,13 +75,14 @@ class BatchedJob(StreamJob):
         if open_from is not None:
             batch_start = F.greatest(batch_start, F.timestamp_seconds(F.lit(open_from)))
         with self._keep(self.prepare(rows.withColumn("batch_start", batch_start)), epoch) as kept:
-            second = F.unix_seconds("batch_start")
-            first, last = kept.agg(F.min(second), F.max(second)).first()
+            second, counted = F.unix_seconds("batch_start"), self.counted()
+            extent = kept.agg(F.min(second), F.max(second), *map(F.count_if, counted.values()))
+            first, last, *counts = extent.first()
             if first is None:
                 return
             end = last + self.batch_seconds
             starts = range(first if open_from is None else open_from, end, self.batch_seconds)
-            self.handle(Batches(kept, epoch, starts))
+            self.handle(Batches(kept, epoch, starts, dict(zip(counted, counts))))
         self._clock.save({"open_from": end}, epoch)
 
     def _keep(self, prepared: DataFrame, epoch: int) -> AbstractContextManager[DataFrame]:
@@ -86,12 +94,14 @@ class PerBatchJob(BatchedJob):
 
     schema: str
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, display: Display | None = None) -> None:
         super().__init__(folder)
         self.output = EpochTable(folder / "output", self.schema)
+        self.display = display
 
     def handle(self, batches: Batches) -> None:
-        """Make further use of the rows just stored; by default there is none."""
+        if self.display:
+            self.display.show_table(batches.rows, batches.epoch)
 
     def result(self) -> DataFrame:
         return self.output.read()

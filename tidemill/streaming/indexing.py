@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tidemill.sinks.display import Display, Transcript
 from tidemill.sinks.index import FolderIndex, json_text
-from tidemill.sinks.tables import EpochTable, RowSink
+from tidemill.sinks.tables import RowSink
 from tidemill.storage import Location
-from tidemill.streaming.batched import BatchedJob, Batches
+from tidemill.streaming.batched import Batches
+from tidemill.streaming.screening import ScreeningJob
 
 
-class IndexJob(BatchedJob):
-    """Indexes the rows whose ``reason`` is null, and quarantines the others with their reason."""
+class IndexJob(ScreeningJob):
+    """Indexes a document for each accepted row, and shows the first of every batch."""
 
     #: What a folder index stores of a document, besides its id.
     index_schema: str
-    quarantine_schema: str
     #: The columns that identify a row in its source.
     identity: Sequence[str]
 
@@ -29,23 +29,19 @@ class IndexJob(BatchedJob):
     ) -> None:
         super().__init__(folder)
         self.index = index or FolderIndex(folder / "index", self.index_schema)
-        self.quarantine = EpochTable(folder / "quarantine", self.quarantine_schema)
         self.display = display or Transcript(folder / "shown")
 
     @abstractmethod
     def document(self) -> Column:
         """Return the document of an accepted row, as a struct or as JSON text."""
 
-    def handle(self, batches: Batches) -> None:
-        is_accepted, epoch = F.isnull("reason"), batches.epoch
-        accepted, document = batches.rows.where(is_accepted), self.document()
-        doc_id = F.concat_ws(":", *self.identity)
-        indexed = accepted.withColumns({"doc_id": doc_id, "doc": document})
-        shown, order = json_text(accepted, document), ["received_at", *self.identity]
+    def use(self, accepted: Batches) -> None:
+        rows, epoch, document = accepted.rows, accepted.epoch, self.document()
+        indexed = rows.withColumns({"doc_id": F.concat_ws(":", *self.identity), "doc": document})
+        shown, order = json_text(rows, document), ["received_at", *self.identity]
         self.together(
             lambda: self.index.write(indexed, epoch),
-            lambda: self.quarantine.write(batches.rows.where(~is_accepted), epoch),
-            lambda: self.display.show(accepted, epoch, shown, order),
+            lambda: self.display.show(rows, epoch, shown, order),
         )
 
     def result(self) -> DataFrame:

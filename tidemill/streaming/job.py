@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.session import settings, stream_defaults
 from tidemill.sinks.tables import MergeTable
-from tidemill.storage import Location
+from tidemill.storage import Location, Publisher
 
 
 class StreamJob(ABC):
@@ -29,6 +30,8 @@ class StreamJob(ABC):
     any_batch_length = True
     #: Whether a recording must be fed in time order, with no batch split over two triggers.
     needs_time_order = False
+    #: Whether each task passes on so little that one trigger can take a recording of any size.
+    condenses_input = False
     output_mode = "append"
     #: Session settings that the job's expressions depend on.
     required_settings: Mapping[str, str] = {}
@@ -64,8 +67,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read back what the job has produced so far."""
 
+    def fixed_parameters(self) -> dict[str, object]:
+        """Return the choices that the stored state depends on, which a restart must not change."""
+        return {"batch_seconds": self.batch_seconds}
+
     def start(self, *streams: DataFrame, until_drained: bool = False) -> StreamingQuery:
         """Start the query, to run until it is stopped or has handled the input present now."""
+        self._pin_parameters()
         defaults = stream_defaults(self.spark, self.checkpoint.uri)
         with settings(self.spark, {**defaults, **self.required_settings}):
             writer = (
@@ -87,6 +95,15 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _pin_parameters(self) -> None:
+        name, wanted = "parameters.json", self.fixed_parameters()
+        record = self.folder / name
+        if not record.exists():
+            with Publisher(self.folder).publish(name) as draft:
+                draft.write_text(json.dumps(wanted))
+        elif (first := json.loads(record.read_text())) != wanted:
+            raise ValueError(f"{self.folder.path} was started with {first}, not with {wanted}")
+
 
 class AppendJob(StreamJob):
     """Transforms rows one by one into Spark's exactly-once Parquet sink."""

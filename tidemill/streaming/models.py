@@ -6,7 +6,7 @@ trigger or a restarted job arrives at the same models as an unbroken run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import batched, repeat
 
 import numpy as np
@@ -44,24 +44,17 @@ class OnlineLinearModel:
 
     def learn(self, points: DataFrame, epoch: int) -> DataFrame:
         """Train on each batch of points in turn, and return the versions that this added."""
-        if points.isEmpty():
-            return self.versions.at(None)
         return self.learn_summaries(self.summarise(points), epoch)
 
     def learn_summaries(self, summaries: DataFrame, epoch: int) -> DataFrame:
-        """Like `learn`, for what `summarise` made of at least one point.
+        """Like `learn`, for what `summarise` made of the points.
 
         If the weights become non-finite, the trigger fails and stores none of its versions.
         """
-        current = self.current(before=epoch)
-        versions = regression.train_online(
-            summaries.withColumn("model", F.lit("linear")),
-            current,
-            self.dimensions,
-            self.descent,
-            tasks=1,
-        )
-        total_n, total_sse = current.select("total_n", "total_sse").first() or (0, 0.0)
+        stored = self.current(before=epoch).select("weights", "total_n", "total_sse").first()
+        weights, total_n, total_sse = stored or ([0.0] * self.dimensions, 0, 0.0)
+        continued = summaries.withColumns({"model": F.lit("linear"), "weights": F.lit(weights)})
+        versions = regression.train_online(continued, self.dimensions, self.descent, tasks=1)
         so_far = Window.partitionBy("model").orderBy("batch_start")
         checked = versions.withColumns(
             {
@@ -78,13 +71,13 @@ class OnlineLinearModel:
         return self.versions.latest(before).orderBy(F.desc("batch_start")).limit(1)
 
     def predict(
-        self, points: DataFrame, versions: DataFrame, batches: Batches, weights: str = "weights"
+        self, points: DataFrame, versions: DataFrame, batches: Batches, *figures: str
     ) -> DataFrame:
-        """Add each point's ``prediction`` by its batch's ``weights`` or ``prior_weights``."""
-        per_batch = versions.select("batch_start", weights)
-        weighted = batches.attach(points, per_batch, values=self.dimensions)
-        prediction = dot(F.col("features"), F.col(weights), self.dimensions)
-        return weighted.withColumn("prediction", prediction).drop(weights)
+        """Add each point's ``prediction`` by its batch's version, and any of its ``figures``."""
+        per_batch = versions.select("batch_start", "weights", *figures)
+        weighted = batches.attach(points, per_batch, values=self.dimensions + len(figures))
+        prediction = dot(F.col("features"), F.col("weights"), self.dimensions)
+        return weighted.withColumn("prediction", prediction).drop("weights")
 
     def score(self, points: DataFrame, batches: Batches) -> DataFrame:
         """Predict points of another stream by the newest version up to their own batch."""
@@ -136,9 +129,9 @@ class LinearModelSet:
 
     def learn(self, summaries: DataFrame, epoch: int) -> None:
         """Train on the moments of each ``model`` and ``batch_start``."""
+        stored = self.table.read(before=epoch, matching=summaries).select("model", "weights")
         versions = regression.train_online(
-            summaries,
-            self.table.read(before=epoch),
+            summaries.join(stored, "model", "left"),
             self.dimensions,
             self.descent,
             tasks=shuffle_partitions(summaries.sparkSession),
@@ -166,16 +159,16 @@ class OnlineClusters:
 
     def __init__(self, folder: Location, starts: Mapping[str, Clusters], rule: OnlineRule) -> None:
         self.spark = folder.spark
-        self.names = list(starts)
         self.rule = rule
         (self.dimensions,) = {start.dimensions for start in starts.values()}
-        self._center_count = sum(len(start.ids) for start in starts.values())
+        self.sizes = {name: len(start.ids) for name, start in starts.items()}
+        self._center_count = sum(self.sizes.values())
         self.versions = EpochTable(folder, self._VERSIONS)
         self.versions.create(self._frame([(None, list(starts.values()), None)]))
 
     def learn(self, vectors: DataFrame, epoch: int) -> None:
         """Train on each batch of vectors in turn, storing a version after each."""
-        if self.versions.has(epoch) or vectors.isEmpty():
+        if self.versions.has(epoch):
             return
         models = list(self.current(before=epoch).values())
         trained = kmeans.train_online(vectors, models, self.rule)
@@ -197,27 +190,15 @@ class OnlineClusters:
             )
             return Clusters(ids, np.array(centers), np.array(weights))
 
-        return {name: model(name) for name in self.names}
-
-    def score(self, vectors: DataFrame, batches: Batches, name: str) -> DataFrame:
-        """Assign each vector under the newest version of a model up to its own batch.
+        return {name: model(name) for name in self.sizes}
 
-        Adds ``center_id``, ``cost``, and whether that version had been ``trained`` at all.
-        """
-        before_all = F.timestamp_seconds(F.lit(batches.starts.start - 1))
-        known = self.newest(before=batches.epoch)
-        if self.versions.has(batches.epoch):
-            known = known.unionByName(self.versions.at(batches.epoch))
-        versions = (
-            known.where(F.col("model") == name)
-            .withColumn("trained", F.col("batch_start").isNotNull())
-            .groupBy(F.coalesce("batch_start", before_all).alias("batch_start"), "trained")
-            .agg(F.collect_list(F.struct("center_id", "center")).alias("centers"))
-        )
-        in_force = versions_in_force(vectors, versions, batches.starts)
-        size = self._center_count * (self.dimensions + 6)
-        assigned = kmeans.assign(batches.attach(vectors, in_force, size), F.col("version.centers"))
-        return assigned.withColumn("trained", F.col("version.trained")).drop("version")
+    def score(self, vectors: DataFrame, epoch: int, name: str) -> Iterator[DataFrame]:
+        """Assign the vectors of a trigger by the stored versions, as `assign_on_arrival` does."""
+        known = self.newest(before=epoch)
+        if self.versions.has(epoch):
+            known = known.unionByName(self.versions.at(epoch))
+        own = known.where(F.col("model") == name)
+        return kmeans.assign_on_arrival(vectors, own, self.sizes[name], self.dimensions)
 
     def _frame(
         self, versions: Iterable[tuple[int | None, list[Clusters], list[Tally] | None]]
@@ -225,7 +206,7 @@ class OnlineClusters:
         rows = []
         for second, models, tallies in versions:
             micros = None if second is None else second * MICROS
-            for position, (name, model) in enumerate(zip(self.names, models)):
+            for position, (name, model) in enumerate(zip(self.sizes, models)):
                 gained = tallies[position].counts.tolist() if tallies else repeat(0)
                 columns = model.ids, model.centers.tolist(), model.weights.tolist(), gained
                 rows += [(name, micros, *center) for center in zip(*columns)]

@@ -25,8 +25,8 @@ def trigger_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BYTES_PER_TRIGGER, None) or cores(spark) * _DEFAULT_BYTES_PER_CORE)
 
 
-def triggers_needed(spark: SparkSession, size: int) -> int:
-    return max(1, math.ceil(size / trigger_limit(spark)))
+def triggers_needed(job: StreamJob, size: int) -> int:
+    return 1 if job.condenses_input else max(1, math.ceil(size / trigger_limit(job.spark)))
 
 
 def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFrame:
@@ -39,7 +39,7 @@ def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFra
     called again on the same job folder.
     """
     size = sum(source.location.usage()[1] for source in recordings)
-    triggers = triggers_needed(job.spark, size)
+    triggers = triggers_needed(job, size)
     slices = max(restarts + 1, triggers if job.needs_time_order else 1)
     limit = math.ceil(size / triggers) if triggers > slices else None
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.operators.windows import SlidingWindows
+from tidemill.sinks.display import Display
 from tidemill.sinks.tables import EpochTable, SnapshotTable
 from tidemill.storage import Location
 from tidemill.streaming.batched import BatchedJob, Batches
@@ -30,8 +31,14 @@ class SlidingJob(BatchedJob):
     #: The finished windows.
     schema: str
 
-    def __init__(self, folder: Location, windows: SlidingWindows | None = None) -> None:
+    def __init__(
+        self,
+        folder: Location,
+        windows: SlidingWindows | None = None,
+        display: Display | None = None,
+    ) -> None:
         super().__init__(folder)
+        self.display = display
         self.windows = windows or SlidingWindows()
         self.batch_seconds = self.windows.slide
         self.closed = EpochTable(folder / "windows", self.schema)
@@ -51,13 +58,13 @@ class SlidingJob(BatchedJob):
         """Turn combined windows into the rows to report."""
         return windows
 
+    def fixed_parameters(self) -> dict[str, object]:
+        return {**super().fixed_parameters(), "window_seconds": self.windows.length}
+
     def handle(self, batches: Batches) -> None:
-        open_from = F.timestamp_seconds(
-            F.lit(batches.starts.stop + self.windows.slide - self.windows.length)
-        )
-        was_open_from = F.timestamp_seconds(
-            F.lit(batches.starts.start + self.windows.slide - self.windows.length)
-        )
+        overlap = self.windows.length - self.windows.slide
+        was_open_from = F.timestamp_seconds(F.lit(batches.starts.start - overlap))
+        open_from = F.timestamp_seconds(F.lit(batches.starts.stop - overlap))
         carried = self.open_panes.read(before=batches.epoch).drop("open_from")
         panes = batches.rows.unionByName(carried)
 
@@ -68,6 +75,9 @@ class SlidingJob(BatchedJob):
             lambda: self.closed.write(closing, batches.epoch),
             lambda: self.open_panes.write(needed, batches.epoch),
         )
+        if self.display:
+            closed = self.closed.at(batches.epoch).withColumnRenamed("window_start", "batch_start")
+            self.display.show_table(closed, batches.epoch)
 
     def result(self) -> DataFrame:
         """Return the closed windows, and the open ones as they stand."""
