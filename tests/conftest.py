@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tidemill-tests",
-        master="local[*]",
+        # A task gets a second attempt, as on a cluster.
+        master="local[*,2]",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),

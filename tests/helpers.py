@@ -12,7 +12,9 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.odd_rows import at, write_table
@@ -20,8 +22,8 @@ from tidemill import Location
 from tidemill.operators import frames
 from tidemill.plans.catalog import Query
 from tidemill.session import cores
-from tidemill.sources.recordings import recording
-from tidemill.streaming import replay
+from tidemill.sources.recordings import Recording, recording
+from tidemill.streaming import batched, replay
 from tidemill.streaming.job import StreamJob
 
 
@@ -113,6 +115,31 @@ def rough_conditions() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def failing_executors(spark: SparkSession) -> Iterator[None]:
+    """Fail the first attempt of every task that reads input, and lose all that is cached."""
+    context, make_batches = spark.sparkContext._jsc, batched.Batches
+
+    def is_retry() -> bool:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+        return True
+
+    def read_unreliably(source: Recording, rows: DataFrame) -> DataFrame:
+        return rows.where(F.udf(is_retry, "boolean")())
+
+    def lose_cached_blocks(*fields) -> batched.Batches:
+        for rdd_id in list(context.getPersistentRDDs()):
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        return make_batches(*fields)
+
+    with (
+        patch.object(Recording, "_spread", read_unreliably),
+        patch.object(batched, "Batches", lose_cached_blocks),
+    ):
+        yield
+
+
 def forget_last_commit(job: StreamJob) -> bool:
     commits = Path(job.checkpoint.path) / "commits"
     last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name), default=None)

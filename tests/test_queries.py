@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 import pytest
 
 from tests.checked_results import CHECKED_RESULTS
-from tests.helpers import Outcomes, assert_same_rows, rough_conditions, sql_rows
+from tests.helpers import Outcomes, assert_same_rows, failing_executors, rough_conditions, sql_rows
 from tests.stated_results import STATED_RESULTS
 from tidemill.plans.catalog import all_queries
 
@@ -13,6 +15,26 @@ every_query = pytest.mark.parametrize(
     "query", [*STATED_RESULTS, *CHECKED_RESULTS], ids=lambda query: query.__name__
 )
 
+# One query for each kind of state and of output.
+one_of_each_kind = pytest.mark.parametrize(
+    "query",
+    itemgetter(
+        "broker_redelivery_dedup",
+        "envelope_archive",
+        "kmeans_full_refit",
+        "kmeans_train_and_score",
+        "multi_source_word_count",
+        "sensor_minute_rollup",
+        "sensor_status_index",
+        "sliding_word_counts",
+        "socket_point_regression",
+        "stateful_word_count",
+        "topic_message_preview",
+        "word_count_text_files",
+    )(all_queries()),
+    ids=lambda query: query.__name__,
+)
+
 
 def run_selected(request, spark, data_dir: str) -> Outcomes:
     """Run the queries of all selected tests that use the requesting fixture."""
@@ -31,6 +53,12 @@ def on_odd_rows(request, spark, odd_dir) -> Outcomes:
         return run_selected(request, spark, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def on_failing_executors(request, spark, odd_dir) -> Outcomes:
+    with failing_executors(spark):
+        return run_selected(request, spark, odd_dir)
+
+
 @pytest.fixture(scope="module")
 def on_no_rows(request, spark, empty_dir) -> Outcomes:
     return run_selected(request, spark, empty_dir)
@@ -57,6 +85,11 @@ def test_odd_rows_with_restarts_and_repeated_triggers(on_odd_rows, query):
     assert verify(on_odd_rows, query)
 
 
+@one_of_each_kind
+def test_failed_tasks_and_lost_caches(on_failing_executors, query):
+    assert verify(on_failing_executors, query)
+
+
 @every_query
 def test_empty_streams(on_no_rows, query):
     verify(on_no_rows, query)

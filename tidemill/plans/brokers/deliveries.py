@@ -7,23 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.messages import decode, first_deliveries, route_to_subscriptions
+from tidemill.operators.messages import (
+    decode,
+    first_deliveries,
+    route_to_subscriptions,
+    with_delivery_counts,
+)
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.layouts import DELIVERIES
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.job import AppendJob
+from tidemill.streaming.job import AppendJob, StreamJob, write_with_state
 from tidemill.streaming.replay import replay
 
 
-class RedeliveryFilter(BatchedJob):
+class RedeliveryFilter(StreamJob):
     """Passes on each message once, however long after its first delivery it comes again.
 
-    The output doubles as the memory of what has been delivered. Only its key columns are read,
-    and only the row groups whose message ids overlap those of the trigger.
+    The memory is one count per message in Spark's state store. Unlike ``dropDuplicates``, that
+    combines a storm of redeliveries before the shuffle, and always keeps the earliest of them.
     """
 
+    needs_time_order = True
+    output_mode = "update"
+
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self.messages = EpochTable(
@@ -32,11 +39,11 @@ class RedeliveryFilter(BatchedJob):
             "message_id bigint, value string",
         )
 
-    def handle(self, batches: Batches) -> None:
-        least, greatest = batches.rows.agg(F.min("message_id"), F.max("message_id")).first()
-        delivered = self.messages.read(before=batches.epoch)
-        nearby = delivered.where(F.col("message_id").between(least, greatest))
-        self.messages.write(decode(first_deliveries(batches.rows, nearby), "value"), batches.epoch)
+    def transform(self, deliveries: DataFrame) -> DataFrame:
+        return with_delivery_counts(deliveries.drop("redelivered"))
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        write_with_state(self.messages, decode(first_deliveries(rows), "value"), epoch)
 
     def result(self) -> DataFrame:
         return self.messages.read()

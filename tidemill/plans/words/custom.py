@@ -15,7 +15,7 @@ from tidemill.sources.layouts import LINES
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches
-from tidemill.streaming.job import AggregateJob, StreamJob
+from tidemill.streaming.job import AggregateJob, StreamJob, write_with_state
 from tidemill.streaming.keyed_state import KeyedState
 from tidemill.streaming.replay import replay
 
@@ -87,10 +87,7 @@ class StatefulMapping(StreamJob):
         return self.mapping.apply(rows, self.initial)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        if self.output.has(epoch):
-            super().process(rows, epoch)
-        else:
-            self.output.write(rows, epoch)
+        write_with_state(self.output, rows, epoch)
 
     def result(self) -> DataFrame:
         return self.output.read()

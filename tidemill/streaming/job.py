@@ -14,10 +14,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemill.session import settings, stream_defaults
-from tidemill.sinks.tables import MergeTable
+from tidemill.sinks.tables import EpochTable, MergeTable
 from tidemill.storage import Location, Publisher
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute rows and discard them, which is what advances Spark's own streaming state."""
+    rows.write.format("noop").mode("append").save()
+
+
+def write_with_state(table: EpochTable | MergeTable, rows: DataFrame, epoch: int) -> None:
+    """Write the rows of a stateful plan once; a repeated trigger must still advance the state."""
+    if table.has(epoch):
+        evaluate(rows)
+    else:
+        table.write(rows, epoch)
+
+
 class StreamJob(ABC):
     """A streaming query whose checkpoint, state and outputs live in one folder.
 
@@ -47,11 +60,8 @@ class StreamJob(ABC):
         return stream
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        """Handle the transformed rows of one trigger; may be repeated with the same epoch.
-
-        The default only evaluates them, which is what advances Spark's own streaming state.
-        """
-        rows.write.format("noop").mode("append").save()
+        """Handle the transformed rows of one trigger; may be repeated with the same epoch."""
+        evaluate(rows)
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.process)
@@ -171,10 +181,7 @@ class AggregateJob(StreamJob):
         self.table = MergeTable(folder / "table", schema, self.keys, newest)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        if self.table.has(epoch):
-            super().process(rows, epoch)
-        else:
-            self.table.write(rows.withColumn("updated_in", F.lit(epoch)), epoch)
+        write_with_state(self.table, rows.withColumn("updated_in", F.lit(epoch)), epoch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("updated_in")
