@@ -109,6 +109,12 @@ def temperature_versions(data_dir):
         yield v.start, v.n, *v.weights, v.sse / v.n
 
 
+@yields_rows_of(temperature.sensor_temperature_predictions)
+def predicted_temperatures(data_dir):
+    for v in plain.online_regression(plain.readings(data_dir)):
+        yield from ((*_identity(row), v.start, row.y, row.x @ v.weights) for row in v.rows)
+
+
 @yields_rows_of(history.sensor_regression_all_features)
 def standardised_versions(data_dir):
     if rows := plain.readings(data_dir):

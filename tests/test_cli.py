@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import socket
 from types import SimpleNamespace
 
@@ -16,8 +15,11 @@ from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.cumulative import RunningWordCount
 from tidemill.plans.words.per_batch import SqlPerBatch
 from tidemill.session import settings
+from tidemill.sources import layouts
 from tidemill.sources.connections import SocketConnection
 
+STREAMING_COMMANDS = [name for name, command in COMMANDS.items() if isinstance(command, Streaming)]
+
 
 def required_flags(name: str, data_dir: str) -> list[str]:
     return {
@@ -56,22 +58,43 @@ def test_complaints_name_the_problem(command_line, complaint, capsys):
     assert complaint in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("name", COMMANDS)
+@pytest.mark.parametrize("name", STREAMING_COMMANDS)
 def test_the_flags_of_a_command_fit_its_job(spark, name, folder, odd_dir, monkeypatch):
-    command = COMMANDS[name]
-    flags = [name, "--folder", folder.path, *required_flags(name, odd_dir)]
-    if isinstance(command, Streaming):
+    def plan_only(job, *recordings):
+        with settings(spark, job.required_settings):
+            assert job.transform(*(source.stream() for source in recordings)).isStreaming
+        return spark.range(0)
+
+    monkeypatch.setattr(run, "replay", plan_only)
+    main([name, "--folder", folder.path, "--replay", odd_dir, *required_flags(name, odd_dir)])
+
+
+@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in STREAMING_COMMANDS])
+def test_a_batch_command_runs_on_a_stored_table(spark, name, folder, odd_dir, tmp_path):
+    tables = {
+        layouts.DOCUMENTS: "documents",
+        layouts.EMBEDDINGS: "embeddings",
+        layouts.FILE_LINES: "app_log_lines" if name.startswith("log-") else "cluster_train_lines",
+        layouts.LINES: "regression_lines",
+        layouts.MESSAGES: "sensor_messages",
+    }
+    command, output = COMMANDS[name], str(tmp_path / "result")
+    if command.layout in tables:
+        source = f"{odd_dir}/{tables[command.layout]}.parquet"
+    else:
+        main(["regression-train", "--replay", odd_dir, "--folder", folder.path])
+        source = (folder / "model").path
+    own_folder = ["--folder", folder.path] if command.keeps_outputs else []
+    main([name, "--input", source, "--output", output, *own_folder])
+    assert not spark.read.parquet(output).isEmpty()
 
-        def plan_only(job, *recordings):
-            with settings(spark, job.required_settings):
-                assert job.transform(*(source.stream() for source in recordings)).isStreaming
-            return spark.range(0)
 
-        monkeypatch.setattr(run, "replay", plan_only)
-        main([*flags, "--replay", odd_dir])
-    else:
-        arguments = run._arguments(command, run.parse([*flags, "--input", "unused"]), folder)
-        inspect.signature(command.job).bind("rows", folder, **arguments)
+def test_a_stored_summary_is_asked_about_words(spark, folder, inbox, tmp_path):
+    inbox("topic_messages").land((1, "chat", 0, at(0), None, b"to be or not to be"))
+    job, output = ["approx-word-lookup", "--folder", folder.path], str(tmp_path / "estimates")
+    main([*job, "--replay", str(tmp_path / "data")])
+    main([*job, "--result", "--ask", "be", "never", "--output", output])
+    assert_same_rows(spark.read.parquet(output), [("be", 2, 6), ("never", 0, 6)])
 
 
 def test_a_watched_directory_is_indexed_in_repeated_runs(spark, folder, tmp_path, capsys):

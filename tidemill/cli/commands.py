@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from tidemill.cli import options as o
 from tidemill.cli.inputs import Broker, Directory, Input, Kafka, Socket
+from tidemill.operators.logs import multiline_blocks
+from tidemill.operators.regression import VERSIONS
 from tidemill.plans.brokers import deliveries, inputs, previews, quality
 from tidemill.plans.clustering import offline, online, profiles
 from tidemill.plans.elevators import indexing
@@ -31,12 +34,16 @@ class Streaming(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """``job`` takes a stored table of this layout, and a folder to keep its outputs in."""
+    """``job`` takes a stored table of this layout and, if it keeps outputs, a ``folder``."""
 
     job: Callable[..., DataFrame]
     layout: str
     options: Sequence[o.Option] = ()
 
+    @property
+    def keeps_outputs(self) -> bool:
+        return "folder" in inspect.signature(self.job).parameters
+
 
 LINES = Socket("socket_lines")
 POINTS = Socket("regression_lines")
@@ -83,7 +90,7 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "window-line-concat": Streaming(sliding.SenderTranscripts, [LINES], _SLIDING),
     "approx-distinct-words": Streaming(estimates.VocabularySize, [LINES], _SLIDING),
     "approx-frequent-words": Streaming(estimates.FrequentWords, [LINES], [o.share]),
-    "approx-word-lookup": Streaming(estimates.WordCountSketch, [TOPICS]),
+    "approx-word-lookup": Streaming(estimates.WordCountSketch, [TOPICS], [o.asked_words]),
     "topic-message-preview": Streaming(previews.TopicPreview, [TOPICS], [o.topics, o.display]),
     "mqtt-topic-preview": Streaming(previews.DeliveryPreview, [MQTT], [o.mqtt_route, o.display]),
     "queue-preview": Streaming(previews.DeliveryPreview, [AMQP], [o.amqp_route, o.display]),
@@ -98,6 +105,8 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "log-level-windows": Streaming(log_monitors.LevelWindows, [LOGS]),
     "log-source-running-errors": Streaming(log_monitors.RunningErrors, [LOGS]),
     "log-index-report": Batch(archive.rebuild_documents, layouts.FILE_LINES),
+    "log-term-counts": Batch(archive.count_terms, layouts.FILE_LINES),
+    "log-multiline-entries": Batch(multiline_blocks, layouts.FILE_LINES),
     "elevator-record-index": Streaming(indexing.OverwritingIndexer, [EVENTS], [o.index, o.display]),
     "elevator-lossless-stamp": Streaming(indexing.LosslessIndexer, [EVENTS], [o.index, o.display]),
     "elevator-index-fields": Streaming(indexing.FieldCatalog, [EVENTS]),
@@ -115,10 +124,12 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "sensor-latest-status": Streaming(devices.DeviceStatus, [SENSORS]),
     "sensor-silence-gaps": Streaming(devices.SilenceDetector, [SENSORS], [o.silence]),
     "approx-active-devices": Streaming(devices.ActiveDevices, [SENSORS]),
+    "approx-sensor-quantiles": Batch(summaries.measure_percentiles, layouts.MESSAGES),
     "socket-point-regression": Streaming(
         points.PointPredictor, [POINTS], [*_LINEAR, o.predict_first, o.show_predictions, o.display]
     ),
     "regression-train": Streaming(points.PointTrainer, [POINTS], _LINEAR),
+    "regression-drift-windows": Batch(points.drift_windows, VERSIONS, [o.windows]),
     "regression-step-sweep": Streaming(
         points.StepSizeSweep, [POINTS], [o.step_sizes, o.point_size]
     ),
@@ -142,6 +153,9 @@ COMMANDS: dict[str, Streaming | Batch] = {
     ),
     "kmeans-farthest-points": Streaming(online.FarthestPoints, [VECTORS, TEST_POINTS], _CLUSTERS),
     "kmeans-full-refit": Batch(offline.refit_clusters, layouts.FILE_LINES, [o.starting_centers]),
+    "kmeans-dying-cluster-split": Batch(
+        offline.revive_dying_cluster, layouts.FILE_LINES, [o.starting_centers]
+    ),
     "point-line-parse": Batch(
         offline.store_parsed_points, layouts.FILE_LINES, [o.vector_size, o.legacy]
     ),

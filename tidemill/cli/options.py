@@ -7,9 +7,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tidemill.cli.inputs import comma_list, key_value, positive, secret
 from tidemill.operators.centers import Clusters, OnlineRule
 from tidemill.operators.descent import Descent
+from tidemill.operators.frames import small_frame
 from tidemill.operators.kmeans import load_center_set
 from tidemill.operators.sensors import LOAD
 from tidemill.operators.windows import SlidingWindows
@@ -30,7 +33,7 @@ class Option:
     """Some flags, and a function that makes keyword arguments of their values."""
 
     flags: Mapping[str, Mapping[str, Any]]
-    arguments: Callable[[Namespace, Location], dict[str, Any]]
+    arguments: Callable[[Namespace, SparkSession], dict[str, Any]]
 
     def add_flags(self, parser: ArgumentParser) -> None:
         for name, settings in self.flags.items():
@@ -43,11 +46,11 @@ def option(**flags: Mapping[str, Any]) -> Callable[[Callable], Option]:
 
 def passed_on(**flags: Mapping[str, Any]) -> Option:
     """Flags whose values go to the job under their own names."""
-    return Option(flags, lambda args, folder: {name: getattr(args, name) for name in flags})
+    return Option(flags, lambda args, spark: {name: getattr(args, name) for name in flags})
 
 
-def _table(folder: Location, path: str, layout: str):
-    return Recording(Location(folder.spark, path), layout).table()
+def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    return Recording(Location(spark, path), layout).table()
 
 
 _PAIRS = dict(type=key_value, action="append", default=[], metavar="KEY=VALUE")
@@ -79,22 +82,22 @@ share = passed_on(share=dict(type=float, default=0.001, help="least share of a f
     window_seconds=dict(type=positive, default=SlidingWindows.length),
     slide_seconds=dict(type=positive, default=SlidingWindows.slide),
 )
-def windows(args: Namespace, folder: Location) -> dict:
+def windows(args: Namespace, spark: SparkSession) -> dict:
     return {"windows": SlidingWindows(args.window_seconds, args.slide_seconds)}
 
 
 @option()
-def topics(args: Namespace, folder: Location) -> dict:
+def topics(args: Namespace, spark: SparkSession) -> dict:
     return {"topics": args.topics}
 
 
 @option(topic=dict(required=True, help="MQTT topic or filter"))
-def mqtt_route(args: Namespace, folder: Location) -> dict:
+def mqtt_route(args: Namespace, spark: SparkSession) -> dict:
     return {"transport": "mqtt", "route": args.topic}
 
 
 @option(queue=dict(required=True, help="AMQP queue"))
-def amqp_route(args: Namespace, folder: Location) -> dict:
+def amqp_route(args: Namespace, spark: SparkSession) -> dict:
     return {"transport": "amqp", "route": args.queue}
 
 
@@ -104,22 +107,27 @@ def amqp_route(args: Namespace, folder: Location) -> dict:
         help="where to show each batch (default: the console, unless replaying)",
     )
 )
-def display(args: Namespace, folder: Location) -> dict:
+def display(args: Namespace, spark: SparkSession) -> dict:
     if args.show == "files":
-        return {"display": Transcript(folder / "shown")}
+        return {"display": Transcript(Location(spark, args.folder) / "shown")}
     if args.show == "executors":
         return {"display": ExecutorLog()}
     return {"display": Console()} if args.show or not args.replay else {}
 
 
 @option(initial=dict(metavar="PATH", help="Parquet table of word and total to start from"))
-def initial_counts(args: Namespace, folder: Location) -> dict:
-    return {"initial": _table(folder, args.initial, WORD_TOTALS)} if args.initial else {}
+def initial_counts(args: Namespace, spark: SparkSession) -> dict:
+    return {"initial": _table(spark, args.initial, WORD_TOTALS)} if args.initial else {}
+
+
+@option(ask=dict(nargs="+", metavar="WORD", help="estimate these words from the stored summary"))
+def asked_words(args: Namespace, spark: SparkSession) -> dict:
+    return {"asked": small_frame(spark, zip(args.ask), "word string")} if args.ask else {}
 
 
 @option(history=dict(metavar="PATH", required=True, help="recorded messages to scale by"))
-def history(args: Namespace, folder: Location) -> dict:
-    return {"history": _table(folder, args.history, MESSAGES)}
+def history(args: Namespace, spark: SparkSession) -> dict:
+    return {"history": _table(spark, args.history, MESSAGES)}
 
 
 @option(
@@ -129,12 +137,12 @@ def history(args: Namespace, folder: Location) -> dict:
     jdbc_password_file=dict(type=secret, help="file that holds the password"),
     jdbc_option=_PAIRS,
 )
-def database(args: Namespace, folder: Location) -> dict:
+def database(args: Namespace, spark: SparkSession) -> dict:
     if not args.jdbc_url:
         return {}
     given = {"user": args.jdbc_user, "password": args.jdbc_password_file, **dict(args.jdbc_option)}
     options = {key: value for key, value in given.items() if value is not None}
-    return {"target": JdbcTable(folder.spark, args.jdbc_url, args.jdbc_table, options)}
+    return {"target": JdbcTable(spark, args.jdbc_url, args.jdbc_table, options)}
 
 
 @option(
@@ -143,21 +151,21 @@ def database(args: Namespace, folder: Location) -> dict:
     index_format=dict(help="an installed Spark connector to index with instead"),
     index_option=_PAIRS,
 )
-def index(args: Namespace, folder: Location) -> dict:
+def index(args: Namespace, spark: SparkSession) -> dict:
     if args.index_format:
-        return {"index": ConnectorIndex(folder.spark, args.index_format, dict(args.index_option))}
+        return {"index": ConnectorIndex(spark, args.index_format, dict(args.index_option))}
     if not args.index_url:
         return {}
     credentials = args.index_authorization_file
     endpoint = BulkEndpoint(args.index_url, {"Authorization": credentials} if credentials else {})
-    return {"index": SearchIndex(endpoint, folder / "receipts")}
+    return {"index": SearchIndex(endpoint, Location(spark, args.folder) / "receipts")}
 
 
 @option(
     step_size=dict(type=float, default=Descent.step_size),
     max_steps=dict(type=positive, default=Descent.max_steps),
 )
-def descent(args: Namespace, folder: Location) -> dict:
+def descent(args: Namespace, spark: SparkSession) -> dict:
     return {"descent": Descent(args.step_size, args.max_steps)}
 
 
@@ -168,19 +176,19 @@ def descent(args: Namespace, folder: Location) -> dict:
     centers=dict(metavar="PATH", help="Parquet table of centres to start from instead"),
     center_set=dict(default=online.MAIN),
 )
-def starting_centers(args: Namespace, folder: Location) -> dict:
+def starting_centers(args: Namespace, spark: SparkSession) -> dict:
     if not args.centers:
         return {"start": Clusters.random(args.clusters, args.dimensions, args.seed)}
-    stored = _table(folder, args.centers, CENTERS)
+    stored = _table(spark, args.centers, CENTERS)
     return {"start": load_center_set(stored, args.center_set, args.dimensions)}
 
 
 @option(centers=dict(metavar="PATH", required=True, help="what sensor-load-clusters has stored"))
-def load_profiles(args: Namespace, folder: Location) -> dict:
-    stored = _table(folder, args.centers, CENTERS)
+def load_profiles(args: Namespace, spark: SparkSession) -> dict:
+    stored = _table(spark, args.centers, CENTERS)
     return {"profiles": load_center_set(stored, online.MAIN, len(LOAD))}
 
 
 @option(decay=dict(type=float, default=1.0, help="weight that the past keeps at each batch"))
-def decay(args: Namespace, folder: Location) -> dict:
+def decay(args: Namespace, spark: SparkSession) -> dict:
     return {"rule": OnlineRule(args.decay)}

@@ -60,13 +60,14 @@ def _session() -> SparkSession:
 
 
 def _add_job_flags(parser: ArgumentParser, command: Streaming | Batch) -> None:
-    parser.add_argument("--folder", required=True, help="shared folder for state and outputs")
+    if isinstance(command, Streaming) or command.keeps_outputs:
+        parser.add_argument("--folder", required=True, help="shared folder for state and outputs")
     for option in command.options:
         option.add_flags(parser)
 
 
-def _arguments(command: Streaming | Batch, args: Namespace, folder: Location) -> dict:
-    chosen = (option.arguments(args, folder) for option in command.options)
+def _arguments(command: Streaming | Batch, args: Namespace, spark: SparkSession) -> dict:
+    chosen = (option.arguments(args, spark) for option in command.options)
     return {name: value for arguments in chosen for name, value in arguments.items()}
 
 
@@ -91,14 +92,14 @@ def _define_streaming(parser: ArgumentParser, command: Streaming) -> None:
 
 
 def _run_streaming(command: Streaming, args: Namespace) -> None:
-    folder = Location(_session(), args.folder)
-    job = command.job(folder, **_arguments(command, args, folder))
+    spark = _session()
+    job = command.job(Location(spark, args.folder), **_arguments(command, args, spark))
     if job.any_batch_length:
         job.batch_seconds = args.batch_seconds
     if args.result:
         _deliver(job.result(), args.output)
     elif args.replay:
-        recordings = (recording(job.spark, args.replay, s.recording) for s in command.inputs)
+        recordings = (recording(spark, args.replay, source.recording) for source in command.inputs)
         _deliver(replay(job, *recordings), args.output)
     else:
         _run_live(job, command.inputs, args)
@@ -133,9 +134,12 @@ def _define_batch(parser: ArgumentParser, command: Batch) -> None:
     _add_output_flag(parser)
 
     def run(args: Namespace) -> None:
-        folder = Location(_session(), args.folder)
-        rows = Recording(Location(folder.spark, args.input), command.layout).table()
-        _deliver(command.job(rows, folder, **_arguments(command, args, folder)), args.output)
+        spark = _session()
+        rows = Recording(Location(spark, args.input), command.layout).table()
+        arguments = _arguments(command, args, spark)
+        if command.keeps_outputs:
+            arguments["folder"] = Location(spark, args.folder)
+        _deliver(command.job(rows, **arguments), args.output)
 
     parser.set_defaults(run=run)
 

@@ -84,6 +84,13 @@ def sensor_temperature_regression(spark: SparkSession, data_dir: str) -> DataFra
     return replay(job, recording(spark, data_dir, "sensor_messages"))
 
 
+def sensor_temperature_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each reading's temperature beside what the model made of it after learning its batch."""
+    job = TemperatureRegression(scratch_folder(spark, "sensor_temperature_predictions"))
+    replay(job, recording(spark, data_dir, "sensor_messages"))
+    return job.predictions.read()
+
+
 class DeviceModels(BatchedJob):
     """Keeps a separate temperature model for every device."""
 

@@ -64,6 +64,9 @@ class FrequentWords(StreamJob):
         self.counters = SnapshotTable(folder / "counters", WORD_TOTALS)
         self.progress = Bookmark(folder / "progress")
 
+    def fixed_parameters(self) -> dict[str, object]:
+        return {"share": self.share}
+
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("line")
 
@@ -107,15 +110,25 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class WordCountSketch(StreamJob):
-    """Keeps a fixed-size summary of all message words, which can be asked about any word later."""
+    """Keeps a fixed-size summary of all message words, which can be asked about any word later.
+
+    The result is the estimate of each ``word`` that is ``asked`` about, or else the summary itself.
+    What is asked plays no part in making the summary.
+    """
 
     batch_seconds = 2
 
-    def __init__(self, folder: Location, sketch: CountMin | None = None) -> None:
+    def __init__(
+        self, folder: Location, sketch: CountMin | None = None, asked: DataFrame | None = None
+    ) -> None:
         super().__init__(folder)
         self.sketch = sketch or CountMin()
+        self.asked = asked
         self.counters = SnapshotTable(folder / "counters", COUNTERS)
 
+    def fixed_parameters(self) -> dict[str, object]:
+        return {"width": self.sketch.width, "depth": self.sketch.depth}
+
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode(messages).select("line")
 
@@ -125,17 +138,16 @@ class WordCountSketch(StreamJob):
         self.counters.write(merged.groupBy("hash_no", "cell").agg(*sums("total")), epoch)
 
     def result(self) -> DataFrame:
-        return self.counters.read()
-
-    def estimate(self, asked: DataFrame) -> DataFrame:
-        """Answer for each ``word`` from the stored summary alone."""
-        counters = self.result()
-        estimates = self.sketch.estimate(counters, asked, "word")
+        counters = self.counters.read()
+        if self.asked is None:
+            return counters
+        estimates = self.sketch.estimate(counters, self.asked, "word")
         return estimates.withColumn("n_words", self.sketch.occurrences(counters))
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise all topic words, then estimate how often the words of the stored counts came."""
-    job = WordCountSketch(scratch_folder(spark, "approx_word_lookup"))
-    replay(job, recording(spark, data_dir, "topic_messages"))
-    return job.estimate(recording(spark, data_dir, "initial_counts").table())
+    folder = scratch_folder(spark, "approx_word_lookup")
+    replay(WordCountSketch(folder), recording(spark, data_dir, "topic_messages"))
+    asked = recording(spark, data_dir, "initial_counts").table()
+    return WordCountSketch(folder, asked=asked).result()
