@@ -43,8 +43,6 @@ class Outcomes:
             return result.schema, rows_of(result)
 
         self.data_dir = data_dir
-        # PySpark sets up its callbacks with the first sink that needs them, which must not race.
-        spark.readStream.format("rate").load().writeStream.foreachBatch(print)
         with ThreadPoolExecutor(max(1, cores(spark) * 3 // 4)) as threads:
             self._runs = {query: threads.submit(run, query) for query in queries}
 

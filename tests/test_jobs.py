@@ -95,6 +95,18 @@ def test_an_interrupted_replay_resumes(spark, folder, odd_dir):
     assert_same_rows(result, rows_of(source.table().select("line_id")))
 
 
+def test_files_in_time_order_are_replayed_in_place(spark, folder, inbox):
+    lines, job = inbox(), LineCounts(folder)
+    for second in range(3):
+        lines.land(line(second, "a"))
+        time.sleep(0.01)
+    with settings(spark, {BYTES_PER_TRIGGER: "1"}):
+        counts = replay(job, lines.recording, in_time_order=True)
+    assert_same_rows(counts, [(at(second), "a", 1) for second in range(3)])
+    assert job.output.list_epochs() == [0, 1, 2]
+    assert "waiting" not in folder.names()
+
+
 def test_a_row_for_a_closed_batch_joins_the_next(folder, inbox):
     lines = inbox()
     lines.feed(LineCounts(folder), line(5.2, "a"))

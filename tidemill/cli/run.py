@@ -76,6 +76,9 @@ def _define_streaming(parser: ArgumentParser, command: Streaming) -> None:
         source.add_flags(parser)
     _add_job_flags(parser, command)
     parser.add_argument("--replay", metavar="DATA_DIR", help="read recordings, not live sources")
+    parser.add_argument(
+        "--in-time-order", action="store_true", help="the replayed files were written in time order"
+    )
     parser.add_argument("--drain", action="store_true", help="stop once the present input is done")
     parser.add_argument("--result", action="store_true", help="only read back the result so far")
     _add_output_flag(parser)
@@ -100,7 +103,7 @@ def _run_streaming(command: Streaming, args: Namespace) -> None:
         _deliver(job.result(), args.output)
     elif args.replay:
         recordings = (recording(spark, args.replay, source.recording) for source in command.inputs)
-        _deliver(replay(job, *recordings), args.output)
+        _deliver(replay(job, *recordings, in_time_order=args.in_time_order), args.output)
     else:
         _run_live(job, command.inputs, args)
 

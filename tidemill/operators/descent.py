@@ -96,6 +96,8 @@ class Courses:
 
     Along the eigenvectors of a batch's Gram matrix a step only rescales the gradient. All steps
     therefore follow from one cumulative product, which is worked out here for a gradient of 1.
+    That is done for all batches at once, and leaves no loop over steps for the part that has to
+    go batch by batch.
     """
 
     def __init__(self, descent: Descent, moments: Moments, step_sizes: np.ndarray) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,9 @@ from tidemill.session import settings, stream_defaults
 from tidemill.sinks.tables import EpochTable, MergeTable
 from tidemill.storage import Location, Publisher
 
+# A job changes the session's settings while it starts, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 def evaluate(rows: DataFrame) -> None:
     """Compute rows and discard them, which is what advances Spark's own streaming state."""
@@ -84,8 +88,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, until_drained: bool = False) -> StreamingQuery:
         """Start the query, to run until it is stopped or has handled the input present now."""
         self._pin_parameters()
-        defaults = stream_defaults(self.spark, self.checkpoint.uri)
-        with settings(self.spark, {**defaults, **self.required_settings}):
+        with _STARTING, settings(self.spark, self._settings()):
             writer = (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -105,6 +108,9 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def _settings(self) -> dict[str, str]:
+        return {**stream_defaults(self.spark, self.checkpoint.uri), **self.required_settings}
+
     def _pin_parameters(self) -> None:
         name, wanted = "parameters.json", self.fixed_parameters()
         record = self.folder / name

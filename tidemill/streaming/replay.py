@@ -29,7 +29,9 @@ def triggers_needed(job: StreamJob, size: int) -> int:
     return 1 if job.condenses_input else max(1, math.ceil(size / trigger_limit(job.spark)))
 
 
-def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFrame:
+def replay(
+    job: StreamJob, *recordings: Recording, restarts: int = 0, in_time_order: bool = False
+) -> DataFrame:
     """Stream recordings through a job to their end, and return its result.
 
     The files are read where they lie if one trigger can take them all, or if the job accepts any
@@ -37,10 +39,13 @@ def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFra
     by one. The job stops after each slice and restarts from its checkpoint for the next, and
     ``restarts`` asks for at least that many such stops. An interrupted replay resumes when it is
     called again on the same job folder.
+
+    ``in_time_order`` spares the copy for files that were written as their rows arrived. A batch
+    whose files then fall into two triggers has the later rows join the next, as in a live run.
     """
     size = sum(source.location.usage()[1] for source in recordings)
     triggers = triggers_needed(job, size)
-    slices = max(restarts + 1, triggers if job.needs_time_order else 1)
+    slices = max(restarts + 1, triggers if job.needs_time_order and not in_time_order else 1)
     limit = math.ceil(size / triggers) if triggers > slices else None
 
     def drain(sources: Sequence[Recording]) -> None:
