@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import signal
 import socket
 from types import SimpleNamespace
 
@@ -15,6 +17,7 @@ from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.cumulative import RunningWordCount
 from tidemill.plans.words.per_batch import SqlPerBatch
 from tidemill.session import settings
+from tidemill.sinks.display import Console
 from tidemill.sources import layouts
 from tidemill.sources.connections import SocketConnection
 
@@ -107,6 +110,18 @@ def test_a_watched_directory_is_indexed_in_repeated_runs(spark, folder, tmp_path
     assert capsys.readouterr().out.count('"logtype":"WARN"') == 2
 
 
+def test_a_live_job_stops_cleanly_when_it_is_interrupted(spark, folder, tmp_path, monkeypatch):
+    watched = tmp_path / "logs"
+    watched.mkdir()
+    (watched / "a.log").write_text("2024-02-29 15:58:00,215 WARN first: slow\n")
+    monkeypatch.setattr(Console, "emit", lambda *_: os.kill(os.getpid(), signal.SIGINT))
+    job = ["log-directory-index", f"--directory={watched}", "--folder", folder.path]
+    main(job)
+    assert not spark.streams.active
+    main([*job, "--drain", "--show", "files"])
+    assert_same_rows(LogIndexer(folder).result().select("doc.source"), [("first",)])
+
+
 def test_two_sockets_are_counted_live_until_a_receiver_fails(
     spark, folder, tmp_path, monkeypatch, capsys
 ):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +111,9 @@ def _run_streaming(command: Streaming, args: Namespace) -> None:
 
 
 def _run_live(job: StreamJob, inputs: Sequence[Input], args: Namespace) -> None:
-    """Run a job, and any receivers that it needs, until it ends or one of them fails."""
-    with ExitStack() as cleanup:
+    """Run a job, and any receivers that it needs, until it is stopped or one of them fails."""
+    stopping = threading.Event()
+    with _on_interrupt(stopping.set), ExitStack() as cleanup:
         streams, receivers = [], []
         for source in inputs:
             if isinstance(source, ReplayableInput):
@@ -125,12 +128,21 @@ def _run_live(job: StreamJob, inputs: Sequence[Input], args: Namespace) -> None:
 
         query = job.start(*streams, until_drained=args.drain)
         cleanup.callback(query.stop)
-        while not query.awaitTermination(1):
+        while not (query.awaitTermination(1) or stopping.is_set()):
             for running in receivers:
                 if running.done():
                     running.result()
 
 
+@contextmanager
+def _on_interrupt(stop: Callable[[], None]) -> Iterator[None]:
+    """Have Ctrl-C and a request to terminate call ``stop``, instead of breaking into the block."""
+    with ExitStack() as restore:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            restore.callback(signal.signal, number, signal.signal(number, lambda *_: stop()))
+        yield
+
+
 def _define_batch(parser: ArgumentParser, command: Batch) -> None:
     parser.add_argument("--input", required=True, metavar="PATH", help=f"table of {command.layout}")
     _add_job_flags(parser, command)
@@ -170,7 +182,9 @@ def _define_receive(parser: ArgumentParser) -> None:
         if others:
             args.refuse("start one receiver per connection, each with its own --number")
         folder = f"{args.folder}/{args.stream}.parquet"
-        Receiver(connect, folder, args.batch_seconds, args.number).run()
+        receiver = Receiver(connect, folder, args.batch_seconds, args.number)
+        with _on_interrupt(receiver.stop):
+            receiver.run()
 
     parser.set_defaults(run=run, sources=lambda args: [RECEIVABLE[args.stream]])
 

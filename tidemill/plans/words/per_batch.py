@@ -44,6 +44,9 @@ class SqlPerBatch(BatchedJob):
         self.answers = EpochTable(folder / "answers", sql_per_batch(no_lines, statement, 0).schema)
         self.display = display or Transcript(folder / "shown")
 
+    def fixed_parameters(self) -> dict[str, object]:
+        return {**super().fixed_parameters(), "columns": self.answers.schema.simpleString()}
+
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "sender", "line")
 

@@ -30,8 +30,11 @@ _STREAM_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Hadoop keeps its own checksums of local files, and its newer API starts a process to rename one.
-_LOCAL_CHECKPOINT_DEFAULTS = {
+# On a local disk Hadoop starts a process for each file that it creates, and its newer API for each
+# rename as well. Runs on one machine therefore use the older API and write no checksum files.
+_ONE_MACHINE_DEFAULTS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -72,8 +75,8 @@ def stream_defaults(spark: SparkSession, checkpoint_uri: str) -> dict[str, str]:
     if not is_local(spark):
         # Executors may still be registering, and a checkpoint fixes its partition count for good.
         defaults[SHUFFLE_PARTITIONS] = str(max(200, 2 * cores(spark)))
-    if checkpoint_uri.startswith("file:"):
-        defaults |= _LOCAL_CHECKPOINT_DEFAULTS
+    elif checkpoint_uri.startswith("file:"):
+        defaults |= _ONE_MACHINE_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

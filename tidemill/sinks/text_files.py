@@ -11,13 +11,7 @@ from tidemill.session import cores, settings, shuffle_partitions
 from tidemill.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "dynamic",
-    "maxRecordsPerFile": "100000",
-    # On a local disk, Hadoop would otherwise put a checksum file beside each of the many files.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": "100000"}
 
 
 class BatchTextFiles:

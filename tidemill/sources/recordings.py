@@ -32,7 +32,8 @@ LAYOUTS = {
 # The usual size of a Parquet row group, and the least share of a file that Spark gives to a task.
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 256 << 10
+# About this much of a compressed file is worth a task of its own once it is parsed.
+_PARSING_TASK_BYTES = 256 << 10
 _ROWS_PER_RUN = 256
 
 
@@ -65,9 +66,9 @@ class Recording:
 
         They are dealt in runs, since neighbours tend to share a batch and so combine well.
         """
-        tasks = cores(self.location.spark)
         files, size = self.location.usage()
-        if size < _WORTH_SPREADING_BYTES:
+        tasks = min(cores(self.location.spark), math.ceil(size / _PARSING_TASK_BYTES))
+        if tasks <= 1:
             return rows
         if self.location.is_file():
             splits = min(self.location.row_groups(), math.ceil(size / _LEAST_SPLIT_BYTES))
