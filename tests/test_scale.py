@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
+from tests.helpers import assert_same_rows, files_under, line, plan_of, rows_of, sql_rows
 from tests.odd_rows import at
 from tidemill.operators.batch_sql import sql_per_batch
 from tidemill.operators.frames import FEW_ROWS, gathered_if_few, in_order, small_frame
@@ -18,9 +20,10 @@ from tidemill.operators.running import count_up, versions_in_force
 from tidemill.operators.sensors import device_readings
 from tidemill.operators.sketches import quantile_sketches
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
-from tidemill.plans.words.per_batch import WORD_COUNT
-from tidemill.session import settings
+from tidemill.plans.words.per_batch import WORD_COUNT, LineCounts
+from tidemill.session import cores, settings
 from tidemill.sources.recordings import recording
+from tidemill.streaming import replay
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -102,6 +105,27 @@ def test_the_totals_of_a_hot_word_come_from_many_tasks(spark):
     assert rows_of(extent) == [(6, 2_000_005, 2_000_000, sum(range(6, 2_000_006)))]
 
 
+def test_slicing_unordered_files_does_not_multiply_them(spark, folder, inbox, monkeypatch):
+    monkeypatch.setattr(replay, "cores", lambda spark: 1)
+    lines = inbox()
+    for _ in range(12):
+        lines.land(line(0, "early"), line(9, "late"), line(9, "late"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
+        counts = replay.replay(LineCounts(folder), lines.recording, restarts=1)
+    assert_same_rows(counts, [(at(0), "early", 12), (at(9), "late", 24)])
+    per_slice = Counter(Path(name).parent for name in files_under(folder / "landed"))
+    assert list(per_slice.values()) == [4, 4]
+
+
+def test_a_single_file_is_dealt_out_evenly_and_still_filtered_at_the_scan(spark, inbox):
+    lines = inbox()
+    lines.land(*(line(n / 1000, str(n)) for n in range(80_000)))
+    rows = lines.recording.table().where("sender = 'term'").select("line")
+    assert "EqualTo(sender,term)" in plan_of(rows)
+    assert rows.distinct().count() == 80_000
+    assert largest_share(rows) < 1.1 / min(4, cores(spark))
+
+
 @pytest.mark.parametrize("chunk_lines", [1, 7, 100])
 def test_blocks_do_not_depend_on_where_files_are_cut(spark, odd_dir, chunk_lines):
     blocks = multiline_blocks(recording(spark, odd_dir, "app_log_lines").table(), chunk_lines)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_CLUSTER_CORES = 100
 
 _STREAM_DEFAULTS = {
     # No job emits on a timer, so evicting old state can wait for the next trigger with input.
@@ -61,8 +62,13 @@ def build_session(
 
 
 def cores(spark: SparkSession) -> int:
-    """Return how many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """Return how many tasks to plan on running at once: ``spark.default.parallelism``.
+
+    Unless that is set, it counts only the executors that have registered so far, so a cluster is
+    never taken to be tiny.
+    """
+    registered = spark.sparkContext.defaultParallelism
+    return registered if is_local(spark) else max(registered, _LEAST_CLUSTER_CORES)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -73,8 +79,8 @@ def stream_defaults(spark: SparkSession, checkpoint_uri: str) -> dict[str, str]:
     """Return the streaming settings to use where the session has made no choice of its own."""
     defaults = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(cores(spark))}
     if not is_local(spark):
-        # Executors may still be registering, and a checkpoint fixes its partition count for good.
-        defaults[SHUFFLE_PARTITIONS] = str(max(200, 2 * cores(spark)))
+        # A checkpoint fixes its partition count for good, so this leaves room to grow.
+        defaults[SHUFFLE_PARTITIONS] = str(2 * cores(spark))
     elif checkpoint_uri.startswith("file:"):
         defaults |= _ONE_MACHINE_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -11,7 +11,8 @@ from tidemill.session import cores, settings, shuffle_partitions
 from tidemill.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": "100000"}
+# A large batch is spread over several files, each small enough to be read back whole.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": "1000000"}
 
 
 class BatchTextFiles:

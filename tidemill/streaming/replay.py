@@ -18,6 +18,7 @@ from tidemill.streaming.job import StreamJob
 # caches and what a failure costs.
 BYTES_PER_TRIGGER = "spark.tidemill.bytesPerTrigger"
 _DEFAULT_BYTES_PER_CORE = 256 << 20
+_SLICE_FILES_PER_CORE = 4
 
 
 def trigger_limit(spark: SparkSession) -> int:
@@ -82,8 +83,10 @@ def _cuts(recordings: Sequence[Recording], slices: int, batch_seconds: int) -> l
 def _write_slices(recordings: Sequence[Recording], cuts: list[int], folder: Location) -> None:
     second = F.unix_seconds("received_at")
     passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= second)
+    # Rows in no order give every task a file in every slice, so there must not be too many tasks.
+    tasks = _SLICE_FILES_PER_CORE * cores(folder.spark)
     for number, source in enumerate(recordings):
-        sliced = source.table().withColumn("slice", F.size(passed))
+        sliced = source.table().coalesce(tasks).withColumn("slice", F.size(passed))
         sliced.write.partitionBy("slice").parquet((folder / str(number)).path)
 
 
