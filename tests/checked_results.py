@@ -377,9 +377,9 @@ def outcomes_per_minute(data_dir):
         "elevator_events": _event_outcome,
         "regression_lines": _point_outcome,
     }
-    for origin, judge in outcome_of.items():
+    for origin, classify in outcome_of.items():
         for minute, rows in plain.grouped(plain.table(data_dir, origin), _minute).items():
-            for outcome, n in Counter(map(judge, rows)).items():
+            for outcome, n in Counter(map(classify, rows)).items():
                 yield origin, minute, outcome, n, n / len(rows)
 
 

@@ -1,6 +1,7 @@
 """What jobs do besides their final result: state, side outputs, displays and failures.
 
-Each step builds a new job object on the same folder, as a restarted application would.
+Each step builds a new job object on the same folder, as a restarted application would. All
+lines and messages are made up.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tidemill.plans.words.cumulative import (
     ExpiringWordCounts,
     RunningWordCount,
 )
-from tidemill.plans.words.custom import BatchAction, StatefulMapping
+from tidemill.plans.words.custom import BatchAction, StatefulMapping, WindowFold
 from tidemill.plans.words.estimates import FrequentWords
 from tidemill.plans.words.per_batch import LineCounts, SqlPerBatch, WordCountFiles, WordRows
 from tidemill.plans.words.sliding import SlidingWordCounts
@@ -349,6 +350,17 @@ def test_every_payload_can_be_restored_from_the_archive(spark, folder, odd_dir):
     assert_same_rows(replay(job, *sources).select(restored), payloads)
 
 
+def test_a_python_reducer_folds_windows_across_triggers(folder, inbox):
+    def letters(left: str, right: str) -> str:
+        return "".join(sorted(left + right))
+
+    lines, options = inbox(), {"groups": ["sender"], "windows": SlidingWindows(4, 2)}
+    lines.feed(WindowFold(folder, letters, **options), line(0, "c"), line(1, "a"), line(1.5, None))
+    lines.feed(job := WindowFold(folder, letters, **options), line(2, "b"), line(3, "", None))
+    of_terminal = [(at(-2), "term", "ac"), (at(0), "term", "abc"), (at(2), "term", "b")]
+    assert_same_rows(job.result(), [*of_terminal, (at(0), None, ""), (at(2), None, "")])
+
+
 def line_counter(**options) -> KeyedState:
     def count(record, state):
         if record.line == "bye":

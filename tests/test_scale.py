@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, files_under, line, plan_of, rows_of, sql_rows
 from tests.odd_rows import at
+from tidemill.operators import folding
 from tidemill.operators.batch_sql import sql_per_batch
 from tidemill.operators.frames import FEW_ROWS, gathered_if_few, in_order, small_frame
 from tidemill.operators.joins import look_up
@@ -97,6 +98,14 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, at_most, broadcast):
         assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("groups_in_memory", [3, 1000])
+def test_a_python_reducer_folds_hot_and_rare_groups(spark, monkeypatch, groups_in_memory):
+    monkeypatch.setattr(folding, "_GROUPS_IN_MEMORY", groups_in_memory)
+    rows = spark.range(50_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id % 50) key", "id")
+    folded = folding.fold_by(rows, ["key"], "id", lambda left, right: left + right)
+    assert_same_rows(folded, rows_of(rows.groupBy("key").sum("id")))
+
+
 def test_the_totals_of_a_hot_word_come_from_many_tasks(spark):
     schema = "batch_start timestamp, word string, n bigint, total bigint"
     totals = count_up(small_frame(spark, [(at(0), "hot", 2_000_000, 2_000_005)], schema), "word")

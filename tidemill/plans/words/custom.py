@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemill.operators.folding import Reducer, fold_by, fold_few
 from tidemill.operators.frames import small_frame, union_all
 from tidemill.operators.windows import SlidingWindows, watermarked
 from tidemill.plans.words.per_batch import SqlPerBatch
@@ -18,6 +20,7 @@ from tidemill.streaming.batched import BatchedJob, Batches
 from tidemill.streaming.job import AggregateJob, StreamJob, write_with_state
 from tidemill.streaming.keyed_state import KeyedState
 from tidemill.streaming.replay import replay
+from tidemill.streaming.sliding import SlidingJob
 
 
 class BatchAction(BatchedJob):
@@ -75,6 +78,37 @@ class WindowAggregates(AggregateJob):
         return self.windows.aggregate(watermarked(rows), self.groups, self.aggregates)
 
 
+class WindowFold(SlidingJob):
+    """Reduces a column over each sliding window and group with any Python `Reducer`.
+
+    Where Spark has an aggregate for the purpose, `WindowAggregates` is much faster.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        reducer: Reducer,
+        value: str = "line",
+        groups: Sequence[str] = (),
+        windows: SlidingWindows | None = None,
+        layout: str = LINES,
+    ) -> None:
+        self.reducer = reducer
+        self.value = value
+        self.keys = groups
+        columns = StructType.fromDDL(layout)
+        self.value_type = columns[value].dataType
+        self.pane_schema = StructType([columns[name] for name in (*groups, value)]).toDDL()
+        self.schema = f"window_start timestamp, {self.pane_schema}"
+        super().__init__(folder, windows)
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return fold_by(rows, ["batch_start", *self.keys], self.value, self.reducer)
+
+    def reducers(self) -> list[Column]:
+        return [fold_few(self.value, self.value_type, self.reducer)]
+
+
 class StatefulMapping(StreamJob):
     """Runs a `KeyedState` function over a stream and stores what it emits."""
 
