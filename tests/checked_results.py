@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
@@ -141,8 +142,8 @@ def scores_of_other_topics(data_dir):
     versions = list(plain.online_regression(by_role.get(True, [])))
 
     def predict(row) -> float:
-        known = [v.weights for v in versions if v.start <= row.received_at]
-        return row.x @ known[-1] if known else 0.0
+        known = bisect_right(versions, row.received_at, key=lambda v: v.start)
+        return row.x @ versions[known - 1].weights if known else 0.0
 
     scored = plain.grouped(by_role.get(False, []), lambda row: (row.topic, _minute(row)))
     for key, rows in scored.items():
