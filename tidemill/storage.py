@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -133,6 +133,18 @@ def scratch_folder(spark: SparkSession, name: str) -> Location:
     if not shared:
         if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="tidemill-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _folder_of_this_machine()
     return Location(spark, shared) / f"{name}-{uuid.uuid4().hex[:12]}"
+
+
+def working_folder(spark: SparkSession, name: str) -> Location:
+    """Make a new scratch folder for intermediate tables, which goes when the application ends."""
+    folder = scratch_folder(spark, name)
+    folder.make_folder()
+    folder._file_system.deleteOnExit(folder._handle)
+    return folder
+
+
+@cache
+def _folder_of_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tidemill-")
