@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.llm import tables
+from tidemill.llm.bpe import TreeCodec, decode_ids, encode_texts
 from tidemill.llm.exact_dedup import mark_copies
+from tidemill.llm.language_id import identify_languages, sample_references
+from tidemill.llm.language_model import score_texts, train_language_model
 from tidemill.llm.mixing import cyclic_weights, plan_mix
+from tidemill.llm.quality import assess_quality, fit_references
 from tidemill.llm.sharding import assign_shards
+from tidemill.llm.simhash import group_near_copies
 from tidemill.llm.texts import utf8
 from tidemill.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from tidemill.llm.warc import index_pages, read_archives, write_archives
+from tidemill.storage import working_folder
 
 URL_RULES = (
     ("net", "/", BLOCK),
@@ -20,6 +27,7 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +37,40 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(tables.pages(spark, data_dir), rules).drop("url")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document against language references that are learned from them all."""
+    docs = tables.documents(spark, data_dir)
+    return assess_quality(docs, fit_references(docs)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reference_lang",
+        "class_distance",
+        "word_distance",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that is trained on six sevenths of them."""
+    docs, held_out = tables.documents(spark, data_dir), _fold(7) == 2
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into `SHARDS` shards of nearly equal bytes.
 
@@ -61,7 +103,48 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(tables.documents(spark, data_dir))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document by `VOCABULARY`, and give digests of both results."""
+    return tokenised(tables.documents(spark, data_dir)).drop("ids")
+
+
+def tokenised(docs: DataFrame) -> DataFrame:
+    """Return each row's token ``ids``, their number, and digests of them and of their decoding."""
+    codec = TreeCodec.load(VOCABULARY)
+    return decode_ids(encode_texts(docs.select("doc_id", "text"), codec), codec).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of every document a mix by `SOURCE_WEIGHTS` takes."""
     docs = tables.documents(spark, data_dir)
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).usage()
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, storing equal payloads once, and list what reading it back finds."""
+    folder = working_folder(spark, "pages") / "archives"
+    write_archives(tables.pages(spark, data_dir), folder)
+    return index_pages(read_archives(folder))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from references sampled from four fifths of them."""
+    docs, held_out = tables.documents(spark, data_dir), _fold(5) == 0
+    predicted = identify_languages(docs, sample_references(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and its group of near duplicates."""
+    return group_near_copies(tables.documents(spark, data_dir))
+
+
+def _fold(folds: int) -> Column:
+    """Deal documents into folds by their id. One without an id is in none, so is never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))

@@ -42,7 +42,8 @@ def per_batch(function: Callable[..., Iterable], result: str, *columns: Column)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.array(function(*(array.to_pylist() for array in arrays)), arrow_type)
+        values = (array.to_numpy(zero_copy_only=False).tolist() for array in arrays)
+        return pa.array(function(*values), arrow_type)
 
     return F.arrow_udf(apply, result)(*columns)
 
