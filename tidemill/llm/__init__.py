@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are rows with ``doc_id`` and ``text``, and for some operators ``lang`` or ``source``. Web
-pages are rows with ``page_id``, ``url`` and ``html``. Nothing else in Tidemill imports this package.
+pages are rows with ``page_id``, ``url`` and ``html``.
 """
 
 import sys

@@ -30,6 +30,7 @@ LEAF_LENGTH = 2048
 
 # The two kinds of firm cut: white space after anything else, punctuation after a letter or digit.
 _BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
+_PARTIAL = "\N{REPLACEMENT CHARACTER}"
 # tiktoken's own matcher runs out of stack on a very long run of white space.
 _LONGEST_MATCHED_AT_ONCE = 1 << 16
 
@@ -48,7 +49,9 @@ class TreeCodec:
             self._closes[rank], self._opens[rank] = _cuts_beside(token)
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, leaf_length: int = LEAF_LENGTH) -> TreeCodec:
+    def load(
+        cls, name: str, folder: str | None = None, leaf_length: int = LEAF_LENGTH
+    ) -> TreeCodec:
         """Read a ``.tiktoken`` file from ``folder``, which defaults to ``$TOKENIZER_DIR``."""
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
         pairs = (line.split() for line in lines if line)
@@ -93,7 +96,9 @@ class TreeCodec:
         return self._encoding("(?s).+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 def encode_texts(docs: DataFrame, codec: TreeCodec) -> DataFrame:
@@ -103,14 +108,18 @@ def encode_texts(docs: DataFrame, codec: TreeCodec) -> DataFrame:
     special tokens are ordinary text. Every row stays, repeated or not, and so do its columns,
     except one named ``ids``. No documents give no rows.
     """
-    ids = per_row(lambda data: codec.encode(data.decode(errors="replace")), "array<int>", utf8("text"))
-    return docs.withColumn("ids", ids)
+
+    def encode(data: bytes) -> list[int]:
+        return codec.encode(data.decode(errors="replace"))
+
+    return docs.withColumn("ids", per_row(encode, "array<int>", utf8("text")))
 
 
 def decode_ids(rows: DataFrame, codec: TreeCodec) -> DataFrame:
-    """Add or replace ``decoded``, the bytes of ``ids``. Null is empty; an unknown id is an error."""
+    """Add or replace ``decoded``, the bytes of ``ids``. Null is empty; unknown ids fail."""
     ids = F.coalesce("ids", F.array().cast("array<int>"))
-    return rows.withColumn("decoded", per_row(lambda some: codec.decode(some.tolist()), "binary", ids))
+    decoded = per_row(lambda some: codec.decode(some.tolist()), "binary", ids)
+    return rows.withColumn("decoded", decoded)
 
 
 def _cuts_beside(token: bytes) -> tuple[int, int]:
@@ -118,9 +127,9 @@ def _cuts_beside(token: bytes) -> tuple[int, int]:
 
     Part of a character could belong to any, so it allows none.
     """
-    text = token.decode(errors="replace") or "�"
+    text = token.decode(errors="replace") or _PARTIAL
     first, last = text[0], text[-1]
-    closes = _BEFORE_SPACE * (last != "�" and not last.isspace())
+    closes = _BEFORE_SPACE * (last != _PARTIAL and not last.isspace())
     closes |= _BEFORE_PUNCTUATION * (unicodedata.category(last)[0] in "LN")
     opens = _BEFORE_SPACE * (first in string.whitespace)
     opens |= _BEFORE_PUNCTUATION * (unicodedata.category(first)[0] == "P")

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    """Tell whether every node has either one edge to a lesser node or only edges to greater ones."""
+    """Tell whether every node has a single edge to a lesser node, or only edges to greater."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     roles = F.sum("is_high") + F.max(1 - F.col("is_high"))
     return ends.groupBy("node").agg(roles.alias("roles")).where("roles > 1").count() == 0

@@ -15,7 +15,7 @@ _SALTS = 1024
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder and read them from there, where no lost executor harms them."""
+    """Write rows to the shared folder and read them from there, safe from lost executors."""
     path = (working_folder(rows.sparkSession, name) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -80,7 +80,8 @@ def running_total(
     ranges = rows.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id())
     ranges = stored(ranges.withColumn("group", group), "ranges")
 
-    earlier = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy("group").orderBy("range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy("range", "group")
         .agg(F.sum(weight).alias("carried"))

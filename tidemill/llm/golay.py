@@ -67,7 +67,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = [(indices[0][:, a] << _INDEX_BITS | indices[1][:, b]) << _INDEX_BITS | indices[2][:, c]]
     valid = [exist[0][:, a] & exist[1][:, b] & exist[2][:, c]]
     for kind, (equal, near) in enumerate(permutations(range(3), 2), start=1):
-        keys.append(kind << 3 * _INDEX_BITS | segments[equal][:, None] << _INDEX_BITS | indices[near])
+        exact = kind << 2 * _INDEX_BITS | segments[equal][:, None]
+        keys.append(exact << _INDEX_BITS | indices[near])
         valid.append(exist[near])
     chosen = np.hstack(valid)
     return np.hstack(keys)[chosen], np.repeat(fingerprints, chosen.sum(axis=1))

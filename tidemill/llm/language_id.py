@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes]) -> DataFra
 
 
 def normalised(data: bytes) -> bytes:
-    """Lower-case a text, and reduce ASCII other than letters to single spaces; empty if no letter."""
+    """Lower-case a text and reduce ASCII non-letters to single spaces; empty if no letter."""
     text = data.decode(errors="replace")
     if not any(map(str.isalpha, text)):
         return b""

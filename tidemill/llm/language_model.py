@@ -90,12 +90,12 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         part = encoded.where(F.pmod("draw", F.lit(training.cycles)) == cycle)
         part = part.repartition(trainers, "draw").sortWithinPartitions("draw").select("ids")
         rate = training.rate / math.sqrt(cycle + 1)
-        parameters = parameters + _mean_change(part, network, parameters, rate, [training.seed, cycle])
+        parameters += _mean_change(part, network, parameters, rate, [training.seed, cycle])
     return LanguageModel(counts, tokens, distinct, listed, network, parameters)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every row of ``docs``.
+    """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every row.
 
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
     that of an add-one unigram model. ``n_known`` counts the tokens seen in training. A null or
@@ -135,8 +135,9 @@ def _tokens(data: bytes) -> list[bytes]:
 def _commonest(counts: DataFrame, limit: int) -> dict[bytes, int]:
     """Fetch the commonest short words in order, having first found the count that they reach."""
     short = counts.where(F.octet_length("word") <= _LONGEST_LISTED_BYTES)
+    magnitudes = short.groupBy(F.length(F.bin("n")) - 1).count().collect()
     words, least = 0, 0
-    for magnitude, count in sorted(short.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
+    for magnitude, count in sorted(magnitudes, reverse=True):
         if words < limit:
             words, least = words + count, 1 << magnitude
     top = short.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
@@ -153,12 +154,12 @@ def _mean_change(
         texts = ([np.frombuffer(ids, "<u2") for ids in b["ids"].to_pylist()] for b in batches)
         own, own_seed = parameters.copy(), [*seed, TaskContext.get().partitionId()]
         if seen := network.train(own, map(network.stream, texts), rate, own_seed):
-            columns = [np.arange(len(own)), np.full(len(own), seen), *(own - parameters).T]
+            columns = [np.arange(len(own)), np.full(len(own), float(seen)), *(own - parameters).T]
             yield pa.record_batch(columns, ["row", "seen", *names])
 
-    changes = part.mapInArrow(train, "row bigint, seen bigint, " + ", ".join(f"{x} float" for x in names))
-    means = [(F.sum(F.col(x).cast("double") * F.col("seen")) / F.sum("seen")).alias(x) for x in names]
-    averaged = changes.groupBy("row").agg(*means).toArrow()
+    layout = ", ".join(["row bigint", "seen double", *(f"{x} float" for x in names)])
+    means = [(F.sum(F.col(x) * F.col("seen")) / F.sum("seen")).alias(x) for x in names]
+    averaged = part.mapInArrow(train, layout).groupBy("row").agg(*means).toArrow()
     change = np.zeros_like(parameters)
     change[averaged["row"].to_numpy()] = np.column_stack([averaged[x].to_numpy() for x in names])
     return change

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -40,7 +41,8 @@ class LogBilinear:
         _, firsts, self._class_of = np.unique(bins, return_index=True, return_inverse=True)
         self._class_bounds = [*firsts, len(counts)]
         self._class_shares = np.bincount(self._class_of, self._word_shares)
-        self._part_ends = np.cumsum([len(counts) + 1, context * dimensions, len(firsts), len(counts)])
+        part_rows = [len(counts) + 1, context * dimensions, len(firsts), len(counts)]
+        self._part_ends = np.cumsum(part_rows)
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         parameters = np.zeros((self._part_ends[-1], self.dimensions), np.float32)
@@ -66,9 +68,10 @@ class LogBilinear:
             order = np.argsort(targets.astype(np.uint16), kind="stable")
             cuts = np.searchsorted(targets[order], self._class_bounds)
             order = order[: cuts[-1]]
-            predicted, targets = self._predicted(embeddings[piece], positions)[order], targets[order]
+            targets = targets[order]
+            predicted = self._predicted(embeddings[piece], positions)[order]
             scores = _log_softmax_at(class_vectors, predicted, self._class_of[targets])
-            for first, last, low, high in zip(self._class_bounds, self._class_bounds[1:], cuts, cuts[1:]):
+            for (first, last), (low, high) in zip(pairwise(self._class_bounds), pairwise(cuts)):
                 scores[low:high] += _log_softmax_at(
                     word_vectors[first:last], predicted[low:high], targets[low:high] - first
                 )
@@ -76,7 +79,7 @@ class LogBilinear:
         return result
 
     def train(
-        self, parameters: np.ndarray, streams: Iterable[np.ndarray], rate: float, seed: Sequence[int]
+        self, parameters: np.ndarray, streams: Iterable[np.ndarray], rate: float, seed: list[int]
     ) -> int:
         """Improve the parameters in place by one pass of AdaGrad; return the number of tokens."""
         random = np.random.default_rng(seed)
@@ -99,8 +102,8 @@ class LogBilinear:
                 for vectors, energy, label_of, thresholds in heads:
                     draws = random.random((len(targets) // _TOKENS_SHARING_NOISE, _NOISE_SAMPLES))
                     noise = np.searchsorted(thresholds, draws)
-                    towards, rows, gradients = contrast(predicted, vectors, label_of[targets], noise)
-                    _ascend(vectors, energy, rows, gradients, rate)
+                    towards, rows, moves = contrast(predicted, vectors, label_of[targets], noise)
+                    _ascend(vectors, energy, rows, moves, rate)
                     pull += towards
                 pull[~real] = pull[:, -1] = 0
 
@@ -150,7 +153,8 @@ def contrast(
     fooled = believed(runs @ noise_vectors.mT)
     towards = missed * true_vectors - (fooled @ noise_vectors).reshape(predicted.shape)
     away = (fooled.mT @ runs).reshape(noise.size, -1)
-    return towards, np.concatenate([truth, noise.ravel()]), np.concatenate([missed * predicted, -away])
+    rows = np.concatenate([truth, noise.ravel()])
+    return towards, rows, np.concatenate([missed * predicted, -away])
 
 
 def _ascend(

@@ -91,8 +91,9 @@ def plan_mix(
     waiting = sized.where((size > 0) & (F.col("target") > 0))
     queues = running_total(waiting, size, ["draw", "digest", "serial"], within=["queue"])
     sent = F.col("epoch") * F.col("source_size") + F.col("running")
+    finish = sent / F.col("target")
     uses = queues.withColumn("epoch", F.explode(F.lit(list(range(max_epochs))))).select(
-        "serial", "digest", "queue", "size", sent.alias("sent"), (sent / F.col("target")).alias("finish")
+        "serial", "digest", "queue", "size", sent.alias("sent"), finish.alias("finish")
     )
     schedule = (
         running_total(uses, size, ["finish", "queue", "sent"])

@@ -44,6 +44,7 @@ def assign_shards(
         raise ValueError("give either a positive target_bytes or a positive number of shards")
     points = packed(
         rows,
+        shard=F.lit(0),
         weight=F.greatest(F.col(size).cast("bigint"), F.lit(0)),
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
         identity=F.array(F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id()),
@@ -54,7 +55,7 @@ def assign_shards(
     leaves = shards or max(1, math.ceil(total / target_bytes))
 
     nodes = _with_tie_breaks(points, heavier_than=tolerance * total / leaves)
-    nodes = nodes.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    nodes = nodes.withColumn("leaves", F.lit(leaves))
     for _ in range((leaves - 1).bit_length()):
         nodes = stored(_split(nodes, spans, total / leaves, leaves), "tree-level")
     slots = running_total(nodes, F.lit(1), ["point", "identity"], within=["shard"])
@@ -78,7 +79,9 @@ def write_shards(docs: DataFrame, assigned: DataFrame, keys: Sequence[str], path
     )
 
 
-def _split(nodes: DataFrame, spans: list[float | None], leaf_bytes: float, leaves: int) -> DataFrame:
+def _split(
+    nodes: DataFrame, spans: list[float | None], leaf_bytes: float, leaves: int
+) -> DataFrame:
     """Halve every node, which stands for ``leaves`` shards from ``shard`` on.
 
     Weight is summed across all nodes in order, so each cut aims at a multiple of ``leaf_bytes``

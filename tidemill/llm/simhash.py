@@ -7,8 +7,8 @@ spans its verified links, so a crowd of near copies yields fewer links than it h
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +44,10 @@ def group_near_copies(
     signed = _signed(docs, shingle_words)
     members = stored(_members(signed, max_distance), "members")
     named = look_up(members.drop("first"), _firsts(members), "root", F.col("fingerprint"))
-    names = stored(named.select("fingerprint", F.col("first.doc_id").alias("component_id")), "names")
-    return look_up(signed, names, "fingerprint", F.col("serial")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    names = named.select("fingerprint", F.col("first.doc_id").alias("component_id"))
+    grouped = look_up(signed, stored(names, "names"), "fingerprint", F.col("serial"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(
@@ -70,8 +70,9 @@ def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     def of_text(data: bytes) -> int:
         words = data.lower().split()
-        shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(_HASH_SEED)), "u8")
+        shifted = (words[at:] for at in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
         votes = np.zeros(64, np.int64)
         for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
             bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))

@@ -1,6 +1,6 @@
 """Writing web pages to ``.warc.gz`` archives, and reading archives in parallel by byte ranges.
 
-Tasks open the files through PyArrow, so the folder may be on a shared disk, HDFS or an object store.
+Tasks open the files through PyArrow, so they may be on a shared disk, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ _PAGE_ID = "X-Page-ID"
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 # The digits that conv() writes in base 32, and those of RFC 4648.
-_CONV_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _LEAST_RANGE_BYTES, _MOST_RANGE_BYTES = 1 << 20, 128 << 20
 _BATCH_BYTES = 2 << 20
 
@@ -154,7 +155,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("page_id", "identity")).alias("winner"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    captures = look_up(captures, stored(repeated, "repeated-payloads"), "content", F.col("identity"))
+    captures = look_up(captures, stored(repeated, "repeats"), "content", F.col("identity"))
     revisits = ~F.col("page_id").eqNullSafe(F.col("winner.page_id"))
     return captures.select(
         "page_id",

@@ -20,7 +20,7 @@ _INFLATE_BYTES = 1 << 13
 
 
 class Member(NamedTuple):
-    """The bytes ``start`` to ``end`` of a file. Field names are lower case; damage has no fields."""
+    """The bytes ``start`` to ``end`` of a file. Field names are lower case; damage has none."""
 
     start: int
     end: int
@@ -37,8 +37,9 @@ class Member(NamedTuple):
 def gzipped_record(fields: Mapping[str, object], block: bytes, level: int = 6) -> bytes:
     """Return one record as a gzip member. Fields that are None are left out."""
     fields = {**fields, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    return gzip.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *lines]).encode()
+    return gzip.compress(header + _BLANK_LINE + block + _BLANK_LINE, level, mtime=0)
 
 
 class Archive:
