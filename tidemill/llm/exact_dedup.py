@@ -64,7 +64,10 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
     summaries = digests.groupBy(F.spark_partition_id() % _SUMMARY_MERGERS).agg(
         F.expr(f"approx_top_k_accumulate(xxhash64(digest), {counters})").alias("summary")
     )
-    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
+    # Without a key, tasks that got no summary would send an empty one, which Spark cannot encode.
+    merged = summaries.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary")
+    )
     candidates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})")))
     verified = (
         digests.join(F.broadcast(candidates), F.xxhash64("digest") == F.col("item"), "left_semi")
