@@ -4,22 +4,18 @@ from __future__ import annotations
 
 import os
 import signal
-import socket
-from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import assert_same_rows, line, rows_of
 from tests.odd_rows import at
-from tidemill.cli import inputs, main, run
+from tidemill.cli import main, run
 from tidemill.cli.commands import COMMANDS, Streaming
 from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.cumulative import RunningWordCount
-from tidemill.plans.words.per_batch import SqlPerBatch
 from tidemill.session import settings
 from tidemill.sinks.display import Console
 from tidemill.sources import layouts
-from tidemill.sources.connections import SocketConnection
 
 STREAMING_COMMANDS = [name for name, command in COMMANDS.items() if isinstance(command, Streaming)]
 
@@ -51,8 +47,8 @@ def test_a_command_without_its_source_is_refused(name, capsys):
         ("sql-word-count --socket 9999", "expected HOST:PORT"),
         ("sql-word-count --socket h:1 --batch-seconds 0", "not a positive whole number"),
         ("queue-preview --host h --queue stat", "required: --username, --password-file"),
-        ("kmeans-train-and-score --spool s", "required: --directory"),
-        ("receive broker_deliveries --broker tcp://h", "required: --topic"),
+        ("kmeans-train-and-score --socket h:1", "required: --directory"),
+        ("broker-redelivery-dedup --broker tcp://h", "required: --topic"),
     ],
 )
 def test_complaints_name_the_problem(command_line, complaint, capsys):
@@ -122,29 +118,14 @@ def test_a_live_job_stops_cleanly_when_it_is_interrupted(spark, folder, tmp_path
     assert_same_rows(LogIndexer(folder).result().select("doc.source"), [("first",)])
 
 
-def test_two_sockets_are_counted_live_until_a_receiver_fails(
-    spark, folder, tmp_path, monkeypatch, capsys
-):
-    def connect(host: str, port: int) -> SocketConnection:
-        """Send one line, refuse to connect again, and break once both lines have been counted."""
-        if not (sent := tmp_path / host).exists():
-            sent.touch()
-            ours, theirs = socket.socketpair()
-            with theirs:
-                theirs.sendall(f"to be or {host}\n".encode())
-            return SocketConnection(ours, host)
-        commits = tmp_path.glob("job/checkpoint/commits/[0-9]*")
-        taken = (tmp_path / f"job/checkpoint/sources/0/{commit.name}" for commit in commits)
-        done = sum(files.read_text().count("path") for files in taken) == 2
-        raise ValueError("broken for good") if done else ConnectionRefusedError
-
-    monkeypatch.setattr(inputs, "SocketConnection", SimpleNamespace(open=connect))
-    with pytest.raises(Exception, match="broken for good"):
-        main(["sql-word-count", "--socket", "a:1", "--socket", "b:1", "--folder", folder.path])
-    assert not spark.streams.active
-    counts = SqlPerBatch(folder).result().groupBy("word").sum("total")
-    assert_same_rows(counts, [("to", 2), ("be", 2), ("or", 2), ("a", 1), ("b", 1)])
-    assert '{"word":"b","total":1}' in capsys.readouterr().out
+def test_a_topic_is_previewed_through_an_installed_connector(spark, folder, inbox, capsys):
+    deliveries = inbox("broker_deliveries")
+    deliveries.land((1, at(0), "mqtt", "plant/a", None, False, b"ping"))
+    files = deliveries.recording.location.path
+    connector = ["--connector=parquet", f"--connector-option=path={files}"]
+    subscription = ["--broker=tcp://broker.invalid", "--topic=plant/#"]
+    main(["mqtt-topic-preview", *subscription, *connector, "--folder", folder.path, "--drain"])
+    assert '{"delivery_id":1,"value":"ping"}' in capsys.readouterr().out
 
 
 def test_the_result_of_a_job_can_be_read_back_without_its_source(spark, folder, inbox, tmp_path):

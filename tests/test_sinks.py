@@ -1,13 +1,9 @@
-"""Databases and search services, with an embedded database and stand-ins that use no network."""
+"""Databases and index connectors, played by an embedded database and by file formats."""
 
 from __future__ import annotations
 
-import json
 import uuid
-from pathlib import Path
-from urllib.error import HTTPError
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,8 +13,7 @@ from tidemill.operators.frames import small_frame
 from tidemill.plans.elevators.indexing import LosslessIndexer
 from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.per_batch import WordRows
-from tidemill.sinks.bulk import BulkEndpoint
-from tidemill.sinks.index import ConnectorIndex, SearchIndex
+from tidemill.sinks.index import ConnectorIndex
 from tidemill.sinks.jdbc import JdbcTable
 
 
@@ -76,72 +71,16 @@ def test_a_lost_task_does_not_stop_the_database_job(spark, folder, inbox, url):
     assert_same_rows(job.result(), [("a", "1"), ("a", "1")])
 
 
-def test_executors_send_documents_and_keep_the_receipts(folder, inbox, tmp_path):
-    def service(request) -> bytes:
-        Path(tmp_path, f"{uuid.uuid4()}.request").write_bytes(request.data)
-        sent = list(map(json.loads, request.data.splitlines()))
-        refusal = {"status": 400, "error": {"type": "mapping"}}
-        answers = (
-            {**action["index"], **(refusal if doc["floor"] == "B1" else {"status": 201})}
-            for action, doc in zip(sent[::2], sent[1::2])
-        )
-        return json.dumps({"items": [{"index": answer} for answer in answers]}).encode()
-
-    index = SearchIndex(BulkEndpoint("http://search.invalid/lifts", send=service), folder / "sent")
-    events = [(1, at(0), None, '{"floor":\n3,"é":0}'.encode()), (2, at(0), None, b'{"floor":"B1"}')]
-    inbox("elevator_events").feed(job := LosslessIndexer(folder, index), *events)
-
-    assert_same_rows(job.result(), [("1", 201, None), ("2", 400, '{"type": "mapping"}')])
-    (request,) = tmp_path.glob("*.request")
-    assert request.read_text().splitlines()[:2] == [
-        '{"index":{"_id":"1"}}',
-        '{"floor": 3,"é":0,"createTime":"2024-02-29T15:58:10Z"}',
-    ]
-
-
-class ScriptedService:
-    """Answers each request with the next step: an error, or a status for each document."""
-
-    def __init__(self, *steps) -> None:
-        self.steps = iter(steps)
-        self.requests = []
-
-    def __call__(self, request) -> bytes:
-        self.requests.append(request)
-        step = next(self.steps)
-        if isinstance(step, Exception):
-            raise step
-        answers = zip(request.data.decode(), step, strict=True)
-        items = [{"index": {"_id": doc_id, "status": status}} for doc_id, status in answers]
-        return json.dumps({"items": items}).encode()
-
-    def deliver(self, ids: str, **options) -> list[str]:
-        url = "http://search.invalid/x/"
-        endpoint = BulkEndpoint(url, first_pause_seconds=0, send=self, **options)
-        receipts = endpoint.deliver(iter([pa.record_batch({"action": [i.encode() for i in ids]})]))
-        return [doc_id for chunk in receipts for doc_id in chunk["doc_id"].to_pylist()]
-
-
-def http_error(status: int) -> HTTPError:
-    return HTTPError("http://search.invalid", status, "made up", None, None)
-
-
-def test_only_what_the_service_was_too_busy_for_is_sent_again():
-    service = ScriptedService(http_error(503), ConnectionResetError(), [201, 429], [200], [201])
-    assert service.deliver("abc", request_bytes=2) == ["a", "b", "c"]
-    assert [request.data for request in service.requests] == [b"ab", b"ab", b"ab", b"b", b"c"]
-    assert service.requests[0].full_url == "http://search.invalid/x/_bulk"
-
-
-def test_a_service_that_stays_busy_or_denies_access_fails_the_task():
-    with pytest.raises(ConnectionError, match="did not take 1 documents"):
-        ScriptedService([429], [429]).deliver("a", attempts=2)
-    with pytest.raises(HTTPError):
-        ScriptedService(http_error(401)).deliver("a")
-
-
 def test_a_connector_gets_the_fields_and_the_id(spark, folder, inbox):
     index = ConnectorIndex(spark, "orc", {"path": (folder / "remote").path})
     entry = "2024-02-29 15:58:00,215 WARN app.Router: lane slow"
     inbox("app_log_lines").feed(job := LogIndexer(folder, index), (7, 3, at(0), entry))
     assert rows_of(job.result()) == [("7:3", entry, "2024-02-29", "15:58:00", "WARN", "app.Router")]
+
+
+def test_a_connector_gets_json_text_as_the_document_itself(spark, folder, inbox):
+    remote = (folder / "remote").path
+    job = LosslessIndexer(folder, ConnectorIndex(spark, "text", {"path": remote}))
+    inbox("elevator_events").feed(job, (1, at(0), None, b'{"liftId":"a","floor":3} '))
+    document = {"liftId": "a", "floor": 3, "createTime": "2024-02-29T15:58:10Z", "doc_id": "1"}
+    assert spark.read.json(remote).first().asDict() == document

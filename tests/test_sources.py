@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 import os
-import socket
-import sys
 import time
-from types import SimpleNamespace
-from unittest.mock import MagicMock
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, forget_last_commit, rows_of
+from tests.odd_rows import at
+from tidemill.operators.centers import Clusters, OnlineRule
 from tidemill.operators.frames import small_frame
+from tidemill.plans.clustering.online import ClusterTrainer
+from tidemill.plans.logs.ingest import LogQuarantine, index_log_directory
 from tidemill.plans.words.custom import BatchAction
 from tidemill.plans.words.per_batch import WordCountFiles, WordRows
 from tidemill.session import settings
 from tidemill.sources import layouts
-from tidemill.sources.connections import AmqpConnection, MqttConnection, SocketConnection
 from tidemill.sources.kafka import KafkaTopics, as_events, as_messages
 from tidemill.sources.lines import directory_lines, socket_lines
-from tidemill.sources.receiving import receiving
-from tidemill.sources.recordings import recording
-from tidemill.sources.spool import Receiver
 
 
 def assert_layout(schema: StructType, layout: str) -> None:
@@ -39,9 +33,10 @@ def test_kafka_options():
         "subscribe": "chat,notes",
         "kafka.group.id": "team",
         "minPartitions": "4",
+        "maxOffsetsPerTrigger": "10000000",
         "startingOffsets": "earliest",
     }
-    assert len(KafkaTopics("k:9092", ["chat"]).reader_options()) == 2
+    assert len(KafkaTopics("k:9092", ["chat"]).reader_options()) == 3
     with pytest.raises(ValueError, match="at least one topic"):
         KafkaTopics("k:9092", [])
 
@@ -57,11 +52,9 @@ def test_kafka_records_take_the_declared_layouts(spark):
     assert as_events(messages).select("record_id").distinct().count() == 2
 
 
-def test_sockets_and_brokers_take_the_declared_layouts(spark):
-    assert_layout(socket_lines(spark, "host.invalid", 9999).schema, layouts.LINES)
-    assert_layout(from_arrow_schema(SocketConnection.schema), layouts.LINES)
-    assert_layout(from_arrow_schema(MqttConnection.schema), layouts.DELIVERIES)
-    assert_layout(from_arrow_schema(AmqpConnection.schema), layouts.DELIVERIES)
+def test_sockets_take_the_declared_layout(spark):
+    united = socket_lines(spark, [("one.invalid", 9999), ("two.invalid", 9999)])
+    assert_layout(united.schema, layouts.LINES)
 
 
 def test_directory_lines_are_numbered_in_file_order(spark, folder, tmp_path):
@@ -71,11 +64,7 @@ def test_directory_lines_are_numbered_in_file_order(spark, folder, tmp_path):
     (watched / "large.log").write_text("\n".join(large) + "\n")
     (watched / "small.log").write_bytes(b"a\r\n\xffb\nc")
     job = BatchAction(folder, lambda batches: batches.rows, layouts.FILE_LINES)
-    in_pieces = {
-        "spark.sql.files.maxPartitionBytes": "100",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
-    }
-    with settings(spark, in_pieces):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         job.drain(directory_lines(spark, str(watched)))
 
     files = {}
@@ -83,7 +72,7 @@ def test_directory_lines_are_numbered_in_file_order(spark, folder, tmp_path):
         files.setdefault(file_id, {})[line_no] = text
     few, many = sorted(files.values(), key=len)
     assert few == {1: "a", 2: "�b", 3: "c"}
-    assert list(many.values()) == large
+    assert many == dict(enumerate(large, start=1))
 
 
 def test_an_old_file_that_is_moved_in_later_is_read(spark, folder, tmp_path):
@@ -108,124 +97,31 @@ def test_a_repeated_trigger_keeps_its_arrival_time(spark, folder, tmp_path):
     assert rows_of(job.result()) == first
 
 
-def test_a_spooled_socket_feeds_a_job_across_reconnects(spark, folder, tmp_path):
-    sessions = [b"one two\r\nunfinished", ConnectionRefusedError(), "門\n".encode()]
-
-    def connect() -> SocketConnection:
-        if not sessions:
-            receiver.stop()
-        sent = sessions.pop(0) if sessions else ConnectionRefusedError()
-        if isinstance(sent, OSError):
-            raise sent
-        ours, theirs = socket.socketpair()
-        with theirs:
-            theirs.sendall(sent)
-        return SocketConnection(ours, "terminal")
-
-    spool = recording(spark, str(tmp_path / "spool here"), "socket_lines")
-    receiver = Receiver(connect, spool.location.uri)
-    receiver.run()
-
-    in_order = spool.table().orderBy("line_id").select("line")
-    assert rows_of(in_order) == [("one two",), ("unfinished",), ("門",)]
-    (job := WordRows(folder)).drain(spool.stream())
-    assert_same_rows(job.result().select("name"), zip(["one", "two", "unfinished", "門"]))
-
-
-def test_receivers_run_on_the_executors_until_their_block_ends(spark, tmp_path):
-    def connect() -> SocketConnection:
-        ours, theirs = socket.socketpair()
-        with theirs:
-            theirs.sendall(f"{os.getpid()}\n".encode())
-        return SocketConnection(ours, "terminal")
-
-    spool = recording(spark, str(tmp_path), "socket_lines")
-    with receiving([connect], spool.location) as receivers:
-        while not list(tmp_path.glob("*/[0-9]*.parquet")):
-            assert not receivers.done()
-            time.sleep(0.1)
-    assert receivers.done()
-    assert spool.table().first().line != str(os.getpid())
-
-
-def test_a_character_split_over_two_reads_stays_whole():
-    ours, theirs = socket.socketpair()
-    with ours, theirs:
-        connection, encoded = SocketConnection(ours, "t"), "門\n".encode()
-        assert connection.poll(0.01) == []
-        theirs.sendall(encoded[:1])
-        assert connection.poll(1) == []
-        theirs.sendall(encoded[1:])
-        assert connection.poll(1) == [("t", "門")]
-
-
-def test_messages_are_acknowledged_only_once_they_are_on_disk(tmp_path):
-    stored_at_acknowledgement = []
-
-    def acknowledge() -> None:
-        stored_at_acknowledgement.append(pq.read_table(tmp_path).num_rows)
-        if len(stored_at_acknowledgement) == 2:
-            receiver.stop()
-
-    connection = MagicMock(schema=AmqpConnection.schema, acknowledge=acknowledge)
-    connection.poll.return_value = [("amqp", "stat", None, False, b"x")] * 3
-    receiver = Receiver(lambda: connection, str(tmp_path), number=5, rows_per_file=3)
-    receiver.run()
-
-    assert stored_at_acknowledgement == [3, 6]
-    assert len(set(pq.read_table(tmp_path)["delivery_id"].to_pylist())) == 6
-    connection.close.assert_called_once()
-
-
-def test_a_spool_that_cannot_be_written_acknowledges_nothing(tmp_path):
-    connection = MagicMock(schema=SocketConnection.schema)
-    connection.poll.return_value = [("t", "x")]
-    receiver = Receiver(lambda: connection, str(tmp_path / "spool"), rows_per_file=1)
-    (tmp_path / "spool").rmdir()
-    with pytest.raises(FileNotFoundError):
-        receiver.run()
-    connection.acknowledge.assert_not_called()
-
-
-def test_amqp_deliveries_with_a_mock_client(monkeypatch):
-    pika = MagicMock()
-    pika.exceptions.AMQPError = LookupError
-    monkeypatch.setitem(sys.modules, "pika", pika)
-    connection = AmqpConnection("queue.invalid", "stat", "user", "secret")
-    channel = pika.BlockingConnection().channel()
-    _, deliver = channel.basic_consume.call_args.args
-    for tag, message_id in ((1, "17"), (2, "not-a-number")):
-        method = SimpleNamespace(delivery_tag=tag, redelivered=tag == 2)
-        deliver(channel, method, SimpleNamespace(message_id=message_id), b"x")
-
-    expected = [("amqp", "stat", 17, False, b"x"), ("amqp", "stat", None, True, b"x")]
-    assert connection.poll(0) == expected
-    connection.acknowledge()
-    connection.acknowledge()
-    channel.basic_ack.assert_called_once_with(2, multiple=True)
-    pika.BlockingConnection().process_data_events.side_effect = LookupError
-    with pytest.raises(ConnectionError):
-        connection.poll(0)
-
-
-def test_mqtt_deliveries_with_a_mock_client(monkeypatch):
-    paho = MagicMock()
-    monkeypatch.setitem(sys.modules, "paho.mqtt", paho)
-    connection = MqttConnection("tcp://broker.invalid", "plant/#", "client")
-    client = paho.client.Client()
-    client.loop.return_value = 0
-    client.on_connect(client)
-    labelled = SimpleNamespace(UserProperty=[("message_id", "9")])
-    message = SimpleNamespace(
-        topic="plant/a", payload=b"x", dup=0, mid=4, qos=1, properties=labelled
-    )
-    client.on_message(client, None, message)
-
-    assert client.connect.call_args.args == ("broker.invalid", 1883)
-    client.subscribe.assert_called_once_with("plant/#", qos=1)
-    assert connection.poll(0) == [("mqtt", "plant/a", 9, False, b"x")]
-    connection.acknowledge()
-    client.ack.assert_called_once_with(4, 1)
-    client.loop.return_value = 7
-    with pytest.raises(ConnectionError):
-        connection.poll(0)
+@pytest.mark.parametrize("bytes_per_trigger", [None, 1])
+def test_a_model_learned_from_a_directory_does_not_depend_on_the_triggers(
+    spark, folder, tmp_path, bytes_per_trigger
+):
+    watched = tmp_path / "vectors"
+    watched.mkdir()
+    for value, seconds in ((0, 0.1), (8, 1.1), (12, 1.6), (20, 2.1)):
+        (watched / str(value)).write_text(f"0,{value}\nno vector\n")
+        os.utime(watched / str(value), (0, at(seconds).timestamp()))
+    job = ClusterTrainer(folder, Clusters.at([[0.0]]), OnlineRule(decay=0.5))
+    job.drain(directory_lines(spark, str(watched), bytes_per_trigger))
+    versions = [(at(0), [0.0]), (at(1), [8.0]), (at(2), [30 / 2.25])]
+    assert_same_rows(job.history().select("batch_start", "center"), versions)
+    assert_same_rows(job.quarantine.read().select("line_id"), [(2,)] * 4)
+
+
+@pytest.mark.parametrize("split_bytes", ["1000", "128m"])
+def test_document_ids_do_not_depend_on_how_a_file_is_split(spark, folder, tmp_path, split_bytes):
+    watched = tmp_path / "logs"
+    watched.mkdir()
+    lines = (f"2024-02-29 15:58:00,215 WARN {n}: slow" if n % 7 else "?" for n in range(1, 301))
+    (watched / "a.log").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        index = index_log_directory(str(watched), folder / "index")
+        (job := LogQuarantine(folder / "rest")).drain(directory_lines(spark, str(watched)))
+    ids = index.selectExpr("substring_index(doc_id, ':', -1)", "doc.source")
+    assert_same_rows(ids, [(str(n), str(n)) for n in range(1, 301) if n % 7])
+    assert_same_rows(job.result().select("line_no"), zip(range(7, 301, 7)))

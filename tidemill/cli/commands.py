@@ -62,8 +62,6 @@ EVENT_TOPICS = Kafka("elevator_events", "--event-topics")
 ALL_BINARY = [TOPICS, SENSOR_TOPICS, DELIVERIES, EVENT_TOPICS]
 ALL_PARSED = [LOGS, SENSOR_TOPICS, EVENT_TOPICS, POINTS]
 
-RECEIVABLE = {source.recording: source for source in (LINES, POINTS, TEST_POINTS, DELIVERIES)}
-
 _SLIDING = [o.windows, o.display]
 _LINEAR = [o.point_size, o.descent, o.legacy]
 _CLUSTERS = [o.starting_centers, o.decay, o.legacy]

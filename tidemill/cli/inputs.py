@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.sources.connections import AmqpConnection, MqttConnection, SocketConnection
+from tidemill.sources.brokers import deliveries
 from tidemill.sources.kafka import KafkaTopics
 from tidemill.sources.layouts import EVENTS
-from tidemill.sources.lines import directory_lines
-from tidemill.sources.receiving import Connector
+from tidemill.sources.lines import directory_lines, socket_lines
 from tidemill.sources.recordings import LAYOUTS
 from tidemill.streaming.replay import trigger_limit
 
@@ -40,6 +37,9 @@ def key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+PAIRS = dict(type=key_value, action="append", default=[], metavar="KEY=VALUE")
+
+
 def secret(path: str) -> str:
     """Read a password from a file, which keeps it out of process listings."""
     try:
@@ -76,24 +76,12 @@ class Input(ABC):
     def missing(self, args: Namespace) -> list[str]:
         """Return the flags that a live run still needs."""
 
-
-class ReplayableInput(Input):
-    """A source that Spark can read, and read again, by itself."""
-
     @abstractmethod
     def stream(self, spark: SparkSession, args: Namespace) -> DataFrame: ...
 
 
-class SpooledInput(Input):
-    """A source that has to go through a receiver."""
-
-    @abstractmethod
-    def connectors(self, args: Namespace) -> list[Connector]:
-        """Return a way to open each connection that the flags ask for."""
-
-
 @dataclass(frozen=True)
-class Kafka(ReplayableInput):
+class Kafka(Input):
     topics_flag: str = "--topics"
 
     def add_flags(self, parser: ArgumentParser) -> None:
@@ -101,9 +89,7 @@ class Kafka(ReplayableInput):
         parser.add_argument(self.topics_flag, type=comma_list, help="Kafka topics, as NAME,...")
         parser.add_argument("--group", help="Kafka consumer group")
         parser.add_argument("--parallelism", type=positive, help="least number of reading tasks")
-        parser.add_argument(
-            "--kafka-option", type=key_value, action="append", default=[], metavar="KEY=VALUE"
-        )
+        parser.add_argument("--kafka-option", **PAIRS)
 
     def missing(self, args: Namespace) -> list[str]:
         return _absent(args, "--brokers", self.topics_flag)
@@ -118,7 +104,7 @@ class Kafka(ReplayableInput):
         return topics.events(spark) if LAYOUTS[self.recording] == EVENTS else topics.messages(spark)
 
 
-class Directory(ReplayableInput):
+class Directory(Input):
     def add_flags(self, parser: ArgumentParser) -> None:
         parser.add_argument("--directory", help="directory in which text files land")
 
@@ -129,7 +115,7 @@ class Directory(ReplayableInput):
         return directory_lines(spark, args.directory, trigger_limit(spark))
 
 
-class Socket(SpooledInput):
+class Socket(Input):
     def add_flags(self, parser: ArgumentParser) -> None:
         parser.add_argument(
             "--socket",
@@ -142,12 +128,12 @@ class Socket(SpooledInput):
     def missing(self, args: Namespace) -> list[str]:
         return _absent(args, "--socket")
 
-    def connectors(self, args: Namespace) -> list[Connector]:
-        return [partial(SocketConnection.open, *address) for address in args.socket]
+    def stream(self, spark: SparkSession, args: Namespace) -> DataFrame:
+        return socket_lines(spark, args.socket)
 
 
 @dataclass(frozen=True)
-class Broker(SpooledInput):
+class Broker(Input):
     """An MQTT topic or an AMQP queue; with both allowed, ``--queue`` selects the latter."""
 
     transports: tuple[str, ...] = ("mqtt", "amqp")
@@ -159,23 +145,24 @@ class Broker(SpooledInput):
         if "amqp" in self.transports:
             parser.add_argument("--host", help="AMQP broker, as HOST or HOST:PORT")
             parser.add_argument("--queue", help="AMQP queue")
-            parser.add_argument("--consumers", type=positive, default=1, help="how many share it")
         parser.add_argument("--username")
         parser.add_argument("--password-file", type=secret, help="file that holds the password")
+        parser.add_argument("--connector", help="the installed Spark source, if not mqtt or amqp")
+        parser.add_argument("--connector-option", **PAIRS)
 
     def missing(self, args: Namespace) -> list[str]:
         if self._uses_queue(args):
             return _absent(args, "--host", "--queue", "--username", "--password-file")
         return _absent(args, "--broker", "--topic")
 
-    def connectors(self, args: Namespace) -> list[Connector]:
-        login = args.username, args.password_file
+    def stream(self, spark: SparkSession, args: Namespace) -> DataFrame:
         if self._uses_queue(args):
-            return [partial(AmqpConnection, args.host, args.queue, *login)] * args.consumers
-        # The same folder resumes the same session at the broker.
-        owner = f"{args.folder}#{_value(args, '--number') or 0}"
-        client_id = f"tidemill{uuid.uuid5(uuid.NAMESPACE_URL, owner).hex[:15]}"
-        return [partial(MqttConnection, args.broker, args.topic, client_id, *login)]
+            transport, address = "amqp", {"host": args.host, "queue": args.queue}
+        else:
+            transport, address = "mqtt", {"broker": args.broker, "topic": args.topic}
+        login = {"username": args.username, "password": args.password_file}
+        options = {**address, **login, **dict(args.connector_option)}
+        return deliveries(spark, args.connector or transport, options)
 
     def _uses_queue(self, args: Namespace) -> bool:
         return "mqtt" not in self.transports or _value(args, "--queue") is not None

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.cli.inputs import comma_list, key_value, positive, secret
+from tidemill.cli.inputs import PAIRS, comma_list, positive, secret
 from tidemill.operators.centers import Clusters, OnlineRule
 from tidemill.operators.descent import Descent
 from tidemill.operators.frames import small_frame
@@ -19,9 +19,8 @@ from tidemill.operators.windows import SlidingWindows
 from tidemill.plans.clustering import online
 from tidemill.plans.regression import points
 from tidemill.plans.words.per_batch import WORD_COUNT
-from tidemill.sinks.bulk import BulkEndpoint
 from tidemill.sinks.display import Console, ExecutorLog, Transcript
-from tidemill.sinks.index import ConnectorIndex, SearchIndex
+from tidemill.sinks.index import ConnectorIndex
 from tidemill.sinks.jdbc import JdbcTable
 from tidemill.sources.layouts import CENTERS, MESSAGES, WORD_TOTALS
 from tidemill.sources.recordings import Recording
@@ -53,8 +52,6 @@ def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return Recording(Location(spark, path), layout).table()
 
 
-_PAIRS = dict(type=key_value, action="append", default=[], metavar="KEY=VALUE")
-
 statement = passed_on(statement=dict(default=WORD_COUNT, help="SQL on the tables words and lines"))
 strict = passed_on(strict=dict(action="store_true", help="stop at a bad row"))
 filters = passed_on(filters=dict(type=comma_list, required=True, help="MQTT filters, as A,B,..."))
@@ -135,7 +132,7 @@ def history(args: Namespace, spark: SparkSession) -> dict:
     jdbc_table=dict(default="words"),
     jdbc_user={},
     jdbc_password_file=dict(type=secret, help="file that holds the password"),
-    jdbc_option=_PAIRS,
+    jdbc_option=PAIRS,
 )
 def database(args: Namespace, spark: SparkSession) -> dict:
     if not args.jdbc_url:
@@ -146,19 +143,13 @@ def database(args: Namespace, spark: SparkSession) -> dict:
 
 
 @option(
-    index_url=dict(help="address of a search index; without it, a folder stands in"),
-    index_authorization_file=dict(type=secret, help="file that holds the Authorization header"),
-    index_format=dict(help="an installed Spark connector to index with instead"),
-    index_option=_PAIRS,
+    index_format=dict(help="an installed Spark connector; without it, a folder stands in"),
+    index_option=PAIRS,
 )
 def index(args: Namespace, spark: SparkSession) -> dict:
-    if args.index_format:
-        return {"index": ConnectorIndex(spark, args.index_format, dict(args.index_option))}
-    if not args.index_url:
+    if not args.index_format:
         return {}
-    credentials = args.index_authorization_file
-    endpoint = BulkEndpoint(args.index_url, {"Authorization": credentials} if credentials else {})
-    return {"index": SearchIndex(endpoint, Location(spark, args.folder) / "receipts")}
+    return {"index": ConnectorIndex(spark, args.index_format, dict(args.index_option))}
 
 
 @option(

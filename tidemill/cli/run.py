@@ -12,16 +12,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemill.cli.commands import COMMANDS, RECEIVABLE, Batch, Streaming
-from tidemill.cli.inputs import Input, ReplayableInput, SpooledInput, positive
+from tidemill.cli.commands import COMMANDS, Batch, Streaming
+from tidemill.cli.inputs import Input, positive
 from tidemill.plans.catalog import all_queries
 from tidemill.session import build_session
-from tidemill.sources.receiving import receiving
 from tidemill.sources.recordings import Recording, recording
-from tidemill.sources.spool import Receiver
 from tidemill.storage import Location
 from tidemill.streaming.job import StreamJob
-from tidemill.streaming.replay import replay, trigger_limit
+from tidemill.streaming.replay import replay
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,7 +46,6 @@ def parse(argv: Sequence[str] | None) -> Namespace:
         define = _define_streaming if isinstance(command, Streaming) else _define_batch
         define(add(name, command.job.__doc__), command)
     _define_query(add("query", "Run a query over a folder of recorded streams."))
-    _define_receive(add("receive", "Spool a socket, topic or queue for jobs, without Spark."))
 
     args = parser.parse_args(argv)
     missing = dict.fromkeys(flag for source in args.sources(args) for flag in source.missing(args))
@@ -84,16 +81,13 @@ def _define_streaming(parser: ArgumentParser, command: Streaming) -> None:
     parser.add_argument("--drain", action="store_true", help="stop once the present input is done")
     parser.add_argument("--result", action="store_true", help="only read back the result so far")
     _add_output_flag(parser)
-    if any(isinstance(source, SpooledInput) for source in command.inputs):
-        parser.add_argument("--spool", metavar="DATA_DIR", help="folder that 'receive' fills")
     if command.job.any_batch_length:
         parser.add_argument("--batch-seconds", type=positive, default=command.job.batch_seconds)
 
-    def sources(args: Namespace) -> list[Input]:
-        live = [] if args.replay or args.result else command.inputs
-        return [source for source in live if isinstance(source, ReplayableInput) or not args.spool]
+    def sources(args: Namespace) -> Sequence[Input]:
+        return [] if args.replay or args.result else command.inputs
 
-    parser.set_defaults(run=partial(_run_streaming, command), sources=sources, spool=None)
+    parser.set_defaults(run=partial(_run_streaming, command), sources=sources)
 
 
 def _run_streaming(command: Streaming, args: Namespace) -> None:
@@ -111,27 +105,11 @@ def _run_streaming(command: Streaming, args: Namespace) -> None:
 
 
 def _run_live(job: StreamJob, inputs: Sequence[Input], args: Namespace) -> None:
-    """Run a job, and any receivers that it needs, until it is stopped or one of them fails."""
+    """Run a job until it is stopped or fails."""
     stopping = threading.Event()
-    with _on_interrupt(stopping.set), ExitStack() as cleanup:
-        streams, receivers = [], []
-        for source in inputs:
-            if isinstance(source, ReplayableInput):
-                streams.append(source.stream(job.spark, args))
-                continue
-            spool = recording(job.spark, args.spool or f"{args.folder}/spool", source.recording)
-            spool.location.make_folder()
-            streams.append(spool.stream(trigger_limit(job.spark)))
-            if not args.spool:
-                running = receiving(source.connectors(args), spool.location, job.batch_seconds)
-                receivers.append(cleanup.enter_context(running))
-
-        query = job.start(*streams, until_drained=args.drain)
-        cleanup.callback(query.stop)
-        while not (query.awaitTermination(1) or stopping.is_set()):
-            for running in receivers:
-                if running.done():
-                    running.result()
+    with _on_interrupt(stopping.set):
+        streams = [source.stream(job.spark, args) for source in inputs]
+        job.run(*streams, until_drained=args.drain, stopping=stopping)
 
 
 @contextmanager
@@ -169,26 +147,6 @@ def _define_query(parser: ArgumentParser) -> None:
     )
 
 
-def _define_receive(parser: ArgumentParser) -> None:
-    parser.add_argument("stream", choices=RECEIVABLE)
-    parser.add_argument("--folder", required=True, help="data folder to fill: URI or absolute path")
-    parser.add_argument("--number", type=int, default=0, help="unique among a stream's receivers")
-    parser.add_argument("--batch-seconds", type=positive, default=1)
-    for source in RECEIVABLE.values():
-        source.add_flags(parser)
-
-    def run(args: Namespace) -> None:
-        connect, *others = RECEIVABLE[args.stream].connectors(args)
-        if others:
-            args.refuse("start one receiver per connection, each with its own --number")
-        folder = f"{args.folder}/{args.stream}.parquet"
-        receiver = Receiver(connect, folder, args.batch_seconds, args.number)
-        with _on_interrupt(receiver.stop):
-            receiver.run()
-
-    parser.set_defaults(run=run, sources=lambda args: [RECEIVABLE[args.stream]])
-
-
 def _add_output_flag(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="PATH", help="new folder for the result, else shown")
 

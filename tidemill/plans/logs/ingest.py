@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tidemill.operators.frames import sums
 from tidemill.operators.logs import DOCUMENT, DOCUMENT_FIELDS, NO_MATCH, NO_SOURCE, parse_log_lines
+from tidemill.sinks.tables import EpochTable
+from tidemill.sources.lines import directory_lines
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.indexing import IndexJob
-from tidemill.streaming.job import AppendJob, UpsertJob
-from tidemill.streaming.replay import replay
+from tidemill.streaming.job import StreamJob, UpsertJob
+from tidemill.streaming.replay import replay, trigger_limit
 from tidemill.streaming.screening import if_rejected
 
 BATCH_SECONDS = 3
@@ -40,22 +42,32 @@ def log_directory_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select(*job.identity, "batch_start", "doc.*")
 
 
-class LogQuarantine(AppendJob):
+def index_log_directory(directory: str, folder: Location) -> DataFrame:
+    """Index the text files of a directory that earlier runs have not, and return the index."""
+    job = LogIndexer(folder)
+    job.drain(directory_lines(folder.spark, directory, trigger_limit(folder.spark)))
+    return job.result()
+
+
+class LogQuarantine(StreamJob):
     """Sets aside the lines that cannot become documents, with the reason.
 
     In strict mode the job stops at a line that looks like an entry but names no source.
     """
 
     batch_seconds = BATCH_SECONDS
-    schema = REJECTED_LINES
 
     def __init__(self, folder: Location, strict: bool = False) -> None:
         super().__init__(folder)
         self.strict = strict
+        self.quarantine = EpochTable(folder / "quarantine", REJECTED_LINES)
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        rejected = parse_log_lines(lines, self.strict).where(F.col("reason").isNotNull())
-        return rejected.select("file_id", "line_no", "reason", "line")
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        rejected = parse_log_lines(rows, self.strict).where(F.col("reason").isNotNull())
+        self.quarantine.write(rejected, epoch)
+
+    def result(self) -> DataFrame:
+        return self.quarantine.read()
 
 
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

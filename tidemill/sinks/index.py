@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemill.sinks.bulk import RECEIPTS, BulkEndpoint
 from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
 
@@ -33,41 +32,26 @@ class FolderIndex(EpochTable):
         super().__init__(folder, f"doc_id string, {schema}", format="json")
 
 
-class SearchIndex:
-    """An index of a remote search service, which creates it at the first document.
+class ConnectorIndex:
+    """An index behind an installed Spark connector, which must be set to upsert by ``doc_id``.
 
-    The executors send their documents themselves. What the service answered for each is kept in
-    a table of receipts, where refused documents can be looked up; that is what `read` returns.
+    A struct is handed over as columns. JSON text is handed over as a row's only column, with
+    ``doc_id`` as one more of its fields, so the connector must also be set to take JSON input.
     """
 
-    def __init__(self, endpoint: BulkEndpoint, receipts: Location, connections: int = 32) -> None:
-        self.endpoint = endpoint
-        self.connections = connections
-        self.receipts = EpochTable(receipts, RECEIPTS)
-
-    def write(self, rows: DataFrame, epoch: int) -> None:
-        header = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
-        # The protocol ends a document at a line end, which in valid JSON is mere white space.
-        source = F.regexp_replace(json_text(rows, F.col("doc")), "[\r\n]", " ")
-        action = F.concat(header, F.lit("\n"), source, F.lit("\n")).cast("binary").alias("action")
-        actions = rows.select(action).coalesce(self.connections)
-        self.receipts.write(actions.mapInArrow(self.endpoint.deliver, RECEIPTS), epoch)
-
-    def read(self) -> DataFrame:
-        return self.receipts.read()
-
-
-class ConnectorIndex:
-    """An index behind an installed Spark connector, which must be set to upsert by ``doc_id``."""
-
     def __init__(self, spark: SparkSession, format: str, options: Mapping[str, str]) -> None:
         self.spark = spark
         self.format = format
         self.options = dict(options)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        fields = rows.select("doc_id", "doc" if _is_text(rows, F.col("doc")) else "doc.*")
-        fields.write.format(self.format).options(**self.options).mode("append").save()
+        if _is_text(rows, F.col("doc")):
+            unclosed = F.regexp_replace("doc", r"\}\s*\z", ",")
+            last_field = F.substr(F.to_json(F.struct("doc_id")), F.lit(2))
+            documents = rows.select(F.concat(unclosed, last_field).alias("doc"))
+        else:
+            documents = rows.select("doc_id", "doc.*")
+        documents.write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format(self.format).options(**self.options).load()

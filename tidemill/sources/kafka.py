@@ -21,8 +21,10 @@ class KafkaTopics:
     group: str | None = None
     #: The least number of tasks that read, which may exceed the number of shards.
     parallelism: int | None = None
-    #: Further options of the connector, such as ``startingOffsets`` or ``maxOffsetsPerTrigger``.
+    #: Further options of the connector, such as ``startingOffsets``.
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    #: A longer backlog waits for the next triggers, which bounds what one of them caches.
+    messages_per_trigger: int = 10_000_000
 
     def __post_init__(self) -> None:
         if not self.brokers or not self.topics or not all(self.topics):
@@ -34,6 +36,7 @@ class KafkaTopics:
             "subscribe": ",".join(self.topics),
             "kafka.group.id": self.group,
             "minPartitions": self.parallelism,
+            "maxOffsetsPerTrigger": self.messages_per_trigger,
             **self.options,
         }
         return {key: str(value) for key, value in chosen.items() if value is not None}

@@ -2,63 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import union_all
+
+# By default Spark would ignore a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Column metadata: this line number is still the byte offset of the block that the line was read in.
+_UNNUMBERED = "tidemill.unnumbered"
+
 
 def directory_lines(
     spark: SparkSession, path: str, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the text files that land in a directory, each once, in the `FILE_LINES` layout.
 
-    Files must appear whole, for instance by a rename. ``line_no`` counts from 1. A file that is
-    large enough to be read by several tasks keeps its order, but each task counts on from the
-    byte at which it starts.
+    Files must appear whole, for instance by a rename, and are received at their modification time.
+    A streaming plan cannot count lines, so ``line_no`` is only marked here; every job passes its
+    triggers through `number_lines`, and must not drop or shuffle lines before that.
     """
-    # By default Spark would ignore a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return reader.text(path).select(
-        F.xxhash64(file).alias("file_id"),
-        (start + F.sign(start).cast("int") + _place_in(F.xxhash64(file, start))).alias("line_no"),
-        F.current_timestamp().alias("received_at"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("line_no", metadata={_UNNUMBERED: True}),
+        F.col("_metadata.file_modification_time").alias("received_at"),
         F.make_valid_utf8("value").alias("line"),
     )
 
 
-def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Stream a socket with Spark's own source, in the `LINES` layout.
+def number_lines(trigger: DataFrame) -> DataFrame:
+    """Give the rows that came from `directory_lines` their true line numbers, counted from 1.
 
-    That source cannot replay, so a job on it cannot be restarted. For anything but a trial, spool
-    a `SocketConnection` instead.
+    The blocks of a large file are read side by side, so each is told the lines of those before it.
+    Rows of other sources are left alone.
     """
-    lines = spark.readStream.format("socket").load(host=host, port=port, numPartitions=1)
-    now, sender = F.current_timestamp(), F.lit(f"{host}:{port}")
-    return lines.select(
-        (F.unix_micros(now) * 1000 + _place_in(sender)).alias("line_id"),
-        now.alias("received_at"),
-        sender.alias("sender"),
-        F.col("value").alias("line"),
+    name = next((field.name for field in trigger.schema if _UNNUMBERED in field.metadata), None)
+    if name is None:
+        return trigger
+    rows = trigger.withColumn("serial", F.monotonically_increasing_id())
+    up_to_block = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy(name))
+    shifts = (
+        rows.where(F.col("file_id").isNotNull())
+        .groupBy("file_id", name)
+        .agg((up_to_block - F.max("serial")).alias("shift"))
     )
+    number = F.coalesce(F.col("serial") + F.col("shift"), F.col(name))
+    numbered = rows.join(shifts, ["file_id", name], "left").withColumn(name, number)
+    return numbered.select(*trigger.columns)
 
 
-def _place_in(piece: Column) -> Column:
-    """Number the rows of each piece of input from 1, in the order in which its task reads them.
+def socket_lines(spark: SparkSession, addresses: Sequence[tuple[str, int]]) -> DataFrame:
+    """Stream and unite sockets with Spark's own source, in the `LINES` layout.
 
-    Streaming plans allow neither window functions nor generated ids. Only the key of the piece is
-    handed to Python, not the line.
+    A socket cannot be read again, so a job on one cannot resume from its checkpoint. Where that
+    matters, put a directory or Kafka in between.
     """
 
-    def count(keys: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = {}
-        for chunk in keys:
-            places = chunk.groupby(chunk).cumcount() + chunk.map(seen).fillna(0).astype("int64") + 1
-            seen = {chunk.iloc[-1]: places.iloc[-1]}
-            yield places
+    def count(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = 0
+        for chunk in chunks:
+            yield pa.array(range(seen, seen := seen + len(chunk)), pa.int64())
+
+    def lines(number: int, host: str, port: int) -> DataFrame:
+        reader = spark.readStream.format("socket").options(includeTimestamp=True, numPartitions=1)
+        # Streaming plans allow neither window functions nor generated ids.
+        place = F.arrow_udf(count, "bigint").asNondeterministic()("timestamp")
+        trigger = F.unix_micros(F.current_timestamp()) * 1000
+        return reader.load(host=host, port=port).select(
+            (trigger + place * len(addresses) + number).alias("line_id"),
+            F.col("timestamp").alias("received_at"),
+            F.lit(f"{host}:{port}").alias("sender"),
+            F.col("value").alias("line"),
+        )
 
-    return F.pandas_udf(count, "bigint").asNondeterministic()(piece)
+    return union_all(lines(number, *address) for number, address in enumerate(addresses))

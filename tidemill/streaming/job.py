@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidemill.session import settings, stream_defaults
 from tidemill.sinks.tables import EpochTable, MergeTable
+from tidemill.sources.lines import number_lines
 from tidemill.storage import Location, Publisher
 
 # A job changes the session's settings while it starts, so jobs start one at a time.
@@ -68,7 +69,7 @@ class StreamJob(ABC):
         evaluate(rows)
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.process)
+        return writer.foreachBatch(lambda rows, epoch: self.process(number_lines(rows), epoch))
 
     def together(self, *outputs: Callable[[], object]) -> None:
         """Write independent outputs side by side, so a trigger waits only for the slowest."""
@@ -100,14 +101,25 @@ class StreamJob(ABC):
                 writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
             return self.attach_sink(writer).start()
 
-    def drain(self, *streams: DataFrame) -> None:
-        """Handle the input present now, then stop."""
-        query = self.start(*streams, until_drained=True)
+    def run(
+        self,
+        *streams: DataFrame,
+        until_drained: bool = False,
+        stopping: threading.Event | None = None,
+    ) -> None:
+        """`start` the query and stay with it until it ends or ``stopping`` is set."""
+        query = self.start(*streams, until_drained=until_drained)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if stopping and stopping.is_set():
+                    return
         finally:
             query.stop()
 
+    def drain(self, *streams: DataFrame) -> None:
+        """Handle the input present now, then stop."""
+        self.run(*streams, until_drained=True)
+
     def _settings(self) -> dict[str, str]:
         return {**stream_defaults(self.spark, self.checkpoint.uri), **self.required_settings}
 
