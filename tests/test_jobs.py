@@ -11,6 +11,7 @@ import json
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -73,8 +74,8 @@ def test_a_crash_between_two_outputs_loses_and_doubles_nothing(folder, inbox):
     lines.feed(crashing, line(0, "x"))
     crashing.updates.write = lambda rows, epoch: 1 / 0
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        lines.feed(crashing, line(1, "x x"))
-    lines.feed(job := RunningWordCount(folder), line(2, "x"))
+        lines.feed(crashing, line(1, "x x"), line(2, None))
+    lines.feed(job := RunningWordCount(folder), line(2.5, "x"))
     assert_same_rows(job.result().select("total"), [(1,), (2,), (3,), (4,)])
 
 
@@ -96,23 +97,67 @@ def test_an_interrupted_replay_resumes(spark, folder, odd_dir):
     assert_same_rows(result, rows_of(source.table().select("line_id")))
 
 
-def test_files_in_time_order_are_replayed_in_place(spark, folder, inbox):
+def test_only_files_that_span_a_cut_are_copied_and_only_for_a_while(spark, folder, inbox):
+    lines, copied = inbox(), set()
+    for seconds in ([3.1], [0.1], [0.6], [1.1, 2.5], [2.1]):
+        lines.land(*(line(second, "a") for second in seconds))
+
+    def count(batches):
+        for path in Path(folder.path).glob("slices/*/*/*.parquet"):
+            copied.update(pq.read_table(path)["line_id"].to_pylist())
+        return batches.rows.groupBy("batch_start").count()
+
+    job = BatchAction(folder, count, "batch_start timestamp, count bigint")
+    with settings(spark, {BYTES_PER_TRIGGER: "200"}):
+        counts = replay(job, lines.recording)
+    assert_same_rows(counts, [(at(0), 2), (at(1), 1), (at(2), 2), (at(3), 1)])
+    assert job.output.list_epochs() == [0, 1, 2, 3]
+    assert copied == {1100, 2500}
+    assert not files_under(folder / "slices")
+
+
+def test_a_restart_happens_although_the_first_batch_holds_most_rows(folder, inbox):
     lines, job = inbox(), LineCounts(folder)
-    for second in range(3):
-        lines.land(line(second, "a"))
+    lines.land(*(line(second, "a") for second in [0] * 7 + [1] * 2 + [2]))
+    counts = replay(job, lines.recording, restarts=1)
+    assert_same_rows(counts, [(at(0), "a", 7), (at(1), "a", 2), (at(2), "a", 1)])
+    assert job.output.list_epochs() == [0, 1]
+
+
+@pytest.mark.parametrize("bytes_per_trigger", [None, 1])
+def test_a_batch_that_is_split_over_triggers_stays_whole(folder, inbox, bytes_per_trigger):
+    lines, job = inbox(), LineCounts(folder)
+    for seconds in (0.1, 0.3, 0.6, 1.1, 2.1, 3.1):
+        lines.land(line(seconds, "a"))
         time.sleep(0.01)
-    with settings(spark, {BYTES_PER_TRIGGER: "1"}):
-        counts = replay(job, lines.recording, in_time_order=True)
-    assert_same_rows(counts, [(at(second), "a", 1) for second in range(3)])
-    assert job.output.list_epochs() == [0, 1, 2]
-    assert "waiting" not in folder.names()
+    job.drain(lines.recording.stream(bytes_per_trigger))
+    assert_same_rows(job.result(), [(at(n), "a", total) for n, total in enumerate((3, 1, 1, 1))])
 
 
-def test_a_row_for_a_closed_batch_joins_the_next(folder, inbox):
+def test_a_row_for_a_closed_batch_is_set_aside_under_its_own_time(spark, folder, inbox):
     lines = inbox()
     lines.feed(LineCounts(folder), line(5.2, "a"))
-    lines.feed(job := LineCounts(folder), line(5.7, "a"), line(1, "a"), line(6, "a"))
-    assert_same_rows(job.result(), [(at(5), "a", 1), (at(6), "a", 3)])
+    lines.feed(job := LineCounts(folder), line(5.7, "a"), line(1, "b"), line(6, "a"))
+    assert_same_rows(job.result(), [(at(5), "a", 1), (at(6), "a", 1)])
+    aside = spark.read.parquet((folder / "after_closing").path)
+    assert_same_rows(aside.select("batch_start", "line"), [(at(5), "a"), (at(1), "b")])
+
+
+def test_a_late_log_line_is_indexed_under_its_own_batch(folder, inbox):
+    lines = inbox("app_log_lines")
+    lines.feed(LogIndexer(folder), (1, 1, at(9), ENTRY))
+    lines.feed(job := LogIndexer(folder), (2, 1, at(1), ENTRY))
+    assert_same_rows(job.result().select("file_id", "batch_start"), [(1, at(9)), (2, at(0))])
+
+
+def test_a_crash_while_the_last_batch_closes_loses_and_doubles_nothing(folder, inbox):
+    lines, crashing = inbox(), RunningWordCount(folder)
+    crashing.display.emit = lambda texts, epoch: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        lines.feed(crashing, line(0, "x x"))
+    lines.feed(job := RunningWordCount(folder), line(1, "x"), line(2, "x"))
+    totals = job.result().select("batch_start", "total")
+    assert_same_rows(totals, [(at(0), 1), (at(0), 2), (at(1), 3), (at(2), 4)])
 
 
 def test_a_restart_with_other_windows_is_refused(folder, inbox):
@@ -132,6 +177,9 @@ def test_a_live_run_keeps_going_as_files_land(folder, inbox):
         query.processAllAvailable()
     finally:
         query.stop()
+    job.caught_up(until=at(1.9).timestamp())
+    assert_same_rows(job.result(), [(at(0), "a", 1)])
+    job.caught_up(until=at(2).timestamp())
     assert_same_rows(job.result(), [(at(0), "a", 1), (at(1), "b", 1)])
 
 
@@ -238,11 +286,12 @@ def test_a_preview_marks_that_more_follow(folder, inbox):
 
 def test_a_repeated_batch_replaces_only_its_own_text_folder(folder, inbox):
     lines, job = inbox(), WordCountFiles(folder)
-    lines.feed(job, line(0, "a a"))
-    lines.feed(job, line(1, '"b"'))
+    for row in (line(0, "a a"), line(1, '"b"')):
+        lines.land(row)
+        replay(job, lines.recording)
     before = files_under(job.files.folder)
     forget_last_commit(job)
-    lines.feed(WordCountFiles(folder))
+    replay(WordCountFiles(folder), lines.recording)
     after = files_under(job.files.folder)
     assert sorted((Path(name).parent.name, content) for name, content in after.items()) == [
         ("batch=20240229T155800Z", b"a\t2\n"),

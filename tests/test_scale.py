@@ -116,13 +116,14 @@ def test_the_totals_of_a_hot_word_come_from_many_tasks(spark):
 
 def test_slicing_unordered_files_does_not_multiply_them(spark, folder, inbox, monkeypatch):
     monkeypatch.setattr(replay, "cores", lambda spark: 1)
+    monkeypatch.setattr(replay.Publisher, "withdraw", lambda publisher, name: None)
     lines = inbox()
     for _ in range(12):
         lines.land(line(0, "early"), line(9, "late"), line(9, "late"))
     with settings(spark, {"spark.sql.files.minPartitionNum": "12"}):
         counts = replay.replay(LineCounts(folder), lines.recording, restarts=1)
     assert_same_rows(counts, [(at(0), "early", 12), (at(9), "late", 24)])
-    per_slice = Counter(Path(name).parent for name in files_under(folder / "landed"))
+    per_slice = Counter(Path(name).parent for name in files_under(folder / "slices"))
     assert list(per_slice.values()) == [4, 4]
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.cli.commands import COMMANDS, Batch, Streaming
-from tidemill.cli.inputs import Input, positive
+from tidemill.cli.inputs import Input, Kafka, positive
 from tidemill.plans.catalog import all_queries
 from tidemill.session import build_session
 from tidemill.sources.recordings import Recording, recording
@@ -75,9 +75,6 @@ def _define_streaming(parser: ArgumentParser, command: Streaming) -> None:
         source.add_flags(parser)
     _add_job_flags(parser, command)
     parser.add_argument("--replay", metavar="DATA_DIR", help="read recordings, not live sources")
-    parser.add_argument(
-        "--in-time-order", action="store_true", help="the replayed files were written in time order"
-    )
     parser.add_argument("--drain", action="store_true", help="stop once the present input is done")
     parser.add_argument("--result", action="store_true", help="only read back the result so far")
     _add_output_flag(parser)
@@ -99,13 +96,15 @@ def _run_streaming(command: Streaming, args: Namespace) -> None:
         _deliver(job.result(), args.output)
     elif args.replay:
         recordings = (recording(spark, args.replay, source.recording) for source in command.inputs)
-        _deliver(replay(job, *recordings, in_time_order=args.in_time_order), args.output)
+        _deliver(replay(job, *recordings), args.output)
     else:
         _run_live(job, command.inputs, args)
 
 
 def _run_live(job: StreamJob, inputs: Sequence[Input], args: Namespace) -> None:
     """Run a job until it is stopped or fails."""
+    # Kafka's rows are received at the time of their trigger, which is thus one whole batch.
+    job.gets_whole_batches = all(isinstance(source, Kafka) for source in inputs)
     stopping = threading.Event()
     with _on_interrupt(stopping.set):
         streams = [source.stream(job.spark, args) for source in inputs]

@@ -16,15 +16,11 @@ _STEPS_PER_CHUNK = 8192
 _BATCHES_PER_STRETCH = 1 << 16
 
 
-def totals_after_each_batch(counts: DataFrame, key: str) -> DataFrame:
-    """Give ``(batch_start, key, n)`` rows their ``total`` by counting back from the final one.
-
-    Each key brings its final ``total`` in one more row, which has no ``batch_start``.
-    """
-    backwards = Window.partitionBy(key).orderBy(F.desc_nulls_first("batch_start"))
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    total = F.sum(F.coalesce("total", -F.col("n"))).over(later)
-    return counts.withColumn("total", total).where(F.col("batch_start").isNotNull())
+def totals_after_each_batch(counts: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Give ``(batch_start, key, n)`` rows their ``total``, counting on from the ``earlier`` one."""
+    steps = counts.unionByName(earlier.withColumnRenamed("total", "n"), allowMissingColumns=True)
+    total = F.sum("n").over(Window.partitionBy(key).orderBy(F.asc_nulls_first("batch_start")))
+    return steps.withColumn("total", total).where(F.col("batch_start").isNotNull())
 
 
 def count_up(totals: DataFrame, key: str) -> DataFrame:

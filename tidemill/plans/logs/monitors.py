@@ -69,15 +69,18 @@ class RunningErrors(RunningCountJob):
             "batch_start timestamp, source string, errors bigint, running_errors bigint",
         )
 
-    def occurrences(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         # Looking for the level first spares all other lines their parse.
         mentions = (F.col("line").contains(f" {level} ") for level in ERROR_LEVELS)
         entries = log_entries(lines.where(reduce(or_, mentions)))
         return entries.where(F.col("logtype").isin(*ERROR_LEVELS)).select("received_at", "source")
 
-    def handle(self, batches: Batches) -> None:
-        report = batches.rows.withColumnsRenamed({"n": "errors", "total": "running_errors"})
-        self.report.write(report, batches.epoch)
+    def occurrences(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def use(self, totals: Batches) -> None:
+        report = totals.rows.withColumnsRenamed({"n": "errors", "total": "running_errors"})
+        self.report.write(report, totals.epoch)
 
     def result(self) -> DataFrame:
         return self.report.read()

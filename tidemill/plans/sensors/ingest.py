@@ -24,6 +24,8 @@ REJECTED_MESSAGES = f"{MESSAGE_KEY_COLUMNS}, reason string, payload binary"
 class SensorIndexer(IndexJob):
     """Indexes each reading as a JSON document with its time in UTC."""
 
+    # A message that was fetched twice must meet its copy.
+    row_by_row = False
     identity = MESSAGE_KEY
     index_schema = f"{MESSAGE_KEY_COLUMNS}, doc struct<{MEASURE_COLUMNS}, time string>"
     quarantine_schema = REJECTED_MESSAGES

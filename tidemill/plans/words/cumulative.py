@@ -44,14 +44,17 @@ class RunningWordCount(RunningCountJob):
         self.updates = EpochTable(folder / "updates", f"batch_start timestamp, {WORD_TOTALS}")
         self.display = display or Transcript(folder / "shown")
 
-    def occurrences(self, lines: DataFrame) -> DataFrame:
-        return explode_words(lines, "received_at")
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return lines.select("received_at", "line")
 
-    def handle(self, batches: Batches) -> None:
-        totals, epoch = batches.rows, batches.epoch
+    def occurrences(self, rows: DataFrame) -> DataFrame:
+        return explode_words(rows, "batch_start")
+
+    def use(self, totals: Batches) -> None:
+        rows, epoch = totals.rows, totals.epoch
         self.together(
-            lambda: self.updates.write(count_up(totals, "word"), epoch),
-            lambda: self.display.show(totals, epoch, as_line("word", "total"), ["word"]),
+            lambda: self.updates.write(count_up(rows, "word"), epoch),
+            lambda: self.display.show(rows, epoch, as_line("word", "total"), ["word"]),
         )
 
     def result(self) -> DataFrame:

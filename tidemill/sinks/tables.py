@@ -126,6 +126,23 @@ class SnapshotTable(EpochTable):
         return self.latest(before)
 
 
+class HeldRows(_EpochFolder):
+    """Rows of any shape that triggers put by for a later one."""
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        if not self.has(epoch):
+            with self._publisher.publish(f"epoch={epoch}") as draft:
+                rows.write.parquet(draft.path)
+            self._epochs.append(epoch)
+
+    def read(self, epochs: Iterable[int]) -> DataFrame:
+        paths = ((self.folder / f"epoch={epoch}").path for epoch in epochs)
+        return self.folder.spark.read.parquet(*paths)
+
+    def release(self, before: int) -> None:
+        self._keep_newest(sum(epoch >= before for epoch in self._epochs))
+
+
 def store(
     rows: DataFrame, folder: Location, schema: str | None = None, format: str = "parquet"
 ) -> DataFrame:

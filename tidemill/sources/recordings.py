@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import union_all
 from tidemill.session import cores
 from tidemill.sources import layouts
+from tidemill.sources.lines import ANY_FILE_AGE
 from tidemill.storage import Location
 
 # What a data folder holds: <name>.parquet, a file or a folder of files, in this layout.
@@ -46,20 +50,30 @@ class Recording:
 
     def table(self) -> DataFrame:
         """Read everything at once."""
-        reader = self.location.spark.read.schema(self.layout)
-        return self._spread(reader.parquet(self.location.path))
+        return self._spread(self.files())
+
+    def files(self, *paths: str) -> DataFrame:
+        """Scan all files, or the given ones, as they lie."""
+        return self.location.spark.read.schema(self.layout).parquet(*paths or [self.location.path])
 
     def stream(self, bytes_per_trigger: int | None = None) -> DataFrame:
         """Read the files as a stream, including those that land later."""
-        reader = self.location.spark.readStream.schema(self.layout)
+        path = self.location.path
+        pattern = _pattern_of([path]) if self.location.is_file() else path
+        return self._stream(pattern, bytes_per_trigger)
+
+    def stream_of(
+        self, paths: Sequence[str], copies: Location, bytes_per_trigger: int | None = None
+    ) -> DataFrame:
+        """Stream some of the files, together with a folder of copied rows that need not exist."""
+        patterns = _pattern_of(paths or [f"{copies.path}/none"]), f"{copies.path}/*.parquet"
+        return union_all(self._stream(pattern, bytes_per_trigger) for pattern in patterns)
+
+    def _stream(self, pattern: str, bytes_per_trigger: int | None) -> DataFrame:
+        reader = self.location.spark.readStream.schema(self.layout).options(**ANY_FILE_AGE)
         if bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
-        path = self.location.path
-        if self.location.is_file():
-            # The file source takes folders and patterns, but not the plain name of one file.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return self._spread(reader.parquet(path))
+        return self._spread(reader.parquet(pattern))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows out when their scan would leave most cores with no parsing to do.
@@ -80,6 +94,12 @@ class Recording:
         return rows.repartitionById(tasks, (run % tasks).cast("int"))
 
 
+def _pattern_of(paths: Sequence[str]) -> str:
+    """The file source takes folders and patterns, but not the plain names of files."""
+    shared = os.path.commonprefix(paths).rfind("/") + 1
+    return f"{paths[0][:shared]}{{{','.join(path[shared:] for path in paths)}}}"
+
+
 def recording(spark: SparkSession, data_dir: str, name: str) -> Recording:
     """Return one of the `LAYOUTS` of a data folder."""
     return Recording(Location(spark, data_dir) / f"{name}.parquet", LAYOUTS[name])

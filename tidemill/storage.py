@@ -117,10 +117,10 @@ class Publisher:
         self._published.add(name)
 
     def withdraw(self, name: str) -> None:
-        """Remove an entry if this publisher made it."""
-        if name in self._published:
+        """Remove an entry, or a path inside one, if this publisher made it."""
+        if name.partition("/")[0] in self._published:
             self._remove(self._folder / name)
-            self._published.remove(name)
+            self._published.discard(name)
 
     @staticmethod
     def _remove(entry: Location) -> None:

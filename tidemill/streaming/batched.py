@@ -7,10 +7,14 @@ Jobs therefore treat ``batch_start`` as a column and handle all batches of a tri
 
 from __future__ import annotations
 
+import logging
+import math
+import threading
+import time
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +22,18 @@ from pyspark.sql import functions as F
 from tidemill.functions.times import floor_time
 from tidemill.operators.frames import cached
 from tidemill.operators.joins import look_up
+from tidemill.session import settings
 from tidemill.sinks.display import Display
-from tidemill.sinks.tables import Bookmark, EpochTable
+from tidemill.sinks.tables import Bookmark, EpochTable, HeldRows
 from tidemill.storage import Location
 from tidemill.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batches:
-    """The batches of one trigger, all later than those of the triggers before."""
+    """The batches that one trigger closes, all later than those of the triggers before."""
 
     #: The prepared rows, at least one, each with its ``batch_start``. They are cheap to read again.
     rows: DataFrame
@@ -40,22 +47,35 @@ class Batches:
         """Join rows to a frame with one row of ``values`` numbers for each of these batches."""
         return look_up(rows, per_batch, "batch_start", len(self.starts), values)
 
+    def every_start(self) -> DataFrame:
+        """Return the ``batch_start`` of each of these batches, empty ones included."""
+        spark, starts = self.rows.sparkSession, self.starts
+        seconds = spark.range(starts.start, starts.stop, starts.step)
+        return seconds.select(F.timestamp_seconds("id").alias("batch_start"))
+
 
 class BatchedJob(StreamJob):
     """Sees every batch once, whole and in time order, and is not called for empty triggers.
 
-    A batch closes with the trigger that handles it. Should a live source deliver a row for it
-    afterwards, the row joins the first open batch, so nothing is dropped or reported twice.
+    A row always stays in the batch of its arrival time. Since the next trigger may go on with the
+    newest batch, that one is held open until a later one shows up or the job has `caught_up`.
+    Closing it then takes an epoch of its own, by which later epochs run ahead of Spark's numbers.
+    A row that still comes for a closed batch is set aside in the folder ``after_closing``.
     """
 
     needs_time_order = True
+    #: Whether no output combines rows, so that each can be handled as it comes, however late.
+    row_by_row = False
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
         self._clock = Bookmark(folder / "clock")
+        self._closings = Bookmark(folder / "closings")
+        self._held = HeldRows(folder / "open_batch")
+        self._turn = threading.RLock()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Reduce the rows of a trigger to what its outputs share, keeping ``batch_start``.
+        """Reduce the rows of each batch to what the outputs share, keeping ``batch_start``.
 
         This is the place to aggregate or drop repeats, so that less has to be cached.
         """
@@ -70,27 +90,78 @@ class BatchedJob(StreamJob):
         """Write the outputs of one trigger; may be repeated with the same epoch."""
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        open_from = self._clock.load(before=epoch).get("open_from")
-        batch_start = floor_time("received_at", self.batch_seconds)
-        if open_from is not None:
-            batch_start = F.greatest(batch_start, F.timestamp_seconds(F.lit(open_from)))
-        with self._keep(self.prepare(rows.withColumn("batch_start", batch_start)), epoch) as kept:
-            second, counted = F.unix_seconds("batch_start"), self.counted()
-            extent = kept.agg(F.min(second), F.max(second), *map(F.count_if, counted.values()))
-            first, last, *counts = extent.first()
-            if first is None:
+        with self._turn:
+            if closing := self._closings.load():
+                if self._clock.load()["epoch"] < closing["epoch"]:
+                    self.caught_up()
+                epoch += closing["count"]
+                if epoch <= closing["epoch"]:
+                    return
+            clock = self._clock.load(before=epoch)
+            rows = rows.withColumn("batch_start", floor_time("received_at", self.batch_seconds))
+            if self.row_by_row:
+                clock = self._close(rows, epoch, open_from=None)
+            elif self.gets_whole_batches and not clock.get("held"):
+                clock = self._close(rows, epoch, clock.get("open_from"))
+                # A source that stamps rows with their trigger's time must not stamp this one again.
+                time.sleep(min(max(0, (clock["open_from"] or 0) - time.time()), self.batch_seconds))
+            else:
+                clock = self._close_all_but_newest(rows, epoch, clock)
+            self._clock.save({**clock, "epoch": epoch}, epoch)
+
+    def caught_up(self, until: float = math.inf) -> None:
+        with self._turn:
+            clock = self._clock.load()
+            if not clock.get("held") or clock["newest"] + self.batch_seconds > until:
                 return
+            epoch = clock["epoch"] + 1
+            # Noted first, so that after a crash the next trigger finishes this step before its own.
+            count = self._closings.load(before=epoch).get("count", 0) + 1
+            self._closings.save({"epoch": epoch, "count": count}, epoch)
+            with settings(self.spark, self.required_settings):
+                clock = self._close(self._held.read(clock["held"]), epoch, clock.get("open_from"))
+            self._clock.save({**clock, "epoch": epoch}, epoch)
+
+    def _close_all_but_newest(
+        self, rows: DataFrame, epoch: int, clock: dict[str, Any]
+    ) -> dict[str, Any]:
+        second, held = F.unix_seconds("batch_start"), clock.get("held", [])
+        self._held.release(before=min(held, default=epoch))
+        with cached(rows):
+            extent = rows.agg(F.min(second), F.max(second)).first()
+            seconds = {*extent, clock.get("newest")} - {None}
+            if not seconds:
+                return clock
+            newest = max(seconds)
+            self._held.write(rows.where(second == newest), epoch)
+            if len(seconds) > 1:
+                known = rows.unionByName(self._held.read(held)) if held else rows
+                held = held if clock.get("newest") == newest else []
+                clock = self._close(known.where(second < newest), epoch, clock.get("open_from"))
+        return {**clock, "newest": newest, "held": [*held, epoch]}
+
+    def _close(self, rows: DataFrame, epoch: int, open_from: int | None) -> dict[str, Any]:
+        """Handle whole batches, and return from which second on batches are still open."""
+        second, counted = F.unix_seconds("batch_start"), self.counted()
+        in_time = second.isNotNull() if open_from is None else second >= open_from
+        with cached(self.prepare(rows)) as prepared:
+            extent = (limit(F.when(in_time, second)) for limit in (F.min, F.max))
+            conditions = ~in_time, *(in_time & condition for condition in counted.values())
+            first, last, late, *counts = prepared.agg(*extent, *map(F.count_if, conditions)).first()
+            if late:
+                aside = EpochTable(self.folder / "after_closing", rows.schema)
+                aside.write(rows.where(~in_time), epoch)
+                log.warning("rows came after their batch had closed; see %s", aside.folder.path)
+            if first is None:
+                return {"open_from": open_from}
             end = last + self.batch_seconds
             starts = range(first if open_from is None else open_from, end, self.batch_seconds)
-            self.handle(Batches(kept, epoch, starts, dict(zip(counted, counts))))
-        self._clock.save({"open_from": end}, epoch)
-
-    def _keep(self, prepared: DataFrame, epoch: int) -> AbstractContextManager[DataFrame]:
-        return cached(prepared)
+            self.handle(Batches(prepared.where(in_time), epoch, starts, dict(zip(counted, counts))))
+        return {"open_from": end}
 
 
 class PerBatchJob(BatchedJob):
-    """Appends what `prepare` makes of each batch to a table, in one pass and without a cache."""
+    """Appends what `prepare` makes of each batch to a table."""
 
     schema: str
 
@@ -100,13 +171,9 @@ class PerBatchJob(BatchedJob):
         self.display = display
 
     def handle(self, batches: Batches) -> None:
+        self.output.write(batches.rows, batches.epoch)
         if self.display:
             self.display.show_table(batches.rows, batches.epoch)
 
     def result(self) -> DataFrame:
         return self.output.read()
-
-    @contextmanager
-    def _keep(self, prepared: DataFrame, epoch: int) -> Iterator[DataFrame]:
-        self.output.write(prepared, epoch)
-        yield self.output.at(epoch)

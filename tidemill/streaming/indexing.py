@@ -19,6 +19,7 @@ from tidemill.streaming.screening import ScreeningJob
 class IndexJob(ScreeningJob):
     """Indexes a document for each accepted row, and shows the first of every batch."""
 
+    row_by_row = True
     #: What a folder index stores of a document, besides its id.
     index_schema: str
     #: The columns that identify a row in its source.

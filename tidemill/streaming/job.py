@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -48,6 +50,8 @@ class StreamJob(ABC):
     any_batch_length = True
     #: Whether a recording must be fed in time order, with no batch split over two triggers.
     needs_time_order = False
+    #: Whether the sources never split a batch over two triggers, so that none has to be held open.
+    gets_whole_batches = False
     #: Whether each task passes on so little that one trigger can take a recording of any size.
     condenses_input = False
     output_mode = "append"
@@ -68,6 +72,9 @@ class StreamJob(ABC):
         """Handle the transformed rows of one trigger; may be repeated with the same epoch."""
         evaluate(rows)
 
+    def caught_up(self, until: float = math.inf) -> None:
+        """Hear from `run` that all input up to that epoch second has been through `process`."""
+
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(lambda rows, epoch: self.process(number_lines(rows), epoch))
 
@@ -113,6 +120,9 @@ class StreamJob(ABC):
             while not query.awaitTermination(1):
                 if stopping and stopping.is_set():
                     return
+                if not query.status["isDataAvailable"] and query.lastProgress:
+                    self.caught_up(until=time.time() - 2 * self.batch_seconds)
+            self.caught_up()
         finally:
             query.stop()
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from bisect import bisect_right
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.operators.frames import union_all
@@ -19,6 +23,8 @@ from tidemill.streaming.job import StreamJob
 BYTES_PER_TRIGGER = "spark.tidemill.bytesPerTrigger"
 _DEFAULT_BYTES_PER_CORE = 256 << 20
 _SLICE_FILES_PER_CORE = 4
+_SLICES, _PLAN = "slices", "plan.json"
+_GLOB_SYNTAX = re.compile(r"[\\{}\[\]*?,]")
 
 
 def trigger_limit(spark: SparkSession) -> int:
@@ -30,77 +36,80 @@ def triggers_needed(job: StreamJob, size: int) -> int:
     return 1 if job.condenses_input else max(1, math.ceil(size / trigger_limit(job.spark)))
 
 
-def replay(
-    job: StreamJob, *recordings: Recording, restarts: int = 0, in_time_order: bool = False
-) -> DataFrame:
+def replay(job: StreamJob, *recordings: Recording, restarts: int = 0) -> DataFrame:
     """Stream recordings through a job to their end, and return its result.
 
-    The files are read where they lie if one trigger can take them all, or if the job accepts any
-    order. Otherwise one pass copies them into slices of time, which land in a watched folder one
-    by one. The job stops after each slice and restarts from its checkpoint for the next, and
-    ``restarts`` asks for at least that many such stops. An interrupted replay resumes when it is
-    called again on the same job folder.
-
-    ``in_time_order`` spares the copy for files that were written as their rows arrived. A batch
-    whose files then fall into two triggers has the later rows join the next, as in a live run.
+    If the job needs time order and one trigger cannot take all files, time is cut into slices
+    between batches. A file that lies within one slice is read in place. Only files that span a cut
+    are copied, in pieces that are removed once they are committed. The job stops after each slice
+    and restarts from its checkpoint for the next, and ``restarts`` asks for that many such stops,
+    as far as there are batches for them. An interrupted replay resumes when it is called again on
+    the same job folder.
     """
     size = sum(source.location.usage()[1] for source in recordings)
     triggers = triggers_needed(job, size)
-    slices = max(restarts + 1, triggers if job.needs_time_order and not in_time_order else 1)
-    limit = math.ceil(size / triggers) if triggers > slices else None
-
-    def drain(sources: Sequence[Recording]) -> None:
-        job.drain(*(source.stream(limit) for source in sources))
-
-    waiting = job.folder / "waiting"
-    if slices > 1 and not waiting.exists():
-        with Publisher(job.folder).publish("waiting") as draft:
-            _write_slices(recordings, _cuts(recordings, slices, job.batch_seconds), draft)
-    if not waiting.exists():
-        drain(recordings)
+    wanted = max(restarts + 1, triggers if job.needs_time_order else 1)
+    limit = math.ceil(size / triggers) if triggers > wanted else None
+    job.gets_whole_batches = job.needs_time_order
+
+    slices, publisher = job.folder / _SLICES, Publisher(job.folder)
+    if wanted > 1 and not job.checkpoint.exists() and not slices.exists():
+        cuts = _cuts(recordings, wanted, job.batch_seconds)
+        with publisher.publish(_SLICES) as draft:
+            plan = [_slice(source, cuts, draft / str(n)) for n, source in enumerate(recordings)]
+            (draft / _PLAN).write_text(json.dumps(plan))
+    if not slices.exists():
+        job.drain(*(source.stream(limit) for source in recordings))
         return job.result()
 
-    inboxes = [
-        Recording(job.folder / f"landed/{number}", source.layout)
-        for number, source in enumerate(recordings)
-    ]
-    more = True
-    while more:
-        more = _land_next_slice(waiting, inboxes)
-        drain(inboxes)
+    for position, in_place in enumerate(zip(*json.loads((slices / _PLAN).read_text()))):
+        copies = [f"{_SLICES}/{number}/slice={position}" for number in range(len(recordings))]
+        job.drain(
+            *(
+                source.stream_of(files, job.folder / copied, limit)
+                for source, files, copied in zip(recordings, in_place, copies)
+            )
+        )
+        for copied in copies:
+            publisher.withdraw(copied)
     return job.result()
 
 
 def _cuts(recordings: Sequence[Recording], slices: int, batch_seconds: int) -> list[int]:
     """Choose batch boundaries, in epoch seconds, that share the rows out about evenly."""
     second = F.unix_seconds("received_at").alias("second")
-    arrivals = union_all(source.table().select(second) for source in recordings)
-    shares = [part / slices for part in range(1, slices)]
+    arrivals = union_all(source.files().select(second) for source in recordings)
+    shares = [part / slices for part in range(slices + 1)]
     quantiles = arrivals.approxQuantile("second", shares, 0.1 / slices)
-    return sorted({int(quantile) // batch_seconds * batch_seconds for quantile in quantiles})
+    first, *between, last = [int(q) // batch_seconds * batch_seconds for q in quantiles] or (0, 0)
+    cuts = {max(start, first + batch_seconds) for start in between}
+    return sorted(cut for cut in cuts if cut <= last)
 
 
-def _write_slices(recordings: Sequence[Recording], cuts: list[int], folder: Location) -> None:
+def _slice(source: Recording, cuts: list[int], copies: Location) -> list[list[str]]:
+    """List the files that lie within each slice, and copy the others to ``slice=<position>``."""
     second = F.unix_seconds("received_at")
-    passed = F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= second)
-    # Rows in no order give every task a file in every slice, so there must not be too many tasks.
-    tasks = _SLICE_FILES_PER_CORE * cores(folder.spark)
-    for number, source in enumerate(recordings):
-        sliced = source.table().coalesce(tasks).withColumn("slice", F.size(passed))
-        sliced.write.partitionBy("slice").parquet((folder / str(number)).path)
-
-
-def _land_next_slice(waiting: Location, inboxes: Sequence[Recording]) -> bool:
-    """Move the earliest waiting slice of all sources in; tell whether others still wait."""
-    left = {
-        (int(name.removeprefix("slice=")), number)
-        for number in range(len(inboxes))
-        for name in (waiting / str(number)).names()
-        if name.startswith("slice=")
-    }
-    earliest = min((position for position, _ in left), default=None)
-    for number, inbox in enumerate(inboxes):
-        inbox.location.make_folder()
-        if (earliest, number) in left:
-            (waiting / f"{number}/slice={earliest}").move_to(inbox.location / f"slice={earliest}")
-    return any(position != earliest for position, _ in left)
+    extents = source.files().groupBy("_metadata.file_path").agg(F.min(second), F.max(second))
+    in_place, spanning = [[] for _ in range(len(cuts) + 1)], []
+    for uri, *extent in extents.collect():
+        first, last = (bisect_right(cuts, end or 0) for end in extent)
+        path = unquote(uri)
+        # The file source is given its files as a pattern, which cannot spell every name.
+        stays = first == last and not _GLOB_SYNTAX.search(path)
+        (in_place[first] if stays else spanning).append(path)
+    if spanning:
+        rows = source.files(*(_GLOB_SYNTAX.sub(r"\\\g<0>", path) for path in spanning))
+        # Rows in no order give every task a file in every slice, so the tasks must not be many.
+        rows = rows.coalesce(_SLICE_FILES_PER_CORE * cores(copies.spark))
+        sliced = rows.withColumn("slice", _position(second, cuts))
+        sliced.write.partitionBy("slice").parquet(copies.path)
+    return in_place
+
+
+def _position(second: Column, cuts: list[int], passed: int = 0) -> Column:
+    """Count the cuts up to a second, by bisection."""
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    later = _position(second, cuts[middle + 1 :], passed + middle + 1)
+    return F.when(second >= cuts[middle], later).otherwise(_position(second, cuts[:middle], passed))

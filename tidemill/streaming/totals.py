@@ -1,52 +1,52 @@
-"""Counts that carry over from batch to batch, in Spark's state store."""
+"""Counts that carry over from batch to batch."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.operators.frames import sums
+from tidemill.operators.frames import cached, sums
 from tidemill.operators.running import totals_after_each_batch
-from tidemill.sinks.tables import EpochTable
+from tidemill.sinks.tables import MergeTable
 from tidemill.storage import Location
-from tidemill.streaming.batched import BatchedJob
+from tidemill.streaming.batched import BatchedJob, Batches
 
 
 class RunningCountJob(BatchedJob):
-    """Hands `handle` each key's occurrences ``n`` in a batch and its ``total`` after that batch.
+    """Hands `use` each key's occurrences ``n`` in a batch and its ``total`` after that batch.
 
-    The totals live in a streaming aggregation, so a trigger touches only the keys that it holds,
-    however many there have been. That aggregation reports a key once per trigger; the occurrences
-    travel beside it, to work out the totals of the batches in between.
-
-    ``initial`` rows of key and ``total`` are stored on the first start and enter as a second
-    stream. The checkpoint remembers having read them, so a restart does not load them again.
+    The input is read and counted once per key and batch, and only those counts meet the stored
+    totals. ``initial`` rows of key and ``total`` are stored on the first start only.
     """
 
-    output_mode = "update"
     key: str
 
     def __init__(self, folder: Location, initial: DataFrame | None = None) -> None:
         super().__init__(folder)
-        self._initial = EpochTable(folder / "initial", f"{self.key} string, total bigint")
+        schema = f"{self.key} string, total bigint"
+        self.totals = MergeTable(folder / "totals", schema, [self.key], sums("total"))
         if initial is not None and not self.checkpoint.exists():
-            self._initial.create(initial)
+            self.totals.create(initial)
 
     @abstractmethod
-    def occurrences(self, stream: DataFrame) -> DataFrame:
-        """Return the key and ``received_at`` of everything that counts."""
+    def occurrences(self, rows: DataFrame) -> DataFrame:
+        """Return the key and ``batch_start`` of everything that counts."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        occurrences = self.occurrences(stream)
-        increments = occurrences.select(self.key, F.lit(1).alias("total"))
-        if self._initial.exists():
-            increments = increments.unionByName(self._initial.stream())
-        totals = increments.groupBy(self.key).agg(*sums("total"))
-        return occurrences.unionByName(totals, allowMissingColumns=True)
+    @abstractmethod
+    def use(self, totals: Batches) -> None:
+        """Write the outputs of one trigger; may be repeated with the same epoch."""
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        batch_start = F.when(F.isnull("total"), F.col("batch_start")).alias("batch_start")
-        counts = rows.groupBy(self.key, batch_start).agg(F.count("*").alias("n"), *sums("total"))
-        return totals_after_each_batch(counts, self.key)
+        return self.occurrences(rows).groupBy(self.key, "batch_start").agg(F.count("*").alias("n"))
+
+    def handle(self, batches: Batches) -> None:
+        earlier = self.totals.read(before=batches.epoch, matching=batches.rows)
+        with cached(totals_after_each_batch(batches.rows, earlier, self.key)) as totals:
+            added = self.totals.reduce(totals.withColumn("total", F.col("n")))
+            self.together(
+                lambda: self.use(replace(batches, rows=totals)),
+                lambda: self.totals.write(added, batches.epoch),
+            )
