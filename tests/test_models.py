@@ -79,7 +79,7 @@ def test_non_finite_weights_stop_the_job_and_are_not_stored(folder, inbox):
     lines = inbox("regression_lines")
     lines.feed(PointTrainer(folder), (1, at(0), "1,1 1"))
     with pytest.raises(StreamingQueryException, match="non-finite weights .* 2024-02-29T15:58:01Z"):
-        lines.feed(job := PointTrainer(folder), (2, at(1), "1,1e9 1e9"))
+        lines.feed(job := PointTrainer(folder), (2, at(1), "1,1e9 1e9"), (3, at(2), "1,1 1"))
     assert rows_of(job.result().select("batch_start")) == [(at(0),)]
 
 
@@ -158,15 +158,14 @@ def test_held_out_temperatures_never_reach_the_model(spark, folder):
     assert_same_rows(spark.read.parquet((folder / "error").path).drop("epoch"), [(1, 9981.0)])
 
 
-@pytest.mark.parametrize("stretch", [0, 120, 1000])
 @pytest.mark.parametrize("far", [False, True], ids=["settling", "dying"])
-def test_online_clusters_equal_mllib(spark, stretch, far):
+def test_online_clusters_equal_mllib(spark, folder, far):
     rng = np.random.default_rng(5)
     batches = [rng.normal(3, 2, size=(60, 2)) for _ in range(1 if far else 3)]
     start = [[0.0, 0.0], [100.0, 100.0] if far else [4.0, 4.0]]
     rows = [("", at(n), None, x) for n, batch in enumerate(batches) for x in batch]
     vectors = small_frame(spark, rows, POINTS).repartition(3)
-    trained = kmeans.train_online(vectors, [Clusters.at(start)], OnlineRule(0.5), stretch)
+    trained = kmeans.train_online(vectors, [Clusters.at(start)], OnlineRule(0.5), folder)
 
     expected = StreamingKMeansModel(start, [0.0, 0.0])
     for batch, (_, (model,), _) in zip(batches, trained, strict=True):
@@ -175,6 +174,28 @@ def test_online_clusters_equal_mllib(spark, stretch, far):
         assert model.weights == pytest.approx(list(expected.clusterWeights))
 
 
+def test_several_tasks_tally_each_batch_and_read_no_other(spark, folder, monkeypatch):
+    rows = [("", at(n % 2), None, [float(n)]) for n in range(60)]
+    shares, tally = [], kmeans.tally
+
+    def watched(vectors, models):
+        shares.append([n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect()])
+        return tally(vectors, models)
+
+    monkeypatch.setattr(kmeans, "tally", watched)
+    vectors = small_frame(spark, rows, POINTS).repartition(3)
+    list(kmeans.train_online(vectors, [Clusters.at([[0.0]])], OnlineRule(), folder))
+    assert [(len(share), sum(share)) for share in shares] == [(3, 30), (3, 30)]
+    assert folder.names() == []
+
+
+def test_a_restart_with_other_features_is_refused(folder, inbox):
+    lines, start = inbox("cluster_train_lines"), Clusters.random(2, 2)
+    lines.feed(ClusterTrainer(folder, start), (1, 1, at(0), "0,1 1"))
+    with pytest.raises(ValueError, match="was started with .*'legacy_last_zero': False"):
+        lines.feed(ClusterTrainer(folder, start, legacy_last_zero=True))
+
+
 def test_tallies_of_many_tasks_are_added_up_on_the_cluster(spark, monkeypatch):
     xs = np.random.default_rng(6).normal(size=(200, 4))
     vectors = small_frame(spark, zip(xs), "features array<double>").repartition(5)
@@ -225,7 +246,8 @@ def test_the_seeded_start_is_stored_and_training_is_reported(folder, inbox):
     inbox("cluster_train_lines").feed(job := ClusterTrainer(folder, start), *lines)
     stored = job.model.current(before=0)["main"]
     assert np.array_equal(stored.centers, Clusters.random(2, 2, seed=0).centers)
-    assert_same_rows(job.training_counts(), [("main", at(0), 2)])
+    shown = ["--- 2024-02-29T15:58:00Z ---", '{"training_vectors":2}']
+    assert_same_rows(job.training_display.files.read(), zip(shown))
     assert_same_rows(job.quarantine.read(), [(True, 1, 3, "wrong_length", "0,1 1 1")])
 
 

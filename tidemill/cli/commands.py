@@ -64,7 +64,7 @@ ALL_PARSED = [LOGS, SENSOR_TOPICS, EVENT_TOPICS, POINTS]
 
 _SLIDING = [o.windows, o.display]
 _LINEAR = [o.point_size, o.descent, o.legacy]
-_CLUSTERS = [o.starting_centers, o.decay, o.legacy]
+_CLUSTERS = [o.starting_centers, o.decay, o.legacy, o.display]
 
 COMMANDS: dict[str, Streaming | Batch] = {
     "sql-word-count": Streaming(per_batch.SqlPerBatch, [LINES], [o.statement, o.display]),
@@ -146,9 +146,7 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "sensor-scaled-points": Batch(history.standardise_points, layouts.MESSAGES),
     "sensor-temperature-backtest": Batch(history.backtest_temperature, layouts.MESSAGES),
     "kmeans-train": Streaming(online.ClusterTrainer, [VECTORS], _CLUSTERS),
-    "kmeans-train-and-score": Streaming(
-        online.ClusterScorer, [VECTORS, TEST_POINTS], [*_CLUSTERS, o.display]
-    ),
+    "kmeans-train-and-score": Streaming(online.ClusterScorer, [VECTORS, TEST_POINTS], _CLUSTERS),
     "kmeans-farthest-points": Streaming(online.FarthestPoints, [VECTORS, TEST_POINTS], _CLUSTERS),
     "kmeans-full-refit": Batch(offline.refit_clusters, layouts.FILE_LINES, [o.starting_centers]),
     "kmeans-dying-cluster-split": Batch(

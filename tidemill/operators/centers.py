@@ -9,8 +9,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -152,25 +150,21 @@ class OnlineRule:
         moved = model.absorb(tally, self.decay)
         return moved.revive() if self.revive_dying else moved
 
-    def tally_partition(
-        self, models: Sequence[Clusters], chunks: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Emit the packed tallies of all models for each ``batch`` of a partition, in turn.
 
-        The models move on from one batch to the next, so a partition must hold either a part of
-        one batch or several whole ones in order.
-        """
-        for batch, pieces in groupby(_pieces(chunks), key=itemgetter(0)):
-            packed = sum(
-                np.concatenate([model.tally(coordinates).cells for model in models]).ravel()
-                for _, coordinates in pieces
-            )
-            yield pa.record_batch({"batch": [batch], "packed": [packed]})
-            models = list(map(self.update, models, unpack(packed, models)))
+def tally_partition(
+    models: Sequence[Clusters], chunks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Emit the tallies of all models over a partition as one packed row; none if it is empty."""
+    packed = sum(
+        np.concatenate([model.tally(coordinates).cells for model in models]).ravel()
+        for coordinates in (_coordinates(chunk["features"]) for chunk in chunks)
+    )
+    if np.ndim(packed):
+        yield pa.record_batch({"packed": [packed]})
 
 
 def unpack(packed: np.ndarray, models: Sequence[Clusters]) -> list[Tally]:
-    """Split what `OnlineRule.tally_partition` packed into one tally per model."""
+    """Split what `tally_partition` packed into one tally per model."""
     ends = np.cumsum([len(model.ids) for model in models])
     return [Tally(cells) for cells in np.split(packed.reshape(ends[-1], -1), ends[:-1])]
 
@@ -198,9 +192,3 @@ def _struct(**fields: np.ndarray) -> pa.Array:
 def _coordinates(features: pa.Array) -> np.ndarray:
     """Lay vectors out as columns, so that each row is a dimension."""
     return np.ascontiguousarray(features.flatten().to_numpy().reshape(len(features), -1).T)
-
-
-def _pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    for chunk in chunks:
-        batches, starts = np.unique(chunk["batch"].to_numpy(), return_index=True)
-        yield from zip(batches.tolist(), np.hsplit(_coordinates(chunk["features"]), starts[1:]))

@@ -7,10 +7,8 @@ so vectors stay where they are and a crowded cluster costs no more than an empty
 from __future__ import annotations
 
 import json
-import logging
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, chain, pairwise
 
@@ -25,16 +23,14 @@ from tidemill.operators.centers import (
     OnlineRule,
     Succession,
     Tally,
+    tally_partition,
     unpack,
 )
-from tidemill.operators.frames import cached, in_order
-
-log = logging.getLogger(__name__)
+from tidemill.operators.frames import in_order
+from tidemill.storage import Location, Publisher
 
 #: Models travel to every task, so their size is checked.
 MAX_MODEL_COORDINATES = 1 << 20
-#: Up to this many vectors are not worth a pass of the whole cluster for each of their batches.
-VECTORS_PER_STRETCH = 1 << 15
 _MAX_FETCHED_VALUES = 1 << 20
 _ASSIGNMENT = "center_id bigint, cost double"
 
@@ -107,7 +103,14 @@ def assign_on_arrival(
 
 def tally(vectors: DataFrame, models: Sequence[Clusters]) -> list[Tally]:
     """Measure several models against all vectors in one pass."""
-    return _Passes.as_one_batch(vectors).tally_all(models)
+    if sum(model.centers.size for model in models) > MAX_MODEL_COORDINATES:
+        raise ValueError(f"the models have more than {MAX_MODEL_COORDINATES} coordinates")
+    features = vectors.select("features")
+    parts = features.mapInArrow(partial(tally_partition, models), "packed array<double>")
+    width = sum(len(model.ids) * (model.dimensions + 2) for model in models)
+    if features.rdd.getNumPartitions() * width > _MAX_FETCHED_VALUES:
+        parts = _added_up(parts)
+    return unpack(sum((row.packed for row in parts.collect()), np.zeros(width)), models)
 
 
 def refit(vectors: DataFrame, start: Clusters, iterations: int) -> tuple[Clusters, Tally]:
@@ -115,108 +118,41 @@ def refit(vectors: DataFrame, start: Clusters, iterations: int) -> tuple[Cluster
 
     Returns the final centres and their tally. Cache the vectors: each iteration reads them.
     """
-    passes, model = _Passes.as_one_batch(vectors), start
-    (found,) = passes.tally_all([model])
+    model, (found,) = start, tally(vectors, [start])
     for _ in range(iterations):
         before, model = model, model.absorb(found, decay=0.0)
         if np.array_equal(model.centers, before.centers):
             break
-        (found,) = passes.tally_all([model])
+        (found,) = tally(vectors, [model])
     return model, found
 
 
 def train_online(
-    vectors: DataFrame,
-    models: Sequence[Clusters],
-    rule: OnlineRule,
-    vectors_per_stretch: int = VECTORS_PER_STRETCH,
+    vectors: DataFrame, models: Sequence[Clusters], rule: OnlineRule, scratch: Location
 ) -> Iterator[tuple[int, list[Clusters], list[Tally]]]:
     """Train models side by side on each ``batch_start`` in time order.
 
     Yields each batch's start in epoch seconds, the models after it and what they gained. Every
-    batch depends on the one before, so each takes a pass over the cluster, except that a bounded
-    stretch of small batches is worked through by a single task.
+    batch depends on the one before, so each takes a pass of its own. The tasks first file their
+    vectors by batch under ``scratch``, so that a pass reads only its own batch, in parallel.
     """
     numbered = vectors.select(F.unix_seconds("batch_start").alias("batch"), "features")
-    batches_per_stretch = _MAX_FETCHED_VALUES // _tally_size(models)
-    # Sorting lets a pass skip the cached blocks that belong to other batches.
-    with cached(numbered.sortWithinPartitions("batch")) as rows:
-        passes = _Passes(rows)
-        sizes = in_order(rows.groupBy("batch").count(), "batch")
-        for first, last in _stretches(sizes, vectors_per_stretch, batches_per_stretch):
-            for batch, tallies in passes.tally_stretch(first, last, models, rule):
-                models = list(map(rule.update, models, tallies))
-                start = datetime.fromtimestamp(batch, UTC)
-                log.info("trained on %d vectors of the batch of %s", tallies[0].counts.sum(), start)
-                yield batch, models, tallies
-
-
-def _stretches(
-    sizes: Iterable[tuple[int, int]], most_vectors: int, most_batches: int
-) -> Iterator[tuple[int, int]]:
-    """Group neighbouring batches within both limits. A batch beyond them stands alone."""
-    stretch, vectors = [], 0
-    for batch, size in sizes:
-        if stretch and (vectors + size > most_vectors or len(stretch) >= most_batches):
-            yield stretch[0], stretch[-1]
-            stretch, vectors = [], 0
-        stretch.append(batch)
-        vectors += size
-    if stretch:
-        yield stretch[0], stretch[-1]
-
-
-def _tally_size(models: Sequence[Clusters]) -> int:
-    return sum(len(model.ids) * (model.dimensions + 2) for model in models)
-
-
-class _Passes:
-    """Runs tallies over ``(batch, features)`` rows."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-        self._partitions = rows.rdd.getNumPartitions()
-
-    @classmethod
-    def as_one_batch(cls, vectors: DataFrame) -> _Passes:
-        return cls(vectors.select(F.lit(0).cast("bigint").alias("batch"), "features"))
-
-    def tally_all(self, models: Sequence[Clusters]) -> list[Tally]:
-        totals = self._sum(self._rows, models, OnlineRule())
-        return unpack(totals[0], models)
-
-    def tally_stretch(
-        self, first: int, last: int, models: Sequence[Clusters], rule: OnlineRule
-    ) -> list[tuple[int, list[Tally]]]:
-        rows = self._rows.where(f"batch BETWEEN {first:d} AND {last:d}")
-        if first < last:
-            rows = rows.repartition(1).sortWithinPartitions("batch")
-        totals = self._sum(rows, models, rule)
-        return [(batch, unpack(totals[batch], models)) for batch in sorted(totals)]
-
-    def _sum(
-        self, rows: DataFrame, models: Sequence[Clusters], rule: OnlineRule
-    ) -> dict[int, np.ndarray]:
-        if sum(model.centers.size for model in models) > MAX_MODEL_COORDINATES:
-            raise ValueError(f"the models have more than {MAX_MODEL_COORDINATES} coordinates")
-        width = _tally_size(models)
-        parts = rows.mapInArrow(
-            partial(rule.tally_partition, models), "batch bigint, packed array<double>"
-        )
-        if self._partitions * width > _MAX_FETCHED_VALUES:
-            parts = _added_up(parts)
-        totals = defaultdict(lambda: np.zeros(width))
-        for batch, packed in parts.collect():
-            totals[batch] += packed
-        return totals
+    reader = vectors.sparkSession.read.schema(numbered.drop("batch").schema)
+    with Publisher(scratch).draft() as filed:
+        numbered.write.partitionBy("batch").parquet(filed.path)
+        names = (name.partition("=") for name in filed.names())
+        for batch in sorted(int(second) for column, _, second in names if column == "batch"):
+            tallies = tally(reader.parquet((filed / f"batch={batch}").path), models)
+            models = list(map(rule.update, models, tallies))
+            yield batch, models, tallies
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
-    """Add the tallies of all tasks on the cluster, leaving one row per batch."""
-    cells = parts.select("batch", F.posexplode("packed").alias("cell", "value"))
-    totals = cells.groupBy("batch", "cell").agg(F.sum("value").alias("value"))
+    """Add the tallies of all tasks on the cluster, leaving one row unless there were none."""
+    cells = parts.select(F.posexplode("packed").alias("cell", "value"))
+    totals = cells.groupBy("cell").agg(F.sum("value").alias("value"))
     by_cell = F.sort_array(F.collect_list(F.struct("cell", "value")))
-    return totals.groupBy("batch").agg(by_cell["value"].alias("packed"))
+    return totals.agg(by_cell["value"].alias("packed")).where(F.size("packed") > 0)
 
 
 def _literal(value: list, data_type: str) -> Column:

@@ -41,7 +41,10 @@ def by_coordinate(centers: DataFrame) -> DataFrame:
 
 
 class ClusterTrainer(ScreeningJob):
-    """Trains one model, or several named ones, on vector lines; quarantines the other lines."""
+    """Trains one model, or several named ones, on vector lines; quarantines the other lines.
+
+    It shows how many vectors each batch was trained on.
+    """
 
     quarantine_schema = "trains boolean, file_id bigint, line_id bigint, reason string, line string"
 
@@ -51,15 +54,18 @@ class ClusterTrainer(ScreeningJob):
         start: Clusters | Mapping[str, Clusters],
         rule: OnlineRule | None = None,
         legacy_last_zero: bool = False,
+        display: Display | None = None,
     ) -> None:
         super().__init__(folder)
+        self.display = display or Transcript(folder / "shown")
+        self.training_display = self.display.beside("training")
         self.legacy_last_zero = legacy_last_zero
         starts = {MAIN: start} if isinstance(start, Clusters) else start
         self.model = OnlineClusters(folder / "model", starts, rule or OnlineRule())
 
     def fixed_parameters(self) -> dict[str, object]:
         shape = {"dimensions": self.model.dimensions, "clusters": self.model.sizes}
-        return {**super().fixed_parameters(), **shape}
+        return {**super().fixed_parameters(), **shape, "legacy_last_zero": self.legacy_last_zero}
 
     def transform(self, training: DataFrame) -> DataFrame:
         return self._parse(training.withColumnRenamed("line_no", "line_id"), trains=True)
@@ -70,11 +76,13 @@ class ClusterTrainer(ScreeningJob):
     def use(self, accepted: Batches) -> None:
         if accepted.counts["training"]:
             self.model.learn(accepted.rows.where("trains"), accepted.epoch)
+            counts = self.training_counts(self.model.versions.at(accepted.epoch))
+            self.training_display.report(counts, accepted.epoch, as_line("training_vectors"))
 
-    def training_counts(self) -> DataFrame:
-        """Report how many vectors each batch was trained on."""
-        per_batch = self.history().groupBy("model", "batch_start")
-        return per_batch.agg(F.sum("gained").alias("vectors"))
+    def training_counts(self, versions: DataFrame) -> DataFrame:
+        """Count the vectors behind each version, which are the same for all models."""
+        per_batch = versions.where(F.col("model") == min(self.model.sizes)).groupBy("batch_start")
+        return per_batch.agg(F.sum("gained").alias("training_vectors"))
 
     def history(self) -> DataFrame:
         """Return the centres after every training batch, with the vectors that each gained."""
@@ -120,11 +128,8 @@ class _TrainerWithTestStream(ClusterTrainer):
 class ClusterScorer(_TrainerWithTestStream):
     """Stores and shows the label and the current cluster of every test point."""
 
-    def __init__(
-        self, folder: Location, start: Clusters, display: Display | None = None, **training
-    ) -> None:
+    def __init__(self, folder: Location, start: Clusters, **training) -> None:
         super().__init__(folder, start, **training)
-        self.display = display or Transcript(folder / "shown")
         self.assignments = EpochTable(
             folder / "assignments",
             "batch_start timestamp, line_id bigint, label double, center_id bigint",

@@ -43,7 +43,8 @@ class PointTrainer(ScreeningJob):
         self.model = OnlineLinearModel(folder / "model", dimensions, descent)
 
     def fixed_parameters(self) -> dict[str, object]:
-        return {**super().fixed_parameters(), "dimensions": self.model.dimensions}
+        features = {"dimensions": self.model.dimensions, "legacy_last_zero": self.legacy_last_zero}
+        return {**super().fixed_parameters(), **features}
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return (

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import TextIO
 
 from pyspark.sql import Column, DataFrame
@@ -33,24 +34,39 @@ class Display(ABC):
         line: Column,
         order: Sequence[Column | str],
         limit: int = HEAD_ROWS,
+        headings: DataFrame | None = None,
     ) -> None:
-        """Show the first rows of each batch by ``order``. Only those are written as ``line``."""
-        heads, place = top_rows(rows, ["batch_start"], order, limit + 1), F.col("place")
-        heading = F.when(place == 1, _heading())
-        text = F.concat_ws("\n", heading, F.when(place <= limit, line).otherwise("..."))
+        """Show the first rows of each batch by ``order``. Only those are written as ``line``.
+
+        Each ``batch_start`` in ``headings`` is shown even if it has no rows.
+        """
+        place, is_blank = F.col("place"), F.lit(False)
+        if headings is not None:
+            blanks = headings.withColumn("is_blank", F.lit(True))
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+            order = [is_blank := F.col("is_blank").isNotNull(), *order]
+        heads = top_rows(rows, ["batch_start"], order, limit + 1).where(~is_blank | (place == 1))
+        body = F.when(~is_blank, F.when(place <= limit, line).otherwise("..."))
+        text = F.concat_ws("\n", F.when(place == 1, _heading()), body)
         self.emit(heads.select("batch_start", place, text.alias("text")), epoch)
 
-    def show_table(self, rows: DataFrame, epoch: int, limit: int = HEAD_ROWS) -> None:
+    def show_table(
+        self, rows: DataFrame, epoch: int, limit: int = HEAD_ROWS, headings: DataFrame | None = None
+    ) -> None:
         """Show whole rows, in the order of the first column besides ``batch_start``."""
         columns = [name for name in rows.columns if name != "batch_start"]
         quoted = ["`{}`".format(name.replace("`", "``")) for name in columns]
-        self.show(rows, epoch, as_line(*quoted), quoted[:1], limit)
+        self.show(rows, epoch, as_line(*quoted), quoted[:1], limit, headings)
 
     def report(self, per_batch: DataFrame, epoch: int, line: Column) -> None:
         """Show a frame that has one row per batch."""
         text = F.concat_ws("\n", _heading(), line).alias("text")
         self.emit(per_batch.select("batch_start", F.lit(1).alias("place"), text), epoch)
 
+    def beside(self, name: str) -> Display:
+        """Return a display of the same kind for a second thing that a trigger shows."""
+        return self
+
     @abstractmethod
     def emit(self, texts: DataFrame, epoch: int) -> None:
         """Deliver each rendered ``text``, in the order of ``batch_start`` and ``place``."""
@@ -80,6 +96,10 @@ class Transcript(Display):
     def __init__(self, folder: Location) -> None:
         self.files = EpochTable(folder, "text string", format="text")
 
+    def beside(self, name: str) -> Display:
+        folder = self.files.folder
+        return Transcript(Location(folder.spark, f"{folder.path}_{name}"))
+
     def emit(self, texts: DataFrame, epoch: int) -> None:
         self.files.write(texts.sortWithinPartitions("batch_start", "place"), epoch)
 
@@ -87,6 +107,9 @@ class Transcript(Display):
 class ExecutorLog(Display):
     """Prints every row, not just the head, to the log of the executor that holds it."""
 
+    def __init__(self, write: Callable[[str], None] = partial(print, flush=True)) -> None:
+        self._write = write
+
     def show(
         self,
         rows: DataFrame,
@@ -94,8 +117,10 @@ class ExecutorLog(Display):
         line: Column,
         order: Sequence[Column | str],
         limit: int = HEAD_ROWS,
+        headings: DataFrame | None = None,
     ) -> None:
         self.emit(rows.select(F.concat_ws(" ", utc_text("batch_start"), line).alias("text")), epoch)
 
     def emit(self, texts: DataFrame, epoch: int) -> None:
-        texts.select("text").foreach(lambda row: print(row.text, flush=True))
+        write = self._write
+        texts.select("text").foreach(lambda row: write(row.text))

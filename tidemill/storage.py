@@ -105,15 +105,20 @@ class Publisher:
         self._published: set[str] = set()
 
     @contextmanager
-    def publish(self, name: str) -> Iterator[Location]:
-        """Yield a hidden path to write to, which takes on ``name`` when the block succeeds."""
+    def draft(self) -> Iterator[Location]:
+        """Yield a new hidden path to write to, and remove whatever is left there afterwards."""
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
         try:
             yield draft
-        except Exception:
+        finally:
             self._remove(draft)
-            raise
-        draft.move_to(self._folder / name)
+
+    @contextmanager
+    def publish(self, name: str) -> Iterator[Location]:
+        """Yield a `draft`, which takes on ``name`` when the block succeeds."""
+        with self.draft() as draft:
+            yield draft
+            draft.move_to(self._folder / name)
         self._published.add(name)
 
     def withdraw(self, name: str) -> None:

@@ -171,7 +171,7 @@ class OnlineClusters:
         if self.versions.has(epoch):
             return
         models = list(self.current(before=epoch).values())
-        trained = kmeans.train_online(vectors, models, self.rule)
+        trained = kmeans.train_online(vectors, models, self.rule, self.versions.folder)
         # A long backlog is written in parts, so that few versions are in memory at a time.
         per_part = kmeans.MAX_MODEL_COORDINATES // (self._center_count * self.dimensions) or 1
         self.versions.write_parts(map(self._frame, batched(trained, per_part)), epoch)
