@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, files_under
 from tidemill import scratch_folder
 from tidemill.operators.frames import small_frame, sums
-from tidemill.sinks.tables import Bookmark, EpochTable, MergeTable, SnapshotTable, store
+from tidemill.session import settings
+from tidemill.sinks.tables import (
+    FOLDERS_PER_COMPACTION,
+    Bookmark,
+    EpochTable,
+    MergeTable,
+    SnapshotTable,
+    store,
+)
+from tidemill.storage import Publisher
 
 SCHEMA = "word string, total bigint"
 
@@ -34,6 +43,34 @@ def open_table(request, folder):
     }[request.param]
 
 
+def test_a_long_run_merges_its_own_old_folders(spark, folder, counts):
+    EpochTable(folder, SCHEMA).write(counts(a=0), 0)
+    table = EpochTable(folder, SCHEMA)
+    with settings(spark, {FOLDERS_PER_COMPACTION: "3"}):
+        for epoch in range(1, 10):
+            table.write(counts(a=epoch), epoch)
+    assert table.list_epochs() == [0, 3, 6, 7, 8, 9]
+    for rows in (table.read(), spark.read.parquet(folder.path).drop("epoch")):
+        assert_same_rows(rows, [("a", epoch) for epoch in range(10)])
+    assert_same_rows(table.latest(before=8), [("a", 7)])
+
+
+def test_a_crash_while_folders_are_merged_loses_and_doubles_nothing(
+    spark, folder, counts, monkeypatch
+):
+    def withdraw_only_the_first(publisher, name, withdraw=Publisher.withdraw):
+        withdraw(publisher, name)
+        raise OSError("power cut")
+
+    table = EpochTable(folder, SCHEMA)
+    monkeypatch.setattr(Publisher, "withdraw", withdraw_only_the_first)
+    with settings(spark, {FOLDERS_PER_COMPACTION: "3"}), pytest.raises(OSError, match="power cut"):
+        for epoch in range(5):
+            table.write(counts(a=epoch), epoch)
+    (table := EpochTable(folder, SCHEMA)).write(counts(a=4), 4)
+    assert_same_rows(table.read(), [("a", epoch) for epoch in range(5)])
+
+
 def test_a_repeated_epoch_changes_nothing_after_a_restart(open_table, folder, counts):
     open_table().write(counts(a=1), 0)
     before = files_under(folder)

@@ -130,6 +130,7 @@ def history(args: Namespace, spark: SparkSession) -> dict:
 @option(
     jdbc_url=dict(help="the database; without it, a table in the job's folder stands in"),
     jdbc_table=dict(default="words"),
+    jdbc_connections=dict(type=positive, default=8, help="how many tasks insert at once"),
     jdbc_user={},
     jdbc_password_file=dict(type=secret, help="file that holds the password"),
     jdbc_option=PAIRS,
@@ -139,7 +140,8 @@ def database(args: Namespace, spark: SparkSession) -> dict:
         return {}
     given = {"user": args.jdbc_user, "password": args.jdbc_password_file, **dict(args.jdbc_option)}
     options = {key: value for key, value in given.items() if value is not None}
-    return {"target": JdbcTable(spark, args.jdbc_url, args.jdbc_table, options)}
+    target = JdbcTable(spark, args.jdbc_url, args.jdbc_table, options, args.jdbc_connections)
+    return {"target": target}
 
 
 @option(

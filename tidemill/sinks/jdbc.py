@@ -14,12 +14,13 @@ from tidemill.operators.frames import small_frame
 # Spark tags the work of a stream with an id that lasts as long as its checkpoint.
 _STREAM_ID = "sql.streaming.queryId"
 _STAGING_ATTEMPTS = 4
+_COLUMN_TYPES = "createTableColumnTypes"
 
 
 class JdbcTable:
     """Appends to a database table, which is created if it does not exist.
 
-    The executors insert a trigger's rows into a staging table, in parallel and in bulk. A single
+    The executors insert a trigger's rows into ``<table>_staging``, in parallel and in bulk. One
     transaction then copies them to the target and notes the epoch in ``<table>_epochs``, so a
     repeated trigger finds itself done and the target needs no extra column. ``options`` go to
     Spark's JDBC source and to the connection; they are the place for user and password.
@@ -39,6 +40,7 @@ class JdbcTable:
         self.options = dict(options or {})
         self.connections = connections
         self._ledger = f"{table}_epochs"
+        self._staging = f"{table}_staging"
         self._target_columns: dict[str, str] = {}
 
     def write(self, rows: DataFrame, epoch: int) -> None:
@@ -50,12 +52,13 @@ class JdbcTable:
             own_entry = f"{self._ledger} WHERE {quote('stream')} = '{stream}'"
             if database.count(f"{own_entry} AND {quote('epoch')} >= {epoch}"):
                 return
-            staged = ", ".join(map(quote, rows.columns))
+            columns = ", ".join(map(quote, rows.columns))
             target = ", ".join(quote(self._target_columns[name.lower()]) for name in rows.columns)
-            with self._staged_once(rows, database) as staging, database.transaction():
-                database.execute(
-                    f"INSERT INTO {self.table} ({target}) SELECT {staged} FROM {staging}"
-                )
+            load = self._stage_once(rows, stream, database)
+            own_loads = f"{self._staging} WHERE {quote('staged_by')} = '{stream}'"
+            with database.transaction():
+                database.execute(f"INSERT INTO {self.table}({target}) SELECT {columns} FROM {load}")
+                database.execute(f"DELETE FROM {own_loads}")
                 database.execute(f"DELETE FROM {own_entry}")
                 database.execute(f"INSERT INTO {self._ledger} VALUES ('{stream}', {epoch})")
 
@@ -64,31 +67,31 @@ class JdbcTable:
         return self.spark.read.jdbc(self.url, self.table, properties=self.options)
 
     def _create_tables(self, rows: DataFrame) -> None:
-        rows.limit(0).write.jdbc(self.url, self.table, "ignore", self.options)
-        ledger_options = {**self.options, "createTableColumnTypes": "stream VARCHAR(36)"}
+        def create(table: str, like: DataFrame, own_types: str | None, *ids: str) -> None:
+            types = ", ".join(filter(None, [own_types, *(f"{name} VARCHAR(36)" for name in ids)]))
+            options = {**self.options, _COLUMN_TYPES: types} if types else self.options
+            empty = like.limit(0).withColumns(dict.fromkeys(ids, F.lit("")))
+            empty.write.jdbc(self.url, table, "ignore", options)
+
         ledger = small_frame(self.spark, [], "stream string, epoch bigint")
-        ledger.write.jdbc(self.url, self._ledger, "ignore", ledger_options)
+        create(self.table, rows, self.options.get(_COLUMN_TYPES))
+        create(self._staging, rows, self.options.get(_COLUMN_TYPES), "staged_by", "staged_in")
+        create(self._ledger, ledger, None, "stream")
         self._target_columns = {name.lower(): name for name in self.read().columns}
 
-    @contextmanager
-    def _staged_once(self, rows: DataFrame, database: _Database) -> Iterator[str]:
-        """Yield a new table that holds each row once, and drop it afterwards.
+    def _stage_once(self, rows: DataFrame, stream: uuid.UUID, database: _Database) -> str:
+        """Stage the rows as a new load, and return the table and condition that give each once.
 
         A task can commit its rows and be lost before it reports back, so that Spark runs it again.
-        The table then holds more rows than were sent, and is filled anew.
+        The load then holds more rows than were sent, and another takes its place.
         """
-        staging = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        rows.limit(0).write.jdbc(self.url, staging, "errorifexists", self.options)
-        try:
-            for _ in range(_STAGING_ATTEMPTS):
-                if self._insert(rows, staging) == database.count(staging):
-                    break
-                database.execute(f"DELETE FROM {staging}")
-            else:
-                raise RuntimeError(f"retried tasks doubled rows {_STAGING_ATTEMPTS} times running")
-            yield staging
-        finally:
-            database.execute(f"DROP TABLE {staging}")
+        for _ in range(_STAGING_ATTEMPTS):
+            name = str(uuid.uuid4())
+            tagged = rows.withColumns({"staged_by": F.lit(str(stream)), "staged_in": F.lit(name)})
+            load = f"{self._staging} WHERE {database.quote('staged_in')} = '{name}'"
+            if self._insert(tagged, self._staging) == database.count(load):
+                return load
+        raise RuntimeError(f"retried tasks doubled rows {_STAGING_ATTEMPTS} times running")
 
     def _insert(self, rows: DataFrame, table: str) -> int:
         """Have the executors insert rows, and return how many the successful tasks sent."""

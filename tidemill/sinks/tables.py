@@ -21,6 +21,11 @@ from tidemill.storage import Location, Publisher
 
 # The epoch of whatever a table holds before the first trigger.
 INITIAL = -1
+# Session setting: how many epoch folders of an append-only table are merged into one; 0 for never.
+FOLDERS_PER_COMPACTION = "spark.tidemill.foldersPerCompaction"
+_DEFAULT_FOLDERS_PER_COMPACTION = 1024
+# Hides a merged folder until those that it replaces are gone. After a crash it stands in for them.
+_MERGED = "_merged_"
 
 
 class RowSink(Protocol):
@@ -62,12 +67,18 @@ class _EpochFolder:
 
 
 class EpochTable(_EpochFolder):
-    """An append-only table, which any Spark reader can open as partitioned by ``epoch``."""
+    """An append-only table, which any Spark reader can open as partitioned by ``epoch``.
+
+    A long run merges the older folders that it has written into the last of them. Other readers can
+    miss those rows for the moment of the exchange, and a job that follows the table would get them
+    again, so set `FOLDERS_PER_COMPACTION` to 0 for a table that is followed.
+    """
 
     def __init__(self, folder: Location, schema: str | StructType, format: str = "parquet") -> None:
         super().__init__(folder)
         self.schema = _struct(schema)
         self.format = format
+        self._unmerged: list[int] = []
 
     def exists(self) -> bool:
         return bool(self._epochs)
@@ -84,17 +95,21 @@ class EpochTable(_EpochFolder):
         """Write one or more frames, one after the other, and publish them together."""
         if self.has(epoch):
             return
+        self._compact()
         with self._publisher.publish(f"epoch={epoch}") as draft:
             for rows in parts:
                 rows.to(self.schema).write.format(self.format).mode("append").save(draft.path)
         self._epochs.append(epoch)
+        self._unmerged.append(epoch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return all rows, or those of the epochs before one."""
-        if self._newest(before) is None:
-            return _load(self.folder, self.schema, [])
-        rows = self.folder.spark.read.load(self.folder.path, self.format, self.schema)
-        return (rows if before is None else rows.where(F.col("epoch") < before)).drop("epoch")
+        names = {epoch: f"epoch={epoch}" for epoch in self.list_epochs()}
+        for span in _spans_in(self.folder, _MERGED):
+            names = {e: name for e, name in names.items() if not span.first <= e <= span.last}
+            names[span.last] = _MERGED + span.name
+        wanted = [name for epoch, name in names.items() if before is None or epoch < before]
+        return _load(self.folder, self.schema, wanted, self.format)
 
     def stream(self) -> DataFrame:
         """Follow the table as the source of another job."""
@@ -111,6 +126,21 @@ class EpochTable(_EpochFolder):
         """Return the rows of the newest epoch, or of the newest before one."""
         return self.at(self._newest(before))
 
+    def _compact(self) -> None:
+        """Merge this writer's own folders but the newest, which a repeated trigger starts from."""
+        default = str(_DEFAULT_FOLDERS_PER_COMPACTION)
+        most = int(self.folder.spark.conf.get(FOLDERS_PER_COMPACTION, default))
+        if not 0 < most < len(self._unmerged):
+            return
+        old, self._unmerged = self._unmerged[:-1], self._unmerged[-1:]
+        names, merged = [f"epoch={epoch}" for epoch in old], _MERGED + _Span(old[0], old[-1]).name
+        with self._publisher.publish(merged) as draft:
+            _load(self.folder, self.schema, names, self.format).write.save(draft.path, self.format)
+        for name in names:
+            self._publisher.withdraw(name)
+        (self.folder / merged).move_to(self.folder / names[-1])
+        self._epochs = self.list_epochs()
+
 
 class SnapshotTable(EpochTable):
     """A table that every write replaces as a whole, for state of a bounded size."""
@@ -120,6 +150,7 @@ class SnapshotTable(EpochTable):
 
     def write_parts(self, parts: Iterable[DataFrame], epoch: int) -> None:
         super().write_parts(parts, epoch)
+        self._unmerged.clear()
         self._keep_newest(self._KEPT)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -246,10 +277,8 @@ class MergeTable:
 
     def _spans(self) -> list[_Span]:
         """List the folders in force, oldest first: those not folded into a wider one."""
-        names = (name.split("_") for name in self.folder.names() if name.startswith("epochs_"))
-        found = [_Span(int(first), int(last)) for _, first, last in names]
         spans: list[_Span] = []
-        for span in sorted(found, key=lambda span: (span.first, -span.last)):
+        for span in sorted(_spans_in(self.folder), key=lambda span: (span.first, -span.last)):
             if not spans or span.last > spans[-1].last:
                 spans.append(span)
         return spans
@@ -270,6 +299,11 @@ class MergeTable:
         self._folded = recent
 
 
+def _spans_in(folder: Location, prefix: str = "") -> list[_Span]:
+    names = (name.split("_") for name in folder.names() if name.startswith(f"{prefix}epochs_"))
+    return [_Span(int(first), int(last)) for *_, first, last in names]
+
+
 def _struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
