@@ -60,44 +60,32 @@ def entry_time() -> Column:
 def multiline_blocks(lines: DataFrame, chunk_lines: int = 8192) -> DataFrame:
     """Attach unmatched lines, such as stack traces, to the log line before them in their file.
 
-    One file may be a large part of the archive, so files are cut into chunks that are sorted side
-    by side. A line that is a block by itself is then done; only the others are shuffled again.
+    One file may be a large part of the archive, so files are cut into chunks whose blocks are put
+    together side by side. Only the two pieces at the edges of a chunk are shuffled again.
     """
     marked = parse_log_lines(lines).select(
         "file_id",
         "line_no",
-        "line",
         "logtype",
+        F.lit(1).alias("n_lines"),
+        F.col("line").alias("block"),
         F.expr(f"line_no div {chunk_lines:d}").alias("chunk"),
-        F.when(F.col("logtype").isNotNull(), F.col("line_no")).alias("head"),
-    )
-    chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    alone = F.isnotnull("head") & F.lead("head").over(chunk).isNotNull()
-    placed = marked.withColumns({"head": F.max("head").over(chunk), "alone": alone})
-    single = placed.where("alone").selectExpr(
-        "file_id", "line_no", "logtype", "1L AS n_lines", "line AS block"
-    )
-    joined = (
-        placed.where("NOT alone")
-        .join(_inherited_heads(marked), ["file_id", "chunk"], "left")
-        .groupBy("file_id", F.coalesce("head", "inherited").alias("first_line"))
-        .agg(
-            F.max("logtype").alias("logtype"),
-            F.count("*").alias("n_lines"),
-            joined_in_order(F.col("line"), F.col("line_no"), "\n").alias("block"),
-        )
-    )
-    return single.unionByName(joined.withColumnRenamed("first_line", "line_no"))
-
-
-def _inherited_heads(marked: DataFrame) -> DataFrame:
-    """For each chunk, find where the block starts that is still open when the chunk begins."""
-    chunks = marked.groupBy("file_id", "chunk").agg(
-        F.max("head").alias("head"), F.min("line_no").alias("first_line")
-    )
-    in_file = Window.partitionBy("file_id").orderBy("chunk")
-    earlier_head = F.max("head").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    file_start = F.min("first_line").over(in_file)
-    return chunks.select(
-        "file_id", "chunk", F.coalesce(earlier_head, file_start).alias("inherited")
     )
+    is_last = F.col("line_no") == F.max("line_no").over(Window.partitionBy("file_id", "chunk"))
+    at_edge = F.isnull("logtype") | is_last
+    pieces = _merged(marked, "file_id", "chunk").withColumn("at_edge", at_edge)
+    whole = pieces.where("NOT at_edge").drop("chunk", "at_edge")
+    return whole.unionByName(_merged(pieces.where("at_edge"), "file_id"))
+
+
+def _merged(pieces: DataFrame, *within: str) -> DataFrame:
+    """Append each piece without a ``logtype`` to the one before it."""
+    own_head = F.when(F.isnotnull("logtype"), F.col("line_no"))
+    head = F.max(own_head).over(Window.partitionBy(*within).orderBy("line_no"))
+    blocks = pieces.withColumn("head", head).groupBy(*within, "head")
+    return blocks.agg(
+        F.min("line_no").alias("line_no"),
+        F.max("logtype").alias("logtype"),
+        F.sum("n_lines").alias("n_lines"),
+        joined_in_order(F.col("block"), F.col("line_no"), "\n").alias("block"),
+    ).drop("head")

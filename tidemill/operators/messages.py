@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemill.functions.routes import matches_filter
 from tidemill.functions.text import payload_text
+from tidemill.operators.ranking import top_rows
 from tidemill.sources.layouts import MESSAGE_KEY
 
 DELIVERY_KEY = ("transport", "route", "message_id")
@@ -37,29 +38,16 @@ def fetched_once(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def with_delivery_counts(deliveries: DataFrame) -> DataFrame:
-    """Add a row for each message, which tells how often it has been ``delivered``.
+def first_deliveries(deliveries: DataFrame, known: DataFrame) -> DataFrame:
+    """Keep the first delivery of each message whose `DELIVERY_KEY` is not ``known`` yet.
 
-    On a stream the counts live in Spark's state store, and cover all triggers so far.
+    A delivery without ``message_id`` is a message of its own, and needs no shuffle.
     """
-    identified = deliveries.where(F.col("message_id").isNotNull())
-    counts = identified.groupBy(*DELIVERY_KEY).agg(F.count("*").alias("delivered"))
-    return deliveries.unionByName(counts, allowMissingColumns=True)
-
-
-def first_deliveries(counted: DataFrame) -> DataFrame:
-    """From one trigger `with_delivery_counts`, keep the first delivery of each new message.
-
-    A message is new if all its deliveries so far lie in this trigger. A delivery without
-    ``message_id`` is a message of its own.
-    """
-    own_id = F.when(F.isnull("message_id"), F.col("delivery_id"))
-    delivery = F.when(F.isnull("delivered"), F.struct("received_at", "delivery_id", "payload"))
-    earlier = F.coalesce(F.max("delivered") - F.count("delivery_id"), F.lit(0))
-    messages = counted.groupBy(*DELIVERY_KEY, own_id).agg(
-        F.min(delivery).alias("first"), earlier.alias("earlier")
-    )
-    return messages.where(F.col("earlier") == 0).select(*DELIVERY_KEY, "first.*")
+    anonymous = F.isnull("message_id")
+    # A known message joins in as a delivery without a time, which comes before all others.
+    rivals = deliveries.where(~anonymous).unionByName(known, allowMissingColumns=True)
+    firsts = top_rows(rivals, DELIVERY_KEY, ["received_at", "delivery_id"], 1).drop("place")
+    return firsts.where(F.isnotnull("received_at")).unionByName(deliveries.where(anonymous))
 
 
 def route_to_subscriptions(deliveries: DataFrame, filters: Sequence[str]) -> DataFrame:

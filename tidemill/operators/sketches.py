@@ -39,6 +39,37 @@ def quantile_sketches(rows: DataFrame, group: str, columns: Sequence[str]) -> Da
     return shares.groupBy(group).agg(*each(F.kll_merge_agg_double))
 
 
+@dataclass(frozen=True)
+class FrequentItems:
+    """Spark's mergeable Misra-Gries summary, as rows of ``summary`` and the ``n`` items behind it.
+
+    An estimate is never too low, and too high by at most ``error`` times ``n``.
+    """
+
+    error: float
+
+    @property
+    def counters(self) -> int:
+        return math.ceil(3.5 / self.error)
+
+    def summaries(self, rows: DataFrame, item: str) -> DataFrame:
+        """Summarise in every task, and merge those fixed-size parts into a bounded number."""
+        summary = F.expr(f"approx_top_k_accumulate({item}, {self.counters})").alias("summary")
+        shares = rows.groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        return shares.agg(summary, F.count("*").alias("n")).select("summary", "n")
+
+    def merged(self, summaries: DataFrame) -> DataFrame:
+        summary = F.expr(f"approx_top_k_combine(summary, {self.counters})").alias("summary")
+        # Without a key, tasks that got no summary would send an empty one, which fails to encode.
+        whole = summaries.groupBy(F.lit(True))
+        return whole.agg(summary, F.sum("n").alias("n")).select("summary", "n")
+
+    def estimates(self, merged: DataFrame) -> DataFrame:
+        """Return ``(item, count, n)`` for the items that stand out from the error."""
+        items = F.expr(f"approx_top_k_estimate(summary, {self.counters})")
+        return merged.select(F.inline(items), "n")
+
+
 @dataclass(frozen=True)
 class CountMin:
     """A count-min sketch kept as a table of `COUNTERS`, which merge by addition.
@@ -59,9 +90,9 @@ class CountMin:
     def depth(self) -> int:
         return math.ceil(math.log(1 / self.risk))
 
-    def counters(self, counts: DataFrame, key: str) -> DataFrame:
-        """Turn ``(key, total)`` rows into increments of the counters."""
-        return counts.select(self._cells(key), "total")
+    def increments(self, occurrences: DataFrame, key: str) -> DataFrame:
+        """Turn occurrences into `COUNTERS`, which a task sums to at most one row per cell."""
+        return occurrences.select(self._cells(key), F.lit(1).alias("total"))
 
     def estimate(self, counters: DataFrame, asked: DataFrame, key: str) -> DataFrame:
         """Return ``(key, estimate)`` for every key asked about."""

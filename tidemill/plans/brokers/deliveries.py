@@ -7,29 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import cached
 from tidemill.operators.messages import (
+    DELIVERY_KEY,
     decode,
     first_deliveries,
     route_to_subscriptions,
-    with_delivery_counts,
 )
-from tidemill.sinks.tables import EpochTable
+from tidemill.sinks.tables import EpochTable, MergeTable
 from tidemill.sources.layouts import DELIVERIES
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.job import AppendJob, StreamJob, write_with_state
+from tidemill.streaming.job import AppendJob, StreamJob
 from tidemill.streaming.replay import replay
 
 
 class RedeliveryFilter(StreamJob):
     """Passes on each message once, however long after its first delivery it comes again.
 
-    The memory is one count per message in Spark's state store. Unlike ``dropDuplicates``, that
-    combines a storm of redeliveries before the shuffle, and always keeps the earliest of them.
+    The memory is a table of the keys passed on so far. Unlike ``dropDuplicates``, this thins out a
+    storm of redeliveries before the shuffle, and always keeps the earliest of them.
     """
 
     needs_time_order = True
-    output_mode = "update"
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
@@ -38,12 +38,21 @@ class RedeliveryFilter(StreamJob):
             "delivery_id bigint, received_at timestamp, transport string, route string, "
             "message_id bigint, value string",
         )
+        self.known = MergeTable(
+            folder / "known",
+            "transport string, route string, message_id bigint, delivery_id bigint",
+            DELIVERY_KEY,
+            [F.min("delivery_id").alias("delivery_id")],
+        )
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
-        return with_delivery_counts(deliveries.drop("redelivered"))
+        return deliveries.drop("redelivered")
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        write_with_state(self.messages, decode(first_deliveries(rows), "value"), epoch)
+        with cached(rows):
+            known = self.known.read(before=epoch, matching=rows).select(*DELIVERY_KEY)
+            self.messages.write(decode(first_deliveries(rows, known), "value"), epoch)
+        self.known.write(self.messages.at(epoch).where(F.isnotnull("message_id")), epoch)
 
     def result(self) -> DataFrame:
         return self.messages.read()

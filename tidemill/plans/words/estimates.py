@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.operators.frames import cached, sums
+from tidemill.operators.frames import small_frame, sums
 from tidemill.operators.messages import decode
-from tidemill.operators.sketches import COUNTERS, CountMin, distinct_sketch
-from tidemill.operators.words import count_words, explode_words
-from tidemill.sinks.tables import Bookmark, SnapshotTable
-from tidemill.sources.layouts import WORD_TOTALS
+from tidemill.operators.sketches import COUNTERS, CountMin, FrequentItems, distinct_sketch
+from tidemill.operators.words import explode_words
+from tidemill.sinks.tables import SnapshotTable
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.job import StreamJob
@@ -49,58 +46,35 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 class FrequentWords(StreamJob):
     """Finds the words that make up at least ``share`` of an endless stream.
 
-    The state is a Misra-Gries summary. Each trigger adds its exact counts, then lowers all counts
-    by that of the first word that no longer fits. A count is thus short by at most the sum of
-    those cuts, which stays below a quarter of ``share`` of all occurrences. Every word of that
-    share is reported, and none with less than three quarters of it.
+    The state is a Misra-Gries summary, into which each trigger merges those of its tasks. An
+    estimate is too high by less than a quarter of ``share`` of all occurrences. Every word of that
+    share is thus reported, and none with less than three quarters of it.
     """
 
     def __init__(self, folder: Location, share: float = 0.001) -> None:
         super().__init__(folder)
-        if not 1e-5 <= share <= 1:
-            raise ValueError("share must lie between 0.00001 and 1")
+        if not 2e-5 <= share <= 1:
+            raise ValueError("share must lie between 0.00002 and 1")
         self.share = share
-        self.capacity = math.ceil(4 / share)
-        self.counters = SnapshotTable(folder / "counters", WORD_TOTALS)
-        self.progress = Bookmark(folder / "progress")
+        self.sketch = FrequentItems(error=share / 4)
+        no_words = small_frame(self.spark, [], "word string")
+        schema = self.sketch.summaries(no_words, "word").schema
+        self.summary = SnapshotTable(folder / "summary", schema)
 
     def fixed_parameters(self) -> dict[str, object]:
         return {"share": self.share}
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.select("line")
+        return explode_words(lines)
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        so_far = self.progress.load(before=epoch)
-        one = F.lit(1).cast("bigint")
-        arrivals = explode_words(rows).withColumns({"total": one, "new": one})
-        merged = arrivals.unionByName(self.counters.read(before=epoch), allowMissingColumns=True)
-        with cached(merged.groupBy("word").agg(*sums("total", "new"))) as totals:
-            new_words = totals.agg(F.sum("new")).first()[0] or 0
-            cut = self._first_total_without_room(totals)
-            kept = totals.withColumn("total", F.col("total") - cut).where(F.col("total") > 0)
-            self.counters.write(kept, epoch)
-        self.progress.save(
-            {"words": so_far.get("words", 0) + new_words, "cuts": so_far.get("cuts", 0) + cut},
-            epoch,
-        )
+        parts = self.sketch.summaries(rows, "word").unionByName(self.summary.read(before=epoch))
+        self.summary.write(self.sketch.merged(parts), epoch)
 
     def result(self) -> DataFrame:
         """Return the frequent words, each with an ``estimate`` that is never too low."""
-        so_far = self.progress.load()
-        n_words = F.lit(so_far.get("words", 0)).cast("bigint")
-        estimate = F.col("total") + so_far.get("cuts", 0)
-        frequent = self.counters.read().where(F.try_divide(estimate, n_words) >= self.share)
-        return frequent.select("word", estimate.alias("estimate"), n_words.alias("n_words"))
-
-    def _first_total_without_room(self, totals: DataFrame) -> int:
-        """Search the different totals, which are few however many words there are."""
-        histogram, room = totals.groupBy("total").count(), self.capacity
-        for total, words in histogram.orderBy(F.desc("total")).take(self.capacity + 1):
-            room -= words
-            if room < 0:
-                return total
-        return 0
+        estimates = self.sketch.estimates(self.summary.read()).toDF("word", "estimate", "n_words")
+        return estimates.where(F.try_divide("estimate", "n_words") >= self.share)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +107,7 @@ class WordCountSketch(StreamJob):
         return decode(messages).select("line")
 
     def process(self, rows: DataFrame, epoch: int) -> None:
-        added = self.sketch.counters(count_words(rows), "word")
+        added = self.sketch.increments(explode_words(rows), "word")
         merged = added.unionByName(self.counters.read(before=epoch))
         self.counters.write(merged.groupBy("hash_no", "cell").agg(*sums("total")), epoch)
 
