@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, files_under, line, plan_of, rows_of, sql_rows
 from tests.odd_rows import at
 from tidemill.operators import folding
-from tidemill.operators.batch_sql import sql_per_batch
-from tidemill.operators.frames import FEW_ROWS, gathered_if_few, in_order, small_frame
+from tidemill.operators.batch_sql import BatchStatement
+from tidemill.operators.frames import FEW_ROWS, in_order, small_frame
 from tidemill.operators.joins import look_up
 from tidemill.operators.logs import log_entries, multiline_blocks
 from tidemill.operators.ranking import batch_heads, top_distinct_rows
 from tidemill.operators.running import count_up, versions_in_force
 from tidemill.operators.sensors import device_readings
-from tidemill.operators.sketches import quantile_sketches
+from tidemill.operators.sketches import CountMin, FrequentItems, quantile_sketches
+from tidemill.plans.brokers.deliveries import RedeliveryFilter
+from tidemill.plans.logs.monitors import RunningErrors
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
+from tidemill.plans.words.cumulative import RunningWordCount
 from tidemill.plans.words.per_batch import WORD_COUNT, LineCounts
 from tidemill.session import cores, settings
 from tidemill.sources.recordings import recording
@@ -53,6 +56,37 @@ def test_log_lines_are_searched_once(spark, odd_dir):
     assert plan_of(errors).count("regexp_extract") == 1
 
 
+def test_multiline_blocks_scan_and_parse_once(spark, odd_dir):
+    blocks = multiline_blocks(recording(spark, odd_dir, "app_log_lines").table())
+    blocks.collect()
+    as_run = plan_of(blocks).partition("== Initial Plan ==")[0]
+    assert (as_run.count("Scan parquet"), as_run.count("ReusedExchange")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (RunningWordCount, "socket_lines"),
+        (RunningErrors, "app_log_lines"),
+        (RedeliveryFilter, "broker_deliveries"),
+    ],
+)
+def test_stateful_jobs_read_their_source_once(spark, folder, odd_dir, job, name):
+    source = recording(spark, odd_dir, name)
+    query = job(folder).start(source.stream(), until_drained=True)
+    query.awaitTermination()
+    assert sum(trigger.numInputRows for trigger in query.recentProgress) == source.table().count()
+
+
+def test_sketches_shuffle_no_words(spark):
+    words = spark.range(1000, numPartitions=4).selectExpr("string(id) AS word")
+    frequent, counts = FrequentItems(0.1), CountMin().increments(words, "word")
+    summaries = frequent.merged(frequent.summaries(words, "word"))
+    for summary in (summaries, counts.groupBy("hash_no", "cell").sum("total")):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(summary))
+        assert shuffled and "word#" not in "".join(shuffled)
+
+
 def test_heads_are_cut_before_the_shuffle(batched_lines):
     assert "row_number(), 11, Partial" in plan_of(batch_heads(batched_lines, ["line_id"], 10))
 
@@ -74,15 +108,14 @@ def test_quantiles_keep_their_accuracy_through_two_merges(spark):
 
 
 @pytest.mark.parametrize("count", [FEW_ROWS, FEW_ROWS + 2])
-def test_only_few_rows_are_gathered_and_none_is_cut_off(spark, count):
+def test_summaries_are_fetched_in_order_and_none_is_cut_off(spark, count):
     rows = spark.range(count, 0, -1, numPartitions=4)
-    assert (largest_share(gathered_if_few(rows, count)) == 1) == (count == FEW_ROWS)
     assert [row.id for row in in_order(rows, "id")] == list(range(1, count + 1))
 
 
 @pytest.mark.parametrize("batch_count", [10, 10**9])
-def test_sql_per_batch_is_one_grouped_plan(batched_lines, batch_count):
-    plan = plan_of(sql_per_batch(batched_lines, WORD_COUNT, batch_count))
+def test_sql_per_batch_is_one_grouped_plan(spark, batched_lines, batch_count):
+    (plan,) = map(plan_of, BatchStatement(spark, WORD_COUNT).answers(batched_lines, batch_count))
     assert "partial_count" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 

@@ -1,4 +1,4 @@
-"""Databases and index connectors, played by an embedded database and by file formats."""
+"""Text files, an embedded database, and file formats in the place of index connectors."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_same_rows, forget_last_commit, line, rows_of
+from tests.helpers import assert_same_rows, files_under, forget_last_commit, line, rows_of
 from tests.odd_rows import at
 from tidemill.operators.frames import small_frame
 from tidemill.plans.elevators.indexing import LosslessIndexer
@@ -15,6 +15,7 @@ from tidemill.plans.logs.ingest import LogIndexer
 from tidemill.plans.words.per_batch import WordRows
 from tidemill.sinks.index import ConnectorIndex
 from tidemill.sinks.jdbc import JdbcTable
+from tidemill.sinks.text_files import BatchTextFiles
 
 
 @pytest.fixture
@@ -30,7 +31,8 @@ def test_words_reach_the_database_once_and_unchanged(spark, folder, inbox, url):
     lines.feed(job, line(1, "next"))
     assert_same_rows(job.result(), [(word, "1") for word in [*words, "next"]])
     tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
-    assert_same_rows(tables, [("WORDS",), ("WORDS_EPOCHS",)])
+    assert_same_rows(tables, [("WORDS",), ("WORDS_EPOCHS",), ("WORDS_STAGING",)])
+    assert spark.read.jdbc(url, "words_staging").isEmpty()
 
 
 def test_two_streams_can_share_an_existing_table(spark, folder, inbox, url):
@@ -84,3 +86,12 @@ def test_a_connector_gets_json_text_as_the_document_itself(spark, folder, inbox)
     inbox("elevator_events").feed(job, (1, at(0), None, b'{"liftId":"a","floor":3} '))
     document = {"liftId": "a", "floor": 3, "createTime": "2024-02-29T15:58:10Z", "doc_id": "1"}
     assert spark.read.json(remote).first().asDict() == document
+
+
+def test_only_large_batches_get_several_text_files_and_no_byte_order_mark_is_lost(spark, folder):
+    rows = [(at(0), "plain"), *((at(1), f"\ufeff{n}") for n in range(300))]
+    files = BatchTextFiles(folder, lines_per_file=100)
+    files.write(small_frame(spark, rows, "batch_start timestamp, line string"), batch_count=2)
+    assert_same_rows(files.read(), rows)
+    contents = list(files_under(folder).values())
+    assert len(contents) == 4 and b"plain\n" in contents

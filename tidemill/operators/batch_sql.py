@@ -1,13 +1,25 @@
-"""Runs a SQL statement that is written for one batch on many batches at once."""
+"""Runs a SQL statement that is written for one batch on many batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+from itertools import batched
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.operators.frames import in_order, union_all
 from tidemill.operators.joins import fits_broadcast
 from tidemill.operators.words import explode_words
 
+_FOR_ONE_BATCH = """
+WITH words AS (SELECT word FROM {words}), lines AS (SELECT sender, line FROM {lines})
+SELECT timestamp_seconds({second}) AS batch_start, * FROM (
+%s
+)
+"""
 _FOR_EACH_BATCH = """
 SELECT current_batch.batch_start, answer.*
 FROM {batches} AS current_batch
@@ -22,20 +34,52 @@ JOIN LATERAL (
   )
 ) AS answer
 """
+_READS_A_TABLE = re.compile(r"\b(?:words|lines)\b", re.IGNORECASE)
+_STARTS_A_BLOCK = re.compile(r"\b(?:select|join|values)\b", re.IGNORECASE)
+_BATCHES_PER_PART = 32
 
 
-def sql_per_batch(lines: DataFrame, statement: str, batch_count: int) -> DataFrame:
-    """Answer a query on the tables ``words(word)`` and ``lines(sender, line)`` for every batch.
+class BatchStatement:
+    """A query on the tables ``words(word)`` and ``lines(sender, line)`` of one batch.
 
-    The statement sees one batch at a time, and ``batch_start`` is put before its columns. It runs
-    as a lateral subquery, which Spark turns into a single plan grouped by batch, so a backlog of
-    at most ``batch_count`` batches costs one query rather than one each.
+    A single SELECT on one table is ``grouped``: it runs as a lateral subquery, which Spark turns
+    into one plan grouped by batch, so a backlog costs one query. Spark cannot do that for every
+    subquery, join or rollup, so those run on each batch alone. Only the statement decides which.
     """
-    batches = lines.select("batch_start").distinct()
-    quoted = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return lines.sparkSession.sql(
-        _FOR_EACH_BATCH % quoted,
-        batches=F.broadcast(batches) if fits_broadcast(batch_count) else batches,
-        words=explode_words(lines, "batch_start"),
-        lines=lines.select("batch_start", "sender", "line"),
-    )
+
+    def __init__(self, spark: SparkSession, text: str) -> None:
+        self._text = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        any_lines = spark.range(2).selectExpr(
+            "timestamp_seconds(id) AS batch_start", "string(id) AS sender", "string(id) AS line"
+        )
+        self.schema = self._for_one_batch(any_lines, 0).schema
+        self.grouped = all(len(p.findall(text)) == 1 for p in (_READS_A_TABLE, _STARTS_A_BLOCK))
+        if self.grouped:
+            try:
+                self._for_each_batch(any_lines, 2)
+            except AnalysisException:
+                self.grouped = False
+
+    def answers(self, lines: DataFrame, batch_count: int) -> Iterator[DataFrame]:
+        """Yield, in parts, the answers for at most that many batches, after ``batch_start``."""
+        if self.grouped:
+            yield self._for_each_batch(lines, batch_count).toDF(*self.schema.names)
+            return
+        seconds = lines.select(F.unix_seconds("batch_start").alias("second")).distinct()
+        for part in batched(in_order(seconds, "second"), _BATCHES_PER_PART):
+            yield union_all(self._for_one_batch(lines, row.second) for row in part)
+
+    def _for_one_batch(self, lines: DataFrame, second: int) -> DataFrame:
+        own = lines.where(F.col("batch_start") == F.timestamp_seconds(F.lit(second)))
+        return lines.sparkSession.sql(
+            _FOR_ONE_BATCH % self._text, second=second, words=explode_words(own), lines=own
+        )
+
+    def _for_each_batch(self, lines: DataFrame, batch_count: int) -> DataFrame:
+        batches = lines.select("batch_start").distinct()
+        return lines.sparkSession.sql(
+            _FOR_EACH_BATCH % self._text,
+            batches=F.broadcast(batches) if fits_broadcast(batch_count) else batches,
+            words=explode_words(lines, "batch_start"),
+            lines=lines.select("batch_start", "sender", "line"),
+        )

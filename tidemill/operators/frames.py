@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Up to this many rows, starting further tasks or jobs takes longer than the work that they share.
+# Up to this many rows are fetched at once, which is faster than a job for each partition.
 FEW_ROWS = 4096
 
 
@@ -46,11 +46,6 @@ def in_order(summaries: DataFrame, *columns: str) -> Iterator[Row]:
     return iter(head) if len(head) <= FEW_ROWS else ordered.toLocalIterator()
 
 
-def gathered_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Give few rows to a single task, where they need no shuffle and are written as one file."""
-    return rows.coalesce(1) if count <= FEW_ROWS else rows
-
-
 def sums(*names: str) -> list[Column]:
     """Return aggregates that add up columns under their own names."""
     return [F.sum(name).alias(name) for name in names]

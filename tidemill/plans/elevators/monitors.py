@@ -50,8 +50,7 @@ class EventCounts(BatchedJob):
         return rows.groupBy("batch_start").agg(F.count("*").alias("n"))
 
     def handle(self, batches: Batches) -> None:
-        seconds = self.spark.range(batches.starts.start, batches.starts.stop, batches.starts.step)
-        zeros = seconds.select(F.timestamp_seconds("id").alias("batch_start"), F.lit(0).alias("n"))
+        zeros = batches.every_start().withColumn("n", F.lit(0))
         counts = batches.rows.unionByName(zeros).groupBy("batch_start").agg(*sums("n"))
         report = F.format_string("Received %d events.", "n")
         self.reports.write(counts.withColumn("report", report), batches.epoch)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import floor_time
-from tidemill.operators.batch_sql import sql_per_batch
-from tidemill.operators.frames import gathered_if_few, small_frame, union_all
+from tidemill.operators.batch_sql import BatchStatement
+from tidemill.operators.frames import union_all
 from tidemill.operators.messages import decode, subscribe
 from tidemill.operators.words import count_words, explode_words
 from tidemill.sinks.display import Display, Transcript
 from tidemill.sinks.tables import EpochTable, RowSink
 from tidemill.sinks.text_files import BatchTextFiles
-from tidemill.sources.layouts import LINES
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
 from tidemill.streaming.batched import BatchedJob, Batches, PerBatchJob
@@ -30,7 +29,7 @@ class SqlPerBatch(BatchedJob):
     """Offers each batch of lines to a SQL query, and stores and shows the answers.
 
     The query sees the tables ``words(word)`` and ``lines(sender, line)``; by default it counts
-    the words.
+    the words. A batch without lines has no answer, and shows as a heading alone.
     """
 
     shown_rows = 20
@@ -39,9 +38,8 @@ class SqlPerBatch(BatchedJob):
         self, folder: Location, statement: str = WORD_COUNT, display: Display | None = None
     ) -> None:
         super().__init__(folder)
-        self.statement = statement
-        no_lines = small_frame(self.spark, [], f"{LINES}, batch_start timestamp")
-        self.answers = EpochTable(folder / "answers", sql_per_batch(no_lines, statement, 0).schema)
+        self.statement = BatchStatement(self.spark, statement)
+        self.answers = EpochTable(folder / "answers", self.statement.schema)
         self.display = display or Transcript(folder / "shown")
 
     def fixed_parameters(self) -> dict[str, object]:
@@ -50,14 +48,11 @@ class SqlPerBatch(BatchedJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "sender", "line")
 
-    def counted(self) -> dict[str, Column]:
-        return {"lines": F.lit(True)}
-
     def handle(self, batches: Batches) -> None:
-        lines = gathered_if_few(batches.rows, batches.counts["lines"])
-        answers = sql_per_batch(lines, self.statement, len(batches.starts))
-        self.answers.write(answers, batches.epoch)
-        self.display.show_table(self.answers.at(batches.epoch), batches.epoch, self.shown_rows)
+        epoch = batches.epoch
+        self.answers.write_parts(self.statement.answers(batches.rows, len(batches.starts)), epoch)
+        answers = self.answers.at(epoch)
+        self.display.show_table(answers, epoch, self.shown_rows, headings=batches.every_start())
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -131,7 +126,7 @@ class WordCountFiles(BatchedJob):
         return counts.select("batch_start", F.concat_ws("\t", word, "total").alias("line"))
 
     def handle(self, batches: Batches) -> None:
-        self.files.write(batches.rows, batches.epoch)
+        self.files.write(batches.rows, len(batches.starts))
 
     def result(self) -> DataFrame:
         return self.files.read()

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.functions.text import text_lines
 from tidemill.functions.times import utc_text
+from tidemill.operators.joins import look_up
 from tidemill.session import cores, settings, shuffle_partitions
 from tidemill.storage import Location
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# A large batch is spread over several files, each small enough to be read back whole.
-_WRITE_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": "1000000"}
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class BatchTextFiles:
     """Writes ``(batch_start, line)`` to folders named like ``batch=20240229T153000Z``.
 
     Lines are written as they are, so they must not hold line ends. A batch that is written again
-    replaces its own folder and leaves all others alone.
+    replaces its own folder and leaves all others alone. Readers drop a byte order mark at the start
+    of a file, so a file whose first line begins with that character is given one more.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, lines_per_file: int = 1_000_000) -> None:
         self.folder = folder
-
-    def write(self, rows: DataFrame, epoch: int) -> None:
-        name = F.translate(utc_text("batch_start"), "-:", "").alias("batch")
-        # Ranges keep a small batch in one file, and split a large one over several tasks.
+        self.lines_per_file = lines_per_file
+
+    def write(self, rows: DataFrame, batch_count: int) -> None:
+        """Write at most that many batches: a small one to one file, a large one by many tasks."""
+        tasks, line = shuffle_partitions(rows.sparkSession), F.col("line")
+        files = F.ceil(F.count("*") / self.lines_per_file).alias("files")
+        sized = look_up(rows, rows.groupBy("batch_start").agg(files), "batch_start", batch_count)
+        task = F.pmod(F.hash("batch_start") + F.pmod(F.hash(line), F.col("files")), F.lit(tasks))
+        name = F.translate(utc_text("batch_start"), "-:", "")
+        place = F.row_number().over(Window.partitionBy("batch", "task").orderBy(line))
+        mark = F.when((F.col("place") == 1) & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
         (
-            rows.repartitionByRange(shuffle_partitions(rows.sparkSession), "batch_start", "line")
-            .select(name, "line")
+            sized.select(name.alias("batch"), task.cast("int").alias("task"), line)
+            .repartitionById(tasks, "task")
+            .withColumn("place", place)
+            .sortWithinPartitions("batch", "task", line)
+            .select("batch", F.concat_ws("", mark, line).alias("text"))
             .write.partitionBy("batch")
-            .options(**_WRITE_OPTIONS)
+            .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .text(self.folder.path)
         )
@@ -42,9 +52,6 @@ class BatchTextFiles:
         paths = [self.folder.path] if self.folder.exists() else []
         # By default Spark would list each of the many small folders in a task of its own.
         with settings(spark, {_LISTING_TASKS: str(cores(spark))}):
-            # Read by line, a file would lose a byte order mark that belongs to its first word.
-            files = spark.read.load(paths, "text", "content string", wholetext=True)
+            lines = spark.read.load(paths, "text", "line string")
         name = F.regexp_extract("_metadata.file_path", r"/batch=(\w+)/[^/]*\z", 1)
-        return files.select(
-            F.to_timestamp(name, "yyyyMMdd'T'HHmmssX").alias("batch_start"), "content"
-        ).select("batch_start", F.explode(text_lines(F.col("content"))).alias("line"))
+        return lines.select(F.to_timestamp(name, "yyyyMMdd'T'HHmmssX").alias("batch_start"), "line")

@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemill.operators.frames import gathered_if_few
 from tidemill.sinks.tables import EpochTable
 from tidemill.storage import Location
 from tidemill.streaming.batched import BatchedJob, Batches
@@ -40,7 +39,7 @@ class ScreeningJob(BatchedJob):
 
     def handle(self, batches: Batches) -> None:
         accepted, rejected = batches.counts["accepted"], batches.counts["rejected"]
-        rows, is_accepted = gathered_if_few(batches.rows, accepted + rejected), F.isnull("reason")
+        rows, is_accepted = batches.rows, F.isnull("reason")
         outputs = []
         if accepted:
             outputs.append(lambda: self.use(replace(batches, rows=rows.where(is_accepted))))
