@@ -459,3 +459,12 @@ def sender_profiles(data_dir):
             for window in plain.windows(start):
                 longest[window] = max(longest[window], *map(len, texts))
         yield from (("window_reducer", start, sender, value) for start, value in longest.items())
+        last = {
+            window: len(row.line)
+            for row in sorted(own, key=lambda row: (row.received_at, row.line_id))
+            if row.line is not None
+            for window in plain.windows(row.received_at)
+        }
+        yield from (("ordered_reducer", start, sender, value) for start, value in last.items())
+    if lines:
+        yield "row_action", None, None, len(lines)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import time
 from pathlib import Path
 
@@ -33,15 +34,21 @@ from tidemill.plans.words.cumulative import (
     ExpiringWordCounts,
     RunningWordCount,
 )
-from tidemill.plans.words.custom import BatchAction, StatefulMapping, WindowFold
+from tidemill.plans.words.custom import (
+    BatchAction,
+    RowAction,
+    StatefulMapping,
+    WindowAggregates,
+    WindowFold,
+)
 from tidemill.plans.words.estimates import FrequentWords
 from tidemill.plans.words.per_batch import LineCounts, SqlPerBatch, WordCountFiles, WordRows
 from tidemill.plans.words.sliding import SlidingWordCounts
 from tidemill.session import settings
-from tidemill.sinks.display import Console
+from tidemill.sinks.display import Console, ExecutorLog
 from tidemill.sources.layouts import WORD_TOTALS
 from tidemill.sources.recordings import recording
-from tidemill.streaming.keyed_state import KeyedState
+from tidemill.streaming.keyed_state import KeyedState, record_by_record
 from tidemill.streaming.replay import BYTES_PER_TRIGGER, replay
 
 ENTRY = "2024-02-29 15:58:00,215 WARN app.Router: lane slow"
@@ -224,7 +231,8 @@ def test_frequent_words_keep_bounded_state(folder, inbox):
         rare = " ".join(f"w{second}-{n}" for n in range(300))
         job = FrequentWords(folder, share=0.1)
         lines.feed(job, line(second, "top " * 40 + "middling " * 20 + rare))
-        assert job.counters.read().count() <= job.capacity == 40
+        # A counter takes about 20 bytes, so there is no room for even one trigger's words.
+        assert len(job.summary.read().first().summary.sketch) < 200 * 20
     assert_same_rows(job.result(), [("top", 120, 1080)])
 
 
@@ -251,12 +259,40 @@ def test_sql_sees_one_batch_at_a_time(folder, inbox, statement, expected):
     assert_same_rows(job.result(), [(at(second), value) for second, value in expected])
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT word, count(*) / (SELECT count(*) FROM words) FROM words GROUP BY word",
+        "SELECT word FROM words WHERE word IN (SELECT line FROM lines)",
+        "SELECT word, count(*) FROM words GROUP BY ROLLUP(word)",
+        "SELECT word, sender FROM words LEFT JOIN lines ON word = line",
+        "SELECT word FROM words EXCEPT SELECT line FROM lines",
+        "SELECT word, rank() OVER (ORDER BY word) FROM words",
+        "SELECT count(*) FROM words HAVING count(*) <> 1",
+        "SELECT DISTINCT word FROM words ORDER BY word LIMIT 1 OFFSET 1",
+        "SELECT explode(split(line, ' ')) FROM lines",
+    ],
+)
+def test_any_sql_answers_as_it_would_on_each_batch_alone(spark, folder, inbox, statement):
+    batches, expected, alone = {0: ["a b a", "b"], 1: ["a"], 3: [" "]}, [], spark.newSession()
+    for second, texts in batches.items():
+        lines = small_frame(alone, [("term", text) for text in texts], "sender string, line string")
+        lines.createOrReplaceTempView("lines")
+        words = small_frame(alone, zip(" ".join(texts).split()), "word string")
+        words.createOrReplaceTempView("words")
+        expected += [(at(second), *row) for row in alone.sql(statement).collect()]
+    rows = (line(second, text) for second, texts in batches.items() for text in texts)
+    inbox().feed(job := SqlPerBatch(folder, statement), *rows)
+    assert_same_rows(job.result(), expected)
+
+
 def test_counts_are_shown_under_their_batch_time(folder, inbox):
     screen, lines = io.StringIO(), inbox()
-    lines.feed(SqlPerBatch(folder, display=Console(screen)), line(1, "c"), line(0, "b a b"))
+    lines.feed(SqlPerBatch(folder, display=Console(screen)), line(2, "c"), line(0, "b a b"))
     expected = [
         *["--- 2024-02-29T15:58:00Z ---", '{"word":"a","total":1}', '{"word":"b","total":2}'],
-        *["--- 2024-02-29T15:58:01Z ---", '{"word":"c","total":1}'],
+        "--- 2024-02-29T15:58:01Z ---",
+        *["--- 2024-02-29T15:58:02Z ---", '{"word":"c","total":1}'],
     ]
     assert screen.getvalue().splitlines() == expected
     lines.feed(job := SqlPerBatch(folder / "unattended"))
@@ -410,6 +446,42 @@ def test_a_python_reducer_folds_windows_across_triggers(folder, inbox):
     assert_same_rows(job.result(), [*of_terminal, (at(0), None, ""), (at(2), None, "")])
 
 
+def test_an_ordered_reducer_joins_the_lines_of_a_window_as_they_arrived(spark, folder, inbox):
+    rows = [(n, at(n // 10 / 10), "term", str(n)) for n in range(400)]
+    job = WindowFold(folder, "{},{}".format, windows=SlidingWindows(4, 2), ties_by=["line_id"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        inbox().feed(job, *rows[::-2], *rows[::2])
+    spans = {-2: range(200), 0: range(400), 2: range(200, 400)}
+    assert_same_rows(job.result(), [(at(s), ",".join(map(str, spans[s]))) for s in spans])
+
+
+def test_window_aggregates_count_a_row_however_late_it_is(folder, inbox):
+    lines, counting = inbox(), (["sender"], [F.count("*").alias("n")], SlidingWindows(2, 2))
+    for row in (line(0, "a"), line(5000, "b"), line(9000, "c"), line(1, "late")):
+        lines.feed(job := WindowAggregates(folder, *counting), row)
+    assert_same_rows(job.result().drop("sender"), [(at(0), 2), (at(5000), 1), (at(9000), 1)])
+
+
+def test_a_row_action_runs_on_the_executors(folder, inbox, tmp_path):
+    def note(row) -> None:
+        (tmp_path / f"{row.line}.seen").write_text(str(os.getpid()))
+
+    inbox().feed(job := RowAction(folder, note), line(0, "a"), line(1, "b"))
+    seen = {path.stem: int(path.read_text()) for path in tmp_path.glob("*.seen")}
+    assert sorted(seen) == ["a", "b"] and os.getpid() not in seen.values()
+    assert_same_rows(job.result(), [(2,)])
+
+
+def test_the_executor_log_gets_every_row_and_not_just_the_head(folder, inbox, tmp_path):
+    def append(text: str) -> None:
+        with open(tmp_path / "log", "a") as log:
+            log.write(f"{text}\n")
+
+    inbox().feed(LineCounts(folder, ExecutorLog(append)), *(line(0, str(n)) for n in range(30)))
+    expected = {f'2024-02-29T15:58:00Z {{"line":"{n}","total":1}}' for n in range(30)}
+    assert set((tmp_path / "log").read_text().splitlines()) == expected
+
+
 def line_counter(**options) -> KeyedState:
     def count(record, state):
         if record.line == "bye":
@@ -417,7 +489,8 @@ def line_counter(**options) -> KeyedState:
         total = (state[0] if state else 0) + 1
         return (record.line, total), (total,)
 
-    return KeyedState("sender", count, "total bigint", "line string, total bigint", **options)
+    schemas = "total bigint", "line string, total bigint"
+    return KeyedState("sender", record_by_record(count), *schemas, **options)
 
 
 def test_a_state_function_starts_from_initial_state_and_can_forget(spark, folder, inbox):
@@ -432,6 +505,15 @@ def test_a_state_function_starts_from_initial_state_and_can_forget(spark, folder
     assert_same_rows(job.result(), expected)
 
 
+@pytest.mark.parametrize("cut", [2, 3], ids=["two triggers", "one trigger"])
+def test_a_forgotten_key_does_not_get_its_initial_state_again(spark, folder, inbox, cut):
+    lines, rows = inbox(), [line(0, "a"), line(1, "bye"), line(2, "b")]
+    initial = small_frame(spark, [("term", 100)], "sender string, total bigint")
+    for some in (rows[:cut], rows[cut:]):
+        lines.feed(job := StatefulMapping(folder, line_counter(order_by="line_id"), initial), *some)
+    assert_same_rows(job.result(), [("a", 101), ("b", 1)])
+
+
 def test_idle_keys_lose_their_state(folder, inbox):
     lines, job = inbox(), StatefulMapping(folder, line_counter(idle_seconds=0.01))
     for row in (line(0, "a"), line(1, "b", "other"), line(2, "c")):

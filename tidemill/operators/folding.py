@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-#: Combines two values into one of the same type. It must be associative and commutative.
+#: Combines two values into one of the same type. It must be associative, and also commutative
+#: unless the values are given an order.
 Reducer = Callable[[Any, Any], Any]
 
 _GROUPS_IN_MEMORY = 1 << 16
 
 
-def fold_by(rows: DataFrame, keys: Sequence[str], value: str, reducer: Reducer) -> DataFrame:
-    """Reduce the non-null values of each group to one.
+def fold_by(
+    rows: DataFrame, keys: Sequence[str], value: str, reducer: Reducer, order: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce the non-null values of each group to one, from left to right by any ``order``.
 
-    Every task folds its own rows first, so a hot group reaches the shuffle as few rows.
+    Every task folds its own rows first, so a hot group reaches the last shuffle as few rows. For an
+    order, each task is first given a sorted range of the rows, and the ranges are combined in turn.
     """
     most_groups = _GROUPS_IN_MEMORY
 
@@ -41,12 +45,16 @@ def fold_by(rows: DataFrame, keys: Sequence[str], value: str, reducer: Reducer)
         if folded:
             yield flush(chunk.schema)
 
-    values = rows.select(*keys, value).where(F.isnotnull(value))
+    values = rows.where(F.isnotnull(value))
+    if order:
+        values = values.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    values = values.select(*keys, value)
     partial = values.mapInArrow(fold_partition, values.schema.toNullable())
-    return partial.groupBy(*keys).agg(fold_few(value, values.schema[value].dataType, reducer))
+    combined = fold_few(value, values.schema[value].dataType, reducer, order="turn")
+    return partial.withColumn("turn", F.monotonically_increasing_id()).groupBy(*keys).agg(combined)
 
 
-def fold_few(value: str, data_type: DataType, reducer: Reducer) -> Column:
+def fold_few(value: str, data_type: DataType, reducer: Reducer, order: str) -> Column:
     """Aggregate: reduce a group that is known to be small, such as the panes of a window."""
     fold = F.udf(lambda values: reduce(reducer, values), data_type, useArrow=True)
-    return fold(F.collect_list(value)).alias(value)
+    return fold(F.sort_array(F.collect_list(F.struct(order, value)))[value]).alias(value)

@@ -14,15 +14,6 @@ from tidemill.session import shuffle_partitions
 _WINDOW_LENGTHS_PER_BLOCK = 4
 
 
-def watermarked(stream: DataFrame) -> DataFrame:
-    """Let Spark forget state that no new row can touch.
-
-    Arrival times are given by the receivers, so the delay only has to cover how far one of them
-    may lag behind another.
-    """
-    return stream.withWatermark("received_at", "10 minutes")
-
-
 @dataclass(frozen=True)
 class SlidingWindows:
     """Half-open windows of ``length`` seconds, starting every ``slide`` seconds from the epoch."""
@@ -73,7 +64,7 @@ class SlidingWindows:
     def aggregate(
         self, rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
     ) -> DataFrame:
-        """Apply any aggregates per window of arrival time and key, to `watermarked` streams too."""
+        """Apply any aggregates per window of arrival time and key, to streams too."""
         window = F.window("received_at", f"{self.length} seconds", f"{self.slide} seconds")
         grouped = rows.groupBy(window, *keys).agg(*aggregates)
         return grouped.select(F.col("window.start").alias("window_start"), *grouped.columns[1:])

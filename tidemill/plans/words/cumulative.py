@@ -74,6 +74,7 @@ class CheckpointedWordTotals(StreamJob):
     been read, just as it does for the lines, so a restart does not load them again.
     """
 
+    stateful = True
     output_mode = "update"
 
     def __init__(self, folder: Location, initial: DataFrame | None = None) -> None:

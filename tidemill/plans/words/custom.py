@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemill.operators.folding import Reducer, fold_by, fold_few
-from tidemill.operators.frames import small_frame, union_all
-from tidemill.operators.windows import SlidingWindows, watermarked
+from tidemill.operators.frames import small_frame, sums, union_all
+from tidemill.operators.windows import SlidingWindows
 from tidemill.plans.words.per_batch import SqlPerBatch
 from tidemill.sinks.tables import EpochTable
 from tidemill.sources.layouts import LINES
@@ -49,10 +52,38 @@ class BatchAction(BatchedJob):
         return self.output.read()
 
 
+class RowAction(StreamJob):
+    """Calls a function with every row, on the executor that holds it, and counts the rows.
+
+    The function is called again for the rows of a task or trigger that is repeated.
+    """
+
+    def __init__(self, folder: Location, action: Callable[[Row], None]) -> None:
+        super().__init__(folder)
+        self.action = action
+        self.handled = EpochTable(folder / "handled", "n bigint")
+
+    def process(self, rows: DataFrame, epoch: int) -> None:
+        action = self.action
+
+        def act(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                for fields in chunk.to_pylist():
+                    action(Row(**fields))
+                yield pa.record_batch({"n": [len(chunk)]})
+
+        self.handled.write(rows.mapInArrow(act, self.handled.schema).agg(*sums("n")), epoch)
+
+    def result(self) -> DataFrame:
+        return self.handled.read().agg(*sums("n")).where("n > 0")
+
+
 class WindowAggregates(AggregateJob):
-    """Applies any Spark aggregates to the rows of each sliding window and group."""
+    """Applies any Spark aggregates to the rows of each sliding window and group.
 
-    needs_time_order = True
+    A row counts however late it comes, so every window stays in Spark's state store. For state of
+    a bounded size, subclass `SlidingJob`, which closes its windows and sets later rows aside.
+    """
 
     def __init__(
         self,
@@ -75,13 +106,14 @@ class WindowAggregates(AggregateJob):
         return {**super().fixed_parameters(), "window_seconds": self.windows.length}
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.windows.aggregate(watermarked(rows), self.groups, self.aggregates)
+        return self.windows.aggregate(rows, self.groups, self.aggregates)
 
 
 class WindowFold(SlidingJob):
     """Reduces a column over each sliding window and group with any Python `Reducer`.
 
-    Where Spark has an aggregate for the purpose, `WindowAggregates` is much faster.
+    With ``ties_by``, values are combined in order of arrival, and by those columns if they arrived
+    together. Where Spark has an aggregate for the purpose, `WindowAggregates` is much faster.
     """
 
     def __init__(
@@ -92,8 +124,10 @@ class WindowFold(SlidingJob):
         groups: Sequence[str] = (),
         windows: SlidingWindows | None = None,
         layout: str = LINES,
+        ties_by: Sequence[str] | None = None,
     ) -> None:
         self.reducer = reducer
+        self.order = () if ties_by is None else ("received_at", *ties_by)
         self.value = value
         self.keys = groups
         columns = StructType.fromDDL(layout)
@@ -103,15 +137,17 @@ class WindowFold(SlidingJob):
         super().__init__(folder, windows)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return fold_by(rows, ["batch_start", *self.keys], self.value, self.reducer)
+        return fold_by(rows, ["batch_start", *self.keys], self.value, self.reducer, self.order)
 
     def reducers(self) -> list[Column]:
-        return [fold_few(self.value, self.value_type, self.reducer)]
+        return [fold_few(self.value, self.value_type, self.reducer, order="batch_start")]
 
 
 class StatefulMapping(StreamJob):
     """Runs a `KeyedState` function over a stream and stores what it emits."""
 
+    stateful = True
+
     def __init__(
         self, folder: Location, mapping: KeyedState, initial: DataFrame | None = None
     ) -> None:
@@ -134,8 +170,10 @@ def user_function_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the senders of the socket stream with one example of each kind of custom logic.
 
     One row per ``hook``, time and sender. The ``value`` is, for ``sql``, the lines of a batch; for
-    ``batch_action``, its bytes; for ``window_reducer``, the longest line of a window; and for
-    ``keyed_state``, a batch's lines whenever they beat the sender's record.
+    ``batch_action``, its bytes; for ``window_reducer``, the longest line of a window; for
+    ``ordered_reducer``, the length of its last line; and for ``keyed_state``, a batch's lines
+    whenever they beat the sender's record. ``row_action`` has one row: how many lines the executors
+    offered to their debug logs.
     """
     folder = scratch_folder(spark, "user_function_stream")
     lines = recording(spark, data_dir, "socket_lines")
@@ -147,20 +185,28 @@ def user_function_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         size = F.coalesce(F.sum(F.octet_length("line")), F.lit(0))
         return batches.rows.groupBy("batch_start", "sender").agg(size.alias("value"))
 
-    def new_record(batch, best: tuple | None) -> tuple[tuple | None, tuple]:
-        if best is not None and batch.value <= best[0]:
-            return None, best
-        return (batch.batch_start, batch.sender, batch.value), (batch.value,)
+    def new_records(batches: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+        (best,) = state or (0,)
+        so_far = batches["value"].cummax().clip(lower=best)
+        beats = so_far > so_far.shift(fill_value=best)
+        return batches.loc[beats, ["batch_start", "sender", "value"]], (int(so_far.iloc[-1]),)
+
+    def log_line(row: Row) -> None:
+        logging.getLogger("tidemill.lines").debug("%s sent %r", row.sender, row.line)
 
     rates = SqlPerBatch(folder / "sql", lines_sent)
+    last = WindowFold(folder / "fold", lambda _, new: new, groups=["sender"], ties_by=["line_id"])
+    logged = replay(RowAction(folder / "rows", log_line), lines)
     results = {
         "sql": replay(rates, lines),
         "batch_action": replay(BatchAction(folder / "action", bytes_sent, measure), lines),
+        "row_action": logged.select(F.lit(None), F.lit(None), "n"),
         "window_reducer": replay(WindowAggregates(folder / "window", ["sender"], [longest]), lines),
+        "ordered_reducer": replay(last, lines).withColumn("line", F.length("line")),
     }
 
     # The state function follows the output of the SQL job, where a hot sender is one row a second.
-    mapping = KeyedState("sender", new_record, "best bigint", measure, order_by="batch_start")
+    mapping = KeyedState("sender", new_records, "best bigint", measure, order_by="batch_start")
     records = StatefulMapping(folder / "state", mapping)
     records.drain(rates.answers.stream())
     results["keyed_state"] = records.result()

@@ -33,6 +33,7 @@ _STREAM_DEFAULTS = {
 
 # On a local disk Hadoop starts a process for each file that it creates, and its newer API for each
 # rename as well. Runs on one machine therefore use the older API and write no checksum files.
+# RocksDB cannot upload its snapshots that way, so this is only for plans without a state store.
 _ONE_MACHINE_DEFAULTS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -75,13 +76,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def stream_defaults(spark: SparkSession, checkpoint_uri: str) -> dict[str, str]:
+def stream_defaults(spark: SparkSession, checkpoint_uri: str, stateful: bool) -> dict[str, str]:
     """Return the streaming settings to use where the session has made no choice of its own."""
     defaults = {**_STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(cores(spark))}
     if not is_local(spark):
         # A checkpoint fixes its partition count for good, so this leaves room to grow.
         defaults[SHUFFLE_PARTITIONS] = str(2 * cores(spark))
-    elif checkpoint_uri.startswith("file:"):
+    elif checkpoint_uri.startswith("file:") and not stateful:
         defaults |= _ONE_MACHINE_DEFAULTS
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 

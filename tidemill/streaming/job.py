@@ -54,6 +54,8 @@ class StreamJob(ABC):
     gets_whole_batches = False
     #: Whether each task passes on so little that one trigger can take a recording of any size.
     condenses_input = False
+    #: Whether the plan keeps anything in Spark's state store.
+    stateful = False
     output_mode = "append"
     #: Session settings that the job's expressions depend on.
     required_settings: Mapping[str, str] = {}
@@ -131,7 +133,8 @@ class StreamJob(ABC):
         self.run(*streams, until_drained=True)
 
     def _settings(self) -> dict[str, str]:
-        return {**stream_defaults(self.spark, self.checkpoint.uri), **self.required_settings}
+        defaults = stream_defaults(self.spark, self.checkpoint.uri, self.stateful)
+        return {**defaults, **self.required_settings}
 
     def _pin_parameters(self) -> None:
         name, wanted = "parameters.json", self.fixed_parameters()
@@ -197,6 +200,7 @@ class AggregateJob(StreamJob):
     Any Spark aggregate will do, and windows that are still open are part of the result.
     """
 
+    stateful = True
     output_mode = "update"
     schema: str
     keys: Sequence[str]

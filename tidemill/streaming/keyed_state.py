@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Takes a record, as a named tuple, and its key's state, which is ``None`` for a new key. Returns
-#: an output row, or ``None`` to emit nothing, and the new state, or ``None`` to forget the key.
-StateFunction = Callable[[Any, tuple | None], tuple[tuple | None, tuple | None]]
+#: Takes some records of a key and its state, which is ``None`` for a new key. Returns output rows
+#: with their columns in order, and the new state, or ``None`` to forget the key.
+StateFunction = Callable[[pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
+#: Likewise for one record, as a named tuple, and one output row or ``None``.
+RecordFunction = Callable[[Any, tuple | None], tuple[tuple | None, tuple | None]]
+
+
+def record_by_record(function: RecordFunction) -> StateFunction:
+    """Adapt logic that cannot be put in terms of whole columns, at the price of a Python loop."""
+
+    def loop(records: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple | None]:
+        outputs = []
+        for record in records.itertuples(index=False):
+            output, state = function(record, state)
+            if output is not None:
+                outputs.append(output)
+        return pd.DataFrame(outputs), state
+
+    return loop
 
 
 @dataclass(frozen=True)
 class KeyedState:
     """A `StateFunction` with what Spark needs to know to run it.
 
-    An arbitrary function cannot be split, so all records of a key meet in one task. Where a key
-    may be hot, feed it summaries per batch rather than raw records.
+    An arbitrary function cannot be split, so all records of a key pass through one task, a bounded
+    chunk at a time. Where a key may be hot, feed it summaries per batch rather than raw records.
     """
 
     key: str
@@ -41,42 +56,41 @@ class KeyedState:
     idle_seconds: float | None = None
 
     def apply(self, stream: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-        """Run on a stream. A key without state starts from its row in ``initial``, if any."""
+        """Run on a stream. The states in ``initial`` are loaded by the very first trigger only."""
         fields = StructType.fromDDL(self.state_schema).names
-        if initial is not None:
-            seeds = initial.select(self.key, F.struct(*fields).alias("initial_state"))
-            stream = stream.join(seeds, self.key, "left")
-        timeout = GroupStateTimeout.NoTimeout
-        if self.idle_seconds:
-            timeout = GroupStateTimeout.ProcessingTimeTimeout
-        update = partial(self._update, StructType.fromDDL(self.output_schema).names)
-        return stream.groupBy(self.key).applyInPandasWithState(
-            update, self.output_schema, self.state_schema, "append", timeout
+        seeds = None if initial is None else initial.select(self.key, *fields).groupBy(self.key)
+        processor = _Processor(self, fields, StructType.fromDDL(self.output_schema).names)
+        clock = "ProcessingTime" if self.idle_seconds else "None"
+        return stream.groupBy(self.key).transformWithStateInPandas(
+            processor, self.output_schema, "Append", clock, seeds
         )
 
-    def _update(
-        self, columns: list[str], key: tuple, chunks: Iterator[pd.DataFrame], stored: GroupState
+
+class _Processor(StatefulProcessor):
+    def __init__(self, mapping: KeyedState, fields: list[str], columns: list[str]) -> None:
+        self._mapping = mapping
+        self._fields = fields
+        self._columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        idle = self._mapping.idle_seconds
+        lifetime = math.ceil(idle * 1000) if idle else None
+        self._stored = handle.getValueState("state", self._mapping.state_schema, lifetime)
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues) -> None:
+        self._stored.update(next(initialState[self._fields].itertuples(index=False, name=None)))
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues
     ) -> Iterator[pd.DataFrame]:
-        if stored.hasTimedOut:
-            stored.remove()
-            return
-        if self.order_by:
-            chunks = iter([pd.concat(chunks).sort_values(self.order_by)])
-        state = stored.getOption
-        for number, chunk in enumerate(chunks):
-            if number == 0 and state is None and "initial_state" in chunk:
-                seed = chunk["initial_state"].iloc[0]
-                state = None if seed is None else tuple(seed.values())
-            outputs = []
-            for record in chunk.itertuples(index=False):
-                output, state = self.function(record, state)
-                if output is not None:
-                    outputs.append(output)
-            if outputs:
-                yield pd.DataFrame(outputs, columns=columns)
+        if self._mapping.order_by:
+            rows = iter([pd.concat(rows).sort_values(self._mapping.order_by, ignore_index=True)])
+        state = self._stored.get()
+        for chunk in rows:
+            outputs, state = self._mapping.function(chunk, state)
+            if len(outputs):
+                yield outputs.set_axis(self._columns, axis="columns")
         if state is None:
-            stored.remove()
-            return
-        stored.update(tuple(state))
-        if self.idle_seconds:
-            stored.setTimeoutDuration(int(self.idle_seconds * 1000))
+            self._stored.clear()
+        else:
+            self._stored.update(tuple(state))
