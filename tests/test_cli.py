@@ -60,7 +60,7 @@ def test_complaints_name_the_problem(command_line, complaint, capsys):
 @pytest.mark.parametrize("name", STREAMING_COMMANDS)
 def test_the_flags_of_a_command_fit_its_job(spark, name, folder, odd_dir, monkeypatch):
     def plan_only(job, *recordings):
-        with settings(spark, job.required_settings):
+        with settings(job.spark, job.required_settings):
             assert job.transform(*(source.stream() for source in recordings)).isStreaming
         return spark.range(0)
 
