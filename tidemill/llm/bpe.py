@@ -112,13 +112,13 @@ def encode_texts(docs: DataFrame, codec: TreeCodec) -> DataFrame:
     def encode(data: bytes) -> list[int]:
         return codec.encode(data.decode(errors="replace"))
 
-    return docs.withColumn("ids", per_row(encode, "array<int>", utf8("text")))
+    return docs.withColumn("ids", per_row(docs.sparkSession, encode, "array<int>", utf8("text")))
 
 
 def decode_ids(rows: DataFrame, codec: TreeCodec) -> DataFrame:
     """Add or replace ``decoded``, the bytes of ``ids``. Null is empty; unknown ids fail."""
     ids = F.coalesce("ids", F.array().cast("array<int>"))
-    decoded = per_row(lambda some: codec.decode(some.tolist()), "binary", ids)
+    decoded = per_row(rows.sparkSession, lambda some: codec.decode(some.tolist()), "binary", ids)
     return rows.withColumn("decoded", decoded)
 
 

@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes]) -> DataFra
         bits = _phrase_counts(texts, shared.value) * phrase_bits
         return [_verdict(languages, row, len(text)) for row, text in zip(bits, texts)]
 
-    rows = packed(docs, found=per_batch(predict, "lang string, score double", utf8("text")))
+    found = per_batch(docs.sparkSession, predict, "lang string, score double", utf8("text"))
+    rows = packed(docs, found=found)
     return unpacked(rows, lang_pred=F.col("found.lang"), score=F.col("found.score"))
 
 

@@ -82,8 +82,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
         return np.fromiter(map(ids.get, _tokens(data), repeat(_RARE)), "<u2").tobytes()
 
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
-    encoded = docs.select(draw.alias("draw"), per_row(encode, "binary", utf8("text")).alias("ids"))
-    encoded = stored(encoded, "token-ids")
+    as_ids = per_row(docs.sparkSession, encode, "binary", utf8("text"))
+    encoded = stored(docs.select(draw.alias("draw"), as_ids.alias("ids")), "token-ids")
     trainers = max(_LEAST_TRAINERS, math.ceil(tokens / training.cycles / training.tokens_per_task))
     parameters = network.initial_parameters(training.seed)
     for cycle in range(training.cycles):
@@ -192,6 +192,6 @@ def _scored_by_network(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens bigint, n_listed bigint, n_rare bigint, "
         "logs double, rare_logs double, network_score double, unlisted array<binary>"
     )
-    scored = docs.select("doc_id", per_batch(score, layout, utf8("text")).alias("found"))
-    scored = scored.select("doc_id", "found.*", F.monotonically_increasing_id().alias("serial"))
-    return stored(scored, "partial-scores")
+    sums = per_batch(docs.sparkSession, score, layout, utf8("text"))
+    scored = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
+    return stored(scored.withColumn("serial", F.monotonically_increasing_id()), "partial-scores")

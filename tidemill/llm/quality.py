@@ -89,7 +89,7 @@ def fit_references(
         return [F.try_divide(count, sum(counts)) for count in counts]
 
     layout = "classes array<bigint>, words array<bigint>"
-    profile = per_row(histograms, layout, F.col("lang"), utf8("text"))
+    profile = per_row(docs.sparkSession, histograms, layout, F.col("lang"), utf8("text"))
     # Rounding bounds the number of values that an exact median has to hold.
     medians = [F.median(F.round(share, 3)) for share in shares("classes", len(_CLASSES) + 1)]
     means = [F.avg(share) for share in shares("words", _WORD_BINS)]
@@ -125,7 +125,8 @@ def assess_quality(
         return *_counts(data), *_nearest_reference(data, lang, references)
 
     layout = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-    rows = packed(docs, found=per_row(measure, layout, F.col("lang").cast("string"), utf8("text")))
+    lang = F.col("lang").cast("string")
+    rows = packed(docs, found=per_row(docs.sparkSession, measure, layout, lang, utf8("text")))
     found = {name: F.col("found")[name] for name in _MEASURES}
     words = found["n_words"]
 

@@ -1,19 +1,20 @@
 """Near-duplicate detection by SimHash fingerprints and Golay-code fuzzy hashing.
 
 Equal fingerprints are collapsed first. The distinct ones are joined on their fuzzy keys, which no
-pair within the distance can escape, and verified bit by bit. A bucket emits only a forest that
-spans its verified links, so a crowd of near copies yields fewer links than it has members.
+pair within the distance can escape, and verified bit by bit. A bucket links each member only to
+the first that it is connected with, so a crowd of near copies yields fewer links than members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import partial
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.components import connected_components
@@ -60,26 +61,20 @@ def drop_near_copies(
     return unpacked(first_of_each(staying, "digest"))
 
 
-def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """Return the bits that are set in over half the XXH64 hashes of a text's word shingles.
 
     A to Z are lower-cased. A text of fewer words is a single shingle, and one without words is 0.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs a word")
-
-    def of_text(data: bytes) -> int:
-        words = data.lower().split()
-        shifted = (words[at:] for at in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        votes = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
-
-    return per_row(of_text, "bigint", utf8(text))
+    words = text.lower().split()
+    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
 def near_links(
@@ -111,10 +106,13 @@ def near_links(
 
 
 def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
+    sign = partial(fingerprint, shingle_words=shingle_words)
     signed = docs.select(
         "doc_id",
         document_digest(F.struct("*")).alias("digest"),
-        fingerprint("text", shingle_words).alias("fingerprint"),
+        per_row(docs.sparkSession, sign, "bigint", utf8("text")).alias("fingerprint"),
     )
     return stored(signed.withColumn("serial", F.monotonically_increasing_id()), "fingerprints")
 

@@ -36,9 +36,11 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
-def per_batch(function: Callable[..., Iterable], result: str, *columns: Column) -> Column:
+def per_batch(
+    spark: SparkSession, function: Callable[..., Iterable], result: str, *columns: Column
+) -> Column:
     """Call a function with a list per column, for a value of the type ``result`` per row."""
-    limit_python_batches(SparkSession.active())
+    limit_python_batches(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*arrays: pa.Array) -> pa.Array:
@@ -48,9 +50,9 @@ def per_batch(function: Callable[..., Iterable], result: str, *columns: Column)
     return F.arrow_udf(apply, result)(*columns)
 
 
-def per_row(function: Callable, result: str, *columns: Column) -> Column:
+def per_row(spark: SparkSession, function: Callable, result: str, *columns: Column) -> Column:
     """Like `per_batch`, for work in which one document is already a large enough unit."""
-    return per_batch(lambda *values: list(map(function, *values)), result, *columns)
+    return per_batch(spark, lambda *values: list(map(function, *values)), result, *columns)
 
 
 def count_words(
