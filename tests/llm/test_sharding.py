@@ -31,7 +31,7 @@ def tree(rows, first, leaves, before, leaf_bytes, spans):
     if leaves == 1:
         return {row[0]: first for row in rows}
     axis = max((2, 3), key=lambda axis: width(rows, axis) / spans[axis])
-    half, left, right, sent = math.ceil(leaves / 2), [], [], before
+    half, left, right, sent = 2 ** math.ceil(math.log2(leaves / 2)), [], [], before
     for row in sorted(rows, key=lambda row: row[axis]):
         (right if sent + row[1] / 2 > (first + half) * leaf_bytes else left).append(row)
         sent += row[1]

@@ -52,6 +52,10 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def is_broadcast(table_bytes: int) -> bool:
+    return table_bytes <= BROADCAST_BYTES
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column, table_bytes: int | None = None
 ) -> DataFrame:
@@ -60,7 +64,7 @@ def look_up(
     A small table is broadcast. Otherwise the rows of each key are salted by ``spread_by``, and the
     key's entry is copied to just the salts that occur, so that rare keys cost no copies.
     """
-    if (measured_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
+    if is_broadcast(measured_bytes(table) if table_bytes is None else table_bytes):
         return rows.join(F.broadcast(table), key, "left")
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     entries = salted.select(key, "salt").distinct().join(table.hint("merge"), key)

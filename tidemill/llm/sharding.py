@@ -1,22 +1,25 @@
 """Shards of equal bytes that are the leaves of a k-d tree over the rows' metadata.
 
 Rows that are alike share a shard, so a reader that wants a range of some dimension can skip most
-shards. All nodes of a level are split at once. Their weighted medians are exact, and come from one
-distributed running total rather than from a task per node.
+shards. All nodes of a level are split at once, at exact weighted medians: a histogram finds the bin
+that holds each median, and only the rows of those bins are sorted. The other rows stay where they
+are and follow the cuts by lookup.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
-from tidemill.llm.frames import look_up, packed, running_total, stored, unpacked
+from tidemill.llm.frames import is_broadcast, look_up, packed, running_total, stored, unpacked
 
-_NODE_BYTES = 64
+_BINS = 1024
+_NODE_BYTES = 128
 
 
 def assign_shards(
@@ -38,7 +41,7 @@ def assign_shards(
     A shard misses the mean by at most that share or the largest row, so shards can be empty where
     rows are few or huge. A null or infinite coordinate sorts first, a null or negative size counts
     as 0, repeated rows get a slot each, and no rows give no rows. Columns named ``shard`` or
-    ``slot`` are replaced. The rows are shuffled at every level, so leave the texts out.
+    ``slot`` are replaced. The rows are stored and shuffled, so leave the texts out.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("give either a positive target_bytes or a positive number of shards")
@@ -54,10 +57,10 @@ def assign_shards(
     total = total or 0
     leaves = shards or max(1, math.ceil(total / target_bytes))
 
-    nodes = _with_tie_breaks(points, heavier_than=tolerance * total / leaves)
-    nodes = nodes.withColumn("leaves", F.lit(leaves))
-    for _ in range((leaves - 1).bit_length()):
-        nodes = stored(_split(nodes, spans, total / leaves, leaves), "tree-level")
+    tree = _Tree(leaves, total / leaves, spans)
+    nodes = _with_tie_breaks(points, heavier_than=tolerance * tree.leaf_bytes)
+    for level in reversed(range((leaves - 1).bit_length())):
+        nodes = tree.split(nodes, left_leaves=1 << level)
     slots = running_total(nodes, F.lit(1), ["point", "identity"], within=["shard"])
     return unpacked(slots, shard=F.col("shard"), slot=F.col("running") - 1)
 
@@ -79,29 +82,68 @@ def write_shards(docs: DataFrame, assigned: DataFrame, keys: Sequence[str], path
     )
 
 
-def _split(
-    nodes: DataFrame, spans: list[float | None], leaf_bytes: float, leaves: int
-) -> DataFrame:
-    """Halve every node, which stands for ``leaves`` shards from ``shard`` on.
-
-    Weight is summed across all nodes in order, so each cut aims at a multiple of ``leaf_bytes``
-    and the errors of the levels do not add up.
+@dataclass(frozen=True)
+class _Tree:
+    """A node is named after its first ``shard``. ``spans`` are the widths of the whole table."""
+
+    leaves: int
+    leaf_bytes: float
+    spans: list[float | None]
+
+    def split(self, nodes: DataFrame, left_leaves: int) -> DataFrame:
+        """Cut every node after that many leaves, and move the rows beyond the cut to a new one.
+
+        Weight is summed across all nodes in order, so each cut aims at a multiple of ``leaf_bytes``
+        and the errors of the levels do not add up.
+        """
+        along, right = F.get("point", F.col("axis")), F.col("shard") + left_leaves
+        share = F.zeroifnull(F.try_divide(along - F.col("least"), F.col("width")))
+        position = F.when(along.isNull(), -1).otherwise(F.floor(share * _BINS))
+        key = F.struct(position.alias("bin"), along.alias("along"), "point", "tie_break")
+        keyed = self._look_up(nodes, self._widest_axes(nodes)).withColumn("key", key)
+        cuts = _medians(keyed, aim=right * self.leaf_bytes).where(right < self.leaves)
+        key, median = F.col("key"), F.col("median")
+        moves = (key > median["key"]) | (key == median["key"]) & median["moves"]
+        moved = F.when(moves, right).otherwise(F.col("shard"))
+        return self._look_up(keyed, cuts).withColumn("shard", moved).select(*nodes.columns)
+
+    def _widest_axes(self, nodes: DataFrame) -> DataFrame:
+        widths = _widths(len(self.spans))
+        relative = F.array(*(width / (span or 1.0) for width, span in zip(widths, self.spans)))
+        axis = F.zeroifnull(F.array_position(relative, F.array_max(relative)) - 1).cast("int")
+        leasts = (F.min(F.col("point")[number]) for number in range(len(widths)))
+        return nodes.groupBy("shard").agg(
+            axis.alias("axis"),
+            F.get(F.array(*leasts), axis).alias("least"),
+            F.get(F.array(*widths), axis).alias("width"),
+        )
+
+    def _look_up(self, rows: DataFrame, per_node: DataFrame) -> DataFrame:
+        most_bytes = self.leaves * (_NODE_BYTES + 8 * len(self.spans))
+        found = look_up(rows, stored(per_node, "nodes"), "shard", F.col("identity"), most_bytes)
+        # A broadcast join is cheap enough to repeat in every later pass, but a shuffled one is not.
+        return found if is_broadcast(most_bytes) else stored(found, "tree-level")
+
+
+def _medians(keyed: DataFrame, aim: Column) -> DataFrame:
+    """Find per node the first ``key`` by which the weight exceeds the aim, if there is one.
+
+    The rows of that key are on the side where most of their weight is; ``moves`` means the right.
     """
-    widths = F.array(*(w / (span or 1.0) for w, span in zip(_widths(len(spans)), spans)))
-    widest = F.coalesce(F.array_position(widths, F.array_max(widths)), F.lit(1)).cast("int")
-    axes = nodes.groupBy("shard").agg(widest.alias("axis"))
-    along = look_up(nodes, axes, "shard", F.col("identity"), leaves * _NODE_BYTES)
-    along = along.withColumn("along", F.element_at("point", F.col("axis")))
-    ranked = running_total(along, F.col("weight"), ["shard", "along", "point", "tie_break"])
-
-    first, count = F.col("shard"), F.col("leaves")
-    left = F.shiftright(count + 1, 1)
-    right = (count > 1) & (F.col("running") - F.col("tied") / 2 > (first + left) * leaf_bytes)
-    halves = {
-        "shard": F.when(right, first + left).otherwise(first),
-        "leaves": F.when(right, count - left).otherwise(left),
-    }
-    return ranked.withColumns(halves).select(*nodes.columns)
+    weight, running = F.col("weight"), F.col("running")
+    rows = keyed.select("shard", "key", "key.bin", "weight")
+    histogram = rows.groupBy("shard", "bin").agg(F.sum(weight).alias("weight"))
+    crossing = (
+        running_total(histogram, weight, ["shard", "bin"])
+        .where(running > aim)
+        .groupBy("shard")
+        .agg(F.min("bin").alias("crossing"), F.min(running - weight).alias("before"))
+    )
+    near = look_up(rows, stored(crossing, "median-bins"), "shard", F.col("key"))
+    ranked = running_total(near.where("bin = crossing"), weight, ["key"], within=["shard"])
+    reached = F.col("before") + running
+    median = F.min(F.struct("key", (reached - F.col("tied") / 2 > aim).alias("moves")))
+    return ranked.where(reached > aim).groupBy("shard").agg(median.alias("median"))
 
 
 def _with_tie_breaks(points: DataFrame, heavier_than: float) -> DataFrame:
