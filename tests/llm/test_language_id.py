@@ -22,7 +22,7 @@ LABELLED = clean_rows(150) + odd_rows()
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return sample_references(with_clashing_columns(documents(spark, LABELLED)), documents=40)
+    return sample_references(with_clashing_columns(documents(spark, LABELLED)), excerpts=40)
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -62,7 +62,7 @@ def test_odd_rows_keep_their_columns_and_texts_without_letters_are_undetermined(
 
 def test_the_sample_is_bounded_and_ignores_order_and_copies(spark, references):
     again = documents(spark, LABELLED[::-1] + LABELLED[:3] * 50, 7)
-    assert sample_references(again, documents=40) == references
+    assert sample_references(again, excerpts=40) == references
     assert all(len(reference.decode()) <= 40 * 97 + 1 for reference in references.values())
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.frames import packed, unpacked
@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
 MAX_MODEL_BYTES = 512 << 20
 
+_EXCERPTS_PER_DOCUMENT = 8
 # Texts are parsed in lanes of this length side by side. Each lane starts a new phrase, which costs
 # all languages alike.
 _LANE_BYTES = 256
@@ -30,30 +31,32 @@ _OTHERS_AS_SPACE = bytes.maketrans(_ASCII_OTHERS, b" " * len(_ASCII_OTHERS))
 
 
 def sample_references(
-    labelled: DataFrame, documents: int = 512, excerpt_chars: int = 96
+    labelled: DataFrame, excerpts: int = 512, excerpt_chars: int = 96
 ) -> dict[str, bytes]:
-    """Build each ``lang``'s reference from excerpts of a bounded sample of its ``documents``.
+    """Build each ``lang``'s reference from a sample of at most that many ``excerpts``.
 
-    Documents and excerpts are chosen by hash, so reruns agree and copies count once. Many short
+    Every document offers a few excerpts. Each is hashed to a slot, where the least hash wins, so
+    reruns agree, copies count once, and a large language is spread over all its slots. Many short
     excerpts keep any one odd document from shaping a language. Rows without a label or without a
     letter teach nothing, and more than `MAX_LANGUAGES` labels are refused.
     """
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1)
-    excerpt = F.substring("text", start + 1, F.lit(excerpt_chars))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt"))
+    span, excerpt = _EXCERPTS_PER_DOCUMENT * excerpt_chars, F.col("excerpt")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - span, F.lit(0)) + 1)
+    passage = F.substring("text", start + 1, F.lit(span))
+    offered = F.regexp_extract_all(passage, F.lit(f"(?s).{{1,{excerpt_chars}}}"), 0)
+    winner = F.min(F.struct(F.xxhash64(excerpt), excerpt))["excerpt"]
     sample = (
-        labelled.select("lang", excerpt.alias("excerpt"))
-        .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        .distinct()
-        .select("lang", turn.alias("turn"), utf8("excerpt"))
-        .where(F.col("turn") <= documents)
+        labelled.select("lang", F.explode(offered).alias("excerpt"))
+        .where(F.col("lang").isNotNull() & excerpt.rlike(r"\p{L}"))
+        .groupBy("lang", F.pmod(F.hash(excerpt), F.lit(excerpts)).alias("slot"))
+        .agg(utf8(winner))
     )
-    excerpts: dict[str, list[bytes]] = {}
-    for lang, _, data in sample.orderBy("turn", "lang").take(MAX_LANGUAGES * documents + 1):
-        excerpts.setdefault(lang, []).append(data)
-    if len(excerpts) > MAX_LANGUAGES:
+    chosen: dict[str, list[bytes]] = {}
+    for lang, _, data in sample.orderBy("lang", "slot").take(MAX_LANGUAGES * excerpts + 1):
+        chosen.setdefault(lang, []).append(data)
+    if len(chosen) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} language labels")
-    references = {lang: normalised(b" ".join(some)) for lang, some in sorted(excerpts.items())}
+    references = {lang: normalised(b" ".join(some)) for lang, some in chosen.items()}
     return {lang: reference for lang, reference in references.items() if reference}
 
 
@@ -73,7 +76,7 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes]) -> DataFra
         automata.append(parsing_tables(references[lang]))
         size += automata[-1][1].nbytes
         if size > MAX_MODEL_BYTES:
-            raise ValueError("the automata are too large to broadcast; sample fewer documents")
+            raise ValueError("the automata are too large to broadcast; sample fewer excerpts")
     shared = docs.sparkSession.sparkContext.broadcast(automata)
 
     def predict(raw: list[bytes]) -> list[tuple[str, float]]:
