@@ -48,6 +48,7 @@ def assign_shards(
     points = packed(
         rows,
         shard=F.lit(0),
+        offset=F.lit(0),
         weight=F.greatest(F.col(size).cast("bigint"), F.lit(0)),
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
         identity=F.array(F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id()),
@@ -84,10 +85,11 @@ def write_shards(docs: DataFrame, assigned: DataFrame, keys: Sequence[str], path
 
 @dataclass(frozen=True)
 class _Tree:
-    """A node is named after its first ``shard``. ``spans`` are the widths of the whole table."""
+    """A row's node is given by its first ``shard``, and the ``offset`` of weight before it."""
 
     leaves: int
     leaf_bytes: float
+    #: The widths of the whole table.
     spans: list[float | None]
 
     def split(self, nodes: DataFrame, left_leaves: int) -> DataFrame:
@@ -104,8 +106,11 @@ class _Tree:
         cuts = _medians(keyed, aim=right * self.leaf_bytes).where(right < self.leaves)
         key, median = F.col("key"), F.col("median")
         moves = (key > median["key"]) | (key == median["key"]) & median["moves"]
-        moved = F.when(moves, right).otherwise(F.col("shard"))
-        return self._look_up(keyed, cuts).withColumn("shard", moved).select(*nodes.columns)
+        moved = {
+            "shard": F.when(moves, right).otherwise(F.col("shard")),
+            "offset": F.when(moves, median["offset"]).otherwise(F.col("offset")),
+        }
+        return self._look_up(keyed, cuts).withColumns(moved).select(*nodes.columns)
 
     def _widest_axes(self, nodes: DataFrame) -> DataFrame:
         widths = _widths(len(self.spans))
@@ -128,22 +133,30 @@ class _Tree:
 def _medians(keyed: DataFrame, aim: Column) -> DataFrame:
     """Find per node the first ``key`` by which the weight exceeds the aim, if there is one.
 
-    The rows of that key are on the side where most of their weight is; ``moves`` means the right.
+    The rows of that key go to the side where most of their weight is; ``moves`` means the right.
+    ``offset`` is the weight of all rows to the left of the cut.
     """
-    weight, running = F.col("weight"), F.col("running")
-    rows = keyed.select("shard", "key", "key.bin", "weight")
-    histogram = rows.groupBy("shard", "bin").agg(F.sum(weight).alias("weight"))
+    weight, reached = F.col("weight"), F.col("reached")
+    rows = keyed.select("shard", "offset", "key", "key.bin", "weight")
     crossing = (
-        running_total(histogram, weight, ["shard", "bin"])
-        .where(running > aim)
+        rows.groupBy("shard", "offset", "bin")
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("reached", F.sum(weight).over(Window.partitionBy("shard").orderBy("bin")))
+        .withColumn("reached", F.col("offset") + reached)
+        .where(reached > aim)
         .groupBy("shard")
-        .agg(F.min("bin").alias("crossing"), F.min(running - weight).alias("before"))
+        .agg(F.min("bin").alias("crossing"), F.min(reached - weight).alias("before"))
     )
     near = look_up(rows, stored(crossing, "median-bins"), "shard", F.col("key"))
-    ranked = running_total(near.where("bin = crossing"), weight, ["key"], within=["shard"])
-    reached = F.col("before") + running
-    median = F.min(F.struct("key", (reached - F.col("tied") / 2 > aim).alias("moves")))
-    return ranked.where(reached > aim).groupBy("shard").agg(median.alias("median"))
+    moves = reached - F.col("tied") / 2 > aim
+    offset = F.when(moves, reached - F.col("tied")).otherwise(reached)
+    return (
+        running_total(near.where("bin = crossing"), weight, ["key"], within=["shard"])
+        .withColumn("reached", F.col("before") + F.col("running"))
+        .where(reached > aim)
+        .groupBy("shard")
+        .agg(F.min(F.struct("key", moves.alias("moves"), offset.alias("offset"))).alias("median"))
+    )
 
 
 def _with_tie_breaks(points: DataFrame, heavier_than: float) -> DataFrame:
