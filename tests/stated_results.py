@@ -4,7 +4,7 @@ from tidemill.plans.brokers import deliveries, inputs, previews
 from tidemill.plans.brokers import sql as brokers_sql
 from tidemill.plans.clustering import offline
 from tidemill.plans.clustering import sql as clustering_sql
-from tidemill.plans.elevators import indexing
+from tidemill.plans.elevators import audit, histories, indexing
 from tidemill.plans.elevators import monitors as lift_monitors
 from tidemill.plans.elevators import sql as elevators_sql
 from tidemill.plans.logs import archive
@@ -16,10 +16,12 @@ from tidemill.plans.regression import sql as regression_sql
 from tidemill.plans.sensors import devices, summaries
 from tidemill.plans.sensors import ingest as sensor_ingest
 from tidemill.plans.sensors import sql as sensors_sql
-from tidemill.plans.words import cumulative, per_batch, sliding
+from tidemill.plans.words import cumulative, minutes, per_batch, sliding
 from tidemill.plans.words import sql as words_sql
 
 STATED_RESULTS = {
+    per_batch.batch_sql_report: words_sql.WORD_SHARES_AND_BATCH_TOTALS,
+    minutes.word_count_compaction: words_sql.WORD_TOTALS_PER_MINUTE,
     per_batch.sql_word_count: words_sql.WORD_COUNTS_PER_BATCH,
     per_batch.line_value_counts: words_sql.LINE_COUNTS_PER_BATCH,
     per_batch.topic_word_count: words_sql.TOPIC_WORD_COUNTS,
@@ -51,6 +53,9 @@ STATED_RESULTS = {
     archive.log_term_counts: logs_sql.TERMS_PER_LEVEL,
     archive.log_multiline_entries: logs_sql.MULTILINE_BLOCKS,
     indexing.elevator_record_index: elevators_sql.OVERWRITTEN_RECORDS,
+    audit.elevator_index_audit: elevators_sql.DOCUMENTS_PER_TIME_AND_LIFT,
+    histories.elevator_travel_windows: elevators_sql.TRAVEL_PER_WINDOW,
+    histories.elevator_fault_episodes: elevators_sql.FAULT_EPISODES,
     indexing.elevator_index_fields: elevators_sql.FIELD_KINDS,
     indexing.elevator_overwrite_losses: elevators_sql.FIELDS_LOST_BY_OVERWRITING,
     lift_monitors.elevator_event_counts: elevators_sql.EVENTS_PER_BATCH,

@@ -24,6 +24,8 @@ from tidemill.operators.windows import SlidingWindows
 from tidemill.plans.brokers.deliveries import RedeliveryFilter, SubscriptionRouter
 from tidemill.plans.brokers.inputs import EnvelopeArchive
 from tidemill.plans.brokers.previews import DeliveryPreview
+from tidemill.plans.elevators.audit import AuditedIndexer
+from tidemill.plans.elevators.histories import FaultEpisodes
 from tidemill.plans.elevators.indexing import OverwritingIndexer
 from tidemill.plans.elevators.monitors import EventCounts
 from tidemill.plans.logs.ingest import FileLedger, LogIndexer, LogQuarantine
@@ -42,7 +44,14 @@ from tidemill.plans.words.custom import (
     WindowFold,
 )
 from tidemill.plans.words.estimates import FrequentWords
-from tidemill.plans.words.per_batch import LineCounts, SqlPerBatch, WordCountFiles, WordRows
+from tidemill.plans.words.minutes import MinuteWordTotals
+from tidemill.plans.words.per_batch import (
+    LineCounts,
+    SqlPerBatch,
+    SqlReport,
+    WordCountFiles,
+    WordRows,
+)
 from tidemill.plans.words.sliding import SlidingWordCounts
 from tidemill.session import settings
 from tidemill.sinks.display import Console, ExecutorLog
@@ -271,10 +280,15 @@ def test_sql_sees_one_batch_at_a_time(folder, inbox, statement, expected):
         "SELECT count(*) FROM words HAVING count(*) <> 1",
         "SELECT DISTINCT word FROM words ORDER BY word LIMIT 1 OFFSET 1",
         "SELECT explode(split(line, ' ')) FROM lines",
+        "SELECT count(*) FROM words UNION ALL SELECT count(*) + 10 FROM lines UNION ALL SELECT 99",
+        "SELECT count(*) FROM words JOIN lines ON word = line",
+        "SELECT line, n FROM lines, (SELECT count(*) AS n FROM words)",
+        "SELECT max(n) FROM (SELECT count(*) AS n FROM words)",
     ],
 )
 def test_any_sql_answers_as_it_would_on_each_batch_alone(spark, folder, inbox, statement):
-    batches, expected, alone = {0: ["a b a", "b"], 1: ["a"], 3: [" "]}, [], spark.newSession()
+    batches, expected = {0: ["a b a", "b"], 1: ["a"], 2: [], 3: [" "]}, []
+    alone = spark.newSession()
     for second, texts in batches.items():
         lines = small_frame(alone, [("term", text) for text in texts], "sender string, line string")
         lines.createOrReplaceTempView("lines")
@@ -282,7 +296,7 @@ def test_any_sql_answers_as_it_would_on_each_batch_alone(spark, folder, inbox, s
         words.createOrReplaceTempView("words")
         expected += [(at(second), *row) for row in alone.sql(statement).collect()]
     rows = (line(second, text) for second, texts in batches.items() for text in texts)
-    inbox().feed(job := SqlPerBatch(folder, statement), *rows)
+    inbox().feed(job := SqlReport(folder, statement), *rows)
     assert_same_rows(job.result(), expected)
 
 
@@ -380,6 +394,40 @@ def test_shown_stored_and_repeated_documents_carry_the_same_time(folder, inbox):
     assert_same_rows(job.quarantine.read().select("reason", "payload"), [("no_comma", b'{"a":1}')])
 
 
+def test_the_audit_shows_documents_that_an_action_did_not_log(folder, inbox):
+    job = AuditedIndexer(folder, action=lambda doc: None if "E2" in doc else f"> {doc}")
+    payloads = [b'{"liftId":"a",\n"x":1}', b'{"liftId":"a","fault":"E2","x":1}']
+    inbox("elevator_events").feed(job, *((n, at(n), None, body) for n, body in enumerate(payloads)))
+    entry = '> {"liftId":"a","createTime":"2024-02-29T15:58:10Z"}'
+    assert_same_rows(job.result(), [("2024-02-29T15:58:10Z", "a", 1, len(entry), 2, 1)])
+
+
+def test_an_episode_is_state_only_until_it_clears(folder, inbox):
+    def status(number: int, seconds: float, fault: str | None) -> tuple:
+        return number, at(seconds), None, json.dumps({"liftId": "a", "fault": fault}).encode()
+
+    events = inbox("elevator_events")
+    events.feed(job := FaultEpisodes(folder), status(1, 0, None), status(2, 1, "E2"))
+    assert_same_rows(job.open.read(), [(2, "a", at(1), "E2", 1, None)])
+    events.feed(job := FaultEpisodes(folder), status(3, 500, ""), status(4, 900, None))
+    assert_same_rows(job.open.read(), [])
+    assert_same_rows(job.cleared.read(), [(2, "a", at(1), "E2", 2, at(900))])
+
+
+def test_batch_outputs_go_only_once_their_minute_holds_them(folder, inbox):
+    lines, crashing = inbox(), MinuteWordTotals(folder)
+    crashing.minutes.write = lambda rows, epoch: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        lines.feed(crashing, line(0, "a a"), line(1, "a"))
+    waiting = crashing.counts.list_epochs()
+    assert len(waiting) == 2
+    for second in (2, 3):
+        lines.feed(job := MinuteWordTotals(folder), line(second, "a"))
+        job.merge()
+    assert_same_rows(job.result(), [(at(0), "a", 5, 4, 2)])
+    assert job.counts.list_epochs() == waiting
+
+
 def test_strict_log_check_stops_only_at_a_line_without_source(folder, inbox):
     lines = inbox("app_log_lines")
     lines.feed(LogQuarantine(folder, strict=True), (1, 1, at(0), ENTRY), (1, 2, at(0), "no match"))

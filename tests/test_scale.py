@@ -24,7 +24,7 @@ from tidemill.plans.brokers.deliveries import RedeliveryFilter
 from tidemill.plans.logs.monitors import RunningErrors
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
 from tidemill.plans.words.cumulative import RunningWordCount
-from tidemill.plans.words.per_batch import WORD_COUNT, LineCounts
+from tidemill.plans.words.per_batch import WORD_COUNT, WORD_REPORT, LineCounts
 from tidemill.session import cores, settings
 from tidemill.sources.recordings import recording
 from tidemill.streaming import replay
@@ -114,8 +114,10 @@ def test_summaries_are_fetched_in_order_and_none_is_cut_off(spark, count):
 
 
 @pytest.mark.parametrize("batch_count", [10, 10**9])
-def test_sql_per_batch_is_one_grouped_plan(spark, batched_lines, batch_count):
-    (plan,) = map(plan_of, BatchStatement(spark, WORD_COUNT).answers(batched_lines, batch_count))
+@pytest.mark.parametrize("text", [WORD_COUNT, WORD_REPORT], ids=["count", "report"])
+def test_sql_per_batch_is_one_grouped_plan(spark, batched_lines, text, batch_count):
+    batches = batched_lines.select("batch_start").distinct()
+    (plan,) = map(plan_of, BatchStatement(spark, text).answers(batched_lines, batches, batch_count))
     assert "partial_count" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 

@@ -14,7 +14,7 @@ from tidemill.operators.logs import multiline_blocks
 from tidemill.operators.regression import VERSIONS
 from tidemill.plans.brokers import deliveries, inputs, previews, quality
 from tidemill.plans.clustering import offline, online, profiles
-from tidemill.plans.elevators import indexing
+from tidemill.plans.elevators import audit, histories, indexing
 from tidemill.plans.elevators import monitors as lifts
 from tidemill.plans.logs import archive
 from tidemill.plans.logs import ingest as logs
@@ -22,7 +22,7 @@ from tidemill.plans.logs import monitors as log_monitors
 from tidemill.plans.regression import history, points, temperature
 from tidemill.plans.sensors import devices, summaries
 from tidemill.plans.sensors import ingest as sensors
-from tidemill.plans.words import cumulative, estimates, per_batch, sliding
+from tidemill.plans.words import cumulative, estimates, minutes, per_batch, sliding
 from tidemill.sources import layouts
 from tidemill.streaming.job import StreamJob
 
@@ -68,6 +68,8 @@ _CLUSTERS = [o.starting_centers, o.decay, o.legacy, o.display]
 
 COMMANDS: dict[str, Streaming | Batch] = {
     "sql-word-count": Streaming(per_batch.SqlPerBatch, [LINES], [o.statement, o.display]),
+    "batch-sql-report": Streaming(per_batch.SqlReport, [LINES], [o.statement, o.display]),
+    "word-count-compaction": Streaming(minutes.MinuteWordTotals, [LINES]),
     "line-value-counts": Streaming(per_batch.LineCounts, [LINES], [o.display]),
     "topic-word-count": Streaming(per_batch.TopicWordCounts, [TOPICS], [o.topics, o.display]),
     "word-count-text-files": Streaming(per_batch.WordCountFiles, [LINES]),
@@ -107,6 +109,11 @@ COMMANDS: dict[str, Streaming | Batch] = {
     "log-multiline-entries": Batch(multiline_blocks, layouts.FILE_LINES),
     "elevator-record-index": Streaming(indexing.OverwritingIndexer, [EVENTS], [o.index, o.display]),
     "elevator-lossless-stamp": Streaming(indexing.LosslessIndexer, [EVENTS], [o.index, o.display]),
+    "elevator-index-audit": Streaming(
+        audit.AuditedIndexer, [EVENTS], [o.index, o.action, o.display]
+    ),
+    "elevator-travel-windows": Streaming(histories.TravelWindows, [EVENTS], [o.reducer, o.windows]),
+    "elevator-fault-episodes": Streaming(histories.FaultEpisodes, [EVENTS]),
     "elevator-index-fields": Streaming(indexing.FieldCatalog, [EVENTS]),
     "elevator-overwrite-losses": Streaming(indexing.OverwriteLosses, [EVENTS]),
     "elevator-event-counts": Streaming(lifts.EventCounts, [EVENTS], [o.display]),

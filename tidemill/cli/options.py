@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,12 @@ def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 
 statement = passed_on(statement=dict(default=WORD_COUNT, help="SQL on the tables words and lines"))
+action = passed_on(
+    action=dict(type=resolve_name, metavar="MODULE:FUNCTION", help="makes a document's log entry")
+)
+reducer = passed_on(
+    reducer=dict(type=resolve_name, metavar="MODULE:FUNCTION", help="joins two trips, in order")
+)
 strict = passed_on(strict=dict(action="store_true", help="stop at a bad row"))
 filters = passed_on(filters=dict(type=comma_list, required=True, help="MQTT filters, as A,B,..."))
 training_topic = passed_on(training_topic=dict(required=True))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +34,16 @@ JOIN LATERAL (
   )
 ) AS answer
 """
-_READS_A_TABLE = re.compile(r"\b(?:words|lines)\b", re.IGNORECASE)
-_STARTS_A_BLOCK = re.compile(r"\b(?:select|join|values)\b", re.IGNORECASE)
 _BATCHES_PER_PART = 32
 
 
 class BatchStatement:
     """A query on the tables ``words(word)`` and ``lines(sender, line)`` of one batch.
 
-    A single SELECT on one table is ``grouped``: it runs as a lateral subquery, which Spark turns
-    into one plan grouped by batch, so a backlog costs one query. Spark cannot do that for every
-    subquery, join or rollup, so those run on each batch alone. Only the statement decides which.
+    Where it can, the statement is ``grouped``: it runs as a lateral subquery, which Spark turns
+    into one plan grouped by batch, so a backlog costs one query. Spark cannot do that for outer
+    joins, rollups or subqueries in expressions, so those run on each batch alone. Only the
+    statement decides which.
     """
 
     def __init__(self, spark: SparkSession, text: str) -> None:
@@ -52,20 +51,22 @@ class BatchStatement:
         any_lines = spark.range(2).selectExpr(
             "timestamp_seconds(id) AS batch_start", "string(id) AS sender", "string(id) AS line"
         )
-        self.schema = self._for_one_batch(any_lines, 0).schema
-        self.grouped = all(len(p.findall(text)) == 1 for p in (_READS_A_TABLE, _STARTS_A_BLOCK))
+        alone = self._for_one_batch(any_lines, 0)
+        self.schema = alone.schema
+        self.grouped = alone._jdf.queryExecution().analyzed().subqueriesAll().isEmpty()
         if self.grouped:
             try:
-                self._for_each_batch(any_lines, 2)
-            except AnalysisException:
+                self._for_each_batch(any_lines, any_lines)._jdf.queryExecution().executedPlan()
+            except (PySparkException, Py4JJavaError):
                 self.grouped = False
 
-    def answers(self, lines: DataFrame, batch_count: int) -> Iterator[DataFrame]:
-        """Yield, in parts, the answers for at most that many batches, after ``batch_start``."""
+    def answers(self, lines: DataFrame, batches: DataFrame, at_most: int) -> Iterator[DataFrame]:
+        """Yield, in parts, the answer for each ``batch_start`` of at most that many batches."""
         if self.grouped:
-            yield self._for_each_batch(lines, batch_count).toDF(*self.schema.names)
+            batches = F.broadcast(batches) if fits_broadcast(at_most) else batches
+            yield self._for_each_batch(lines, batches).toDF(*self.schema.names)
             return
-        seconds = lines.select(F.unix_seconds("batch_start").alias("second")).distinct()
+        seconds = batches.select(F.unix_seconds("batch_start").alias("second"))
         for part in batched(in_order(seconds, "second"), _BATCHES_PER_PART):
             yield union_all(self._for_one_batch(lines, row.second) for row in part)
 
@@ -75,11 +76,10 @@ class BatchStatement:
             _FOR_ONE_BATCH % self._text, second=second, words=explode_words(own), lines=own
         )
 
-    def _for_each_batch(self, lines: DataFrame, batch_count: int) -> DataFrame:
-        batches = lines.select("batch_start").distinct()
+    def _for_each_batch(self, lines: DataFrame, batches: DataFrame) -> DataFrame:
         return lines.sparkSession.sql(
             _FOR_EACH_BATCH % self._text,
-            batches=F.broadcast(batches) if fits_broadcast(batch_count) else batches,
+            batches=batches.select("batch_start"),
             words=explode_words(lines, "batch_start"),
             lines=lines.select("batch_start", "sender", "line"),
         )

@@ -102,3 +102,44 @@ FROM (
     FROM {_FIELDS} GROUP BY ALL
 )
 """
+
+TRAVEL_PER_WINDOW = f"""
+SELECT window_start, lift_id, count(*) AS n,
+       first(floor ORDER BY received_at, record_id) AS first_floor,
+       last(floor ORDER BY received_at, record_id) AS last_floor,
+       sum(greatest(rise, 0))::BIGINT AS floors_up, sum(greatest(-rise, 0))::BIGINT AS floors_down,
+       count(*) FILTER (door_before = 'closed' AND door = 'open') AS door_openings
+FROM (
+    SELECT *, floor - lag(floor) OVER trip AS rise, lag(door) OVER trip AS door_before
+    FROM (SELECT *, {window_start()} AS window_start FROM {_STATUSES}, {SLIDES_BACK})
+    WHERE lift_id IS NOT NULL AND try_cast(floor AS INTEGER) IS NOT NULL
+    WINDOW trip AS (PARTITION BY window_start, lift_id ORDER BY received_at, record_id)
+) GROUP BY window_start, lift_id
+"""
+
+FAULT_EPISODES = f"""
+SELECT first(record_id ORDER BY place) AS record_id, lift_id, min({utc()}) AS started_at,
+       first(fault ORDER BY place) AS fault, count(*) AS n,
+       last(next_at ORDER BY place) AS cleared_at
+FROM (
+    SELECT *, place - row_number() OVER (PARTITION BY lift_id ORDER BY place) AS episode
+    FROM (
+        SELECT *, row_number() OVER history AS place, lead({utc()}) OVER history AS next_at
+        FROM {_STATUSES} WHERE lift_id IS NOT NULL
+        WINDOW history AS (PARTITION BY lift_id ORDER BY received_at, record_id)
+    ) WHERE fault IS NOT NULL
+) GROUP BY lift_id, episode
+"""
+
+DOCUMENTS_PER_TIME_AND_LIFT = f"""
+WITH documents AS ({OVERWRITTEN_RECORDS})
+SELECT created AS create_time, coalesce(lift_id, '') AS lift_id, count(*) AS logged,
+       sum(strlen('Data : ' || body))::BIGINT AS logged_bytes, count(*) AS "indexed",
+       count(fault) AS faults
+FROM (
+    WITH elevator_events AS (
+        SELECT record_id, NULL AS received_at, encode(doc) AS payload FROM documents
+    )
+    FROM {_STATUSES}
+) GROUP BY 1, 2
+"""

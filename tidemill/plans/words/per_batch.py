@@ -22,6 +22,16 @@ from tidemill.streaming.job import AppendJob, StreamJob
 from tidemill.streaming.replay import replay
 
 WORD_COUNT = "SELECT word, count(*) AS total FROM words GROUP BY word"
+WORD_REPORT = """
+WITH counts AS (
+  SELECT word, count_if(is_word) AS total, count_if(NOT is_word) AS alone
+  FROM (SELECT word, true AS is_word FROM words UNION ALL SELECT line, false FROM lines)
+  GROUP BY word HAVING total > 0
+)
+SELECT 'word' AS level, word, total, total / sum(total) OVER () AS share, alone FROM counts
+UNION ALL
+SELECT 'batch', '', ifnull(sum(total), 0), sign(sum(total)), ifnull(sum(alone), 0) FROM counts
+"""
 WORD_ROWS = "name string, value string"
 
 
@@ -48,9 +58,14 @@ class SqlPerBatch(BatchedJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines.select("received_at", "sender", "line")
 
+    def offered(self, batches: Batches) -> tuple[DataFrame, DataFrame]:
+        """Return the lines that the query sees, and the batches that it is asked about."""
+        return batches.rows, batches.rows.select("batch_start").distinct()
+
     def handle(self, batches: Batches) -> None:
         epoch = batches.epoch
-        self.answers.write_parts(self.statement.answers(batches.rows, len(batches.starts)), epoch)
+        parts = self.statement.answers(*self.offered(batches), at_most=len(batches.starts))
+        self.answers.write_parts(parts, epoch)
         answers = self.answers.at(epoch)
         self.display.show_table(answers, epoch, self.shown_rows, headings=batches.every_start())
 
@@ -64,6 +79,19 @@ def sql_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, recording(spark, data_dir, "socket_lines"))
 
 
+class SqlReport(SqlPerBatch):
+    """Answers a SQL query for every batch, empty ones included, on the lines that are not null."""
+
+    def offered(self, batches: Batches) -> tuple[DataFrame, DataFrame]:
+        return batches.rows.where(F.isnotnull("line")), batches.every_start()
+
+
+def batch_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per second each word's count, share and lines of its own, and the grand totals."""
+    job = SqlReport(scratch_folder(spark, "batch_sql_report"), WORD_REPORT)
+    return replay(job, recording(spark, data_dir, "socket_lines"))
+
+
 class LineCounts(PerBatchJob):
     """Counts how often each distinct line arrives in a batch, which exposes resent lines."""
 

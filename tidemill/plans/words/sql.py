@@ -125,3 +125,28 @@ WITH lines AS (
 )
 SELECT word, count(*) AS total FROM (SELECT unnest({words("line")}) AS word FROM lines) GROUP BY ALL
 """
+
+WORD_SHARES_AND_BATCH_TOTALS = f"""
+WITH lines AS (SELECT {floored(1)} AS batch_start, line FROM socket_lines),
+batches AS (
+    SELECT unnest(generate_series(min(batch_start), max(batch_start), INTERVAL 1 SECOND))
+               AS batch_start
+    FROM lines
+), counts AS (
+    SELECT *, (SELECT count(*) FROM lines WHERE batch_start = c.batch_start AND line = word) alone
+    FROM ({WORD_COUNTS_PER_BATCH}) AS c
+)
+SELECT batch_start, 'word' AS level, word, total,
+       total / sum(total) OVER (PARTITION BY batch_start) AS share, alone
+FROM counts
+UNION ALL
+SELECT batch_start, 'batch', '', coalesce(sum(total), 0)::BIGINT,
+       CASE WHEN count(word) > 0 THEN 1::DOUBLE END, coalesce(sum(alone), 0)::BIGINT
+FROM batches LEFT JOIN counts USING (batch_start) GROUP BY batch_start
+"""
+
+WORD_TOTALS_PER_MINUTE = f"""
+SELECT {floored(60, "batch_start")} AS minute_start, word, sum(total)::BIGINT AS total,
+       count(*) AS batches, max(total) AS peak
+FROM ({WORD_COUNTS_PER_BATCH}) GROUP BY 1, 2
+"""

@@ -25,6 +25,16 @@ def _is_text(rows: DataFrame, document: Column) -> bool:
     return isinstance(rows.select(document).schema[0].dataType, StringType)
 
 
+def _with_ids(rows: DataFrame) -> DataFrame:
+    """Make ``doc_id`` a field of each document: as columns, or as one line of JSON text."""
+    if not _is_text(rows, F.col("doc")):
+        return rows.select("doc_id", "doc.*")
+    # In valid JSON a line end is mere white space.
+    unclosed = F.regexp_replace(F.translate("doc", "\r\n", "  "), r"\}\s*\z", ",")
+    last_field = F.substr(F.to_json(F.struct("doc_id")), F.lit(2))
+    return rows.select(F.concat(unclosed, last_field).alias("doc"))
+
+
 class FolderIndex(EpochTable):
     """An index kept as JSON lines in a folder, which the first document creates."""
 
@@ -32,6 +42,16 @@ class FolderIndex(EpochTable):
         super().__init__(folder, f"doc_id string, {schema}", format="json")
 
 
+class JsonLinesIndex(EpochTable):
+    """A folder that gets documents of JSON text just as a `ConnectorIndex` hands them over."""
+
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder, "doc string", format="text")
+
+    def write(self, rows: DataFrame, epoch: int) -> None:
+        super().write(_with_ids(rows), epoch)
+
+
 class ConnectorIndex:
     """An index behind an installed Spark connector, which must be set to upsert by ``doc_id``.
 
@@ -45,13 +65,7 @@ class ConnectorIndex:
         self.options = dict(options)
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        if _is_text(rows, F.col("doc")):
-            unclosed = F.regexp_replace("doc", r"\}\s*\z", ",")
-            last_field = F.substr(F.to_json(F.struct("doc_id")), F.lit(2))
-            documents = rows.select(F.concat(unclosed, last_field).alias("doc"))
-        else:
-            documents = rows.select("doc_id", "doc.*")
-        documents.write.format(self.format).options(**self.options).mode("append").save()
+        _with_ids(rows).write.format(self.format).options(**self.options).mode("append").save()
 
     def read(self) -> DataFrame:
         return self.spark.read.format(self.format).options(**self.options).load()

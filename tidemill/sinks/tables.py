@@ -56,6 +56,10 @@ class _EpochFolder:
         entries = (name.partition("=") for name in self.folder.names())
         return sorted(int(number) for prefix, _, number in entries if prefix == "epoch")
 
+    def release(self, before: int) -> None:
+        """Remove the earlier entries, as far as this writer made them."""
+        self._keep_newest(sum(epoch >= before for epoch in self._epochs))
+
     def _newest(self, before: int | None) -> int | None:
         if before is None:
             return max(self.list_epochs(), default=None)
@@ -117,15 +121,19 @@ class EpochTable(_EpochFolder):
         self.folder.make_folder()
         return reader.load(self.folder.path, self.format, self.schema)
 
-    def at(self, epoch: int | None) -> DataFrame:
-        """Return the rows of one written epoch; no rows for ``None``."""
-        names = [] if epoch is None else [f"epoch={epoch}"]
+    def at(self, *epochs: int | None) -> DataFrame:
+        """Return the rows of written epochs; no rows for ``None``."""
+        names = [f"epoch={epoch}" for epoch in epochs if epoch is not None]
         return _load(self.folder, self.schema, names, self.format)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Return the rows of the newest epoch, or of the newest before one."""
         return self.at(self._newest(before))
 
+    def _keep_newest(self, count: int) -> None:
+        super()._keep_newest(count)
+        self._unmerged.clear()
+
     def _compact(self) -> None:
         """Merge this writer's own folders but the newest, which a repeated trigger starts from."""
         default = str(_DEFAULT_FOLDERS_PER_COMPACTION)
@@ -150,7 +158,6 @@ class SnapshotTable(EpochTable):
 
     def write_parts(self, parts: Iterable[DataFrame], epoch: int) -> None:
         super().write_parts(parts, epoch)
-        self._unmerged.clear()
         self._keep_newest(self._KEPT)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -170,9 +177,6 @@ class HeldRows(_EpochFolder):
         paths = ((self.folder / f"epoch={epoch}").path for epoch in epochs)
         return self.folder.spark.read.parquet(*paths)
 
-    def release(self, before: int) -> None:
-        self._keep_newest(sum(epoch >= before for epoch in self._epochs))
-
 
 def store(
     rows: DataFrame, folder: Location, schema: str | None = None, format: str = "parquet"
@@ -257,6 +261,10 @@ class MergeTable:
         spans = self._spans()
         return _is_repeat(self.folder, epoch, spans[-1].last if spans else None)
 
+    def last_epoch(self) -> int:
+        """Return the newest epoch whose changes the table holds, or `INITIAL`."""
+        return max((span.last for span in self._spans()), default=INITIAL)
+
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Merge in the changes of a trigger, at most one row per key."""
         if not self.has(epoch):
