@@ -113,6 +113,17 @@ def rough_conditions() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def one_file_per_trigger() -> Iterator[None]:
+    """Feed the files one by one as a live source does, with no promise that batches are whole."""
+    stream, never = Recording.stream, property(lambda job: False, lambda job, value: None)
+    with (
+        patch.object(Recording, "stream", lambda source, limit=None: stream(source, 1)),
+        patch.object(StreamJob, "gets_whole_batches", never),
+    ):
+        yield
+
+
 @contextmanager
 def failing_executors(spark: SparkSession) -> Iterator[None]:
     """Fail the first attempt of every task that reads input, and lose all that is cached."""

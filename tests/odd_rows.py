@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import batched
 from pathlib import Path
+from time import sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,6 +134,20 @@ def write_data(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_in_time_order(folder: Path, **tables: list[tuple]) -> str:
+    """Write each stream as three files in order of arrival, with no regard for batches."""
+    for name, rows in tables.items():
+        column = pa.schema(SCHEMAS[name]).get_field_index("received_at")
+        if column < 0:
+            write_table(folder, name, rows)
+            continue
+        times = sorted({row[column] for row in rows})
+        for part in batched(times, len(times) // 3 + 1):
+            write_table(folder, name, [row for row in rows if row[column] in part])
+            sleep(0.01)
+    return str(folder)
+
+
 def tables() -> dict[str, list[tuple]]:
     rng = random.Random(7)
     return {

@@ -6,8 +6,16 @@ from operator import itemgetter
 
 import pytest
 
+from tests import odd_rows
 from tests.checked_results import CHECKED_RESULTS
-from tests.helpers import Outcomes, assert_same_rows, failing_executors, rough_conditions, sql_rows
+from tests.helpers import (
+    Outcomes,
+    assert_same_rows,
+    failing_executors,
+    one_file_per_trigger,
+    rough_conditions,
+    sql_rows,
+)
 from tests.stated_results import STATED_RESULTS
 from tidemill.plans.catalog import all_queries
 
@@ -15,6 +23,14 @@ every_query = pytest.mark.parametrize(
     "query", [*STATED_RESULTS, *CHECKED_RESULTS], ids=lambda query: query.__name__
 )
 
+# Two streams that are fed file by file do not keep pace, so the slower one's rows come too late.
+_TWO_TIMELINES = {"kmeans_train_and_score", "legacy_kmeans_scoring", "kmeans_farthest_points"}
+on_one_timeline = pytest.mark.parametrize(
+    "query",
+    [query for name, query in all_queries().items() if name not in _TWO_TIMELINES],
+    ids=lambda query: query.__name__,
+)
+
 # One query for each kind of state and of output.
 one_of_each_kind = pytest.mark.parametrize(
     "query",
@@ -53,6 +69,13 @@ def on_odd_rows(request, spark, odd_dir) -> Outcomes:
         return run_selected(request, spark, odd_dir)
 
 
+@pytest.fixture(scope="module")
+def on_split_batches(request, spark, tmp_path_factory) -> Outcomes:
+    data_dir = odd_rows.write_in_time_order(tmp_path_factory.mktemp("split"), **odd_rows.tables())
+    with one_file_per_trigger():
+        return run_selected(request, spark, data_dir)
+
+
 @pytest.fixture(scope="module")
 def on_failing_executors(request, spark, odd_dir) -> Outcomes:
     with failing_executors(spark):
@@ -85,6 +108,11 @@ def test_odd_rows_with_restarts_and_repeated_triggers(on_odd_rows, query):
     assert verify(on_odd_rows, query)
 
 
+@on_one_timeline
+def test_batches_that_are_split_over_triggers(on_split_batches, query):
+    assert verify(on_split_batches, query)
+
+
 @one_of_each_kind
 def test_failed_tasks_and_lost_caches(on_failing_executors, query):
     assert verify(on_failing_executors, query)
