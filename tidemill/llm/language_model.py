@@ -104,7 +104,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     network = model.network
     partly = _scored_by_network(docs, model)
-    # No unlisted word is commoner than the listed ones, unless it is too long to list.
+    # The hot words are listed and stay out of this join. Spark splits any that is too long to list.
     unlisted = (
         partly.select("serial", F.explode("unlisted").alias("word"))
         .join(model.counts.hint("merge"), "word")

@@ -120,9 +120,13 @@ def assess_quality(
     Every row stays, repeated or not, and so do its columns unless a result has the same name. No
     documents give no rows.
     """
+    users: dict[bytes, list[str]] = {}
+    for name, usual in references.items():
+        for word in usual.words:
+            users.setdefault(word, []).append(name)
 
     def measure(lang: str | None, data: bytes) -> tuple:
-        return *_counts(data), *_nearest_reference(data, lang, references)
+        return *_counts(data), *_nearest_reference(data, lang, references, users)
 
     layout = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
     lang = F.col("lang").cast("string")
@@ -171,21 +175,26 @@ def _common_words(labelled: DataFrame, min_words: int) -> dict[str, list[bytes]]
     return common
 
 
-def _nearest_reference(data: bytes, lang: str | None, references: dict[str, Reference]) -> tuple:
+def _nearest_reference(
+    data: bytes, lang: str | None, references: dict[str, Reference], users: dict[bytes, list[str]]
+) -> tuple:
+    """``users`` lists the languages in which each word is common."""
     if not references:
         return None, None, None
     counts, classes = Counter(_bare_words(data)), _class_histogram(data)
-    words = {name: _word_histogram(counts, usual.words) for name, usual in references.items()}
-    best_covering = min(words, key=lambda name: words[name][-1])
-    comparisons = [
-        (
-            name,
-            jensen_shannon_distance(classes, references[name].class_shares),
-            jensen_shannon_distance(words[name], references[name].word_shares),
-        )
-        for name in sorted({lang, best_covering} & references.keys())
-    ]
-    return min(comparisons, key=lambda comparison: comparison[1] + comparison[2])
+    covered = dict.fromkeys(references, 0)
+    for word in counts.keys() & users.keys():
+        for name in users[word]:
+            covered[name] += counts[word]
+
+    def compare(name: str) -> tuple[str, float, float]:
+        usual = references[name]
+        class_distance = jensen_shannon_distance(classes, usual.class_shares)
+        words = _word_histogram(counts, usual.words)
+        return name, class_distance, jensen_shannon_distance(words, usual.word_shares)
+
+    candidates = sorted({lang, max(covered, key=covered.get)} & references.keys())
+    return min(map(compare, candidates), key=lambda found: found[1] + found[2])
 
 
 def _counts(data: bytes) -> tuple[int, int, int, int, int]:
