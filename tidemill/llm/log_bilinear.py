@@ -35,6 +35,7 @@ class LogBilinear:
     def __init__(self, counts: np.ndarray, dimensions: int, context: int) -> None:
         self.start, self.dimensions, self.context = len(counts), dimensions, context
         self._word_shares = counts / counts.sum()
+        self._noise_bounds = np.cumsum(self._word_shares)[:-1]
         # Classes of equal summed root frequency keep the expected work per token low.
         roots = np.sqrt(self._word_shares)
         bins = ((np.cumsum(roots) - roots) / roots.sum() * math.sqrt(len(counts) / 4)).astype(int)
@@ -48,7 +49,7 @@ class LogBilinear:
         parameters = np.zeros((self._part_ends[-1], self.dimensions), np.float32)
         embeddings, positions, _, _ = self._parts(parameters)
         embeddings[:] = np.random.default_rng(seed).normal(0, 0.1, embeddings.shape)
-        positions[:] = np.eye(self.dimensions) / math.sqrt(self.context)
+        self._matrices(positions)[:] = np.eye(self.dimensions) / math.sqrt(self.context)
         return parameters
 
     def stream(self, texts: Sequence[np.ndarray]) -> np.ndarray:
@@ -69,7 +70,8 @@ class LogBilinear:
             cuts = np.searchsorted(targets[order], self._class_bounds)
             order = order[: cuts[-1]]
             targets = targets[order]
-            predicted = self._predicted(embeddings[piece], positions)[order]
+            inputs = embeddings.take(piece, axis=0)
+            predicted = self._predicted(inputs, positions).take(order, axis=0)
             scores = _log_softmax_at(class_vectors, predicted, self._class_of[targets])
             for (first, last), (low, high) in zip(pairwise(self._class_bounds), pairwise(cuts)):
                 scores[low:high] += _log_softmax_at(
@@ -82,45 +84,55 @@ class LogBilinear:
         self, parameters: np.ndarray, streams: Iterable[np.ndarray], rate: float, seed: list[int]
     ) -> int:
         """Improve the parameters in place by one pass of AdaGrad; return the number of tokens."""
-        random = np.random.default_rng(seed)
-        embeddings, positions, classes, words = self._parts(parameters)
-        energies = np.split(np.full(len(parameters), 0.01, np.float32), self._part_ends[:-1])
-        heads = (
-            (classes, energies[2], self._class_of, np.cumsum(self._class_shares)[:-1]),
-            (words, energies[3], np.arange(self.start), np.cumsum(self._word_shares)[:-1]),
-        )
-        seen = 0
+        random, seen = np.random.default_rng(seed), 0
+        # Every token pulls on the few rows of the position matrices, so they take smaller steps.
+        parts = list(map(_AdaGrad, self._parts(parameters), (rate, rate / 8, rate, rate)))
         for stream in streams:
+            seen += np.count_nonzero(stream != self.start)
             filling = np.full((self.context - len(stream)) % _TOKENS_SHARING_NOISE, self.start)
             for _, piece in self._pieces(np.concatenate([stream, filling]), _STEP_TOKENS):
-                real = piece[self.context :] != self.start
-                targets = np.where(real, piece[self.context :], 0)
-                inputs = embeddings[piece]
-                predicted = self._predicted(inputs, positions) * real[:, None]
-
-                pull = np.zeros_like(predicted)
-                for vectors, energy, label_of, thresholds in heads:
-                    draws = random.random((len(targets) // _TOKENS_SHARING_NOISE, _NOISE_SAMPLES))
-                    noise = np.searchsorted(thresholds, draws)
-                    towards, rows, moves = contrast(predicted, vectors, label_of[targets], noise)
-                    _ascend(vectors, energy, rows, moves, rate)
-                    pull += towards
-                pull[~real] = pull[:, -1] = 0
-
-                to_inputs, to_positions = np.zeros_like(inputs), np.empty_like(positions)
-                for at, matrix in enumerate(positions):
-                    to_inputs[at : at + len(pull)] += pull @ matrix.T
-                    to_positions[at] = inputs[at : at + len(pull)].T @ pull
-                _ascend(embeddings, energies[0], piece, to_inputs, rate)
-                # Every token pulls on these few rows, so they take smaller steps.
-                flat = positions.reshape(-1, self.dimensions)
-                _ascend(flat, energies[1], np.arange(len(flat)), to_positions, rate / 8)
-                seen += np.count_nonzero(real)
+                self._step(piece, random, *parts)
         return seen
 
-    def _parts(self, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, positions, classes, words = np.split(parameters, self._part_ends[:-1])
-        return embeddings, positions.reshape(self.context, self.dimensions, -1), classes, words
+    def _step(
+        self,
+        piece: np.ndarray,
+        random: np.random.Generator,
+        embeddings: _AdaGrad,
+        positions: _AdaGrad,
+        classes: _AdaGrad,
+        words: _AdaGrad,
+    ) -> None:
+        is_gap = piece[self.context :] == self.start
+        targets = np.where(is_gap, 0, piece[self.context :])
+        inputs = embeddings.table.take(piece, axis=0)
+        predicted = self._predicted(inputs, positions.table)
+        predicted[is_gap] = 0
+
+        # The classes of words drawn by frequency are themselves drawn by frequency.
+        draws = random.random((len(targets) // _TOKENS_SHARING_NOISE, _NOISE_SAMPLES))
+        noise = np.searchsorted(self._noise_bounds, draws)
+        as_classes = self._class_of[targets], self._class_of[noise]
+        pull = np.zeros_like(predicted)
+        for outputs, candidates in ((classes, as_classes), (words, (targets, noise))):
+            towards, rows, moves = contrast(predicted, outputs.table, *candidates)
+            outputs.ascend(rows, moves)
+            pull += towards
+        pull[is_gap] = pull[:, -1] = 0
+
+        to_inputs, to_positions = np.zeros_like(inputs), []
+        for at, matrix in enumerate(self._matrices(positions.table)):
+            to_inputs[at : at + len(pull)] += pull @ matrix.T
+            to_positions.append(inputs[at : at + len(pull)].T @ pull)
+        embeddings.ascend(piece, to_inputs)
+        positions.ascend(np.arange(len(positions.table)), np.vstack(to_positions))
+
+    def _parts(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """Return the rows of the embeddings, the position matrices, the classes and the words."""
+        return np.split(parameters, self._part_ends[:-1])
+
+    def _matrices(self, positions: np.ndarray) -> np.ndarray:
+        return positions.reshape(self.context, self.dimensions, self.dimensions)
 
     def _pieces(self, stream: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
         """Yield the offset of each run of tokens, and the run with its context before it."""
@@ -129,8 +141,8 @@ class LogBilinear:
 
     def _predicted(self, inputs: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The last coordinate is held at 1, which makes that of an output vector its bias."""
-        count = len(inputs) - self.context
-        predicted = sum(inputs[at : at + count] @ matrix for at, matrix in enumerate(positions))
+        count, matrices = len(inputs) - self.context, self._matrices(positions)
+        predicted = sum(inputs[at : at + count] @ matrix for at, matrix in enumerate(matrices))
         predicted[:, -1] = 1
         return predicted
 
@@ -147,7 +159,7 @@ def contrast(
     def believed(scores: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((scores - math.log(noise.shape[1])) / 2)
 
-    true_vectors, noise_vectors = vectors[truth], vectors[noise]
+    true_vectors, noise_vectors = vectors.take(truth, axis=0), vectors.take(noise, axis=0)
     runs = predicted.reshape(len(noise), -1, predicted.shape[1])
     missed = 1 - believed(np.einsum("nd,nd->n", predicted, true_vectors))[:, None]
     fooled = believed(runs @ noise_vectors.mT)
@@ -157,16 +169,30 @@ def contrast(
     return towards, rows, np.concatenate([missed * predicted, -away])
 
 
-def _ascend(
-    table: np.ndarray, energy: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
-) -> None:
-    """Take an AdaGrad step with one step size per row; the gradients of repeated rows add up."""
-    width = table.shape[1]
-    distinct, slots = np.unique(rows, return_inverse=True)
-    cells = (slots * width)[:, None] + np.arange(width)
-    summed = np.bincount(cells.ravel(), gradients.ravel()).astype(np.float32).reshape(-1, width)
-    energy[distinct] += np.einsum("nd,nd->n", summed, summed) / width
-    table[distinct] += summed * (rate / np.sqrt(energy[distinct]))[:, None]
+class _AdaGrad:
+    """Moves the rows of a table in place, each with a step size of its own."""
+
+    def __init__(self, table: np.ndarray, rate: float) -> None:
+        self.table = table
+        self._rate = rate
+        self._energy = np.full(len(table), 0.01, np.float32)
+        self._slots = np.zeros(len(table), np.intp)
+        self._cells = np.arange(table.size).reshape(table.shape)
+
+    def ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Take one step, in which the gradients of a repeated row add up."""
+        # One mention of each row wins its slot, which finds the distinct rows without a sort.
+        self._slots[rows] = mentions = np.arange(len(rows))
+        distinct = rows[self._slots[rows] == mentions]
+        self._slots[distinct] = mentions[: len(distinct)]
+        summed = np.zeros((len(distinct), self.table.shape[1]), np.float32)
+        cells = self._cells.take(self._slots[rows], axis=0)
+        # The fast path of add.at wants NumPy's own dtype object, which unpickled arrays lack.
+        np.add.at(summed.ravel(), cells.ravel(), gradients.ravel().view(np.float32))
+
+        self._energy[distinct] += np.einsum("nd,nd->n", summed, summed) / summed.shape[1]
+        summed *= (self._rate / np.sqrt(self._energy[distinct]))[:, None]
+        self.table[distinct] = self.table.take(distinct, axis=0) + summed
 
 
 def _with_prior(vectors: np.ndarray, shares: np.ndarray) -> np.ndarray:
