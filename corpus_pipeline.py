@@ -1,8 +1,8 @@
 """From raw documents to a tokenised training mix, in five stages.
 
 Each stage takes all that the one before it kept, and learns what it needs from those rows alone.
-All but the last return their input's columns. What becomes of null, empty and repeated rows is
-stated by the operator that a stage calls.
+All but the last return their input's columns unchanged, whatever their names. Texts of any length
+count in full, and a stage that gets no rows returns none.
 """
 
 from __future__ import annotations
@@ -19,27 +19,42 @@ from tidemill.llm.simhash import drop_near_copies
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or unlike prose in any of the languages."""
+    """Drop documents that are short, repetitive or unlike prose in any of the languages.
+
+    Null and empty texts go. Repeated rows share their fate, and nulls in other columns do no harm.
+    """
     return drop_poor_documents(docs, fit_references(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
+    """Keep the document with the largest id of each text.
+
+    A null text is empty, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked SimHash fingerprints."""
+    """Keep the document with the least id of each group of linked SimHash fingerprints.
+
+    Texts without words share a group, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes out as often as the mix takes it."""
+    """Bring the sources to their weights: a document comes out as often as the mix takes it.
+
+    Null is a source, texts without words go, and repeated rows and null ids count like any others.
+    """
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into token ids, with a digest of their decoding to check against the text."""
+    """Turn each row into token ids, with a digest of their decoding to check against the text.
+
+    Every row gives one row, repeated or not. A null or empty text has no ids.
+    """
     return tokenised(docs)
 
 
