@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +14,7 @@ from tests.llm.corpus import (
 )
 from tidemill.llm import language_id
 from tidemill.llm.language_id import identify_languages, sample_references
-from tidemill.llm.suffix_automaton import PADDING, count_phrases, parsing_tables
+from tidemill.llm.suffix_automaton import Lanes, parsing_tables
 
 LABELLED = clean_rows(150) + odd_rows()
 
@@ -25,16 +24,30 @@ def references(spark):
     return sample_references(with_clashing_columns(documents(spark, LABELLED)), excerpts=40)
 
 
-@settings(max_examples=400, deadline=None, database=None)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=30))
-def test_the_automaton_counts_the_phrases_of_a_greedy_search(reference, text):
-    phrases, current = 0, ""
-    for character in text:
-        current += character
-        if len(current) == 1 or current not in reference:
-            phrases, current = phrases + 1, character
-    lane = np.frombuffer(text.encode().ljust(32, PADDING), np.uint8)[:, None]
-    assert count_phrases(*parsing_tables(reference.encode()), lane).tolist() == [phrases]
+def greedy_phrases(reference, text):
+    phrases, start = 0, 0
+    for end in range(1, len(text) + 1):
+        if end == 1 or text[start:end] not in reference:
+            phrases, start = phrases + 1, end - 1
+    return phrases
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(
+    st.text("abc", min_size=1, max_size=40).map(str.encode),
+    st.lists(st.text("abcd", max_size=40).map(str.encode), min_size=1, max_size=4),
+    st.sampled_from([1, 2, 5, 8, 64]),
+)
+def test_lanes_of_any_length_count_the_phrases_of_a_greedy_search(reference, texts, length):
+    counts = Lanes(texts, length).count_phrases(*parsing_tables(reference))
+    assert counts.tolist() == [greedy_phrases(reference, text) for text in texts]
+
+
+def test_matches_longer_than_a_lane_and_parses_that_never_fall_into_step():
+    reference = prose("north", 400, 1).encode() + b" xxx"
+    texts = [reference, b"x" * 5000, b"", prose("north", 900, 2).encode()]
+    counts = Lanes(texts).count_phrases(*parsing_tables(reference))
+    assert counts.tolist() == [1, 1667, 0, greedy_phrases(reference, texts[-1])]
 
 
 def test_unseen_texts_are_identified_by_their_whole_text_alone(spark, references):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.frames import packed, unpacked
-from tidemill.llm.suffix_automaton import PADDING, count_phrases, parsing_tables
+from tidemill.llm.suffix_automaton import Lanes, parsing_tables
 from tidemill.llm.texts import per_batch, utf8
 
 UNDETERMINED = "und"
@@ -22,10 +22,6 @@ MAX_LANGUAGES = 1024
 MAX_MODEL_BYTES = 512 << 20
 
 _EXCERPTS_PER_DOCUMENT = 8
-# Texts are parsed in lanes of this length side by side. Each lane starts a new phrase, which costs
-# all languages alike.
-_LANE_BYTES = 256
-_LANES_AT_ONCE = 1 << 14
 _ASCII_OTHERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _OTHERS_AS_SPACE = bytes.maketrans(_ASCII_OTHERS, b" " * len(_ASCII_OTHERS))
 
@@ -99,17 +95,9 @@ def normalised(data: bytes) -> bytes:
 
 def _phrase_counts(texts: list[bytes], automata: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Return the phrases that each text needs in each language."""
-    lane_counts = [math.ceil(len(text) / _LANE_BYTES) for text in texts]
-    padded = b"".join(t.ljust(n * _LANE_BYTES, PADDING) for t, n in zip(texts, lane_counts))
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
-    owners = np.repeat(np.arange(len(texts)), lane_counts)
-    counts = np.zeros((len(texts), len(automata)))
-    for start in range(0, len(lanes), _LANES_AT_ONCE):
-        some = slice(start, start + _LANES_AT_ONCE)
-        side_by_side = np.ascontiguousarray(lanes[some].T)
-        for language, tables in enumerate(automata):
-            phrases = count_phrases(*tables, side_by_side)
-            counts[:, language] += np.bincount(owners[some], phrases, len(texts))
+    lanes, counts = Lanes(texts), np.zeros((len(texts), len(automata)))
+    for language, tables in enumerate(automata):
+        counts[:, language] = lanes.count_phrases(*tables)
     return counts
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 
 # Fills up the end of a text without adding a phrase. Texts must not contain it.
-PADDING = b"\0"
+_PADDING = b"\0"
+_LANE_BYTES = 256
 
 
 def parsing_tables(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -20,7 +24,7 @@ def parsing_tables(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     alphabet = sorted(transitions[0])
     width = len(alphabet) + 2
     columns = np.zeros(256, np.uint8)
-    columns[[*alphabet, PADDING[0]]] = range(1, width)
+    columns[[*alphabet, _PADDING[0]]] = range(1, width)
 
     table = np.tile(np.arange(width, dtype=np.int32), (width + len(transitions), 1))
     edges = [(state, *edge) for state, out in enumerate(transitions) for edge in out.items()]
@@ -31,15 +35,50 @@ def parsing_tables(reference: bytes) -> tuple[np.ndarray, np.ndarray]:
     return columns, (table * np.int32(width)).ravel()
 
 
-def count_phrases(columns: np.ndarray, table: np.ndarray, lanes: np.ndarray) -> np.ndarray:
-    """Count the greedy longest matches that spell each column of a matrix of padded bytes."""
-    phrase_begun = (int(columns[PADDING[0]]) + 1) ** 2
-    states = np.zeros(lanes.shape[1], np.int32)
-    phrases = np.zeros_like(states)
-    for symbols in lanes:
-        states = table.take(states + columns.take(symbols))
-        phrases += states < phrase_begun
-    return phrases
+class Lanes:
+    """Texts cut into lanes of equal length, so that one step takes a byte of every lane."""
+
+    def __init__(self, texts: Sequence[bytes], length: int = _LANE_BYTES) -> None:
+        counts = [math.ceil(len(text) / length) for text in texts]
+        padded = b"".join(text.ljust(n * length, _PADDING) for text, n in zip(texts, counts))
+        self._texts = len(texts)
+        self._steps = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, length).T)
+        self._owners = np.repeat(np.arange(len(texts)), counts)
+        self._continues = np.diff(self._owners, prepend=-1) == 0
+
+    def count_phrases(self, columns: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Count the greedy longest matches that spell each text, as one pass over it would.
+
+        Parses that start at different bytes soon fall into step, so the second half of a lane
+        predicts the state in which the next begins. Where that proves wrong, the text is parsed
+        again from there until the two agree.
+        """
+        phrase_begun = (int(columns[_PADDING[0]]) + 1) ** 2
+
+        def parse_all(steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(states)
+            for symbols in steps:
+                states = table.take(states + columns.take(symbols))
+                phrases += states < phrase_begun
+            return states, phrases
+
+        def parse_one(lane: int, state: int) -> tuple[int, int]:
+            phrases = 0
+            for column in columns.take(self._steps[:, lane]).tolist():
+                state = table.item(state + column)
+                phrases += state < phrase_begun
+            return state, phrases
+
+        second_halves = self._steps[len(self._steps) // 2 :]
+        guessed, _ = parse_all(second_halves, np.zeros(len(self._owners), np.int32))
+        starts = np.roll(guessed, 1) * self._continues
+        ends, phrases = parse_all(self._steps, starts)
+        for lane in np.flatnonzero(self._continues & (starts != np.roll(ends, 1))).tolist():
+            while lane < len(ends) and self._continues[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = parse_one(lane, starts.item(lane))
+                lane += 1
+        return np.bincount(self._owners, phrases, self._texts)
 
 
 def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
