@@ -24,6 +24,19 @@ def words_by_source(rows):
     return totals
 
 
+def three_epochs(rows, target):
+    """Repeat a source's rows; where the target is reached, those that fit the rest go first."""
+    queue, left = [], target
+    for _ in range(3):
+        epoch = list(rows)
+        for at, row in enumerate(rows):
+            if 0 <= left < len(words(row.text)):
+                epoch[at:] = sorted(rows[at:], key=lambda later: len(words(later.text)) > left)
+            left -= len(words(row.text))
+        queue += epoch
+    return queue
+
+
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     names = ["src2", "src10", "Z", "", None, "😀", "￿"]
     docs = documents(spark, [document(1, "x", source=name) for name in names * 2])
@@ -41,7 +54,7 @@ def test_the_mix_is_that_of_a_fair_queue_served_one_document_at_a_time(spark, ei
     shuffled = docs.orderBy(F.xxhash64(F.lit(0), "doc_id", "text")).collect()
     uses = []
     for name, target in targets.items():
-        queue = [row for row in shuffled if row.source == name] * 3
+        queue = three_epochs([row for row in shuffled if row.source == name], target)
         sent = accumulate(len(words(row.text)) for row in queue)
         uses += [(total / target, name or "", tuple(row)) for total, row in zip(sent, queue)]
     expected, spent = [], 0
@@ -62,6 +75,14 @@ def test_the_mix_is_that_of_a_fair_queue_served_one_document_at_a_time(spark, ei
         assert all(abs(taken[n] - targets[n] * taken.total() / budget) < 60 for n in targets)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_document_too_long_for_its_target_does_not_hold_up_its_source(spark, seed):
+    rows = [document(n, "word " * 10, source="ab"[n % 2]) for n in range(200)]
+    docs = documents(spark, [*rows, document(200, "word " * 2000, source="a")])
+    mix = plan_mix(docs, weights(spark, {"a": 1.0, "b": 1.0}), share=0.5, seed=seed)
+    assert dict(mix.usage().groupBy("source").sum("taken").collect()) == {"a": 1000, "b": 1000}
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def usage(rows, partitions, seed):
         docs = documents(spark, rows, partitions)

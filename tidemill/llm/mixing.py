@@ -4,6 +4,9 @@ Each source is a queue of its documents in shuffled order, repeated for a few ep
 virtual finish time is the words that its source has sent by its end, divided by the source's
 target. Sorting by that time interleaves the sources so that every prefix of the mix is in
 proportion, and the mix ends where the budget is spent. Texts take no part in these steps.
+
+A long document at the head of a queue would leave its source far short when the mix ends. In the
+epoch in which a source reaches its target, documents that still fit therefore overtake it.
 """
 
 from __future__ import annotations
@@ -66,7 +69,8 @@ def plan_mix(
 
     No source's target exceeds ``max_epochs`` times its size; the excess goes to the others by
     weight. Documents are taken whole, however long, so a source falls short of its target by less
-    than one of them. The last use is the one whose middle lies within the budget.
+    than one of them, and mostly by less than a short one. The last use is the one whose middle lies
+    within the budget.
 
     Null is a source like any other. A source without a positive weight is left out, as is a
     document without words; repeated weights add up. Repeated rows and null ids are documents in
@@ -89,10 +93,11 @@ def plan_mix(
 
     size = F.col("size")
     waiting = sized.where((size > 0) & (F.col("target") > 0))
-    queues = running_total(waiting, size, ["draw", "digest", "serial"], within=["queue"])
-    sent = F.col("epoch") * F.col("source_size") + F.col("running")
+    epoch, source_size = F.col("epoch"), F.col("source_size")
+    is_last = epoch == F.floor(F.col("target") / source_size)
+    sent = epoch * source_size + F.when(is_last, F.col("last_place")).otherwise(F.col("place"))
     finish = sent / F.col("target")
-    uses = queues.withColumn("epoch", F.explode(F.lit(list(range(max_epochs))))).select(
+    uses = _queues(waiting).withColumn("epoch", F.explode(F.lit(list(range(max_epochs))))).select(
         "serial", "digest", "queue", "size", sent.alias("sent"), finish.alias("finish")
     )
     schedule = (
@@ -112,6 +117,26 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _queues(waiting: DataFrame) -> DataFrame:
+    """Add the words that a source has sent in an epoch by the end of each of its documents.
+
+    That is ``place`` in shuffled order, and ``last_place`` in the epoch that reaches the target.
+    There the first document to run past the target, and any later one that is too long for the
+    room before it, wait behind the others.
+    """
+    size, place = F.col("size"), F.col("place")
+    shuffled = running_total(waiting, size, ["draw", "digest", "serial"], within=["queue"])
+    shuffled = shuffled.withColumnRenamed("running", "place").drop("doc_id", "draw")
+    shuffled = stored(shuffled, "queues")
+
+    left = F.col("target") % F.col("source_size") - (place - size)
+    heads = shuffled.where((left >= 0) & (left < size)).select("queue", left.alias("room"))
+    queues = look_up(shuffled, stored(heads, "queue-heads"), "queue", spread_by=F.col("serial"))
+    queues = queues.withColumn("waits", size > F.greatest(left, "room")).drop("room")
+    overtaken = running_total(queues, size, ["waits", "place"], within=["queue"])
+    return overtaken.withColumnRenamed("running", "last_place")
+
+
 def _targets(
     sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
 ) -> tuple[DataFrame, float]:
