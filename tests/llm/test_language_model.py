@@ -104,6 +104,11 @@ def test_training_does_not_depend_on_the_partitioning(spark, model):
     assert np.allclose(again.parameters, model.parameters, atol=1e-4)
 
 
+def test_the_copies_of_the_model_stop_growing_with_the_corpus():
+    sizes = [0, 80_000_000, 10**12, 10**14]
+    assert list(map(Training().trainers, sizes)) == [2, 10, 16_384, 16_384]
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None)]])
 def test_a_corpus_without_words_still_gives_a_model(spark, rows):
     trained = train_language_model(documents(spark, rows), SMALL)

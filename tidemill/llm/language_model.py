@@ -35,7 +35,12 @@ _LONGEST_LISTED_BYTES = 128
 
 @dataclass(frozen=True)
 class Training:
-    """``listed_words`` bounds the counts that tasks hold; the others are joined in a shuffle."""
+    """The size of a model, and how its training is shared out.
+
+    ``listed_words`` bounds the counts that tasks hold; the others are joined in a shuffle. Every
+    trainer sends back a whole copy of the model, so beyond ``most_trainers`` a larger corpus gives
+    each a longer stream of tokens instead of adding more.
+    """
 
     modelled_words: int = 16383
     listed_words: int = 1 << 18
@@ -43,6 +48,7 @@ class Training:
     context: int = 4
     cycles: int = 4
     tokens_per_task: int = 2_000_000
+    most_trainers: int = 16_384
     rate: float = 0.2
     seed: int = 0
 
@@ -50,6 +56,11 @@ class Training:
         if not 0 <= self.modelled_words <= min(self.listed_words, (1 << 16) - 2):
             raise ValueError("the modelled words must be listed, and their ids must fit 16 bits")
 
+    def trainers(self, tokens: int) -> int:
+        """Return how many copies of the model learn side by side from a corpus of that size."""
+        wanted = math.ceil(tokens / self.cycles / self.tokens_per_task)
+        return min(max(_LEAST_TRAINERS, wanted), self.most_trainers)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -84,7 +95,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
     as_ids = per_row(docs.sparkSession, encode, "binary", utf8("text"))
     encoded = stored(docs.select(draw.alias("draw"), as_ids.alias("ids")), "token-ids")
-    trainers = max(_LEAST_TRAINERS, math.ceil(tokens / training.cycles / training.tokens_per_task))
+    trainers = training.trainers(tokens)
     parameters = network.initial_parameters(training.seed)
     for cycle in range(training.cycles):
         part = encoded.where(F.pmod("draw", F.lit(training.cycles)) == cycle)
