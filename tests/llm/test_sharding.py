@@ -90,3 +90,13 @@ def test_written_shards_hold_every_document_and_group_a_text_dimension(spark, tm
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.select(*docs.columns)) == bag(rows)
     assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
+
+
+def test_names_with_dots_or_in_two_cases_and_columns_without_a_type(spark):
+    rows = small_frame(spark, points(40), LAYOUT).toDF("id", "size.bytes", "at.x", "ID")
+    rows = rows.select("*", F.lit(None).alias("nothing"))
+    assigned = assign_shards(rows, "size.bytes", ["at.x"], shards=2)
+    assert assigned.columns == [*rows.columns, "shard", "slot"]
+    shards = by_shard(assigned)
+    assert bag(row[:5] for row in shards[0] + shards[1]) == bag(rows)
+    assert max(row["at.x"] for row in shards[0]) < min(row["at.x"] for row in shards[1])

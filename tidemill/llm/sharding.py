@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType, TimestampType
 
 from tidemill.llm.frames import is_broadcast, look_up, packed, running_total, stored, unpacked
 
@@ -49,11 +49,14 @@ def assign_shards(
         rows,
         shard=F.lit(0),
         offset=F.lit(0),
-        weight=F.greatest(F.col(size).cast("bigint"), F.lit(0)),
+        weight=F.greatest(_column(size).cast("bigint"), F.lit(0)),
         point=F.array(*(_coordinate(rows, name) for name in dimensions)),
         identity=F.array(F.xxhash64(F.to_json(F.struct("*"))), F.monotonically_increasing_id()),
     )
-    points = stored(points, "points")
+    # Parquet refuses names that differ only in case, so the columns are stored by position.
+    layout = rows.schema.toNullable()
+    numbered = StructType([StructField(f"c{n}", field.dataType) for n, field in enumerate(layout)])
+    points = stored(points.withColumn("row", F.col("row").cast(numbered)), "points")
     total, *spans = points.agg(F.sum("weight"), *_widths(len(dimensions))).first()
     total = total or 0
     leaves = shards or max(1, math.ceil(total / target_bytes))
@@ -63,6 +66,7 @@ def assign_shards(
     for level in reversed(range((leaves - 1).bit_length())):
         nodes = tree.split(nodes, left_leaves=1 << level)
     slots = running_total(nodes, F.lit(1), ["point", "identity"], within=["shard"])
+    slots = slots.withColumn("row", F.col("row").cast(layout))
     return unpacked(slots, shard=F.col("shard"), slot=F.col("running") - 1)
 
 
@@ -72,7 +76,7 @@ def write_shards(docs: DataFrame, assigned: DataFrame, keys: Sequence[str], path
     ``keys`` tie the documents to their rows in ``assigned``. Documents that share their keys, null
     ones included, all go to the first place that those keys were given.
     """
-    key = F.struct(*keys)
+    key = F.struct(*map(_column, keys))
     places = assigned.groupBy(key.alias("key")).agg(F.min(F.struct("shard", "slot")).alias("at"))
     placed = packed(docs, key=key).join(places, "key")
     (
@@ -172,8 +176,14 @@ def _widths(dimensions: int) -> list[Column]:
     return [F.max(point[axis]) - F.min(point[axis]) for axis in range(dimensions)]
 
 
+def _column(name: str) -> Column:
+    """Take a name as it is, dots included."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
+    column = _column(name)
     if isinstance(rows.schema[name].dataType, NumericType | TimestampType | BooleanType):
-        value = F.col(name).cast("double")
+        value = column.cast("double")
         return F.when(F.abs(value) < math.inf, value)
-    return F.when(F.col(name).isNotNull(), F.hash(name).cast("double"))
+    return F.when(column.isNotNull(), F.hash(column).cast("double"))
