@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import threading
 import time
 from pathlib import Path
 
@@ -313,6 +314,31 @@ def test_counts_are_shown_under_their_batch_time(folder, inbox):
     assert_same_rows(job.display.files.read(), zip(expected))
 
 
+def test_idle_batches_are_shown_as_they_pass_and_can_still_get_rows(folder, inbox):
+    screen, lines = io.StringIO(), inbox()
+    lines.feed(job := SqlPerBatch(folder, display=Console(screen)), line(0, "a"))
+    for second in (1.5, 2.2, 2.9, 4):
+        job.caught_up(until=at(second).timestamp())
+    lines.feed(job, line(3, "b"), line(5, "c"))
+    heading, count = "--- 2024-02-29T15:58:0{}Z ---".format, '{{"word":"{}","total":1}}'.format
+    assert screen.getvalue().splitlines() == [
+        *[heading(0), count("a")],
+        *map(heading, (1, 2, 3)),
+        *[heading(3), count("b"), heading(4), heading(5), count("c")],
+    ]
+    assert_same_rows(job.result(), [(at(0), "a", 1), (at(3), "b", 1), (at(5), "c", 1)])
+
+
+def test_a_live_run_reports_idle_batches_once_its_input_pauses(folder, inbox):
+    lines, job, went_idle = inbox(), SqlPerBatch(folder), threading.Event()
+    lines.land(line(0, "a"))
+    job.idle = lambda starts: went_idle.set()
+    (deadline := threading.Timer(60, went_idle.set)).start()
+    job.run(lines.recording.stream(), stopping=went_idle)
+    assert deadline.is_alive()
+    deadline.cancel()
+
+
 def test_counts_windows_and_event_reports_can_be_shown(folder, inbox):
     screen, lines = io.StringIO(), inbox()
     console, heading = Console(screen), "--- 2024-02-29T15:58:00Z ---"

@@ -17,7 +17,7 @@ from tidemill.sinks.tables import EpochTable, RowSink
 from tidemill.sinks.text_files import BatchTextFiles
 from tidemill.sources.recordings import recording
 from tidemill.storage import Location, scratch_folder
-from tidemill.streaming.batched import BatchedJob, Batches, PerBatchJob
+from tidemill.streaming.batched import BatchedJob, Batches, PerBatchJob, batch_starts
 from tidemill.streaming.job import AppendJob, StreamJob
 from tidemill.streaming.replay import replay
 
@@ -69,6 +69,9 @@ class SqlPerBatch(BatchedJob):
         answers = self.answers.at(epoch)
         self.display.show_table(answers, epoch, self.shown_rows, headings=batches.every_start())
 
+    def idle(self, starts: range) -> None:
+        self.display.show_idle(batch_starts(self.spark, starts))
+
     def result(self) -> DataFrame:
         return self.answers.read()
 

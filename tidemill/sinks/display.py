@@ -63,6 +63,9 @@ class Display(ABC):
         text = F.concat_ws("\n", _heading(), line).alias("text")
         self.emit(per_batch.select("batch_start", F.lit(1).alias("place"), text), epoch)
 
+    def show_idle(self, batches: DataFrame) -> None:
+        """Give whoever is watching a sign of life for each ``batch_start`` that had no input."""
+
     def beside(self, name: str) -> Display:
         """Return a display of the same kind for a second thing that a trigger shows."""
         return self
@@ -77,14 +80,28 @@ def _heading() -> Column:
 
 
 class Console(Display):
-    """Prints to standard output, for watching a live job."""
+    """Prints to standard output, for watching a live job.
+
+    A heading that was printed while the job was idle comes again only if rows turn up for it.
+    """
 
     def __init__(self, out: TextIO | None = None) -> None:
         self._out = out
+        self._idle_seconds = range(0)
+
+    def show_idle(self, batches: DataFrame) -> None:
+        headings = batches.select(F.unix_seconds("batch_start").alias("second"), _heading())
+        for second, heading in in_order(headings, "second"):
+            print(heading, file=self._out, flush=True)
+            self._idle_seconds = range(self._idle_seconds.start or second, second + 1)
 
     def emit(self, texts: DataFrame, epoch: int) -> None:
+        texts = texts.withColumns(
+            {"second": F.unix_seconds("batch_start"), "is_blank": F.col("text") == _heading()}
+        )
         for row in in_order(texts, "batch_start", "place"):
-            print(row.text, file=self._out, flush=True)
+            if not (row.is_blank and row.second in self._idle_seconds):
+                print(row.text, file=self._out, flush=True)
 
 
 class Transcript(Display):

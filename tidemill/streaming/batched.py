@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import floor_time
@@ -49,9 +49,13 @@ class Batches:
 
     def every_start(self) -> DataFrame:
         """Return the ``batch_start`` of each of these batches, empty ones included."""
-        spark, starts = self.rows.sparkSession, self.starts
-        seconds = spark.range(starts.start, starts.stop, starts.step)
-        return seconds.select(F.timestamp_seconds("id").alias("batch_start"))
+        return batch_starts(self.rows.sparkSession, self.starts)
+
+
+def batch_starts(spark: SparkSession, starts: range) -> DataFrame:
+    """Return a row with the ``batch_start`` for each of these epoch seconds."""
+    seconds = spark.range(starts.start, starts.stop, starts.step)
+    return seconds.select(F.timestamp_seconds("id").alias("batch_start"))
 
 
 class BatchedJob(StreamJob):
@@ -73,6 +77,7 @@ class BatchedJob(StreamJob):
         self._closings = Bookmark(folder / "closings")
         self._held = HeldRows(folder / "open_batch")
         self._turn = threading.RLock()
+        self._idle_until: int | None = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Reduce the rows of each batch to what the outputs share, keeping ``batch_start``.
@@ -89,6 +94,9 @@ class BatchedJob(StreamJob):
     def handle(self, batches: Batches) -> None:
         """Write the outputs of one trigger; may be repeated with the same epoch."""
 
+    def idle(self, starts: range) -> None:
+        """Hear once of the batches that a live run has seen pass without a row. They stay open."""
+
     def process(self, rows: DataFrame, epoch: int) -> None:
         with self._turn:
             if closing := self._closings.load():
@@ -112,7 +120,11 @@ class BatchedJob(StreamJob):
     def caught_up(self, until: float = math.inf) -> None:
         with self._turn:
             clock = self._clock.load()
-            if not clock.get("held") or clock["newest"] + self.batch_seconds > until:
+            if not clock.get("held"):
+                if until < math.inf:
+                    self._report_idle(int(until), clock.get("open_from") or 0)
+                return
+            if clock["newest"] + self.batch_seconds > until:
                 return
             epoch = clock["epoch"] + 1
             # Noted first, so that after a crash the next trigger finishes this step before its own.
@@ -122,6 +134,13 @@ class BatchedJob(StreamJob):
                 clock = self._close(self._held.read(clock["held"]), epoch, clock.get("open_from"))
             self._clock.save({**clock, "epoch": epoch}, epoch)
 
+    def _report_idle(self, until: int, open_from: int) -> None:
+        stop = until - until % self.batch_seconds
+        start = max(self._idle_until or stop - self.batch_seconds, open_from)
+        if starts := range(start, stop, self.batch_seconds):
+            self.idle(starts)
+            self._idle_until = stop
+
     def _close_all_but_newest(
         self, rows: DataFrame, epoch: int, clock: dict[str, Any]
     ) -> dict[str, Any]:
