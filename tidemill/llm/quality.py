@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.frames import packed, unpacked
+from tidemill.llm.frames import first_of_each, packed, stored, unpacked
 from tidemill.llm.texts import count_words, per_row, utf8
 
 # Unicode categories, or their first letters, per character class. All else is one more class.
@@ -27,6 +27,8 @@ _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 # Words are pooled by rank (1, 2, 3-4, ... 17-32, the rest), so that a short text fills every bin.
 _COMMON_WORDS = 32
 _WORD_BINS = (_COMMON_WORDS - 1).bit_length() + 2
+# A text is a flood if its copies are more than one in this many documents of its language.
+_FLOOD_ONE_IN = 1000
 _MEASURES = {
     "n_words": "bigint",
     "word_chars": "bigint",
@@ -69,15 +71,18 @@ def fit_references(
 ) -> dict[str, Reference]:
     """Learn a reference for each ``lang`` from all its documents of at least ``min_words``.
 
-    Common words are those in most documents. Copies count once, and class shares are medians, so
-    neither junk nor a flood of one text shifts a reference much. A language with fewer than
-    ``min_documents``, or beyond the ``max_languages`` largest, gets none.
+    Common words are those in most documents, where a flood of one text counts once. In the shares
+    all copies count once, and those of classes are medians, so junk does not shift a reference
+    much. A language with fewer than ``min_documents``, or beyond the ``max_languages`` largest,
+    gets none.
     """
     sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
     largest = sizes.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in largest.take(max_languages)]
-    labelled = docs.select("lang", "text").where(F.col("lang").isin(languages))
-    common = _common_words(labelled, min_words)
+    languages = dict(largest.take(max_languages))
+    if not languages:
+        return {}
+    labelled = docs.select("lang", "text").where(F.col("lang").isin(*languages))
+    common = _common_words(_floods_once(labelled, languages), min_words)
 
     def histograms(lang: str, data: bytes) -> tuple | None:
         if lang not in common or len(data.split(maxsplit=min_words)) < min_words:
@@ -162,6 +167,21 @@ def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> float:
     return max(0.0, float((shares * np.log2(ratios)).sum()) / 2) ** 0.5
 
 
+def _floods_once(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Reduce each flood to one row, or its words would pass for the commonest of the language.
+
+    A language has fewer than `_FLOOD_ONE_IN` floods, which bounds the broadcast of their hashes.
+    The other texts are not shuffled.
+    """
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    hashed = labelled.withColumn("hash", F.xxhash64("lang", "text"))
+    copies = hashed.groupBy("lang", "hash").count()
+    floods = copies.where(F.col("count") > F.greatest(size / _FLOOD_ONE_IN, F.lit(1)))
+    floods = F.broadcast(stored(floods.select("hash"), "floods"))
+    once = first_of_each(hashed.join(floods, "hash", "left_semi"), "hash")
+    return hashed.join(floods, "hash", "left_anti").unionByName(once)
+
+
 def _common_words(labelled: DataFrame, min_words: int) -> dict[str, list[bytes]]:
     def distinct_words(data: bytes) -> set[bytes]:
         return set(_bare_words(data)) if len(data.split(maxsplit=min_words)) >= min_words else set()
