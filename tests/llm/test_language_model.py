@@ -26,7 +26,7 @@ TRAINING_ROWS = [document(n, counting(n)) for n in range(600)] + odd_rows()
 
 
 def tokens(text):
-    return [*words(lower(text)), "\n"]
+    return [*words(lower(text)), ""]
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,19 @@ def test_scores_of_odd_rows_match_a_token_by_token_sum(spark, model):
         assert got[4] == pytest.approx(wanted[4], rel=1e-5)
 
 
+def test_only_ascii_white_space_cuts_and_only_ascii_letters_are_lowered(spark):
+    # The bytes that are not UTF-8 are made up for the test.
+    texts = [bytes([65, byte, 66, 32, byte]) for byte in range(256)]
+    texts += [b"", b" \t\n", b"\n a  b \r\n", "\xc9\xa0\x85\u2003\xc9".encode()]
+    raw = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary")
+    docs = raw.selectExpr("doc_id", "string(text) AS text")
+    trained = train_language_model(docs, SMALL)
+    expected = [[*text.lower().split(), b""] for text in texts]
+    assert dict(trained.counts.collect()) == Counter(token for some in expected for token in some)
+    scored = score_texts(docs, trained).orderBy("doc_id").collect()
+    assert [(row.n_tokens, row.n_known) for row in scored] == [(len(t), len(t)) for t in expected]
+
+
 def test_the_model_learns_word_order(spark, model):
     fluent = counting(9001, 2000)
     scrambled = " ".join(random.Random(0).sample(fluent.split(), 2000))

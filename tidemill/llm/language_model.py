@@ -14,23 +14,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.frames import stored
 from tidemill.llm.log_bilinear import LogBilinear
-from tidemill.llm.texts import count_words, per_batch, per_row, utf8
+from tidemill.llm.texts import limit_python_batches, per_array, utf8
 
-# No word holds white space, so none can be taken for the end mark.
-_END = b"\n"
 _RARE = 0
 _LEAST_TRAINERS = 2
 _LONGEST_LISTED_BYTES = 128
+_BYTES_COUNTED_AT_ONCE = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -80,20 +80,22 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Hashes of ids and texts decide which task sees a text when, whatever the input's partitioning.
     Without documents, the model gives all probability to the unseen word.
     """
-    counts = stored(count_words(docs, _tokens, F.lit("")).drop("group"), "token-counts")
+    counts = stored(_token_counts(docs), "token-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     listed = _commonest(counts, training.listed_words)
     modelled = [n for n in listed.values() if n > 1][: training.modelled_words]
     frequencies = np.array([tokens - sum(modelled) + 1, *modelled], np.float64)
     network = LogBilinear(frequencies, training.dimensions, training.context)
 
-    ids = dict(zip(listed, range(1, network.start)))
+    vocabulary = _vocabulary(listed, network)
 
-    def encode(data: bytes) -> bytes:
-        return np.fromiter(map(ids.get, _tokens(data), repeat(_RARE)), "<u2").tobytes()
+    def encode(texts: pa.Array) -> pa.Array:
+        words, bounds = _tokens(texts)
+        ids = np.split(_ids(words, vocabulary).astype("<u2"), bounds[1:-1])
+        return pa.array([some.tobytes() for some in ids], pa.binary())
 
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
-    as_ids = per_row(docs.sparkSession, encode, "binary", utf8("text"))
+    as_ids = per_array(docs.sparkSession, encode, "binary", utf8("text"))
     encoded = stored(docs.select(draw.alias("draw"), as_ids.alias("ids")), "token-ids")
     trainers = training.trainers(tokens)
     parameters = network.initial_parameters(training.seed)
@@ -139,8 +141,46 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _tokens(data: bytes) -> list[bytes]:
-    return [*data.lower().split(), _END]
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Return the tokens of all texts in one array, and the bounds between the texts' shares.
+
+    The end mark is the empty word, which splitting finds after a trailing space.
+    """
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string(), safe=False), "", " ")
+    tokens = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(spaced)))
+    return tokens.values.cast(pa.binary()), tokens.offsets.to_numpy()
+
+
+def _vocabulary(listed: dict[bytes, int], network: LogBilinear) -> pa.Array:
+    return pa.array(list(islice(listed, network.start - 1)), pa.binary())
+
+
+def _ids(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Number words by their place in the network's vocabulary, from 1. All others are rare."""
+    return pc.add(pc.index_in(words, vocabulary), 1).fill_null(_RARE).to_numpy()
+
+
+def _token_counts(docs: DataFrame) -> DataFrame:
+    """Return ``(word, n)``. A task counts a bounded stretch at a time, and Spark sums the parts."""
+    limit_python_batches(docs.sparkSession)
+
+    def counted(stretch: list[pa.Array]) -> pa.RecordBatch:
+        counts = pa.chunked_array(stretch, pa.binary()).value_counts()
+        return pa.record_batch(counts.flatten(), ["word", "n"])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch, held = [], 0
+        for batch in batches:
+            words, _ = _tokens(batch["text"])
+            stretch.append(words)
+            held += words.nbytes
+            if held >= _BYTES_COUNTED_AT_ONCE:
+                yield counted(stretch)
+                stretch, held = [], 0
+        yield counted(stretch)
+
+    parts = docs.select(utf8("text").alias("text")).mapInArrow(combine, "word binary, n bigint")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _commonest(counts: DataFrame, limit: int) -> dict[bytes, int]:
@@ -179,30 +219,37 @@ def _mean_change(
 def _scored_by_network(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Do all that a task can alone. The ``logs`` are sums of log10(count + 1) over listed words."""
     network, parameters = model.network, model.parameters
-    shared = docs.sparkSession.sparkContext.broadcast({w: n for n, w in enumerate(model.listed, 1)})
-    log_counts = np.log10(np.array([0, *model.listed.values()]) + 1.0)
-
-    def look_up_words(data: bytes) -> tuple[np.ndarray, list[bytes]]:
-        tokens = _tokens(data)
-        ranks = np.fromiter(map(shared.value.get, tokens, repeat(0)), np.int64, len(tokens))
-        return ranks, [tokens[at] for at in np.flatnonzero(ranks == 0).tolist()]
-
-    def score(texts: list[bytes]) -> list[tuple]:
-        found = list(map(look_up_words, texts))
-        ids = [np.where(ranks < network.start, ranks, _RARE) for ranks, _ in found]
-        scores = network.log_probabilities(parameters, network.stream(ids)) / math.log(10)
-        ends = np.cumsum([network.context + len(some) for some in ids])
-        rows = []
-        for (ranks, unlisted), some, own in zip(found, ids, np.split(scores, ends[:-1])):
-            logs, rare = log_counts[ranks], some == _RARE
-            counts = len(ranks), len(ranks) - len(unlisted), np.count_nonzero(rare)
-            rows.append((*counts, logs.sum(), logs[rare].sum(), own.sum(), unlisted))
-        return rows
+    listed = docs.sparkSession.sparkContext.broadcast(model.listed)
+    vocabulary = _vocabulary(model.listed, network)
+    modelled_counts = np.array([0, *islice(model.listed.values(), len(vocabulary))])
+
+    def score(texts: pa.Array) -> pa.Array:
+        words, bounds = _tokens(texts)
+        ids = _ids(words, vocabulary)
+        counts, rare = modelled_counts[ids], ids == _RARE
+        rare_words = words.filter(rare).to_numpy(zero_copy_only=False)
+        counts[rare] = np.fromiter(map(listed.value.get, rare_words, repeat(0)), np.int64)
+        logs, misses = np.log10(counts + 1), np.flatnonzero(counts == 0)
+        stream = network.stream(np.split(ids, bounds[1:-1]))
+        scores = network.log_probabilities(parameters, stream)[stream != network.start]
+        per_token = {
+            "n_listed": counts > 0,
+            "n_rare": rare,
+            "logs": logs,
+            "rare_logs": logs * rare,
+            "network_score": scores / math.log(10),
+        }
+        per_text = {
+            "n_tokens": np.diff(bounds).astype(np.int64),
+            **{name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()},
+            "unlisted": pa.ListArray.from_arrays(misses.searchsorted(bounds), words.take(misses)),
+        }
+        return pa.record_batch(per_text).to_struct_array()
 
     layout = (
         "n_tokens bigint, n_listed bigint, n_rare bigint, "
         "logs double, rare_logs double, network_score double, unlisted array<binary>"
     )
-    sums = per_batch(docs.sparkSession, score, layout, utf8("text"))
+    sums = per_array(docs.sparkSession, score, layout, utf8("text"))
     scored = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     return stored(scored.withColumn("serial", F.monotonically_increasing_id()), "partial-scores")

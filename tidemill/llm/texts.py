@@ -36,18 +36,25 @@ def limit_python_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
+def per_array(
+    spark: SparkSession, function: Callable[..., pa.Array], result: str, *columns: Column
+) -> Column:
+    """Call a function with an Arrow array per column, for an array of the type ``result``."""
+    limit_python_batches(spark)
+    return F.arrow_udf(function, result)(*columns)
+
+
 def per_batch(
     spark: SparkSession, function: Callable[..., Iterable], result: str, *columns: Column
 ) -> Column:
     """Call a function with a list per column, for a value of the type ``result`` per row."""
-    limit_python_batches(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*arrays: pa.Array) -> pa.Array:
         values = (array.to_numpy(zero_copy_only=False).tolist() for array in arrays)
         return pa.array(function(*values), arrow_type)
 
-    return F.arrow_udf(apply, result)(*columns)
+    return per_array(spark, apply, result, *columns)
 
 
 def per_row(spark: SparkSession, function: Callable, result: str, *columns: Column) -> Column:
