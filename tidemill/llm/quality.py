@@ -22,6 +22,8 @@ from tidemill.llm.texts import count_words, per_row, utf8
 
 # Unicode categories, or their first letters, per character class. All else is one more class.
 _CLASSES = (("Ll",), ("Lu", "Lt"), ("L", "M"), ("N",), ("Z",), ("P",), ("S",))
+# Small letters, caseless letters and spaces: their mix depends on the script and the word length.
+_PLAIN_CLASSES = [0, 2, 4]
 _SYMBOLS = b"#*$%&|<>"
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Words are pooled by rank (1, 2, 3-4, ... 17-32, the rest), so that a short text fills every bin.
@@ -67,22 +69,22 @@ class Reference(NamedTuple):
 
 
 def fit_references(
-    docs: DataFrame, min_words: int = 50, min_documents: int = 10, max_languages: int = 512
+    docs: DataFrame, min_words: int = 50, min_documents: int = 10
 ) -> dict[str, Reference]:
     """Learn a reference for each ``lang`` from all its documents of at least ``min_words``.
 
     Common words are those in most documents, where a flood of one text counts once. In the shares
     all copies count once, and those of classes are medians, so junk does not shift a reference
-    much. A language with fewer than ``min_documents``, or beyond the ``max_languages`` largest,
-    gets none.
+    much. There may be any number of languages. One with fewer than ``min_documents`` distinct such
+    documents gets no reference, because they would only be compared with themselves.
     """
-    sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    largest = sizes.where(F.col("count") >= min_documents).orderBy(F.desc("count"), "lang")
-    languages = dict(largest.take(max_languages))
-    if not languages:
+    labelled = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = stored(sizes.where(F.col("size") >= min_documents), "language-sizes")
+    if sizes.isEmpty():
         return {}
-    labelled = docs.select("lang", "text").where(F.col("lang").isin(*languages))
-    common = _common_words(_floods_once(labelled, languages), min_words)
+    labelled = labelled.join(F.broadcast(sizes), "lang")
+    common = _common_words(_floods_once(labelled), min_words)
 
     def histograms(lang: str, data: bytes) -> tuple | None:
         if lang not in common or len(data.split(maxsplit=min_words)) < min_words:
@@ -120,7 +122,12 @@ def assess_quality(
     included, or whose words lie mostly in repeated three-word windows. The others are kept if
     their distances are within the rules. A text is compared with the reference of its ``lang`` and
     with the one whose common words it uses most, and the nearer counts, so a null or wrong label
-    does no harm. Without any reference the distances are null and only the base rules apply.
+    does no harm to prose in a language that has a reference.
+
+    If its ``lang`` is given but has no reference, the words of other languages say nothing about a
+    text. ``reference_lang`` and ``word_distance`` are then null, and ``class_distance`` compares
+    its shares of capitals, digits, punctuation and symbols with their medians over the languages.
+    Without any reference both distances are null and only the base rules apply.
 
     Every row stays, repeated or not, and so do its columns unless a result has the same name. No
     documents give no rows.
@@ -129,8 +136,13 @@ def assess_quality(
     for name, usual in references.items():
         for word in usual.words:
             users.setdefault(word, []).append(name)
+    pooled = [_plain_pooled(usual.class_shares) for usual in references.values()]
+    any_prose = np.median(pooled, axis=0) if references else None
 
     def measure(lang: str | None, data: bytes) -> tuple:
+        if references and lang is not None and lang not in references:
+            classes = _plain_pooled(_class_histogram(data))
+            return *_counts(data), None, jensen_shannon_distance(classes, any_prose), None
         return *_counts(data), *_nearest_reference(data, lang, references, users)
 
     layout = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
@@ -140,13 +152,14 @@ def assess_quality(
     words = found["n_words"]
 
     def strain(distance: str, limit: float, chance: float) -> Column:
-        return found[distance] ** 2 / (limit**2 + chance / F.greatest(words, F.lit(1)))
+        measured = F.coalesce(found[distance], F.lit(0.0))
+        return measured**2 / (limit**2 + chance / F.greatest(words, F.lit(1)))
 
     repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * words
     base_failed = (words < rules.min_words) | repetitive
     of_classes = strain("class_distance", rules.max_class_distance, rules.class_chance)
     of_words = strain("word_distance", rules.max_word_distance, rules.word_chance)
-    kept = ~base_failed & F.coalesce(of_classes + of_words <= 1, F.lit(True))
+    kept = ~base_failed & (of_classes + of_words <= 1)
     return unpacked(rows, **found, base_failed=base_failed, kept=kept)
 
 
@@ -167,16 +180,15 @@ def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> float:
     return max(0.0, float((shares * np.log2(ratios)).sum()) / 2) ** 0.5
 
 
-def _floods_once(labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def _floods_once(labelled: DataFrame) -> DataFrame:
     """Reduce each flood to one row, or its words would pass for the commonest of the language.
 
     A language has fewer than `_FLOOD_ONE_IN` floods, which bounds the broadcast of their hashes.
-    The other texts are not shuffled.
+    The other texts are not shuffled. ``size`` is the number of documents in a row's language.
     """
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     hashed = labelled.withColumn("hash", F.xxhash64("lang", "text"))
-    copies = hashed.groupBy("lang", "hash").count()
-    floods = copies.where(F.col("count") > F.greatest(size / _FLOOD_ONE_IN, F.lit(1)))
+    copies = hashed.groupBy("size", "hash").count()
+    floods = copies.where(F.col("count") > F.greatest(F.col("size") / _FLOOD_ONE_IN, F.lit(1)))
     floods = F.broadcast(stored(floods.select("hash"), "floods"))
     once = first_of_each(hashed.join(floods, "hash", "left_semi"), "hash")
     return hashed.join(floods, "hash", "left_anti").unionByName(once)
@@ -270,3 +282,8 @@ def _class_histogram(data: bytes) -> np.ndarray:
     for point, count in zip(present.tolist(), counts.tolist()):
         histogram[_CLASS_OF[point]] += count
     return np.array(histogram)
+
+
+def _plain_pooled(classes: np.ndarray) -> np.ndarray:
+    """Put `_PLAIN_CLASSES` into one bin, so that prose looks alike in any script."""
+    return np.append(np.delete(classes, _PLAIN_CLASSES), classes[_PLAIN_CLASSES].sum())
