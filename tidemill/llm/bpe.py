@@ -26,7 +26,7 @@ from tidemill.llm.texts import per_row, utf8
 
 # How the published rank files expect text to be cut into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_LENGTH = 2048
+LEAF_LENGTH = 256
 
 # The two kinds of firm cut: white space after anything else, punctuation after a letter or digit.
 _BEFORE_SPACE, _BEFORE_PUNCTUATION = 1, 2
