@@ -484,6 +484,31 @@ def test_the_watermark_outlives_a_restart_and_late_readings_are_kept(folder, inb
     assert_same_rows(job.late.read().select("msg_offset", "watermark"), [(4, at(40))])
 
 
+@pytest.mark.parametrize("pause", [1, 7, 100_000, 900_000])
+def test_watermarks_pass_over_pauses_copies_and_unreadable_messages(folder, inbox, pause):
+    messages, job = inbox("sensor_messages"), LateReadings(folder)
+    messages.land(
+        reading(1, 0, clock=100),
+        # A batch without readings. The invalid payloads are made up.
+        *((n, "status", 0, at(pause), None, bad) for n, bad in enumerate([None, b"", b"\xff"], 2)),
+        *[reading(5, 2 * pause, clock=39)] * 2,
+        (6, "status", 0, at(2 * pause), None, sensor_line(device_time(40))),
+        # One offset with two payloads, and a reading that belongs to no batch.
+        *(reading(7, 2 * pause, clock) for clock in (41, 200)),
+        (8, "status", 0, None, "node", sensor_line(device_time(999))),
+        (9, None, None, at(3 * pause), None, sensor_line(device_time(139))),
+    )
+    expected = [
+        ("status", at(0), 2, 1, 20.0),
+        ("status", at(60), 1, 0, 20.0),
+        ("status", at(180), 1, 0, 20.0),
+        (None, at(120), 0, 1, None),
+    ]
+    assert_same_rows(replay(job, messages.recording), expected)
+    assert_same_rows(job.late.read().select("msg_offset", "watermark"), [(5, at(40)), (9, at(140))])
+    assert job.newest.load() == {"second": at(200).timestamp()}
+
+
 def test_delivered_messages_are_remembered_across_restarts(folder, inbox):
     deliveries = inbox("broker_deliveries")
     deliveries.feed(RedeliveryFilter(folder), delivery(1, 0, message_id=7))

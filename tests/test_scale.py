@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, files_under, line, plan_of, rows_of, sql_rows
-from tests.odd_rows import at
+from tests.odd_rows import at, device_time, sensor_line
 from tidemill.operators import folding
 from tidemill.operators.batch_sql import BatchStatement
 from tidemill.operators.frames import FEW_ROWS, in_order, small_frame
@@ -23,6 +24,7 @@ from tidemill.operators.sketches import CountMin, FrequentItems, quantile_sketch
 from tidemill.plans.brokers.deliveries import RedeliveryFilter
 from tidemill.plans.logs.monitors import RunningErrors
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
+from tidemill.plans.sensors.summaries import LateReadings
 from tidemill.plans.words.cumulative import RunningWordCount
 from tidemill.plans.words.per_batch import WORD_COUNT, WORD_REPORT, LineCounts
 from tidemill.session import cores, settings
@@ -78,6 +80,28 @@ def test_stateful_jobs_read_their_source_once(spark, folder, odd_dir, job, name)
     assert sum(trigger.numInputRows for trigger in query.recentProgress) == source.table().count()
 
 
+@pytest.mark.parametrize("last", [9, 900_000], ids=["one stretch", "many stretches"])
+def test_readings_are_scanned_once_for_watermarks_and_once_per_output(spark, folder, inbox, last):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        scanned.add(1)
+        return True
+
+    class Counting(LateReadings):
+        def handle(self, batches):
+            rows = batches.rows.where(F.udf(count_row, "boolean").asNondeterministic()())
+            super().handle(replace(batches, rows=rows))
+
+    # The messages are made up.
+    arrivals, payload = (0, 1, last), sensor_line(device_time(0))
+    messages = inbox("sensor_messages")
+    messages.land(*((second, "status", 0, at(second), "node", payload) for second in arrivals))
+    minutes = replay.replay(Counting(folder), messages.recording)
+    assert_same_rows(minutes, [("status", at(0), 3, 0, 20.0)])
+    assert scanned.value == 3 * len(arrivals)
+
+
 def test_sketches_shuffle_no_words(spark):
     words = spark.range(1000, numPartitions=4).selectExpr("string(id) AS word")
     frequent, counts = FrequentItems(0.1), CountMin().increments(words, "word")

sensor_late_readings: derive watermarks from the batch summary

Symptom: Each of the two outputs went through all cached readings once more, only to list the batches that need a watermark.
Evidence: On 1,414,000 messages the job ran 17 stages and scanned the cached readings 6 times. Two of those scans were equal, and each shuffled one row per batch and partition (43,200 rows).
Fix: Take the list of batches from the per-batch summary that is cached anyway, so the watermarks no longer touch the readings. Nothing more is cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 462 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 6.19 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1541 -> 1542 s, shuffle 4.44 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 54.77 -> 37.15 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 495 -> 439 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 6.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -143,13 +143,15 @@ class LateReadings(BatchedJob):
 
     def handle(self, batches: Batches) -> None:
         carried = F.lit(self.newest.load(before=batches.epoch).get("second")).cast("bigint")
-        # A batch's newest reading counts from the next batch on.
-        next_batch = add_seconds("batch_start", self.batch_seconds).alias("batch_start")
         newest = F.unix_seconds(F.max("reading_time")).alias("value")
-        with cached(batches.rows.groupBy(next_batch).agg(newest)) as offers:
-            (second,) = offers.agg(F.greatest(F.max("value"), carried)).first()
+        # Each output works out the watermarks, so they must need nothing but this summary.
+        with cached(batches.rows.groupBy("batch_start").agg(newest)) as per_batch:
+            (second,) = per_batch.agg(F.greatest(F.max("value"), carried)).first()
+            # A batch's newest reading counts from the next batch on.
+            next_batch = add_seconds("batch_start", self.batch_seconds)
+            offers = per_batch.withColumn("batch_start", next_batch)
             watermark = F.timestamp_seconds(F.greatest("value", carried) - self.limit_seconds)
-            marks = greatest_so_far(batches.rows, offers, batches.starts).select(
+            marks = greatest_so_far(per_batch, offers, batches.starts).select(
                 "batch_start", watermark.alias("watermark")
             )
             self._divide(batches.attach(batches.rows, marks), batches.epoch)
