@@ -24,9 +24,11 @@ from tidemill.operators.sketches import CountMin, FrequentItems, quantile_sketch
 from tidemill.plans.brokers.deliveries import RedeliveryFilter
 from tidemill.plans.logs.monitors import RunningErrors
 from tidemill.plans.logs.sql import MULTILINE_BLOCKS
-from tidemill.plans.sensors.summaries import LateReadings
+from tidemill.plans.sensors.sql import AVERAGES_PER_WINDOW
+from tidemill.plans.sensors.summaries import LateReadings, SlidingAverages
 from tidemill.plans.words.cumulative import RunningWordCount
 from tidemill.plans.words.per_batch import WORD_COUNT, WORD_REPORT, LineCounts
+from tidemill.plans.words.sliding import SenderTranscripts
 from tidemill.session import cores, settings
 from tidemill.sources.recordings import recording
 from tidemill.streaming import replay
@@ -45,6 +47,23 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def last_shuffled_rows(rows) -> int:
+    """Run a plan without branches, and count the rows that cross its last shuffle."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    node = rows._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    return node.metrics().apply("shuffleRecordsWritten").value()
+
+
+def windows_of_one_key(job, pane: tuple, seconds: int):
+    """Have a sliding job combine the same pane for every slide of that many seconds."""
+    rows = ((at(second), *pane) for second in range(0, seconds, job.windows.slide))
+    panes = small_frame(job.spark, rows, f"batch_start timestamp, {job.pane_schema}")
+    return job._combine(panes, F.lit(True))
+
+
 def test_filters_reach_the_scan_without_repeating_the_parse(spark, odd_dir):
     messages = recording(spark, odd_dir, "sensor_messages").table()
     plan = plan_of(device_readings(messages).where("topic = 'status-east'").select("temp"))
@@ -102,6 +121,40 @@ def test_readings_are_scanned_once_for_watermarks_and_once_per_output(spark, fol
     assert scanned.value == 3 * len(arrivals)
 
 
+def test_few_sensor_panes_are_shuffled_twice_and_a_hot_device_is_still_split(folder):
+    windows = windows_of_one_key(SlidingAverages(folder), ("hot", 1, *[20.0] * 5), 86_400)
+    assert last_shuffled_rows(windows) == pytest.approx(86_400 / 5, rel=0.05)
+    assert largest_share(windows) < 0.25
+
+
+def test_more_sensor_panes_get_more_tasks(folder, inbox, monkeypatch):
+    monkeypatch.setattr("tidemill.operators.windows._WINDOWS_PER_TASK", 100)
+    # The messages are made up.
+    messages, payload = inbox("sensor_messages"), sensor_line(device_time(0))
+    messages.land(*((n, "status", 0, at(0), f"node-{n}", payload) for n in range(400)))
+    assert replay.replay(job := SlidingAverages(folder), messages.recording).count() == 400 * 6
+    assert len(files_under(job.closed.folder)) == 400 * 6 // 100
+
+
+def test_panes_of_text_stay_in_short_blocks(folder):
+    assert largest_share(windows_of_one_key(SenderTranscripts(folder), ("hot", 1, "a"), 900)) < 0.5
+
+
+@pytest.mark.parametrize("restarts", [0, 1])
+def test_averages_do_not_depend_on_where_time_is_cut_into_blocks(folder, inbox, restarts):
+    # The messages are made up, and the last three payloads are corrupt on purpose.
+    payloads = [sensor_line(device_time(0), temp=n, disk=-n) for n in range(8)]
+    payloads += [None, b"", b"\xff"]
+    devices = ["node", "NODE", "", None]
+    rows = [(n, "status", 0, at(n), devices[n % 4], payloads[n % 11]) for n in range(2500)]
+    reused_offsets = [(*row[:-1], payloads[0]) for row in rows[::13]]
+    messages = inbox("sensor_messages")
+    messages.land(*rows, *rows[::7], *reused_offsets)
+    averages = replay.replay(SlidingAverages(folder), messages.recording, restarts=restarts)
+    data_dir = Path(messages.recording.location.path).parent
+    assert_same_rows(averages, sql_rows(AVERAGES_PER_WINDOW, data_dir)[1])
+
+
 def test_sketches_shuffle_no_words(spark):
     words = spark.range(1000, numPartitions=4).selectExpr("string(id) AS word")
     frequent, counts = FrequentItems(0.1), CountMin().increments(words, "word")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,9 @@ from tidemill.functions.times import add_seconds, floor_time
 from tidemill.session import shuffle_partitions
 
 _WINDOW_LENGTHS_PER_BLOCK = 4
+_WINDOW_LENGTHS_PER_LONG_BLOCK = 32
+# A task holds all its windows in memory, at a few hundred bytes each if their panes are small.
+_WINDOWS_PER_TASK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -32,21 +36,31 @@ class SlidingWindows:
         keys: Sequence[str],
         reducers: Sequence[Column],
         wanted: Column | None = None,
+        small_panes: bool = False,
+        count: int = 0,
     ) -> DataFrame:
         """Combine rows that each summarise one slide into the ``wanted`` windows of each key.
 
         Panes are shuffled by key and block of time, and copied into their windows only on arrival.
         Most thus cross the network once rather than once per window, and a hot key is still split.
+
+        A pane whose windows start in two blocks goes to both. ``small_panes`` get longer blocks, so
+        that this is rare, and more tasks as their ``count`` grows. Panes that grow with their input
+        need short blocks to keep tasks small.
         """
         last, start = floor_time(time, self.slide), F.col("window_start")
         first = add_seconds(last, self.slide - self.length)
         block_seconds = _WINDOW_LENGTHS_PER_BLOCK * self.length
+        tasks = shuffle_partitions(panes.sparkSession)
+        if small_panes:
+            block_seconds = _WINDOW_LENGTHS_PER_LONG_BLOCK * self.length
+            tasks = max(tasks, math.ceil(count * self.length / self.slide / _WINDOWS_PER_TASK))
         blocks = F.array_distinct(F.array(*(floor_time(t, block_seconds) for t in (first, last))))
         slides_back = F.explode(F.lit(list(range(0, -self.length, -self.slide))))
         members = (
             panes.withColumn(time, last)
             .withColumn("block", F.explode(blocks))
-            .repartition(shuffle_partitions(panes.sparkSession), "block", *keys)
+            .repartition(tasks, "block", *keys)
             .withColumn("back", slides_back)
             .withColumn("window_start", add_seconds(time, F.col("back")))
             .where(floor_time(start, block_seconds) == F.col("block"))

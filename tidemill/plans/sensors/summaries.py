@@ -31,6 +31,7 @@ class SlidingAverages(SlidingJob):
     keys = ("device",)
     # A pane holds the sum of each averaged measure and the greatest disk load.
     pane_schema = f"device string, n bigint, {MEASURE_COLUMNS}"
+    small_panes = True
     schema = (
         "window_start timestamp, device string, n bigint, mean_temp double, mean_humidity double, "
         "mean_cpu double, mean_memory double, max_disk double"

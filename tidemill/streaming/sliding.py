@@ -28,6 +28,8 @@ class SlidingJob(BatchedJob):
     keys: Sequence[str] = ()
     #: The keys and the summary of one pane.
     pane_schema: str
+    #: Whether a pane is only a few numbers, however many rows it summarises.
+    small_panes = False
     #: The finished windows.
     schema: str
 
@@ -61,6 +63,9 @@ class SlidingJob(BatchedJob):
     def fixed_parameters(self) -> dict[str, object]:
         return {**super().fixed_parameters(), "window_seconds": self.windows.length}
 
+    def counted(self) -> dict[str, Column]:
+        return {"panes": F.lit(True)}
+
     def handle(self, batches: Batches) -> None:
         overlap = self.windows.length - self.windows.slide
         was_open_from = F.timestamp_seconds(F.lit(batches.starts.start - overlap))
@@ -69,7 +74,8 @@ class SlidingJob(BatchedJob):
         panes = batches.rows.unionByName(carried)
 
         start = F.col("window_start")
-        closing = self._combine(panes, (start >= was_open_from) & (start < open_from))
+        closes_now = (start >= was_open_from) & (start < open_from)
+        closing = self._combine(panes, closes_now, batches.counts["panes"])
         needed = panes.where(F.col("batch_start") >= open_from).withColumn("open_from", open_from)
         self.together(
             lambda: self.closed.write(closing, batches.epoch),
@@ -84,6 +90,8 @@ class SlidingJob(BatchedJob):
         is_open = F.col("window_start") >= F.col("open_from")
         return self.closed.read().unionByName(self._combine(self.open_panes.read(), is_open))
 
-    def _combine(self, panes: DataFrame, wanted: Column) -> DataFrame:
-        combined = self.windows.combine(panes, "batch_start", self.keys, self.reducers(), wanted)
+    def _combine(self, panes: DataFrame, wanted: Column, count: int = 0) -> DataFrame:
+        combined = self.windows.combine(
+            panes, "batch_start", self.keys, self.reducers(), wanted, self.small_panes, count
+        )
         return self.finish(combined).to(self.closed.schema)
